@@ -9,16 +9,19 @@ visits a small part of the network and seldom has to open a hub's list.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithstar.functions.numbers import hash_uniform
+from kithstar.functions.numbers import hash_bucket, hash_uniform
 from kithstar.graph.components import component_labels
 from kithstar.graph.numbering import NumberedGraph
 from kithstar.operators.lists import ShardedLists
-from kithstar.operators.skew import skew_join, stack
+from kithstar.operators.skew import skew_join, stack, with_preceding
 from kithstar.sources.scratch import Saved, materialize, read_together, save
 
 # A side with at most this many edges to follow grows even when it is the dearer one.
 _CHEAP_STEP = 64
 
+# The members of a component are counted off in runs of at most 2^20 node numbers.
+_BAND_BITS = 20
+
 
 def approx_betweenness(adjacency: DataFrame, samples: int = 2500) -> DataFrame:
     """Each user's share of the shortest chains between others, from 0 to 1.
@@ -28,15 +31,14 @@ def approx_betweenness(adjacency: DataFrame, samples: int = 2500) -> DataFrame:
     """
     graph = NumberedGraph.of_friendships(adjacency)
     members = materialize(graph.degrees().join(component_labels(graph.edges.frame), "node"))
-    sizes = members.groupBy("label").agg((F.count("*") ** 2).alias("pairs"))
-    components = save(sizes.where(F.col("pairs") > 4), pairs=F.sum("pairs"))
+    sizes = members.groupBy("label").agg(F.count("*").alias("size"))
+    components = save(sizes.where(F.col("size") > 2), pairs=F.sum(F.col("size") ** 2))
     if not components.rows:
         return graph.nodes.frame.select("user_id", F.lit(0.0).alias("betweenness"))
 
-    place = F.struct("node", "degree")
     arcs = skew_join(graph.arcs().toDF("src", "node"), members, "node")
-    neighbours = ShardedLists.build(arcs, "src", place).stored()
-    ends = _draw_ends(components, ShardedLists.build(members, "label", place), samples)
+    neighbours = ShardedLists.build(arcs, "src", F.struct("node", "degree")).stored()
+    ends = _draw_ends(components, members, samples)
     visits = _go_betweens(ends, neighbours).groupBy("node").count()
 
     users = graph.nodes.rows
@@ -44,16 +46,21 @@ def approx_betweenness(adjacency: DataFrame, samples: int = 2500) -> DataFrame:
     return graph.per_user(visits.select("node", (weight * F.col("count")).alias("betweenness"))).fillna(0)
 
 
-def _draw_ends(components: Saved, members: ShardedLists, samples: int) -> DataFrame:
+def _draw_ends(components: Saved, members: DataFrame, samples: int) -> DataFrame:
     """Both ends of each `draw`. Pairs are drawn within components, as no others have a chain."""
-    expected = samples * F.col("pairs") / components.metrics["pairs"]
-    sides = (
-        components.frame.select("label", F.floor(expected + hash_uniform("label")).alias("draws"))
+    expected = samples * F.col("size") ** 2 / components.metrics["pairs"]
+    picks = (
+        components.frame.withColumn("draws", F.floor(expected + hash_uniform("label")))
         .where(F.col("draws") > 0)
-        .select("label", F.explode(F.sequence(F.lit(1), "draws")).alias("number"))
-        .select("label", F.xxhash64("label", "number").alias("draw"), F.explode(F.lit([0, 1])).alias("side"))
+        .withColumn("number", F.explode(F.sequence(F.lit(1), "draws")))
+        .withColumn("side", F.explode(F.lit([0, 1])))
+        .withColumn("draw", F.xxhash64("label", "number"))
+        .withColumn("position", hash_bucket(F.col("size"), "draw", "side"))
     )
-    return members.pick(sides, "label", "end", "draw", "side").select("draw", "side", "end.*").dropna()
+    band = F.shiftright("node", _BAND_BITS)
+    lined_up = with_preceding(members, ["label"], band, ["node"], position=(F.sum, F.lit(1)))
+    ends = lined_up.fillna(0).join(save(picks).join_side, ["label", "position"])
+    return ends.select("draw", "side", "node", "degree")
 
 
 def _go_betweens(ends: DataFrame, neighbours: ShardedLists) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from kithstar.learning.holdout import MAX_STARS, MIN_STARS, write_report
 from kithstar.operators.ratings import STAR_LEVELS
-from kithstar.sources.scratch import save
+from kithstar.sources.scratch import materialize, save
 
 SHARES = [f"share_{level}" for level in STAR_LEVELS]
 
+_POINTS_PER_CENTRE = 10
+
 
 def star_shares(reviews: DataFrame) -> DataFrame:
     """Each user's fractions of reviews whose stars round down to 1, 2, 3, 4 and 5."""
@@ -27,19 +29,26 @@ def reviewer_segments(
 ) -> DataFrame:
     """Each user's star shares and `segment`. The `report` has each segment's size and means.
 
-    K-means can settle on a poor division, so the tightest of several `attempts` is kept.
+    Users with equal shares are one weighted point. K-means can settle on a poor division, so the
+    tightest of several `attempts` is kept.
     """
-    users = save(star_shares(reviews))
-    if users.rows:
-        points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(users.frame)
-        models = [
-            KMeans(k=segments, seed=seed, tol=0.005, predictionCol="segment").fit(points)
-            for seed in range(attempts)
-        ]
+    users = materialize(star_shares(reviews))
+    points = save(users.groupBy(*SHARES).count())
+    if points.rows > 1:
+        assembler = VectorAssembler(inputCols=SHARES, outputCol="features")
+        k_means = KMeans(
+            k=min(segments, points.rows),
+            # Among few points the default start can find fewer than k centres, and Spark then fails.
+            initMode="random" if points.rows < _POINTS_PER_CENTRE * segments else "k-means||",
+            tol=0.005,
+            weightCol="count",
+            predictionCol="segment",
+        )
+        models = [k_means.setSeed(n).fit(assembler.transform(points.frame)) for n in range(attempts)]
         tightest = min(models, key=lambda model: model.summary.trainingCost)
-        assigned = tightest.transform(points).drop("features")
+        assigned = tightest.transform(assembler.transform(users)).drop("features")
     else:
-        assigned = users.frame.withColumn("segment", F.lit(0))
+        assigned = users.withColumn("segment", F.lit(0))
 
     means = [F.avg(name).alias(name) for name in SHARES]
     write_report(assigned.groupBy("segment").agg(F.count("*").alias("user_count"), *means), output_path)

@@ -93,6 +93,7 @@ def approx_most_reviewed(
             F.expr(f"approx_top_k_accumulate(business_id, {tracked})").alias("sketch"),
             F.count("*").alias("reviews"),
         )
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("reviews").alias("total_reviews"),

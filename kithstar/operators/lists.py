@@ -74,16 +74,6 @@ class ShardedLists:
         attached = self.shards.withColumnRenamed("_owner", owner).join(F.broadcast(senders), owner)
         return attached.select(*senders.columns, F.explode("entries").alias(name))
 
-    def pick(self, rows: DataFrame, owner: str, name: str, *seed: Column | str) -> DataFrame:
-        """Add one entry of the owner's list, chosen by the seed; null if its shard is empty."""
-        addressed = _with_shard_count(rows, self.hubs, owner, "_shards").withColumn(
-            "_shard", hash_bucket(F.col("_shards"), *seed)
-        )
-        shards = self.shards.withColumnRenamed("_owner", owner)
-        position = hash_bucket(F.array_size("entries"), "_shard", *seed).cast("int")
-        met = skew_join(addressed, shards, [owner, "_shard"], "left")
-        return met.select(*rows.columns, F.get("entries", position).alias(name))
-
     def shared_entries(self, pairs: DataFrame, owners: list[str], name: str) -> DataFrame:
         """Repeat each pair once per entry that both its `owners` list, with the entry as `name`."""
         overlaps = self._overlaps(pairs, *owners)

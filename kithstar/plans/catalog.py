@@ -42,7 +42,10 @@ def has_sql(name: str) -> bool:
 
 def sql_for(name: str) -> str:
     """One DuckDB statement that gives the query's result from views of the dataset's tables."""
-    definitions, body = (
-        (_SQL / f"{part}.sql").read_text(encoding="utf-8") for part in ("shared_definitions", name)
-    )
-    return f"{definitions}\nSELECT * FROM (\n{body})"
+    return with_definitions((_SQL / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_definitions(statement: str) -> str:
+    """A DuckDB statement with the definitions that all statements share put in front."""
+    definitions = (_SQL / "shared_definitions.sql").read_text(encoding="utf-8")
+    return f"{definitions}SELECT * FROM (\n{statement})"

@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB's or with rows worked out in Python."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -9,7 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from kithstar import schemas
-from kithstar.plans.catalog import sql_for
+from kithstar.plans.catalog import sql_for, with_definitions
 
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -23,11 +25,24 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     return list(result.columns), result.fetchall()
 
 
-def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> None:
-    """The frame has the columns and rows that the named query's SQL states."""
+def exact(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB statement that may use the shared definitions."""
+    return run_sql(with_definitions(statement), data_dir)[1]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The frame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> list[tuple]:
+    """The frame has the columns and rows that the named query's SQL states. Returns the rows."""
     columns, rows = run_sql(sql_for(name), data_dir)
     assert frame.columns == columns
     assert_rows(frame, rows)
+    return rows
 
 
 def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
