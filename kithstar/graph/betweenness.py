@@ -30,27 +30,31 @@ def approx_betweenness(adjacency: DataFrame, samples: int = 2500) -> DataFrame:
     chain gets exactly 0.
     """
     graph = NumberedGraph.of_friendships(adjacency)
-    members = materialize(graph.degrees().join(component_labels(graph.edges.frame), "node"))
-    sizes = members.groupBy("label").agg(F.count("*").alias("size"))
-    components = save(sizes.where(F.col("size") > 2), pairs=F.sum(F.col("size") ** 2))
-    if not components.rows:
-        return graph.nodes.frame.select("user_id", F.lit(0.0).alias("betweenness"))
-
-    arcs = skew_join(graph.arcs().toDF("src", "node"), members, "node")
+    degrees = save(graph.degrees())
+    arcs = skew_join(graph.arcs().toDF("src", "node"), degrees.join_side, "node")
     neighbours = ShardedLists.build(arcs, "src", F.struct("node", "degree")).stored()
-    ends = _draw_ends(components, members, samples)
-    visits = _go_betweens(ends, neighbours).groupBy("node").count()
+
+    ends, pairs = _draw_ends(degrees.frame.withColumn("label", F.lit(0)), samples)
+    chains, found = _shortest_chains(ends, neighbours)
+    if found < samples / 2:
+        # Most pairs had no chain at all, so the sample is drawn again within components.
+        members = materialize(degrees.frame.join(component_labels(graph.edges.frame), "node"))
+        ends, pairs = _draw_ends(members, samples)
+        chains, _ = _shortest_chains(ends, neighbours)
 
     users = graph.nodes.rows
-    weight = components.metrics["pairs"] / samples / ((users - 1) * (users - 2))
-    return graph.per_user(visits.select("node", (weight * F.col("count")).alias("betweenness"))).fillna(0)
+    weight = pairs / samples / max((users - 1) * (users - 2), 1)
+    visits = chains.select(F.explode("between").alias("node")).groupBy("node")
+    return graph.per_user(visits.agg((weight * F.count("*")).alias("betweenness"))).fillna(0)
 
 
-def _draw_ends(components: Saved, members: DataFrame, samples: int) -> DataFrame:
-    """Both ends of each `draw`. Pairs are drawn within components, as no others have a chain."""
-    expected = samples * F.col("size") ** 2 / components.metrics["pairs"]
+def _draw_ends(members: DataFrame, samples: int) -> tuple[DataFrame, float]:
+    """Both ends of each `draw` of two members with one label, and how many such pairs there are."""
+    sizes = members.groupBy("label").agg(F.count("*").alias("size")).where(F.col("size") > 2)
+    groups = save(sizes, pairs=F.zeroifnull(F.sum(F.col("size") ** 2)))
+    expected = samples * F.col("size") ** 2 / groups.metrics["pairs"]
     picks = (
-        components.frame.withColumn("draws", F.floor(expected + hash_uniform("label")))
+        groups.frame.withColumn("draws", F.floor(expected + hash_uniform("label")))
         .where(F.col("draws") > 0)
         .withColumn("number", F.explode(F.sequence(F.lit(1), "draws")))
         .withColumn("side", F.explode(F.lit([0, 1])))
@@ -60,11 +64,11 @@ def _draw_ends(components: Saved, members: DataFrame, samples: int) -> DataFrame
     band = F.shiftright("node", _BAND_BITS)
     lined_up = with_preceding(members, ["label"], band, ["node"], position=(F.sum, F.lit(1)))
     ends = lined_up.fillna(0).join(save(picks).join_side, ["label", "position"])
-    return ends.select("draw", "side", "node", "degree")
+    return ends.select("draw", "side", "node", "degree"), groups.metrics["pairs"]
 
 
-def _go_betweens(ends: DataFrame, neighbours: ShardedLists) -> DataFrame:
-    """One `node` row for each inner node of one random shortest chain per draw.
+def _shortest_chains(ends: DataFrame, neighbours: ShardedLists) -> tuple[DataFrame, int]:
+    """The nodes `between` the ends on one random shortest chain per draw, and the chains found.
 
     For both sides of a draw, the search keeps its newest level (`age` 0) and the one before. A row
     has the number of shortest `ways` from that side's end to its node, and one of them as `trail`,
@@ -73,10 +77,10 @@ def _go_betweens(ends: DataFrame, neighbours: ShardedLists) -> DataFrame:
     start = {"age": F.lit(0), "ways": F.lit(1.0), "trail": F.array().cast("array<long>")}
     search, outcomes = save(ends.withColumns(start)), []
     while True:
-        outcome = save(_take_stock(search.frame), open=F.count_if("is_open"))
+        outcome = save(_take_stock(search.frame), open=F.count_if("is_open"), met=F.count("between"))
         outcomes.append(outcome)
         if not outcome.metrics["open"]:
-            return read_together(outcomes).select(F.explode("between").alias("node"))
+            return read_together(outcomes), sum(each.metrics["met"] for each in outcomes)
         rows = search.frame.join(outcome.join_side.where("is_open").select("draw", "costs"), "draw")
         search = save(_grow(rows, neighbours, search.rows), replacing=search)
 

@@ -6,38 +6,66 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithstar.functions.ids import PAIR, unordered_pair
-from kithstar.graph.numbering import NumberedGraph
+from kithstar.graph.numbering import NumberedGraph, circulate
 from kithstar.operators import friends
 from kithstar.operators.lists import ShardedLists
 from kithstar.operators.skew import skew_join, stack
 from kithstar.operators.triangles import CORNERS, triangles
 from kithstar.sources.scratch import broadcast_if_few, materialize, save
 
+_CLAIM = ["node", "level"]
+_STEPS_PER_JOB = 8
+_TOUCHED_SHARE = 0.05
+
 
 def user_core_numbers(adjacency: DataFrame) -> DataFrame:
     """Each user's `core_number`: the largest k of a group where all have k friends inside it.
 
     All levels k are peeled at once. A user holds a claim to each level that they could reach, with
     its `slack`: how many more friends claim that level than it needs. A claim with negative slack
-    lapses and takes one from the slack of the friends' claims to the same level.
+    lapses and takes one from the slack of the friends' claims to the same level. Such cascades are
+    long but thin, so the steps carry only the claims that were touched, and the full table is
+    brought up to date only when those have become many.
     """
     graph = NumberedGraph.of_friendships(adjacency)
     neighbours = graph.neighbours()
-    lapses = F.col("slack") < 0
-    claims = save(_first_claims(graph, neighbours), lapsing=F.count_if(lapses))
-
-    remaining_slack = (F.max("slack") - F.count_if(F.isnull("slack"))).alias("slack")
-    while claims.metrics["lapsing"]:
-        lapsed = claims.frame.where(lapses).select(F.col("node").alias("src"), "level")
-        losses = neighbours.fan_out(lapsed, "src", "node", claims.metrics["lapsing"]).drop("src")
-        standing = stack([claims.frame.where(~lapses), losses]).groupBy("node", "level")
-        claims = save(
-            standing.agg(remaining_slack).dropna(), replacing=claims, lapsing=F.count_if(lapses)
-        )
+    claims, touched = save(_first_claims(graph, neighbours)), None
+    pending = F.count_if((F.col("lost") > F.col("slack")) & ~F.col("lapsed"))
+
+    state = _lapsing(claims.frame)
+    while touched is None or touched.metrics["pending"]:
+        touched = save(_pass_on(state, claims.join_side, neighbours), replacing=touched, pending=pending)
+        state = touched.frame
+        if touched.rows > _TOUCHED_SHARE * claims.rows or not touched.metrics["pending"]:
+            claims = save(_settle(claims.frame, touched.join_side), replacing=claims)
+            state = _lapsing(claims.frame)
     cores = claims.frame.groupBy("node").agg(F.max("level").cast("int").alias("core_number"))
     return graph.per_user(cores).fillna(0)
 
 
+def _lapsing(claims: DataFrame) -> DataFrame:
+    return claims.where(F.col("slack") < 0).withColumns({"lost": F.lit(0), "lapsed": F.lit(False)})
+
+
+def _pass_on(touched: DataFrame, claims: DataFrame, neighbours: ShardedLists) -> DataFrame:
+    """Several steps in which claims that have `lost` more than their slack lapse and say so."""
+    is_own, overdrawn = F.col("is_own"), F.col("lost") > F.col("slack")
+    lapsing = overdrawn & ~F.col("lapsed")
+    lost = (F.max(F.when(is_own, F.col("lost")).otherwise(0)) + F.count_if(~is_own)).alias("lost")
+    lapsed = F.bool_or(is_own & overdrawn).alias("lapsed")
+    for _ in range(_STEPS_PER_JOB):
+        heard = circulate(touched, neighbours, lapsing).groupBy(*_CLAIM).agg(lost, lapsed)
+        touched = heard.join(claims, _CLAIM)
+    return touched
+
+
+def _settle(claims: DataFrame, touched: DataFrame) -> DataFrame:
+    """The claims that have not lapsed, with their losses taken off their slack."""
+    slack = (F.col("slack") - F.zeroifnull("lost")).alias("slack")
+    updated = claims.join(touched.drop("slack"), _CLAIM, "left")
+    return updated.where("lapsed IS NOT TRUE").select(*_CLAIM, slack)
+
+
 def _first_claims(graph: NumberedGraph, neighbours: ShardedLists) -> DataFrame:
     """(node, level, slack) up to the highest h such that h friends have at least h friends."""
     degrees = save(graph.degrees())
@@ -67,22 +95,32 @@ def _supporters(heard: DataFrame) -> DataFrame:
 def mutual_friend_truss(adjacency: DataFrame, min_support: int = 3) -> DataFrame:
     """The largest set of friendships in which each lies in `min_support` triangles of the set.
 
-    Triangles are listed once. Each step drops those with a weak side and counts the rest again.
+    Triangles are listed once. Each step leaves out those with a weak side and counts the rest
+    again. The list itself is shortened only when the weak sides have become many.
     """
     if min_support < 1:
         raise ValueError("min_support must be at least 1")
     sides = [unordered_pair(*corners) for corners in combinations(CORNERS, 2)]
-    all_sides = F.inline(F.array(*(F.struct(*side) for side in sides)))
-    is_weak = F.col("support_count") < min_support
-
-    standing, support = save(triangles(materialize(friends.friendships(adjacency)))), None
+    all_sides = [F.inline(F.array(*(F.struct(*side) for side in sides))), F.lit(1).alias("triangle")]
+    count = F.col("support_count")
+    metrics = {
+        "weak": F.count_if(count < min_support),
+        "newly_weak": F.count_if(count.between(1, min_support - 1)),
+    }
+
+    listed, support = save(triangles(materialize(friends.friendships(adjacency)))), None
+    parts = [listed.frame.select(*all_sides)]
     while True:
-        counts = standing.frame.select(all_sides).groupBy(*PAIR).count().toDF(*PAIR, "support_count")
-        support = save(counts, replacing=support, weak=F.count_if(is_weak))
-        if not support.metrics["weak"]:
-            return support.frame
-        weak = broadcast_if_few(support.frame.where(is_weak).select(*PAIR), support.metrics["weak"])
-        kept = standing.frame
+        counts = stack(parts).groupBy(*PAIR).agg(F.count("triangle").alias("support_count"))
+        support = save(counts, replacing=support, **metrics)
+        if not support.metrics["newly_weak"]:
+            return support.frame.where(count >= min_support)
+        weak, standing = support.frame.where(count < min_support).select(*PAIR), listed.frame
+        excluded = broadcast_if_few(weak, support.metrics["weak"])
         for side in sides:
-            kept = skew_join(kept.select(*CORNERS, *side), weak, PAIR, "left_anti")
-        standing = save(kept.select(*CORNERS), replacing=standing)
+            standing = skew_join(standing.select(*CORNERS, *side), excluded, PAIR, "left_anti")
+        if support.metrics["weak"] > support.rows / 2:
+            listed = save(standing.select(*CORNERS), replacing=listed)
+            parts = [listed.frame.select(*all_sides)]
+        else:
+            parts = [standing.select(*all_sides), weak]

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.operators import friends
@@ -19,6 +19,21 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return friends.both_directions(edges, EDGE, EDGE)
 
 
+def circulate(state: DataFrame, neighbours: ShardedLists, sends: Column | None = None) -> DataFrame:
+    """Address each row to its own `node` and, where `sends` holds, to that node's neighbours.
+
+    The copies for neighbours have `is_own` false. A hub's own copy may repeat. As the state is read
+    just once, several steps of an iteration can be chained in one job and share its shuffle of the
+    lists.
+    """
+    sender = F.col("node") if sends is None else F.when(sends, F.col("node"))
+    attached = neighbours.attach(state.withColumn("sender", sender), "sender", "left")
+    values = [column for column in state.columns if column != "node"]
+    return attached.selectExpr(
+        "posexplode(concat(array(node), coalesce(entries, array()))) AS (copy, node)", *values
+    ).selectExpr("copy = 0 AS is_own", "node", *values)
+
+
 @dataclass(frozen=True)
 class NumberedGraph:
     """`nodes` has (node, user_id) and `edges` distinct (src, dst). Numbers rise with the ids."""

@@ -9,8 +9,10 @@ from kithstar.operators.lists import ShardedLists
 from kithstar.operators.skew import skew_join, stack
 from kithstar.sources.scratch import materialize, read_together, save
 
-# HyperLogLog sketches with 2^10 registers: at most a kilobyte, with 3.3% standard error.
-_SKETCH_BITS = 10
+# A HyperLogLog sketch with b bits takes up to 2^b bytes and has a standard error of 1.04 / 2^(b/2).
+# Sketches of friends alone are mostly far from full, so the two-hop reach can afford more.
+_REACH_BITS = 11
+_PROFILE_BITS = 10
 
 
 def degrees_of_separation(adjacency: DataFrame, start: str) -> DataFrame:
@@ -42,7 +44,7 @@ def approx_two_hop_reach(adjacency: DataFrame) -> DataFrame:
     others = F.hll_sketch_estimate("ball") - 1
     return (
         friends.users_with_friend_counts(adjacency, pairs)
-        .join(_widen(_first_balls(sides), sides), "user_id", "left")
+        .join(_widen(_first_balls(sides, _REACH_BITS), sides), "user_id", "left")
         .select("user_id", "friend_count", F.greatest(others, "friend_count").alias("reach_estimate"))
     )
 
@@ -57,16 +59,17 @@ def approx_separation_profile(adjacency: DataFrame, max_hops: int = 6) -> DataFr
     pair_count = F.round(F.sum(F.hll_sketch_estimate("ball") - 1) / 2).cast("long").alias("pairs")
     balls, totals = None, []
     for hops in range(1, max_hops + 1):
-        balls = materialize(_first_balls(sides) if balls is None else _widen(balls, sides))
+        grown = _first_balls(sides, _PROFILE_BITS) if balls is None else _widen(balls, sides)
+        balls = materialize(grown)
         totals.append(balls.agg(F.lit(hops).alias("hops"), pair_count))
     never_falling = F.max(F.zeroifnull("pairs")).over(Window.orderBy("hops"))
     return stack(totals).select("hops", never_falling.alias("pair_estimate"))
 
 
-def _first_balls(sides: DataFrame) -> DataFrame:
+def _first_balls(sides: DataFrame, bits: int) -> DataFrame:
     """For each user with friends, a sketch of the user and those friends."""
     members = sides.select("user_id", F.explode(F.array(*LINK)).alias("member"))
-    return members.groupBy("user_id").agg(F.hll_sketch_agg("member", _SKETCH_BITS).alias("ball"))
+    return members.groupBy("user_id").agg(F.hll_sketch_agg("member", bits).alias("ball"))
 
 
 def _widen(balls: DataFrame, sides: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def top_mutual_friend_pairs_job(
     """Write the k pairs of friends with the most mutual friends, the highest count first."""
     require_apart(spark, [adjacency_path], [output_path])
     found = mutual.top_mutual_friends(read_adjacency(spark, adjacency_path), k)
-    return _publish(mutual.top_pairs(materialize(found), k), output_path)
+    return _publish(found, output_path)
 
 
 def _publish(result: DataFrame, output_path: str) -> DataFrame:

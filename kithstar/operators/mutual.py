@@ -11,7 +11,9 @@ from kithstar.functions.ids import LINK, PAIR
 from kithstar.operators import friends
 from kithstar.operators.lists import ShardedLists
 from kithstar.operators.ranking import DEFAULT_K, top_k_per_group
-from kithstar.sources.scratch import materialize
+from kithstar.sources.scratch import Saved, materialize, save
+
+_LONG_LIST_QUANTILE = 0.95
 
 
 def friend_lists(adjacency: DataFrame) -> ShardedLists:
@@ -68,8 +70,29 @@ def top_pairs(counts: DataFrame, k: int = DEFAULT_K, count: str = "mutual_count"
 
 
 def top_mutual_friends(adjacency: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """The k friendships with the most mutual friends, in rank order."""
-    return top_pairs(mutual_friend_counts(adjacency), k)
+    """The k friendships with the most mutual friends, in rank order.
+
+    Two users cannot share more than the shorter of their lists. So the longest lists are compared
+    first, and the k-th count among them tells which others could still compete. Usually none can;
+    otherwise one more pass takes them in.
+    """
+    length = F.col("length")
+    lengths = save(
+        friends.drop_friendless(adjacency)
+        .groupBy("user_id")
+        .agg(F.sum(F.array_size("friends")).alias("length")),
+        long=F.zeroifnull(F.percentile_approx(length, _LONG_LIST_QUANTILE, 1000)),
+    )
+
+    def best_among_lists_of(min_length: int) -> Saved:
+        rows = materialize(friends.select_users(adjacency, lengths.frame.where(length >= min_length)))
+        return save(top_pairs(mutual_friend_counts(rows), k), lowest=F.min("mutual_count"))
+
+    best = best_among_lists_of(lengths.metrics["long"])
+    to_beat = best.metrics["lowest"] if 0 < k == best.rows else 0
+    if to_beat < lengths.metrics["long"]:
+        best = best_among_lists_of(to_beat)
+    return top_pairs(best.frame, k)
 
 
 def closest_friends_per_user(adjacency: DataFrame, k: int = DEFAULT_K) -> DataFrame:

@@ -34,7 +34,7 @@ def test_means_read_two_columns_and_aggregate_before_the_shuffle(spark, small_da
     assert "partial_avg" in plan
 
 
-@pytest.mark.parametrize("query", [friends.top_mutual_friends, ratings.top_rated_businesses])
+@pytest.mark.parametrize("query", [ratings.top_rated_in_locality, ratings.top_rated_businesses])
 def test_a_global_ranking_does_not_sort_its_input(spark, small_data, query):
     assert "TakeOrderedAndProject" in plan_of(query(spark, small_data))
 
