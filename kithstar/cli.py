@@ -7,14 +7,15 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kithstar import schemas
 from kithstar.jobs import friend_updates, friends, ratings, review_updates, transfer
 from kithstar.learning import categories, links, offsets, recommender, segments
 from kithstar.plans.catalog import all_queries
 from kithstar.session import build_session
-from kithstar.sources import text
+from kithstar.sources.tables import stream_files
+from kithstar.sources.text import read_businesses, read_reviews
 from kithstar.streaming import feed as feed_streams
 from kithstar.streaming import friends as friend_streams
 from kithstar.streaming import reviews as review_streams
@@ -31,17 +32,46 @@ class Argument:
     choices: Sequence[str] | None = None
 
 
+class Command:
+    """A job function with its required arguments, in order. Its docstring is the help text."""
+
+    def __init__(self, job: Callable[..., Any], *arguments: Argument):
+        self.job, self.arguments = job, arguments
+        self.parameters = inspect.signature(job).parameters
+
+    def describe(self, parser: argparse.ArgumentParser) -> None:
+        """Declare the arguments and options."""
+        for argument in self.arguments:
+            parser.add_argument(
+                argument.name, metavar=argument.name, help=argument.help, choices=argument.choices
+            )
+        for name, parameter in self.parameters.items():
+            if name in _OPTIONS:
+                flag = "--" + name.replace("_", "-")
+                parser.add_argument(flag, default=parameter.default, **_OPTIONS[name])
+        if _SINK in self.arguments:
+            parser.add_argument("--interval", help='keep running, with a batch every "1 minute"')
+
+    def run(self, spark: SparkSession, given: dict[str, Any]) -> None:
+        """Run the job to its end."""
+        values = [spark] if "spark" in self.parameters else []
+        for argument in self.arguments:
+            value = argument.load(spark, given[argument.name])
+            values.append(Output(value, given["interval"]) if argument is _SINK else value)
+        started = self.job(*values, **{name: given[name] for name in _OPTIONS if name in given})
+        if isinstance(started, StreamJob):
+            started.finish()
+
+
 def _table(name: str) -> Argument:
-    def load(spark: SparkSession, path: str) -> Any:
+    def load(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
     return Argument(name, f"Parquet table ({schemas.TABLES[name]})", load)
 
 
 def _stream(name: str) -> Argument:
-    def load(spark: SparkSession, path: str) -> Any:
-        return spark.readStream.schema(schemas.TABLES[name]).parquet(path)
-
+    load = partial(stream_files, name=name)
     return Argument(name, f"folder in which Parquet files arrive ({schemas.TABLES[name]})", load)
 
 
@@ -57,12 +87,15 @@ def _run_query(spark: SparkSession, name: str, data_dir: str, save_to: str = "")
 _LISTS = Argument("lists", "text files of user<TAB>friend,friend,...")
 _REVIEW_TEXT = Argument("reviews", "text files of review::user::business::stars")
 _BUSINESS_TEXT = Argument("businesses", "text files of business::address::categories")
-_EXPORT = Argument("export", _BUSINESS_TEXT.help, partial(text.read_businesses, on_malformed="drop"))
-_DELIVERY = Argument("delivery", _REVIEW_TEXT.help, partial(text.read_reviews, on_malformed="drop"))
-_USERS = [Argument("user1", "a user id"), Argument("user2", "another user id")]
+_RATING_TEXTS = _REVIEW_TEXT, _BUSINESS_TEXT
+_EXPORT = Argument("export", _BUSINESS_TEXT.help, partial(read_businesses, on_malformed="drop"))
+_DELIVERY = Argument("delivery", _REVIEW_TEXT.help, partial(read_reviews, on_malformed="drop"))
+_USERS = Argument("user1", "a user id"), Argument("user2", "another user id")
 _REQUESTS = Argument("requests", f"Parquet table ({schemas.PAIR_REQUESTS})")
-_ADJACENCY, _REVIEWS, _BUSINESSES = _table("adjacency"), _table("reviews"), _table("businesses")
-_CHANGES = _table("friend_changes")
+
+_ADJACENCY, _CHANGES = _table("adjacency"), _table("friend_changes")
+_REVIEWS, _BUSINESSES, _FEED = _table("reviews"), _table("businesses"), _table("review_feed")
+_NEW_REVIEWS, _NEW_FEED, _NEW_CHANGES = map(_stream, ("reviews", "review_feed", "friend_changes"))
 
 _OUTPUT = Argument("output", "output folder")
 _RANKING = Argument("ranking", "folder for the bare ranking")
@@ -70,40 +103,48 @@ _QUARANTINE = Argument("quarantine", "folder for malformed lines")
 _STORE = Argument("store", "folder of the stored tables; the first run fills it")
 _SINK = Argument("output", "folder for results and checkpoints; use it again to resume")
 
-_COMMANDS: dict[str, tuple[Callable[..., Any], *tuple[Argument, ...]]] = {
-    "mutual-friends": (friends.mutual_friends_job, _LISTS, _OUTPUT, *_USERS),
-    "mutual-friends-batch": (friends.mutual_friends_batch_job, _LISTS, _REQUESTS, _OUTPUT),
-    "top-mutual-friends": (friends.top_mutual_friend_pairs_job, _LISTS, _OUTPUT),
-    "top-rated": (ratings.top_rated_businesses_job, _REVIEW_TEXT, _BUSINESS_TEXT, _RANKING, _OUTPUT),
-    "locality-ratings": (ratings.locality_user_ratings_job, _REVIEW_TEXT, _BUSINESS_TEXT, _OUTPUT),
-    "top-rated-in-locality": (ratings.top_rated_in_locality_job, _REVIEW_TEXT, _BUSINESS_TEXT, _OUTPUT),
-    "load-adjacency": (transfer.load_adjacency, _LISTS, _OUTPUT),
-    "load-reviews": (transfer.load_reviews, _REVIEW_TEXT, _OUTPUT, _QUARANTINE),
-    "load-businesses": (transfer.load_businesses, _BUSINESS_TEXT, _OUTPUT, _QUARANTINE),
-    "save-ratings": (transfer.save_ratings, _REVIEWS, _OUTPUT),
-    "export-friend-lists": (transfer.export_friend_lists, _ADJACENCY, _OUTPUT),
-    "split-by-locality": (transfer.store_reviews_by_locality, _REVIEWS, _BUSINESSES, _table("localities"), _OUTPUT),
-    "merge-businesses": (review_updates.merge_business_export, _BUSINESSES, _EXPORT, _STORE),
-    "refresh-ratings": (review_updates.refresh_average_ratings, _REVIEWS, _DELIVERY, _STORE),
-    "merge-feed": (review_updates.merge_review_feed, _REVIEWS, _table("review_feed"), _STORE),
-    "apply-friend-changes": (friend_updates.apply_friend_changes, _ADJACENCY, _CHANGES, _STORE),
-    "refresh-mutual-counts": (friend_updates.refresh_mutual_friend_counts, _ADJACENCY, _CHANGES, _STORE),
-    "stream-ingest-reviews": (review_streams.ingest_reviews, _REVIEW_TEXT, _SINK),
-    "stream-top-rated": (review_streams.top_rated_businesses, _stream("reviews"), _SINK),
-    "stream-locality": (review_streams.locality_ratings, _stream("reviews"), _BUSINESSES, _SINK),
-    "stream-current-ratings": (feed_streams.current_ratings, _stream("review_feed"), _SINK),
-    "stream-daily-ratings": (feed_streams.daily_ratings, _stream("review_feed"), _SINK),
-    "stream-low-star-bursts": (feed_streams.low_star_bursts, _stream("review_feed"), _SINK),
-    "stream-sessions": (feed_streams.reviewer_sessions, _stream("review_feed"), _SINK),
-    "stream-requests": (friend_streams.mutual_friend_requests, _stream("pair_requests"), _ADJACENCY, _SINK),
-    "stream-friend-counts": (friend_streams.friend_counts, _stream("friend_changes"), _ADJACENCY, _SINK),
-    "stream-returned-adds": (friend_streams.returned_adds, _stream("friend_changes"), _SINK),
-    "train-stars": (offsets.predict_review_stars, _REVIEWS, _OUTPUT),
-    "train-links": (links.predict_new_links, _ADJACENCY, _table("pair_requests"), _CHANGES, _OUTPUT),
-    "recommend": (recommender.recommend_businesses, _REVIEWS, _OUTPUT),
-    "segment": (segments.reviewer_segments, _REVIEWS, _OUTPUT),
-    "infer-categories": (categories.infer_business_category, _BUSINESSES, _REVIEWS, _OUTPUT),
-    "query": (
+_COMMANDS = {
+    "mutual-friends": Command(friends.mutual_friends_job, _LISTS, _OUTPUT, *_USERS),
+    "mutual-friends-batch": Command(friends.mutual_friends_batch_job, _LISTS, _REQUESTS, _OUTPUT),
+    "top-mutual-friends": Command(friends.top_mutual_friend_pairs_job, _LISTS, _OUTPUT),
+    "top-rated": Command(ratings.top_rated_businesses_job, *_RATING_TEXTS, _RANKING, _OUTPUT),
+    "locality-ratings": Command(ratings.locality_user_ratings_job, *_RATING_TEXTS, _OUTPUT),
+    "top-rated-in-locality": Command(ratings.top_rated_in_locality_job, *_RATING_TEXTS, _OUTPUT),
+    "load-adjacency": Command(transfer.load_adjacency, _LISTS, _OUTPUT),
+    "load-reviews": Command(transfer.load_reviews, _REVIEW_TEXT, _OUTPUT, _QUARANTINE),
+    "load-businesses": Command(transfer.load_businesses, _BUSINESS_TEXT, _OUTPUT, _QUARANTINE),
+    "save-ratings": Command(transfer.save_ratings, _REVIEWS, _OUTPUT),
+    "export-friend-lists": Command(transfer.export_friend_lists, _ADJACENCY, _OUTPUT),
+    "split-by-locality": Command(
+        transfer.store_reviews_by_locality, _REVIEWS, _BUSINESSES, _table("localities"), _OUTPUT
+    ),
+    "merge-businesses": Command(review_updates.merge_business_export, _BUSINESSES, _EXPORT, _STORE),
+    "refresh-ratings": Command(review_updates.refresh_average_ratings, _REVIEWS, _DELIVERY, _STORE),
+    "merge-feed": Command(review_updates.merge_review_feed, _REVIEWS, _FEED, _STORE),
+    "merge-friends": Command(friend_updates.apply_friend_changes, _ADJACENCY, _CHANGES, _STORE),
+    "refresh-mutual-counts": Command(
+        friend_updates.refresh_mutual_friend_counts, _ADJACENCY, _CHANGES, _STORE
+    ),
+    "stream-ingest-reviews": Command(review_streams.ingest_reviews, _REVIEW_TEXT, _SINK),
+    "stream-top-rated": Command(review_streams.top_rated_businesses, _NEW_REVIEWS, _SINK),
+    "stream-locality": Command(review_streams.locality_ratings, _NEW_REVIEWS, _BUSINESSES, _SINK),
+    "stream-current-ratings": Command(feed_streams.current_ratings, _NEW_FEED, _SINK),
+    "stream-daily-ratings": Command(feed_streams.daily_ratings, _NEW_FEED, _SINK),
+    "stream-low-star-bursts": Command(feed_streams.low_star_bursts, _NEW_FEED, _SINK),
+    "stream-sessions": Command(feed_streams.reviewer_sessions, _NEW_FEED, _SINK),
+    "stream-requests": Command(
+        friend_streams.mutual_friend_requests, _stream("pair_requests"), _ADJACENCY, _SINK
+    ),
+    "stream-friend-counts": Command(friend_streams.friend_counts, _NEW_CHANGES, _ADJACENCY, _SINK),
+    "stream-returned-adds": Command(friend_streams.returned_adds, _NEW_CHANGES, _SINK),
+    "train-stars": Command(offsets.predict_review_stars, _REVIEWS, _OUTPUT),
+    "train-links": Command(
+        links.predict_new_links, _ADJACENCY, _table("pair_requests"), _CHANGES, _OUTPUT
+    ),
+    "recommend": Command(recommender.recommend_businesses, _REVIEWS, _OUTPUT),
+    "segment": Command(segments.reviewer_segments, _REVIEWS, _OUTPUT),
+    "infer-categories": Command(categories.infer_business_category, _BUSINESSES, _REVIEWS, _OUTPUT),
+    "query": Command(
         _run_query,
         Argument("name", "one of: %(choices)s", choices=sorted(all_queries())),
         Argument("data_dir", "folder with one <table>.parquet per table"),
@@ -123,38 +164,10 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Wrong arguments end with a usage message before Spark is started."""
-    given = vars(_parser().parse_args(argv))
-    job, *arguments = _COMMANDS[given["command"]]
-    spark = build_session()
-    values = [
-        Output(given["output"], given["interval"])
-        if argument is _SINK
-        else argument.load(spark, given[argument.name])
-        for argument in arguments
-    ]
-    started = job(
-        *([spark] if "spark" in inspect.signature(job).parameters else []),
-        *values,
-        **{name: given[name] for name in _OPTIONS if name in given},
-    )
-    if isinstance(started, StreamJob):
-        started.finish()
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("kithstar", description="Friend and review analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, (job, *arguments) in _COMMANDS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        for argument in arguments:
-            command.add_argument(
-                argument.name, metavar=argument.name, help=argument.help, choices=argument.choices
-            )
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.name in _OPTIONS:
-                flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, **_OPTIONS[parameter.name])
-        if _SINK in arguments:
-            command.add_argument("--interval", help='keep running, with a batch every "1 minute"')
-    return parser
+    parser = argparse.ArgumentParser("kithstar", description="Friend and review analytics.")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, command in _COMMANDS.items():
+        text = inspect.getdoc(command.job)
+        command.describe(subparsers.add_parser(name, help=text.splitlines()[0], description=text))
+    given = vars(parser.parse_args(argv))
+    _COMMANDS[given["command"]].run(build_session(), given)

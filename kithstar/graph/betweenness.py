@@ -11,17 +11,14 @@ from pyspark.sql import functions as F
 
 from kithstar.functions.numbers import hash_bucket, hash_uniform
 from kithstar.graph.components import component_labels
-from kithstar.graph.numbering import NumberedGraph
+from kithstar.graph.numbering import NumberedGraph, node_band
 from kithstar.operators.lists import ShardedLists
 from kithstar.operators.skew import skew_join, stack, with_preceding
-from kithstar.sources.scratch import Saved, materialize, read_together, save
+from kithstar.sources.scratch import materialize, read_together, save
 
 # A side with at most this many edges to follow grows even when it is the dearer one.
 _CHEAP_STEP = 64
 
-# The members of a component are counted off in runs of at most 2^20 node numbers.
-_BAND_BITS = 20
-
 
 def approx_betweenness(adjacency: DataFrame, samples: int = 2500) -> DataFrame:
     """Each user's share of the shortest chains between others, from 0 to 1.
@@ -38,7 +35,7 @@ def approx_betweenness(adjacency: DataFrame, samples: int = 2500) -> DataFrame:
     chains, found = _shortest_chains(ends, neighbours)
     if found < samples / 2:
         # Most pairs had no chain at all, so the sample is drawn again within components.
-        members = materialize(degrees.frame.join(component_labels(graph.edges.frame), "node"))
+        members = materialize(degrees.frame.join(component_labels(graph.edges), "node"))
         ends, pairs = _draw_ends(members, samples)
         chains, _ = _shortest_chains(ends, neighbours)
 
@@ -61,9 +58,8 @@ def _draw_ends(members: DataFrame, samples: int) -> tuple[DataFrame, float]:
         .withColumn("draw", F.xxhash64("label", "number"))
         .withColumn("position", hash_bucket(F.col("size"), "draw", "side"))
     )
-    band = F.shiftright("node", _BAND_BITS)
-    lined_up = with_preceding(members, ["label"], band, ["node"], position=(F.sum, F.lit(1)))
-    ends = lined_up.fillna(0).join(save(picks).join_side, ["label", "position"])
+    queued = with_preceding(members, ["label"], node_band(), ["node"], position=(F.sum, F.lit(1)))
+    ends = queued.fillna(0).join(save(picks).join_side, ["label", "position"])
     return ends.select("draw", "side", "node", "degree"), groups.metrics["pairs"]
 
 
@@ -75,9 +71,10 @@ def _shortest_chains(ends: DataFrame, neighbours: ShardedLists) -> tuple[DataFra
     which leaves the end out.
     """
     start = {"age": F.lit(0), "ways": F.lit(1.0), "trail": F.array().cast("array<long>")}
+    progress = {"open": F.count_if("is_open"), "met": F.count("between")}
     search, outcomes = save(ends.withColumns(start)), []
     while True:
-        outcome = save(_take_stock(search.frame), open=F.count_if("is_open"), met=F.count("between"))
+        outcome = save(_take_stock(search.frame), **progress)
         outcomes.append(outcome)
         if not outcome.metrics["open"]:
             return read_together(outcomes), sum(each.metrics["met"] for each in outcomes)
@@ -87,10 +84,10 @@ def _shortest_chains(ends: DataFrame, neighbours: ShardedLists) -> tuple[DataFra
 
 def _take_stock(search: DataFrame) -> DataFrame:
     """Per draw: the inner nodes `between` its ends if the sides met, and each side's `costs`."""
-    newest_edges = [F.when((F.col("side") == side) & (F.col("age") == 0), F.col("degree")) for side in (0, 1)]
+    cost = F.when(F.col("age") == 0, F.col("degree"))
     hops = F.array_size("trail")
     nodes = search.groupBy("draw", "node").agg(
-        *(F.sum(edges).alias(f"cost_{side}") for side, edges in enumerate(newest_edges)),
+        *(F.sum(F.when(F.col("side") == side, cost)).alias(f"cost_{side}") for side in (0, 1)),
         (F.count("*") == 2).alias("is_meeting"),
         F.sum(hops).alias("length"),
         F.min(hops).alias("shorter_leg"),
@@ -98,8 +95,9 @@ def _take_stock(search: DataFrame) -> DataFrame:
         F.flatten(F.collect_list("trail")).alias("trail"),
     )
     # Both trails finish at the meeting node. If that is one of the ends, it is not between them.
+    visited = F.array_distinct("trail")
     at_an_end = F.col("shorter_leg") == 0
-    between = F.when(at_an_end, F.array_remove("trail", F.col("node"))).otherwise(F.array_distinct("trail"))
+    between = F.when(at_an_end, F.array_remove(visited, F.col("node"))).otherwise(visited)
     preference = F.when(F.col("is_meeting"), F.struct("length", _lot("draw", "node")))
     return (
         nodes.groupBy("draw")
@@ -127,13 +125,15 @@ def _grow(search: DataFrame, neighbours: ShardedLists, row_count: int) -> DataFr
         F.concat("trail", F.array("next.node")).alias("trail"),
         _lot("draw", "side", "src", "next.node").alias("lot"),
     )
+    # A node that was known already keeps its row: its lot of 0 beats every newcomer's.
     known = search.withColumns({"age": age + grows.cast("int"), "lot": F.lit(0.0)}).drop("costs")
+    known_ways = F.max(F.when(F.col("lot") == 0, F.col("ways")))
     return (
         stack([known, reached])
         .groupBy("draw", "side", "node", "degree")
         .agg(
             F.max(age).alias("age"),
-            F.coalesce(F.max(F.when(F.col("lot") == 0, F.col("ways"))), F.sum("ways")).alias("ways"),
+            F.coalesce(known_ways, F.sum("ways")).alias("ways"),
             F.min_by("trail", "lot").alias("trail"),
         )
         .where(age < 2)

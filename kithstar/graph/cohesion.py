@@ -15,7 +15,6 @@ from kithstar.sources.scratch import broadcast_if_few, materialize, save
 
 _CLAIM = ["node", "level"]
 _STEPS_PER_JOB = 8
-_TOUCHED_SHARE = 0.05
 
 
 def user_core_numbers(adjacency: DataFrame) -> DataFrame:
@@ -23,47 +22,49 @@ def user_core_numbers(adjacency: DataFrame) -> DataFrame:
 
     All levels k are peeled at once. A user holds a claim to each level that they could reach, with
     its `slack`: how many more friends claim that level than it needs. A claim with negative slack
-    lapses and takes one from the slack of the friends' claims to the same level. Such cascades are
-    long but thin, so the steps carry only the claims that were touched, and the full table is
-    brought up to date only when those have become many.
+    lapses and takes one from the slack of the friends' claims to the same level. Levels do not
+    affect each other, so one without negative slack is settled and takes no further part.
     """
     graph = NumberedGraph.of_friendships(adjacency)
     neighbours = graph.neighbours()
-    claims, touched = save(_first_claims(graph, neighbours)), None
-    pending = F.count_if((F.col("lost") > F.col("slack")) & ~F.col("lapsed"))
-
-    state = _lapsing(claims.frame)
-    while touched is None or touched.metrics["pending"]:
-        touched = save(_pass_on(state, claims.join_side, neighbours), replacing=touched, pending=pending)
-        state = touched.frame
-        if touched.rows > _TOUCHED_SHARE * claims.rows or not touched.metrics["pending"]:
-            claims = save(_settle(claims.frame, touched.join_side), replacing=claims)
-            state = _lapsing(claims.frame)
-    cores = claims.frame.groupBy("node").agg(F.max("level").cast("int").alias("core_number"))
-    return graph.per_user(cores).fillna(0)
+    level = F.col("level")
+    metrics = {
+        "levels": F.collect_set(level),
+        "open": F.collect_set(F.when(F.col("slack") < 0, level)),
+    }
 
+    claims, settled = save(_first_claims(graph, neighbours), **metrics), []
+    while open_levels := claims.metrics["open"]:
+        is_open, spent = level.isin(list(open_levels)), claims
+        if len(open_levels) < len(claims.metrics["levels"]):
+            settled.append(claims.frame.where(~is_open))
+            spent = None
+        peeled = _peel(claims.frame.where(is_open), claims.rows, neighbours)
+        claims = save(peeled, replacing=spent, **metrics)
+    highest = F.max(level).cast("int").alias("core_number")
+    return graph.per_user(stack([*settled, claims.frame]).groupBy("node").agg(highest)).fillna(0)
 
-def _lapsing(claims: DataFrame) -> DataFrame:
-    return claims.where(F.col("slack") < 0).withColumns({"lost": F.lit(0), "lapsed": F.lit(False)})
 
+def _peel(claims: DataFrame, max_rows: int, neighbours: ShardedLists) -> DataFrame:
+    """The claims that are left, and their slack, after several steps of lapsing.
 
-def _pass_on(touched: DataFrame, claims: DataFrame, neighbours: ShardedLists) -> DataFrame:
-    """Several steps in which claims that have `lost` more than their slack lapse and say so."""
+    Cascades are long but thin, so the steps carry only the claims that they have touched.
+    """
     is_own, overdrawn = F.col("is_own"), F.col("lost") > F.col("slack")
     lapsing = overdrawn & ~F.col("lapsed")
     lost = (F.max(F.when(is_own, F.col("lost")).otherwise(0)) + F.count_if(~is_own)).alias("lost")
     lapsed = F.bool_or(is_own & overdrawn).alias("lapsed")
+
+    touched = claims.where("slack < 0").withColumns({"lost": F.lit(0), "lapsed": F.lit(False)})
+    slacks = broadcast_if_few(claims, max_rows)
     for _ in range(_STEPS_PER_JOB):
         heard = circulate(touched, neighbours, lapsing).groupBy(*_CLAIM).agg(lost, lapsed)
-        touched = heard.join(claims, _CLAIM)
-    return touched
-
-
-def _settle(claims: DataFrame, touched: DataFrame) -> DataFrame:
-    """The claims that have not lapsed, with their losses taken off their slack."""
-    slack = (F.col("slack") - F.zeroifnull("lost")).alias("slack")
-    updated = claims.join(touched.drop("slack"), _CLAIM, "left")
-    return updated.where("lapsed IS NOT TRUE").select(*_CLAIM, slack)
+        touched = heard.join(slacks, _CLAIM)
+    return (
+        claims.join(broadcast_if_few(touched.drop("slack"), max_rows), _CLAIM, "left")
+        .where("lapsed IS NOT TRUE")
+        .select(*_CLAIM, (F.col("slack") - F.zeroifnull("lost")).alias("slack"))
+    )
 
 
 def _first_claims(graph: NumberedGraph, neighbours: ShardedLists) -> DataFrame:
@@ -101,7 +102,7 @@ def mutual_friend_truss(adjacency: DataFrame, min_support: int = 3) -> DataFrame
     if min_support < 1:
         raise ValueError("min_support must be at least 1")
     sides = [unordered_pair(*corners) for corners in combinations(CORNERS, 2)]
-    all_sides = [F.inline(F.array(*(F.struct(*side) for side in sides))), F.lit(1).alias("triangle")]
+    all_sides = F.inline(F.array(*(F.struct(*side, F.lit(1).alias("triangle")) for side in sides)))
     count = F.col("support_count")
     metrics = {
         "weak": F.count_if(count < min_support),
@@ -109,7 +110,7 @@ def mutual_friend_truss(adjacency: DataFrame, min_support: int = 3) -> DataFrame
     }
 
     listed, support = save(triangles(materialize(friends.friendships(adjacency)))), None
-    parts = [listed.frame.select(*all_sides)]
+    parts = [listed.frame.select(all_sides)]
     while True:
         counts = stack(parts).groupBy(*PAIR).agg(F.count("triangle").alias("support_count"))
         support = save(counts, replacing=support, **metrics)
@@ -121,6 +122,6 @@ def mutual_friend_truss(adjacency: DataFrame, min_support: int = 3) -> DataFrame
             standing = skew_join(standing.select(*CORNERS, *side), excluded, PAIR, "left_anti")
         if support.metrics["weak"] > support.rows / 2:
             listed = save(standing.select(*CORNERS), replacing=listed)
-            parts = [listed.frame.select(*all_sides)]
+            parts = [listed.frame.select(all_sides)]
         else:
-            parts = [standing.select(*all_sides), weak]
+            parts = [standing.select(all_sides), weak]

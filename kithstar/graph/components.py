@@ -1,6 +1,6 @@
 """Connected groups of users, by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each step every node takes the smallest hash in its neighbourhood as its new name, and nodes with
+In each step every node takes the smallest hash in its surroundings as its new name, and nodes with
 one name become one. The graph shrinks by a constant factor per step on average, so the number of
 steps is logarithmic even for long chains, and no node ever gathers its whole group.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kithstar.graph.numbering import EDGE, NumberedGraph, both_ways
 from kithstar.operators.skew import skew_join
 from kithstar.operators.triangles import CORNERS, triangles
-from kithstar.sources.scratch import materialize, save
+from kithstar.sources.scratch import Saved, broadcast_if_few, materialize, save
 
 
 def relabel(edges: DataFrame, labels: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -24,22 +24,18 @@ def relabel(edges: DataFrame, labels: DataFrame, scope: Sequence[str] = ()) -> D
     return edges.where(F.col("src") != F.col("dst"))
 
 
-def component_labels(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """(node, label) for every end of the materialized, numbered, undirected (src, dst) edges.
+def component_labels(edges: Saved, scope: Sequence[str] = ()) -> DataFrame:
+    """(node, label) for every end of the numbered, undirected (src, dst) edges.
 
     Two nodes get the same label exactly if they are connected. `scope` names columns that divide
     the edges into separate graphs.
     """
-    # On a single long, xxhash64 is a permutation, so different names never collide.
-    new_name = F.min(F.least(F.xxhash64("src"), F.xxhash64("dst"))).alias("label")
     ordered_ends = [F.least(*EDGE).alias("src"), F.greatest(*EDGE).alias("dst")]
-    renamings, remaining = [], None
-    while remaining is None or remaining.rows:
-        renaming = save(both_ways(edges).groupBy(*scope, F.col("src").alias("node")).agg(new_name))
-        renamings.append(renaming)
-        contracted = relabel(edges, renaming.join_side, scope).select(*scope, *ordered_ends)
-        remaining = save(contracted.distinct(), replacing=remaining)
-        edges = remaining.frame
+    renamings, spent = [], None
+    while edges.rows or not renamings:
+        renamings.append(save(_new_names(edges, scope)))
+        contracted = relabel(edges.frame, renamings[-1].join_side, scope)
+        edges = spent = save(contracted.select(*scope, *ordered_ends).distinct(), replacing=spent)
 
     # Chain the renamings from the smallest back. A group that was finished early is hashed once
     # for every step it missed, which keeps its label apart from all later ones.
@@ -55,10 +51,23 @@ def component_labels(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return materialize(labels)
 
 
+def _new_names(edges: Saved, scope: Sequence[str]) -> DataFrame:
+    """(node, label): the smallest hash within two hops, which merges a hub's whole star at once."""
+    arcs = both_ways(edges.frame)
+    # On a single long, xxhash64 is a permutation, so different names never collide.
+    smallest = F.min(F.least(F.xxhash64("src"), F.xxhash64("dst"))).alias("label")
+    near = broadcast_if_few(arcs.groupBy(*scope, "dst").agg(smallest), 2 * edges.rows)
+    return (
+        skew_join(arcs, near, [*scope, "dst"])
+        .groupBy(*scope, F.col("src").alias("node"))
+        .agg(F.min("label").alias("label"))
+    )
+
+
 def friend_components(adjacency: DataFrame) -> DataFrame:
     """Each user's component: everybody they are joined to by some chain of friendships."""
     graph = NumberedGraph.of_friendships(adjacency)
-    return graph.name_groups(component_labels(graph.edges.frame), "component")
+    return graph.name_groups(component_labels(graph.edges), "component")
 
 
 def friend_circles(adjacency: DataFrame) -> DataFrame:
@@ -73,7 +82,7 @@ def friend_circles(adjacency: DataFrame) -> DataFrame:
         for turn in (CORNERS[start:] + CORNERS[:start] for start in range(3))
     ]
     corners = triangles(graph.edges.frame.toDF("user_a", "user_b"))
-    labels = component_labels(materialize(corners.select(F.inline(F.array(*views)))), ["ego"])
+    labels = component_labels(save(corners.select(F.inline(F.array(*views)))), ["ego"])
 
     members = graph.arcs().toDF("ego", "node").join(labels, ["ego", "node"], "left")
     for number, name in (("ego", "user_id"), ("node", "friend_id")):

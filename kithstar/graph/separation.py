@@ -30,7 +30,8 @@ def degrees_of_separation(adjacency: DataFrame, start: str) -> DataFrame:
     arrival = [F.min("hops").alias("hops"), F.min("via_id").alias("via_id")]
     is_new = (F.count("via_id") == F.count("*")).alias("is_new")
     while (frontier := levels[-1]).rows:
-        reached = lists.fan_out(frontier.frame.select(*outgoing), "via_id", "user_id", frontier.rows)
+        senders = frontier.frame.select(*outgoing)
+        reached = lists.fan_out(senders, "via_id", "user_id", frontier.rows)
         seen = read_together(levels[-2:]).select("user_id")
         arrivals = stack([reached, seen]).groupBy("user_id").agg(*arrival, is_new)
         levels.append(save(arrivals.where("is_new").drop("is_new")))
@@ -41,11 +42,11 @@ def approx_two_hop_reach(adjacency: DataFrame) -> DataFrame:
     """Each user's number of friends and estimated number of others within two hops."""
     pairs = materialize(friends.friendships(adjacency))
     sides = friends.both_directions(pairs)
-    others = F.hll_sketch_estimate("ball") - 1
+    reach = F.greatest(F.hll_sketch_estimate("ball") - 1, "friend_count")
     return (
         friends.users_with_friend_counts(adjacency, pairs)
         .join(_widen(_first_balls(sides, _REACH_BITS), sides), "user_id", "left")
-        .select("user_id", "friend_count", F.greatest(others, "friend_count").alias("reach_estimate"))
+        .select("user_id", "friend_count", reach.alias("reach_estimate"))
     )
 
 

@@ -13,7 +13,7 @@ from kithstar.graph.components import component_labels, relabel
 from kithstar.graph.numbering import EDGE, NumberedGraph
 from kithstar.operators import friends
 from kithstar.operators.skew import skew_join, stack
-from kithstar.sources.scratch import Saved, materialize, read_together, save
+from kithstar.sources.scratch import Saved, broadcast_if_few, materialize, read_together, save
 
 
 def strongly_connected_groups(adjacency: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def strongly_connected_groups(adjacency: DataFrame) -> DataFrame:
     graph = NumberedGraph.of_links(adjacency)
     returned = friends.returned_links(graph.edges.frame.toDF(*LINK))
     loops = graph.nodes.frame.select("node", "node")
-    blocks = component_labels(materialize(returned.union(loops).toDF(*EDGE)))
+    blocks = component_labels(save(returned.union(loops).toDF(*EDGE)))
 
     arcs = save(_without_dead_ends(materialize(relabel(graph.edges.frame, blocks).distinct())))
     found = []
@@ -65,19 +65,16 @@ def _smallest_connections(arcs: DataFrame) -> Saved:
         arcs.select(F.lit(False), *reversed(EDGE))
     )
     nodes = routes.select(F.col("src").alias("node")).distinct()
-    state = save(
-        nodes.select(F.explode(F.lit([True, False])).alias("along"), "node", F.col("node").alias("mark"))
-    )
-    while state.metrics.get("changed", 1):
-        marks = state.frame
-        passed_on = skew_join(routes, state.join_side.withColumnRenamed("node", "src"), ["along", "src"])
-        of_mark = state.join_side.select("along", "node", "mark").toDF("along", "mark", "next")
+    directions = F.explode(F.lit([True, False])).alias("along")
+    state = save(nodes.select(directions, "node", F.col("node").alias("mark")))
+    while state.metrics.get("changed", True):
+        marks = state.frame.select("along", "node", "mark")
+        lookup = broadcast_if_few(marks.toDF("along", "src", "mark"), state.rows)
+        shortcuts = marks.toDF("along", "dst", "src")
+        passed_on = skew_join(routes.unionByName(shortcuts), lookup, ["along", "src"])
         offers = [
-            marks.select("along", "node", "mark", F.col("mark").alias("before")),
-            passed_on.select("along", F.col("dst").alias("node"), "mark"),
-            skew_join(marks, of_mark, ["along", "mark"]).select(
-                "along", "node", F.col("next").alias("mark")
-            ),
+            marks.withColumn("before", F.col("mark")),
+            passed_on.withColumnRenamed("dst", "node"),
         ]
         state = save(
             stack(offers)

@@ -75,7 +75,8 @@ def refresh_mutual_friend_counts(
             ~F.equal_null("old_count", "new_count")
         )
     )
-    counts = report.withColumns({"mutual_count": F.col("new_count"), REMOVED: F.isnull("new_count")})
+    new_count = F.col("new_count")
+    counts = report.withColumns({"mutual_count": new_count, REMOVED: new_count.isNull()})
     store.merge({"links": winners, "counts": counts})
     return report
 

@@ -30,8 +30,7 @@ def top_rated_businesses_job(
     reviews, businesses = _open_inputs(spark, reviews_path, businesses_path, outputs, strict)
     winners = materialize(ratings.top_ratings(ratings.average_rating(reviews), k))
     write_tsv(ratings.top_ratings(winners, k), ranking_path, mode="overwrite")
-    detailed = ratings.attach_business_details(winners, businesses)
-    return _publish(detailed, "business_id", output_path, single_file=True)
+    return _publish_winners(ratings.attach_business_details(winners, businesses), output_path)
 
 
 def locality_user_ratings_job(
@@ -45,7 +44,10 @@ def locality_user_ratings_job(
     """Write user and stars of every review of a business in one locality, in user order."""
     reviews, businesses = _open_inputs(spark, reviews_path, businesses_path, [output_path], strict)
     local = localities.local_reviews(reviews, businesses, locality)
-    return _publish(ratings.project_ratings(local, "user_id"), "user_id", output_path)
+    # Sorting samples its input first, which would otherwise parse and join everything twice.
+    result = materialize(ratings.project_ratings(local, "user_id"))
+    write_tsv(order_by_key(result, "user_id"), output_path, mode="overwrite")
+    return result
 
 
 def top_rated_in_locality_job(
@@ -60,7 +62,7 @@ def top_rated_in_locality_job(
     """Write the k best-rated businesses of one locality with their details, in id order."""
     reviews, businesses = _open_inputs(spark, reviews_path, businesses_path, [output_path], strict)
     winners = localities.top_rated_in_locality(reviews, businesses, locality, k)
-    return _publish(winners, "business_id", output_path, single_file=True)
+    return _publish_winners(winners, output_path)
 
 
 def _open_inputs(
@@ -74,8 +76,8 @@ def _open_inputs(
     )
 
 
-def _publish(rows: DataFrame, key: str, output_path: str, single_file: bool = False) -> DataFrame:
-    # Sorting samples its input first, which would otherwise parse and join everything twice.
-    result = materialize(rows)
-    write_tsv(order_by_key(result, key), output_path, mode="overwrite", single_file=single_file)
+def _publish_winners(winners: DataFrame, output_path: str) -> DataFrame:
+    """Write the k rows as one file in id order, once they are complete."""
+    result = materialize(winners.repartition(1)).coalesce(1).sortWithinPartitions(*winners.columns)
+    write_tsv(result, output_path, mode="overwrite")
     return result

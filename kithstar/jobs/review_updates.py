@@ -44,12 +44,12 @@ def merge_business_export(businesses: DataFrame, export: DataFrame, store_path:
         .when(F.col("old") == details, "unchanged")
         .otherwise("updated")
     )
-    judged = materialize(
+    compared = materialize(
         incoming.join(stored, "business_id", "left").withColumn("outcome", outcome).drop("old")
     )
-    store.merge({"businesses": judged.where(F.col("outcome") != "unchanged")})
-    kept = before.join(judged, "business_id", "left_anti").withColumn("outcome", F.lit("kept"))
-    return judged.unionByName(kept)
+    store.merge({"businesses": compared.where(F.col("outcome") != "unchanged")})
+    kept = before.join(compared, "business_id", "left_anti").withColumn("outcome", F.lit("kept"))
+    return compared.unionByName(kept)
 
 
 def refresh_average_ratings(reviews: DataFrame, delivery: DataFrame, store_path: str) -> DataFrame:

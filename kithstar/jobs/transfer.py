@@ -7,6 +7,7 @@ from kithstar import schemas
 from kithstar.operators import friends, localities, ratings
 from kithstar.sources import text
 from kithstar.sources.filesystem import require_apart
+from kithstar.sources.tables import replace_table
 
 # Text that would shift the fields of a line, or the entries of a list.
 _BREAKS_A_FIELD = r"[\t\n\r]"
@@ -16,7 +17,7 @@ _BREAKS_A_LIST = r"[\t\n\r,]"
 def load_adjacency(spark: SparkSession, adjacency_path: str, table_path: str) -> DataFrame:
     """Load friend-list text files into a typed table, one row per line."""
     require_apart(spark, [adjacency_path], [table_path])
-    return _replace_table(text.read_adjacency(spark, adjacency_path), table_path)
+    return replace_table(text.read_adjacency(spark, adjacency_path), table_path)
 
 
 def load_reviews(
@@ -45,17 +46,14 @@ def load_businesses(
     return _load(parsed, table_path, quarantine_path, strict)
 
 
-def _load(parsed: text.ParsedLines, table_path: str, quarantine_path: str, strict: bool) -> DataFrame:
-    table = _replace_table(parsed.rows("fail" if strict else "drop"), table_path)
+def _load(
+    parsed: text.ParsedLines, table_path: str, quarantine_path: str, strict: bool
+) -> DataFrame:
+    table = replace_table(parsed.rows("fail" if strict else "drop"), table_path)
     parsed.malformed.write.mode("overwrite").text(quarantine_path)
     return table
 
 
-def _replace_table(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def save_ratings(reviews: DataFrame, output_path: str, overwrite: bool = False) -> DataFrame:
     """Save every business's mean as text, and return the folder as a later job would read it.
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from kithstar.learning.holdout import ends_in, write_report
 from kithstar.operators import directory
 from kithstar.operators.ranking import top_k_per_group
-from kithstar.operators.reviewers import VISIT
+from kithstar.operators.reviewers import distinct_visits
 from kithstar.operators.skew import flag_keys, skew_join
 from kithstar.sources.scratch import materialize
+from kithstar.sources.tables import replace_table
 
 # Counted as extra visits without a category, so that a single review is not a certain taste.
 _PRIOR_VISITS = 2
@@ -24,7 +25,7 @@ _PRIOR_VISITS = 2
 def infer_business_category(
     businesses: DataFrame, reviews: DataFrame, output_path: str, tastes_per_user: int = 5
 ) -> DataFrame:
-    """A `predicted_category` for every business that has none or is `held_out` from training.
+    """Write `predictions` of a category for businesses that have none or are `held_out`.
 
     A business without votes gets the commonest category. The `report` has the held-out accuracy
     next to that of always naming that one.
@@ -35,7 +36,7 @@ def infer_business_category(
     commonest = F.lit(next((row.category for row in by_size.take(1)), None)).cast("string")
 
     targets = directory.distinct_business_ids(businesses).join(training, "business_id", "left_anti")
-    visits = materialize(reviews.select(*VISIT).dropna().distinct())
+    visits = materialize(distinct_visits(reviews))
     ballots = skew_join(visits, targets, "business_id", "left_semi")
     winners = (
         skew_join(ballots, _tastes(visits, training, tastes_per_user), "user_id")
@@ -44,11 +45,13 @@ def infer_business_category(
         .groupBy("business_id")
         .agg(F.max(F.struct("votes", "category"))["category"].alias("winner"))
     )
-    predictions = materialize(
+    predictions = (
         flag_keys(targets, directory.distinct_business_ids(categories), "business_id", "held_out")
         .join(winners, "business_id", "left")
-        .select("business_id", "held_out", F.coalesce("winner", commonest).alias("predicted_category"))
+        .withColumn("predicted_category", F.coalesce("winner", commonest))
+        .drop("winner")
     )
+    predictions = replace_table(predictions, f"{output_path}/predictions")
 
     tested = F.count_distinct("business_id")
     guesses = {"model_accuracy": F.col("predicted_category"), "commonest_accuracy": commonest}

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.functions.times import HOUR, time_slot
-from kithstar.learning.holdout import MAX_STARS, MIN_STARS
 from kithstar.operators import changes, friends, ratings, reviewers
 from kithstar.operators.ranking import DEFAULT_K
 from kithstar.operators.reviewers import VISIT
@@ -92,8 +91,10 @@ def _share(sign: str, among: str) -> Column:
 def _rating_evidence(written: DataFrame) -> DataFrame:
     """Per user and business: the reviews, and how many are contrary, extreme or repeats."""
     count, total = F.col("review_count"), F.col("star_sum")
-    is_extreme = (F.col("stars") <= MIN_STARS) | (F.col("stars") >= MAX_STARS)
-    visits = written.groupBy(*VISIT).agg(*ratings.count_and_sum(), F.count_if(is_extreme).alias("extreme"))
+    is_extreme = (F.col("stars") <= ratings.MIN_STARS) | (F.col("stars") >= ratings.MAX_STARS)
+    visits = written.groupBy(*VISIT).agg(
+        *ratings.count_and_sum(), F.count_if(is_extreme).alias("extreme")
+    )
     overall = ratings.rating_totals(written).toDF("business_id", "all_count", "all_sum")
     others = F.try_divide(F.col("all_sum") - total, F.col("all_count") - count)
     return skew_join(visits, overall, "business_id").select(
@@ -107,7 +108,8 @@ def _rating_evidence(written: DataFrame) -> DataFrame:
 
 def _rush_evidence(events: DataFrame) -> DataFrame:
     """Per user and hour: the `dated` reviews, and how many of them are rushed."""
-    hours = events.groupBy("user_id", time_slot("changed_at", HOUR)).agg(F.count("*").alias("dated"))
+    hour = time_slot("changed_at", HOUR)
+    hours = events.groupBy("user_id", hour).agg(F.count("*").alias("dated"))
     rushed = F.when(F.col("dated") >= _RUSHED_REVIEWS_PER_HOUR, F.col("dated"))
     return hours.select("user_id", "dated", rushed.alias("rushed"))
 

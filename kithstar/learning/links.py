@@ -20,11 +20,11 @@ _HELD_OUT_ENDINGS = "012"
 
 def pair_features(pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
     """Add the model's inputs, on a log scale, to distinct (user_a, user_b) rows."""
-    friendships = materialize(friends.friendships(adjacency))
+    index = network.FriendIndex.build(adjacency)
     counts = ["friend_count_a", "friend_count_b"]
     return (
-        network.overlap_scores(pairs, friendships)
-        .join(network.short_walks(pairs, friendships), PAIR)
+        network.overlap_scores(pairs, index)
+        .join(network.short_walks(pairs, index), PAIR)
         .withColumns({"fewer_friends": F.least(*counts), "more_friends": F.greatest(*counts)})
         .select(*pairs.columns, *(F.log1p(name).alias(name) for name in _MEASURES))
     )
@@ -56,8 +56,8 @@ def predict_new_links(
     if 0 < scored.metrics["added"] < scored.rows:
         labelled = scored.frame.withColumn("label", F.col("was_added").cast("double"))
         area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
-    figures = [F.count("*").alias("held_out_pairs"), F.lit(area).cast("double").alias("area_under_roc")]
-    write_report(scored.frame.agg(*figures), output_path)
+    figures = scored.frame.agg(F.count("*").alias("held_out_pairs"))
+    write_report(figures.withColumn("area_under_roc", F.lit(area).cast("double")), output_path)
     return scored.frame
 
 

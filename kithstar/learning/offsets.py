@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithstar.learning.holdout import MAX_STARS, MIN_STARS, split_reviews, write_report
+from kithstar.learning.holdout import split_reviews, write_report
 from kithstar.operators import friends, ratings
 from kithstar.operators.skew import skew_join, stack
 from kithstar.sources.scratch import broadcast_if_few, materialize, save
@@ -33,7 +33,11 @@ class OffsetModel:
 
     @classmethod
     def fit(
-        cls, reviews: DataFrame, penalty: float, tolerance: float = 1e-3, max_steps: int | None = None
+        cls,
+        reviews: DataFrame,
+        penalty: float,
+        tolerance: float = 1e-3,
+        max_steps: int | None = None,
     ) -> Self:
         """Fit to reviews that have a user, a business and finite stars.
 
@@ -45,18 +49,21 @@ class OffsetModel:
             reviews.groupBy(*ends).agg(*ratings.count_and_sum()),
             mean=F.sum("star_sum") / F.sum("review_count"),
         )
-        mean = visits.metrics["mean"] if visits.rows else (MIN_STARS + MAX_STARS) / 2
+        mid_scale = (ratings.MIN_STARS + ratings.MAX_STARS) / 2
+        mean = visits.metrics["mean"] if visits.rows else mid_scale
         terms = friends.both_directions(visits.frame, list(_PREFIXES), ["node", "other"])
         return cls(mean, _solve(terms, mean, penalty, tolerance, max_steps))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model that `write` saved."""
-        return cls(spark.read.parquet(f"{path}/mean").first().mean, spark.read.parquet(f"{path}/offsets"))
+        mean = spark.read.parquet(f"{path}/mean").first().mean
+        return cls(mean, spark.read.parquet(f"{path}/offsets"))
 
     def write(self, path: str) -> None:
         """Save the model, replacing an earlier one."""
-        mean = self.offsets.sparkSession.range(1, numPartitions=1).select(F.lit(self.mean).alias("mean"))
+        one_row = self.offsets.sparkSession.range(1, numPartitions=1)
+        mean = one_row.select(F.lit(self.mean).alias("mean"))
         mean.write.parquet(f"{path}/mean", mode="overwrite")
         self.offsets.write.parquet(f"{path}/offsets", mode="overwrite")
 
@@ -67,9 +74,9 @@ class OffsetModel:
 
     def predict(self, visits: DataFrame) -> DataFrame:
         """Add `predicted_stars`, on the star scale, to rows with a user and a business."""
-        rows = self.with_offset(self.with_offset(visits, "user_id", "leniency"), "business_id", "merit")
-        raw = self.mean + F.col("leniency") + F.col("merit")
-        stars = F.least(F.greatest(raw, F.lit(MIN_STARS)), F.lit(MAX_STARS))
+        rows = self.with_offset(visits, "user_id", "leniency")
+        rows = self.with_offset(rows, "business_id", "merit")
+        stars = ratings.onto_star_scale(self.mean + F.col("leniency") + F.col("merit"))
         return rows.select(*visits.columns, stars.alias("predicted_stars"))
 
 
@@ -114,7 +121,8 @@ def _solve(
     step. Each diagonal entry exceeds the rest of its row by `penalty`, so no offset is further off
     than the largest residual divided by it.
     """
-    diagonal, residual, direction, image = map(F.col, ("diagonal", "residual", "direction", "image"))
+    diagonal, residual = F.col("diagonal"), F.col("residual")
+    direction, image = F.col("direction"), F.col("image")
     metrics = {
         "fit": F.sum(residual * residual / diagonal),
         "curvature": F.sum(direction * image),

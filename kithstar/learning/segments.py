@@ -5,9 +5,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstar.learning.holdout import MAX_STARS, MIN_STARS, write_report
-from kithstar.operators.ratings import STAR_LEVELS
+from kithstar.learning.holdout import write_report
+from kithstar.operators.ratings import MAX_STARS, MIN_STARS, STAR_LEVELS
 from kithstar.sources.scratch import materialize, save
+from kithstar.sources.tables import replace_table
 
 SHARES = [f"share_{level}" for level in STAR_LEVELS]
 
@@ -27,7 +28,7 @@ def star_shares(reviews: DataFrame) -> DataFrame:
 def reviewer_segments(
     reviews: DataFrame, output_path: str, segments: int = 8, attempts: int = 2
 ) -> DataFrame:
-    """Each user's star shares and `segment`. The `report` has each segment's size and means.
+    """Write each user's star shares and segment to `segments`, and sizes and means to `report`.
 
     Users with equal shares are one weighted point. K-means can settle on a poor division, so the
     tightest of several `attempts` is kept.
@@ -38,18 +39,20 @@ def reviewer_segments(
         assembler = VectorAssembler(inputCols=SHARES, outputCol="features")
         k_means = KMeans(
             k=min(segments, points.rows),
-            # Among few points the default start can find fewer than k centres, and Spark then fails.
+            # Among few points the default start can find too few centres, and Spark then fails.
             initMode="random" if points.rows < _POINTS_PER_CENTRE * segments else "k-means||",
             tol=0.005,
             weightCol="count",
             predictionCol="segment",
         )
-        models = [k_means.setSeed(n).fit(assembler.transform(points.frame)) for n in range(attempts)]
+        vectors = assembler.transform(points.frame)
+        models = [k_means.setSeed(seed).fit(vectors) for seed in range(attempts)]
         tightest = min(models, key=lambda model: model.summary.trainingCost)
         assigned = tightest.transform(assembler.transform(users)).drop("features")
     else:
         assigned = users.withColumn("segment", F.lit(0))
 
-    means = [F.avg(name).alias(name) for name in SHARES]
-    write_report(assigned.groupBy("segment").agg(F.count("*").alias("user_count"), *means), output_path)
+    assigned = replace_table(assigned, f"{output_path}/segments")
+    figures = [F.count("*").alias("user_count"), *(F.avg(name).alias(name) for name in SHARES)]
+    write_report(assigned.groupBy("segment").agg(*figures), output_path)
     return assigned

@@ -48,8 +48,9 @@ def approx_locality_audience_overlap(
         .groupBy("locality")
         .agg(_audience_sketch().alias("audience"))
     )
+    initial = F.left("locality", F.lit(1))
     numbered = with_preceding(
-        materialize(sketches), [], F.left("locality", F.lit(1)), ["locality"], position=(F.sum, F.lit(1))
+        materialize(sketches), [], initial, ["locality"], position=(F.sum, F.lit(1))
     ).fillna(0, ["position"])
     earlier = F.explode(F.sequence(F.lit(0), F.col("position") - 1)).alias("position")
     later = numbered.where(F.col("position") > 0).select("locality", "audience", earlier)
@@ -100,9 +101,9 @@ def approx_most_reviewed(
         )
     )
     return (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "total_reviews")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_reviews")
         .toDF("business_id", "review_estimate", "total_reviews")
-        .where(F.col("review_estimate") >= min_share * F.col("total_reviews"))
+        .where(F.col("review_estimate") / F.col("total_reviews") >= min_share)
     )
 
 
@@ -150,8 +151,9 @@ def approx_triangle_count(adjacency: DataFrame, relative_error: float = 0.05) ->
         guess = max(found.metrics["estimate"] / 2, guess / 64)
 
     friendship_count = F.lit(arrows.rows).cast("long")
+    mean_common = F.try_divide(3 * F.col("triangle_estimate"), friendship_count)
     return found.frame.select(
         friendship_count.alias("friendship_count"),
         "triangle_estimate",
-        F.try_divide(3 * F.col("triangle_estimate"), friendship_count).alias("mean_common_estimate"),
+        mean_common.alias("mean_common_estimate"),
     )

@@ -119,8 +119,8 @@ class ShardedLists:
             F.when(swap, F.col(first)).otherwise(F.col(second)).alias("_longer"),
             F.greatest("_first_shards", "_second_shards").alias("_longer_shards"),
         )
-        pieces = split_entries(self.attach(oriented, "_shorter", "left"), F.col("_longer_shards") > 1)
-        return pieces.select(
+        shorter_lists = self.attach(oriented, "_shorter", "left")
+        return split_entries(shorter_lists, F.col("_longer_shards") > 1).select(
             *pairs.columns,
             F.col("_longer").alias("_owner"),
             hash_bucket(F.col("_longer_shards"), F.get("entries", 0)).alias("_shard"),

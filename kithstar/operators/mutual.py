@@ -85,7 +85,8 @@ def top_mutual_friends(adjacency: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     )
 
     def best_among_lists_of(min_length: int) -> Saved:
-        rows = materialize(friends.select_users(adjacency, lengths.frame.where(length >= min_length)))
+        owners = lengths.frame.where(length >= min_length)
+        rows = materialize(friends.select_users(adjacency, owners))
         return save(top_pairs(mutual_friend_counts(rows), k), lowest=F.min("mutual_count"))
 
     best = best_among_lists_of(lengths.metrics["long"])

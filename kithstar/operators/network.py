@@ -1,5 +1,8 @@
 """Measures of the friend network. Only friendships count here, not one-way links."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +11,23 @@ from kithstar.operators import friends
 from kithstar.operators.lists import ShardedLists
 from kithstar.operators.skew import skew_join, stack
 from kithstar.operators.triangles import triangles_per_user
-from kithstar.sources.scratch import materialize
+from kithstar.sources.scratch import materialize, save
+
+
+@dataclass(frozen=True)
+class FriendIndex:
+    """The friendships with every user's friend count and friends, for scoring pairs of users."""
+
+    pairs: DataFrame
+    counts: DataFrame
+    lists: ShardedLists
+
+    @classmethod
+    def build(cls, adjacency: DataFrame) -> Self:
+        """Compute the friendships and counts once."""
+        pairs = materialize(friends.friendships(adjacency))
+        counts = save(friends.friend_counts(pairs)).join_side
+        return cls(pairs, counts, ShardedLists.build(friends.both_directions(pairs), *LINK))
 
 
 def friend_count_distribution(adjacency: DataFrame) -> DataFrame:
@@ -55,24 +74,22 @@ def friend_graph_summary(adjacency: DataFrame) -> DataFrame:
     return totals.fillna(0, ["link_count", "friendship_count", "max_friends", "triangle_count"])
 
 
-def overlap_scores(pairs: DataFrame, friendships: DataFrame) -> DataFrame:
-    """Score any distinct (user_a, user_b) by the friends they share in materialized `friendships`.
+def overlap_scores(pairs: DataFrame, index: FriendIndex) -> DataFrame:
+    """Score any distinct (user_a, user_b) by the friends that the two share.
 
     Adds both friend counts, `common_count`, `jaccard` and `adamic_adar`, which weighs each common
     friend by 1 / ln(their number of friends).
     """
-    counts = friends.friend_counts(friendships)
-    lists = ShardedLists.build(friends.both_directions(friendships), *LINK)
-    shared = lists.shared_entries(pairs.select(*PAIR), PAIR, "user_id")
+    shared = index.lists.shared_entries(pairs.select(*PAIR), PAIR, "user_id")
     weight = F.try_divide(F.lit(1), F.log("friend_count"))
     common = (
-        skew_join(shared, counts, "user_id")
+        skew_join(shared, index.counts, "user_id")
         .groupBy(*PAIR)
         .agg(F.count("*").alias("common_count"), F.sum(weight).alias("adamic_adar"))
     )
     either = F.col("friend_count_a") + F.col("friend_count_b") - F.col("common_count")
     return (
-        friends.attach_to_both(pairs, counts, "friend_count")
+        friends.attach_to_both(pairs, index.counts, "friend_count")
         .join(common, PAIR, "left")
         .withColumn("jaccard", F.try_divide("common_count", either))
         .fillna(0, ["friend_count_a", "friend_count_b", "common_count", "jaccard", "adamic_adar"])
@@ -81,20 +98,19 @@ def overlap_scores(pairs: DataFrame, friendships: DataFrame) -> DataFrame:
 
 def friendship_overlap_scores(adjacency: DataFrame) -> DataFrame:
     """The strength of every friendship by common friends: count, Jaccard and Adamic-Adar."""
-    pairs = materialize(friends.friendships(adjacency))
-    return overlap_scores(pairs, pairs).select(*PAIR, "common_count", "jaccard", "adamic_adar")
+    index = FriendIndex.build(adjacency)
+    scores = overlap_scores(index.pairs, index)
+    return scores.select(*PAIR, "common_count", "jaccard", "adamic_adar")
 
 
-def short_walks(pairs: DataFrame, friendships: DataFrame) -> DataFrame:
+def short_walks(pairs: DataFrame, index: FriendIndex) -> DataFrame:
     """The number of walks of one, two and three friendships between distinct (user_a, user_b).
 
     A three-step walk is one step from the user with fewer friends, then a friend shared with the
     other user. So the list of a hub at the far end or on the way is probed, never expanded.
     """
-    lists = ShardedLists.build(friends.both_directions(friendships), *LINK).stored()
-    sized = friends.attach_to_both(
-        pairs.select(*PAIR), friends.friend_counts(friendships), "friend_count"
-    ).fillna(0)
+    lists = index.lists.stored()
+    sized = friends.attach_to_both(pairs.select(*PAIR), index.counts, "friend_count").fillna(0)
     a_is_near = F.col("friend_count_a") <= F.col("friend_count_b")
     user_a, user_b = map(F.col, PAIR)
     ends = sized.select(
@@ -103,7 +119,8 @@ def short_walks(pairs: DataFrame, friendships: DataFrame) -> DataFrame:
         F.when(a_is_near, user_b).otherwise(user_a).alias("far"),
     )
     near, step, far = F.col("near"), F.col("step"), F.col("far")
-    steps = materialize(ends.withColumn("step", near).unionByName(lists.expand(ends, "near", "step")))
+    staying = ends.withColumn("step", near)
+    steps = materialize(staying.unionByName(lists.expand(ends, "near", "step")))
 
     # Many requests can pass through the same two users, whose lists are then intersected once.
     legs = steps.where(step != far).select("step", "far").distinct()
@@ -122,9 +139,7 @@ def short_walks(pairs: DataFrame, friendships: DataFrame) -> DataFrame:
 
 def request_connection_degree(adjacency: DataFrame, requests: DataFrame) -> DataFrame:
     """Each requested pair's distance if it is at most 3, and its number of shortest chains."""
-    walks = short_walks(
-        friends.requested_pairs(requests), materialize(friends.friendships(adjacency))
-    )
+    walks = short_walks(friends.requested_pairs(requests), FriendIndex.build(adjacency))
     # The shortest walks between two users cannot repeat anybody, so they are chains.
     counts = {hops: F.col(f"walks_{hops}") for hops in (1, 2, 3)}
     return walks.select(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithstar.functions.ids import LINK, PAIR, is_id
+from kithstar.functions.ids import LINK, is_id
 from kithstar.functions.text import is_blank, or_empty, parse_decimal, strip_padding
 from kithstar.operators import directory, friends
 from kithstar.operators.skew import flag_keys, stack
@@ -28,19 +28,19 @@ def input_line_report(
         "extra_fields": width > 4,
     }
     business_flaws = {"too_few_fields": width < 3, "extra_fields": width > 3}
-    judged = [
-        _judge("adjacency_lines", adjacency_lines, TAB, adjacency_flaws),
-        _judge("review_lines", review_lines, FIELD_SEPARATOR, review_flaws),
-        _judge("business_lines", business_lines, FIELD_SEPARATOR, business_flaws),
+    classified = [
+        _classify("adjacency_lines", adjacency_lines, TAB, adjacency_flaws),
+        _classify("review_lines", review_lines, FIELD_SEPARATOR, review_flaws),
+        _classify("business_lines", business_lines, FIELD_SEPARATOR, business_flaws),
     ]
     return (
-        stack(judged)
+        stack(classified)
         .groupBy("input_name", "verdict")
         .agg(F.count("*").alias("line_count"), F.count_distinct("raw_line").alias("distinct_lines"))
     )
 
 
-def _judge(name: str, lines: DataFrame, separator: str, flaws: dict[str, Column]) -> DataFrame:
+def _classify(name: str, lines: DataFrame, separator: str, flaws: dict[str, Column]) -> DataFrame:
     verdict = F.when(is_blank("raw_line"), "blank")
     for flaw, applies in flaws.items():
         verdict = verdict.when(applies, flaw)
@@ -59,15 +59,12 @@ def friend_list_audit(adjacency: DataFrame) -> DataFrame:
         F.array_contains("friends", F.col("user_id")).alias("has_self"),
     )
 
-    sides = [
-        F.struct(F.col(owner).alias("user_id"), F.col(entry).alias("friend_id"), F.col(flag).alias("exists"))
-        for (owner, entry), flag in ((PAIR, "a_lists_b"), (PAIR[::-1], "b_lists_a"))
-    ]
+    forwards, backwards = F.col("a_lists_b"), F.col("b_lists_a")
+    exists = F.when(F.col("user_id") < F.col("friend_id"), forwards).otherwise(backwards)
     links = (
-        friends.linked_pairs(friends.list_entries(adjacency))
-        .select(F.inline(F.array(*sides)), (F.col("a_lists_b") & F.col("b_lists_a")).alias("returned"))
-        .where(F.col("exists"))
-        .select(*LINK, "returned")
+        friends.both_directions(friends.linked_pairs(friends.list_entries(adjacency)))
+        .where(exists)
+        .select(*LINK, (forwards & backwards).alias("returned"))
     )
     links = flag_keys(links, friends.users(adjacency).toDF("friend_id"), "friend_id", "known")
 

@@ -18,10 +18,11 @@ Order = Sequence[Column | str]
 def order_by_key(rows: DataFrame, *keys: str) -> DataFrame:
     """Sort ascending, keeping duplicates.
 
-    The other columns break ties. That makes output repeatable and lets the range partitioner cut
-    through a key with very many rows.
+    The other columns break ties, which makes output repeatable. Among wholly equal rows the input
+    partition does, so that the range partitioner can cut through any number of copies.
     """
-    return rows.orderBy(*keys, *(column for column in rows.columns if column not in keys))
+    others = [column for column in rows.columns if column not in keys]
+    return rows.orderBy(*keys, *others, F.spark_partition_id())
 
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:

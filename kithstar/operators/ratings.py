@@ -13,7 +13,13 @@ from kithstar.operators import directory
 from kithstar.operators.ranking import DEFAULT_K, order_by_key, top_k, top_k_per_group
 from kithstar.operators.skew import skew_join, with_preceding
 
-STAR_LEVELS = range(1, 6)
+MIN_STARS, MAX_STARS = 1, 5
+STAR_LEVELS = range(MIN_STARS, MAX_STARS + 1)
+
+
+def onto_star_scale(stars: Column) -> Column:
+    """Move a value outside the star scale to its nearer end."""
+    return F.least(F.greatest(stars, F.lit(MIN_STARS)), F.lit(MAX_STARS))
 
 
 def counted_reviews(reviews: DataFrame) -> DataFrame:
@@ -91,7 +97,8 @@ def top_rated_per_category(
     reviews: DataFrame, businesses: DataFrame, k: int = DEFAULT_K
 ) -> DataFrame:
     """The k best-rated businesses of each category."""
-    entrants = directory.business_categories(businesses).join(average_rating(reviews), "business_id")
+    categories = directory.business_categories(businesses)
+    entrants = categories.join(average_rating(reviews), "business_id")
     return top_k_per_group(entrants, ["category"], best_first(), k)
 
 
@@ -129,8 +136,8 @@ def business_star_profile(reviews: DataFrame) -> DataFrame:
     Everything follows from the number of reviews per distinct star value, so no task ever holds a
     business's reviews.
     """
-    stars, votes, total = F.col("stars"), F.col("votes"), F.col("review_count")
-    values = counted_reviews(reviews).groupBy("business_id", "stars").agg(F.count("*").alias("votes"))
+    stars, votes, total = F.col("stars"), F.col("count"), F.col("review_count")
+    values = counted_reviews(reviews).groupBy("business_id", "stars").count()
     totals = values.groupBy("business_id").agg(
         F.sum(votes).alias("review_count"), (F.sum(stars * votes) / F.sum(votes)).alias("mean")
     )
@@ -138,7 +145,10 @@ def business_star_profile(reviews: DataFrame) -> DataFrame:
         values, ["business_id"], F.round(stars, 2), ["stars"], below=(F.sum, votes)
     ).fillna(0, ["below"])
 
-    level = F.floor(F.least(F.greatest(stars, F.lit(STAR_LEVELS[0])), F.lit(STAR_LEVELS[-1])))
+    level = F.floor(onto_star_scale(stars))
+    histogram = [
+        F.sum(F.when(level == n, votes).otherwise(0)).alias(f"stars_{n}") for n in STAR_LEVELS
+    ]
     lower_middle = F.max(F.when(2 * F.col("below") < total, stars))
     upper_middle = F.max(F.when(2 * F.col("below") <= total, stars))
     deviation = F.sqrt(F.sum(votes * (stars - F.col("mean")) ** 2) / total)
@@ -146,7 +156,7 @@ def business_star_profile(reviews: DataFrame) -> DataFrame:
         skew_join(ranked, totals, "business_id")
         .groupBy("business_id", "review_count")
         .agg(
-            *(F.sum(F.when(level == n, votes).otherwise(0)).alias(f"stars_{n}") for n in STAR_LEVELS),
+            *histogram,
             (lower_middle / 2 + upper_middle / 2).alias("median_stars"),
             F.when(F.count("*") > 1, deviation).otherwise(0.0).alias("stddev_stars"),
         )

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kithstar.session import hub_size
@@ -14,7 +14,7 @@ from kithstar.sources.scratch import save
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left equi-join whose hot keys adaptive execution is always free to split.
+    """An equi-join in which adaptive execution is always free to split the left side's hot keys.
 
     Spark splits an oversized join partition only if both sides come straight from a shuffle and no
     later step reuses the partitioning. A join to a per-key aggregate, the usual way to look up a
@@ -37,14 +37,12 @@ def stack(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
-def heavy_keys(rows: DataFrame, key: str, weight: Column | None = None) -> DataFrame | None:
+def heavy_keys(rows: DataFrame, key: str) -> DataFrame | None:
     """The (key, `size`) of the keys with more rows than the hub size; None if there are none.
 
-    `weight` makes a row count as several. The result is ready to join: it has been counted, and is
-    marked for broadcast only if it is small.
+    The result is ready to join: it has been counted, and is marked for broadcast only if small.
     """
-    size = F.count("*") if weight is None else F.sum(weight)
-    sizes = rows.groupBy(key).agg(size.alias("size"))
+    sizes = rows.groupBy(key).agg(F.count("*").alias("size"))
     heavy = save(sizes.where(F.col("size") > hub_size(rows.sparkSession)))
     return heavy.join_side if heavy.rows else None
 
@@ -71,9 +69,10 @@ def with_preceding(
     not fall along `order`, cuts each group into pieces that are sorted apart, and every piece
     starts from one row that sums up the pieces before it.
     """
-    banded = rows.withColumns({"_band": band} | {name: value for name, (_, value) in totals.items()})
+    values = {name: value for name, (_, value) in totals.items()}
+    banded = rows.withColumns({"_band": band, **values})
 
-    def running(window: Window) -> dict[str, Column]:
+    def running(window: WindowSpec) -> dict[str, Column]:
         before = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: combine(name).over(before) for name, (combine, _) in totals.items()}
 

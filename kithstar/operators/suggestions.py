@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kithstar.functions.numbers import is_finite
 from kithstar.operators import friends
 from kithstar.operators.ranking import DEFAULT_K
-from kithstar.operators.skew import skew_join
+from kithstar.operators.reviewers import distinct_visits, with_audience
 from kithstar.operators.two_hop import PathRanking, top_two_hop
 from kithstar.sources.scratch import materialize
 
@@ -48,9 +48,7 @@ def similar_businesses(reviews: DataFrame, k: int = DEFAULT_K, min_shared: int =
 
     Two businesses are compared if at least `min_shared` people reviewed both.
     """
-    visits = reviews.select("business_id", "user_id").dropna().distinct()
-    audiences = visits.groupBy("business_id").agg(F.count("*").alias("audience"))
-    sized = materialize(skew_join(visits, audiences, "business_id"))
+    sized = materialize(with_audience(distinct_visits(reviews)))
     shared = F.col("paths")
     ranking = PathRanking(
         k,
@@ -61,8 +59,8 @@ def similar_businesses(reviews: DataFrame, k: int = DEFAULT_K, min_shared: int =
         skip_self=True,
     )
     best = top_two_hop(
-        sized.toDF("source", "via", "source_audience"),
-        sized.toDF("target", "via", "target_audience"),
+        sized.toDF("via", "source", "source_audience"),
+        sized.toDF("via", "target", "target_audience"),
         ranking,
     )
     return best.toDF("business_id", "place", "similar_id", "shared_count", "jaccard")

@@ -43,7 +43,8 @@ def close_arrows(bases: DataFrame, arrows: DataFrame, scope: Sequence[str] = ())
     closed = bases
     for end in ("low", "high"):
         closed = skew_join(closed, above.toDF(*scope, end, f"above_{end}"), [*scope, end])
-    return closed.select(*bases.columns, F.array_intersect("above_low", "above_high").alias("apexes"))
+    apexes = F.array_intersect("above_low", "above_high")
+    return closed.select(*bases.columns, apexes.alias("apexes"))
 
 
 def triangles(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -73,7 +73,8 @@ def top_two_hop(
         batches = _batches_around_hubs(first, second, hubs, skipped, ranking)
         hub_paths = F.max(F.array_size(F.array_intersect("source_hubs", "target_hubs")))
     if skipped is not None:
-        batches = stack([batches, _skip_markers(flag_keys(skipped, busy, "source", "busy"), batches)])
+        markers = _skip_markers(flag_keys(skipped, busy, "source", "busy"), batches)
+        batches = stack([batches, markers])
 
     # Targets travel as arrays to the task that counts and ranks them, the only large shuffle.
     lane = F.when(F.col("busy"), hash_bucket(_BUSY_SOURCE_LANES, F.get("entries", 0)["target"]))
@@ -127,7 +128,9 @@ def _batches_around_hubs(
     shortlisted = _shortlisted(followers, hub_lists, skipped, ranking).select(
         *followers.columns, F.array(target).alias("entries")
     )
-    return stack([walked.withColumn("walked", F.lit(1)), shortlisted.withColumn("walked", F.lit(0))])
+    return stack(
+        [walked.withColumn("walked", F.lit(1)), shortlisted.withColumn("walked", F.lit(0))]
+    )
 
 
 def _with_target_hubs(second: DataFrame, hubs: DataFrame) -> DataFrame:
@@ -168,7 +171,8 @@ def _shortlisted(
     order = [*ranking.equal_paths_order, ranking.tie_break]
     shortlists = top_k_per_group(entrants, ["beginning", "overlap"], order, depth + most_skips)
     places = F.sequence(F.lit(1), (F.col("skips") + depth).cast("int"))
-    return skew_join(readers.withColumn("place", F.explode(places)), shortlists, ["beginning", "place"])
+    wanted = readers.withColumn("place", F.explode(places))
+    return skew_join(wanted, shortlists, ["beginning", "place"])
 
 
 def _skip_markers(skipped: DataFrame, batches: DataFrame) -> DataFrame:

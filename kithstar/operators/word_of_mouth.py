@@ -80,7 +80,7 @@ def _switches(leads: DataFrame, within: timedelta) -> DataFrame:
         leads, [*_TIMELINE, "user_id"], _day(), ["at", "event_id"], previous=(F.max, at)
     )
     moments = {0: at, 1: F.greatest(at, F.col("previous") + span), -1: at + span}
-    steps = [F.struct(F.lit(step).alias("step"), when.alias("at")) for step, when in moments.items()]
+    steps = [F.struct(F.lit(n).alias("step"), moment.alias("at")) for n, moment in moments.items()]
     lead = F.struct("at", "event_id", "user_id").alias("lead")
     switches = ordered.select(*_TIMELINE, lead, F.inline(F.array(*steps)))
     return switches.withColumn("lead", F.when(F.col("step") == 0, F.col("lead")))

@@ -1,6 +1,6 @@
 """Ready-made queries over a dataset folder.
 
 Every public function in this package's modules takes `(spark, data_dir)` and returns a DataFrame of
-plain columns; lists come back comma-joined. Jobs that write files do so in the application's scratch
-folder. Where a result can be stated in SQL, `sql/<name>.sql` states it independently for DuckDB.
+plain columns; lists of ids come back comma-joined. Jobs that write files do so in the application's
+scratch folder. Where SQL can state a result, `sql/<name>.sql` states it independently for DuckDB.
 """

@@ -21,7 +21,18 @@ from kithstar.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [files, friends, ratings, reviewers, quality, updates, streams, graph, estimates, learning]
+_MODULES = [
+    files,
+    friends,
+    ratings,
+    reviewers,
+    quality,
+    updates,
+    streams,
+    graph,
+    estimates,
+    learning,
+]
 _SQL = resources.files(__package__) / "sql"
 
 

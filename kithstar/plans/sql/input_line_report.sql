@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT 'adjacency_lines' AS input_name, raw_line,
            CASE WHEN trim(split_part(raw_line, chr(9), 1), ' ') = '' THEN 'no_user'
                 WHEN replace(split_part(raw_line, chr(9), 2), ',', '') = '' THEN 'no_friends'
@@ -18,4 +18,4 @@ WITH judged AS (
 )
 SELECT input_name, if(trim(raw_line, ' ') = '', 'blank', coalesce(flaw, 'ok')) AS verdict,
        count(*) AS line_count, count(DISTINCT raw_line) AS distinct_lines
-FROM judged GROUP BY ALL
+FROM classified GROUP BY ALL

@@ -1,5 +1,7 @@
 WITH
-one AS (SELECT user_a, user_b, friend_id AS tip FROM requested JOIN friend_sides ON user_id = user_a),
+one AS (
+    SELECT user_a, user_b, friend_id AS tip FROM requested JOIN friend_sides ON user_id = user_a
+),
 two AS (SELECT user_a, user_b, friend_id AS tip FROM one JOIN friend_sides ON user_id = one.tip),
 chains AS (
     SELECT user_a, user_b, 1 AS hops FROM one WHERE tip = user_b

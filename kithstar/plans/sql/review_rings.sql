@@ -9,4 +9,5 @@ rings AS (
     GROUP BY ALL
 )
 SELECT *, member_count / fan_count AS member_share
-FROM rings JOIN (SELECT business_id, count(*) AS fan_count FROM fans GROUP BY ALL) USING (business_id)
+FROM rings
+JOIN (SELECT business_id, count(*) AS fan_count FROM fans GROUP BY ALL) USING (business_id)

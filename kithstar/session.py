@@ -10,25 +10,37 @@ from pyspark.sql import SparkSession
 HUB_SIZE = "spark.kithstar.hubSize"
 BROADCAST_ROWS = "spark.kithstar.broadcastRows"
 
-_SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+_AT_START = {
+    # Iterative jobs come back to the same generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs about a millisecond each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing, without sorting, where the measured partitions are small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName("kithstar")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    """Start or join a session. Under spark-submit, leave `master` out; its tuning prevails."""
+    builder = SparkSession.builder.appName("kithstar").config(map=_AT_START | dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark, _DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the user has left open, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def hub_size(spark: SparkSession) -> int:

@@ -76,7 +76,7 @@ class Saved:
 
 
 def broadcast_if_few(frame: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a narrow frame for broadcast if its known row bound is small; else leave it to shuffle."""
+    """Mark a narrow frame for broadcast if its known row bound is small; else let it shuffle."""
     return F.broadcast(frame) if max_rows <= broadcast_rows(frame.sparkSession) else frame
 
 

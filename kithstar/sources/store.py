@@ -80,7 +80,8 @@ class KeyedStore:
 
     def preview(self, name: str, changes: DataFrame) -> DataFrame:
         """The rows that a table would have after a `merge` of the changes."""
-        return _apply(self.read(name), self._conform_changes(name, changes), self._tables[name].keys)
+        conformed = self._conform_changes(name, changes)
+        return _apply(self.read(name), conformed, self._tables[name].keys)
 
     def replace(self, contents: Mapping[str, DataFrame], version: int | None = None) -> None:
         """Commit new contents for every table."""

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kithstar import schemas
+from kithstar.sources.filesystem import exists
 from kithstar.sources.scratch import scratch_path
 
+# A stream works through a backlog in batches of at most this many files.
+FILES_PER_BATCH = 1000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the dataset keeps a table."""
@@ -21,15 +25,24 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
-) -> DataFrame:
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows as the Parquet table at the path, and return that table."""
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stream_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files in a folder, with the named table's layout, as a stream."""
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    return reader.option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset as a stream of its files, read where they lie."""
-    layout = read_table(spark, data_dir, name).schema
+    if not exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(table_path(data_dir, name))
     # The file source takes a lone file only when it is named by a pattern.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(layout).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", name)
 
 
 def unpack_export(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -51,8 +51,8 @@ def current_ratings(feed: DataFrame, output: Output) -> StreamJob:
         touched = winners.select(either_business).dropna().distinct()
         live = store.preview("reviews", winners).where(~F.col("deleted"))
         means = ratings.average_rating(localities.reviews_of_businesses(live, touched))
-        rated = touched.join(means, "business_id", "left").withColumn(REMOVED, F.isnull("avg_stars"))
-        return {"ratings": rated, "reviews": winners}
+        rated = touched.join(means, "business_id", "left")
+        return {"ratings": rated.withColumn(REMOVED, F.isnull("avg_stars")), "reviews": winners}
 
     return output.maintain(feed, CURRENT_RATING_TABLES, update)
 
@@ -70,7 +70,7 @@ def daily_ratings(feed: DataFrame, output: Output, grace: timedelta = DAY) -> St
         .groupBy("business_id", utc_date("changed_at").alias("review_date"))
         .agg(*ratings.count_and_mean())
     )
-    job = output.maintain(days, DAILY_RATING_TABLES, lambda _, batch: {"days": batch}, mode="update")
+    job = output.maintain(days, DAILY_RATING_TABLES, lambda _, rows: {"days": rows}, mode="update")
     return job.alongside(output.append(changes.new_reviews(feed.where(is_late)), "late"))
 
 
@@ -140,7 +140,8 @@ def _session_changes(pieces: DataFrame, gap: timedelta) -> DataFrame:
             F.count("slot").alias("new_pieces"),
         )
         .where(F.col("new_pieces") > 0)
-        .withColumns({"avg_stars": F.col("star_sum") / F.col("review_count"), REMOVED: F.lit(False)})
+        .withColumn("avg_stars", F.col("star_sum") / F.col("review_count"))
+        .withColumn(REMOVED, F.lit(False))
     )
     absorbed = placed.where(F.isnull("slot") & (F.col("first_at") != F.col("opening")))
     return stack([grown, absorbed.select("user_id", "first_at", F.lit(True).alias(REMOVED))])

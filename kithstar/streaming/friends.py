@@ -75,7 +75,9 @@ def _friend_gains(store: KeyedStore, winners: DataFrame) -> DataFrame:
     )
 
 
-def returned_adds(friend_changes: DataFrame, output: Output, within: timedelta = 7 * DAY) -> StreamJob:
+def returned_adds(
+    friend_changes: DataFrame, output: Output, within: timedelta = 7 * DAY
+) -> StreamJob:
     """Append every add, with each add in the opposite direction soon after it, to `matches`.
 
     The stream is joined with itself on the two users and a time slot, so that an add is compared
@@ -96,6 +98,7 @@ def returned_adds(friend_changes: DataFrame, output: Output, within: timedelta =
     matches = (
         firsts.join(returns, [*LINK, "slot"])
         .where(wait.between(0, micros(within)) & in_order)
-        .select("first_change_id", "return_change_id", *LINK, F.floor(wait / 1e6).alias("wait_seconds"))
+        .withColumn("wait_seconds", F.floor(wait / 1e6))
+        .select("first_change_id", "return_change_id", *LINK, "wait_seconds")
     )
     return output.append(matches, "matches")

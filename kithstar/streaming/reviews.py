@@ -7,6 +7,7 @@ from kithstar.operators import directory, localities, ratings
 from kithstar.operators.ranking import DEFAULT_K, top_k
 from kithstar.sources.scratch import save
 from kithstar.sources.store import Table
+from kithstar.sources.tables import FILES_PER_BATCH
 from kithstar.sources.text import parse_reviews
 from kithstar.streaming.sinks import Output, StreamJob
 
@@ -17,14 +18,12 @@ TOP_RATED_TABLES = {
 }
 
 
-def ingest_reviews(
-    spark: SparkSession, input_path: str, output: Output, files_per_batch: int = 1000
-) -> StreamJob:
+def ingest_reviews(spark: SparkSession, input_path: str, output: Output) -> StreamJob:
     """Append each valid review in arriving text files, once, to the output's `reviews`.
 
     Malformed lines go to `quarantine` unchanged.
     """
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(input_path)
+    lines = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH).text(input_path)
     parsed = parse_reviews(lines.toDF("raw_line"))
     # Adding zero turns -0.0 into 0.0, which the state store would otherwise tell apart.
     unique = parsed.valid.withColumn("stars", F.col("stars") + 0.0).dropDuplicates()
@@ -53,6 +52,7 @@ def locality_ratings(
     locality: str = localities.DEFAULT_LOCALITY,
 ) -> StreamJob:
     """Append the arriving reviews of one locality's businesses to the output's `ratings`."""
-    ids = save(directory.distinct_business_ids(localities.businesses_in_locality(businesses, locality)))
+    listed = localities.businesses_in_locality(businesses, locality)
+    ids = save(directory.distinct_business_ids(listed))
     local = ratings.counted_reviews(reviews).join(ids.join_side, "business_id", "left_semi")
     return output.append(local.select("user_id", "business_id", "stars"), "ratings")

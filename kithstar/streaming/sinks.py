@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kithstar.sources.filesystem import list_names
+from kithstar.session import apply_defaults
+from kithstar.sources.filesystem import exists
 from kithstar.sources.scratch import materialize, scratch_scope
 from kithstar.sources.store import KeyedStore, Table, no_rows
 
@@ -61,7 +62,8 @@ class Output:
     def append(self, rows: DataFrame, name: str, file_format: str = "parquet") -> StreamJob:
         """Append a stream's rows to the folder `name` through Spark's transactional file sink."""
         spark, folder = rows.sparkSession, f"{self.path}/{name}"
-        query = self._start(spark, rows.writeStream.format(file_format).option("path", folder), name)
+        writer = rows.writeStream.format(file_format).option("path", folder)
+        query = self._start(spark, writer, name)
         return StreamJob([query], lambda: spark.read.load(folder, file_format, rows.schema))
 
     def append_batches(
@@ -74,7 +76,7 @@ class Output:
             transform(batch).write.parquet(f"{folder}/batch={batch_id}", mode="overwrite")
 
         def result() -> DataFrame:
-            if not list_names(spark, folder):
+            if not exists(spark, folder):
                 return no_rows(spark, schema)
             return spark.read.schema(schema).parquet(folder).drop("batch")
 
@@ -121,17 +123,15 @@ class Output:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**pace).option("checkpointLocation", f"{self.path}/checkpoints/{name}")
+        writer = writer.option("checkpointLocation", f"{self.path}/checkpoints/{name}")
         with _unless_set(spark, _STATE_SETTINGS):
-            return writer.start()
+            return writer.trigger(**pace).start()
 
 
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has left open. A query copies them when it starts."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    """Apply defaults inside the block only. A query copies the settings when it starts."""
+    unset = apply_defaults(spark, defaults)
     try:
         yield
     finally:

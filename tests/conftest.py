@@ -2,11 +2,13 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from kithstar.session import BROADCAST_ROWS, HUB_SIZE, build_session
+from tests.support.answers import Answer, run_query
 from tests.support.datasets import awkward_tables, write_dataset
 
 # Makes small data take the routes of large data: lists are sharded and nothing is broadcast. The
@@ -72,3 +74,26 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def started_queries(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict]:
+    """Every (query, dataset) that a selected test asks for. Awkward data is run as if large."""
+    cases = [test.callspec.params["answer"] for test in request.session.items if _is_answered(test)]
+    pool = ThreadPoolExecutor(max_workers=3)
+    futures: dict[tuple[str, str], Future] = {}
+    for name, dataset in dict.fromkeys(cases):
+        settings = _AS_IF_LARGE if dataset == "awkward_data" else {}
+        data_dir = request.getfixturevalue(dataset)
+        futures[name, dataset] = pool.submit(run_query, spark, name, data_dir, settings)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def answer(request: pytest.FixtureRequest, started_queries: dict) -> Answer:
+    return started_queries[request.param].result()
+
+
+def _is_answered(test: pytest.Item) -> bool:
+    return "started_queries" in test.fixturenames

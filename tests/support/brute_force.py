@@ -14,7 +14,7 @@ def link_graph(adjacency: Iterable[tuple]) -> Graph:
     for user, entries in adjacency:
         if user:
             lists.setdefault(user, set()).update(entries or [])
-    return {user: {e for e in entries if e in lists and e != user} for user, entries in lists.items()}
+    return {user: (entries & lists.keys()) - {user} for user, entries in lists.items()}
 
 
 def friend_graph(adjacency: Iterable[tuple]) -> Graph:
@@ -87,7 +87,8 @@ def maximal_cliques(graph: Graph, min_size: int) -> list[list[str]]:
     for members, common in pending:
         if not common and len(members) >= min_size:
             found.append(members)
-        pending += [([*members, user], common & graph[user]) for user in common if user > members[-1]]
+        later = (user for user in common if user > members[-1])
+        pending += [([*members, user], common & graph[user]) for user in later]
     return found
 
 

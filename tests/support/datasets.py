@@ -27,6 +27,7 @@ _ARROW_TYPES = {
 # The last two sort one way as UTF-8 bytes and the other way as UTF-16 units.
 _USERS = [*map(str, range(44)), "07", "7 ", "é", "Ａ", "\U0001f600"]
 _BUSINESSES = [*(f"b{n}" for n in range(22)), "b1 ", "\tb2", "B3", "", "shop", "Shop"]
+_LOCALITIES = ["Palo Alto", "palo alto", "ÉVORA", " tr", "o", "st. x", "10%", "_", "", None]
 _STARS = [1.0, 1.0, 2.0, 3.0, 3.5, 4.0, 5.0, 5.0, 5.0, 5.0]
 _ODD_STARS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, 7.25]
 
@@ -86,10 +87,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "businesses": businesses,
         "business_lines": _business_lines(businesses[:20] + _businesses(rng)[:20]),
         "pair_requests": [(rng.choice(anybody), rng.choice(anybody)) for _ in range(300)],
-        "localities": [
-            (name,)
-            for name in ("Palo Alto", "palo alto", "ÉVORA", " tr", "o", "st. x", "10%", "_", "", None)
-        ],
+        "localities": [(name,) for name in _LOCALITIES],
         "review_feed": _review_feed(rng),
         "friend_changes": _friend_changes(rng),
     }
@@ -101,7 +99,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
 def _adjacency(rng: Random) -> list[tuple]:
     crowd = _USERS[:36] + _USERS[44:]
-    pairs = [("0", "4"), *combinations(_USERS[10:16], 2), *(rng.sample(crowd, 2) for _ in range(35))]
+    pairs = [("0", "4"), *combinations(_USERS[10:16], 2)]
+    pairs += [rng.sample(crowd, 2) for _ in range(35)]
     pairs += [(hub, user) for hub in "123" for user in rng.sample(crowd, 24)]
     pairs += [*zip(_USERS[35:39], _USERS[36:40], strict=True), ("40", "41"), (" ", "5"), (" ", "4")]
     lists: dict[str, list] = {}
@@ -118,7 +117,7 @@ def _adjacency(rng: Random) -> list[tuple]:
 
 
 def _adjacency_lines(adjacency: list[tuple]) -> list[tuple]:
-    lines = [f"{user or ''}\t" + ",".join(e or "" for e in entries or []) for user, entries in adjacency]
+    lines = [f"{user or ''}\t" + ",".join(e or "" for e in ids or []) for user, ids in adjacency]
     return [(line,) for line in (*lines, "", "  ", "9", "9 1,2", "8\t,,", "0\t4,\textra\t7", "\t")]
 
 
@@ -184,7 +183,8 @@ def _times(rng: Random) -> tuple:
 
 def _review_feed(rng: Random) -> list[tuple]:
     kinds = ["new"] * 12 + ["edit", "edit", "delete", "delete", "NEW", None]
-    return [(n, *_review(rng, range(330, 500)), rng.choice(kinds), *_times(rng)) for n in range(500)]
+    numbers = range(330, 500)
+    return [(n, *_review(rng, numbers), rng.choice(kinds), *_times(rng)) for n in range(500)]
 
 
 def _friend_changes(rng: Random) -> list[tuple]:

@@ -66,8 +66,8 @@ def test_most_reviewed(spark, data):
 def test_most_reviewed_among_more_businesses_than_the_sketch_holds(spark):
     number = F.col("id")
     business = F.when(number % 10 == 0, number % 2000).when(number % 10 == 1, number % 2600)
-    reviews = spark.range(400_000).select(business.otherwise(number).cast("string").alias("business_id"))
-    found = estimates.approx_most_reviewed(reviews).collect()
+    business_id = business.otherwise(number).cast("string").alias("business_id")
+    found = estimates.approx_most_reviewed(spark.range(400_000).select(business_id)).collect()
     assert {row.business_id for row in found} == {str(n) for n in range(0, 2000, 10)}
     assert all(200 <= row.review_estimate <= 240 and row.total_reviews == 400_000 for row in found)
 
@@ -111,7 +111,7 @@ def test_triangle_count(spark, data, graph):
 
 
 def test_triangle_count_from_a_true_sample(spark):
-    pairs = [pair for start in range(0, 40_000, 5) for pair in combinations(range(start, start + 5), 2)]
+    pairs = [pair for n in range(0, 40_000, 5) for pair in combinations(range(n, n + 5), 2)]
     found = estimates.approx_triangle_count(frame(spark, schemas.ADJACENCY, mutual_rows(pairs)))
     assert 0 < abs(found.first().triangle_estimate - 80_000) <= 4_000
 

@@ -10,9 +10,13 @@ from pyspark.errors import AnalysisException
 
 from kithstar import cli, schemas
 from kithstar.jobs import transfer
+from kithstar.jobs.review_updates import RATING_TABLES
 from kithstar.sources import text
+from kithstar.sources.store import KeyedStore
 from kithstar.sources.tables import read_tables
-from tests.support.compare import assert_rows
+from kithstar.streaming.reviews import TOP_RATED_TABLES
+from kithstar.streaming.sinks import Output
+from tests.support.compare import assert_rows, plan_of
 from tests.support.datasets import folder_lines, frame, write_lines
 
 LISTS = ["1\t2,3,10,4", "2\t10,3,1", "3\t1,2", "4\t1", "10\t1,2,9", "9\t10,3", "5\t", "6", "7\t1,2"]
@@ -88,6 +92,16 @@ def test_top_pairs_come_in_rank_order_and_cut_through_a_tie(run):
     assert run("top-mutual-friends @lists @out --k 3") == ["1,2\t2", "1,10\t1", "1,3\t1"]
 
 
+def test_top_pairs_are_found_when_the_longest_lists_share_little(run, tmp_path):
+    def padded(user, entries):
+        return f"{user}\t{entries}," + ",".join(f"{user}{n}" for n in range(20))
+
+    lines = [padded("x", "y,s"), padded("y", "x,s"), "a\tb,s,t", "b\ta,s,t", "c\td,s", "d\tc,s"]
+    write_lines(tmp_path / "lists", lines)
+    assert run("top-mutual-friends @lists @out --k 1") == ["a,b\t2"]
+    assert run("top-mutual-friends @lists @out --k 2") == ["a,b\t2", "c,d\t1"]
+
+
 def test_top_rated_writes_the_ranking_and_then_the_details(run, tmp_path):
     b4 = "b4\t7 Pine StIthaca, NY 14850\tList(Toys)\t1.6666666666666667"
     assert run("top-rated @dirty_reviews @dirty_businesses @ranking @out") == [B1, B2, B3, b4]
@@ -152,7 +166,7 @@ def test_loaded_friend_lists_are_arrays_as_written(spark, tmp_path):
 
 
 def test_saved_ratings_come_back_exactly(spark, tmp_path):
-    stars = [("a", 5.0), (" a", 1 / 3), ("", 1e-12), ("big", 1e22), ("tab\t", 1.0), ("new\nline", 1.0)]
+    stars = [("a", 5.0), (" a", 1 / 3), ("", 1e-12), ("big", 1e22), ("tab\t", 1.0), ("a\nb", 1.0)]
     reviews, out = frame(spark, "business_id string, stars double", stars), str(tmp_path / "out")
     saved = transfer.save_ratings(reviews, out).collect()
     assert sorted(saved) == [("", 1e-12), ("a", 1 / 3), ("a", 5.0), ("big", 1e22)]
@@ -185,22 +199,34 @@ def test_exported_lists_are_in_user_order_across_files(spark, configure, tmp_pat
 
 
 def test_null_fields_keep_their_tabs(spark, tmp_path):
-    rows = frame(spark, "a string, list array<string>, b string, n double", [("x", None, "y", None)])
+    layout = "a string, list array<string>, b string, n double"
+    rows = frame(spark, layout, [("x", None, "y", None)])
     text.write_tsv(rows, str(tmp_path / "out"), pair_key=["a", "b"])
     assert folder_lines(tmp_path / "out") == ["x,y\t\t"]
 
 
-def test_one_locality_is_read_from_its_own_folder(spark, awkward_data, tmp_path, capsys):
+def test_one_locality_is_read_from_its_own_folder(spark, awkward_data, tmp_path):
     tables = read_tables(spark, awkward_data, "reviews", "businesses", "localities")
     stored = transfer.store_reviews_by_locality(*tables, str(tmp_path)).collect()
     for name in ("Évora", "10%", " TR"):
         one = transfer.read_reviews_by_locality(spark, str(tmp_path), name)
         assert_rows(one, [row for row in stored if row.locality == name.lower()])
         assert not one.isEmpty()
-        one.explain("formatted")
-        assert "PartitionFilters: [isnotnull(locality_key" in capsys.readouterr().out
+        assert "PartitionFilters: [isnotnull(locality_key" in plan_of(one)
 
 
 def test_a_ready_made_query_can_be_saved(run, spark, small_data, tmp_path):
     run(f"query top_ratings {small_data} --save-to @result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 10
+
+
+def test_loaded_tables_feed_a_merge_and_a_stream(run, spark, tmp_path):
+    run("load-reviews @reviews @table @quarantine")
+    write_lines(tmp_path / "delivery", [REVIEWS[0], "r10::u1::b1::3", "cut off"])
+    run("refresh-ratings @table @delivery @store")
+    totals = KeyedStore(spark, str(tmp_path / "store"), RATING_TABLES).read("totals")
+    assert ("b1", 3, 12.0) in totals.collect()
+
+    run("stream-top-rated @table @live --k 1")
+    published = Output(str(tmp_path / "live")).store(spark, TOP_RATED_TABLES).read("top_rated")
+    assert_rows(published, [(1, "b9", 1, 5.0)])

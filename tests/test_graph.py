@@ -1,45 +1,32 @@
 """The iterative graph algorithms against brute force."""
 
+from collections import defaultdict
 from itertools import combinations, pairwise
 from random import Random
 
 import pytest
 
 from kithstar import schemas
-from kithstar.graph import (
-    betweenness,
-    cliques,
-    cohesion,
-    communities,
-    components,
-    pagerank,
-    separation,
-    strong_groups,
-)
+from kithstar.graph import betweenness, cliques, components, pagerank, separation, strong_groups
+from kithstar.graph.numbering import NumberedGraph
 from tests.support import brute_force
+from tests.support.answers import answers_of
 from tests.support.compare import assert_rows
-from tests.support.datasets import frame, mutual_rows, table_rows
+from tests.support.datasets import frame, mutual_rows
 
+DATASETS = "small_data", "awkward_data"
 
-@pytest.fixture(params=["small_data", "awkward_data"])
-def rows(request):
-    if request.param == "awkward_data":
-        request.getfixturevalue("as_if_large")
-    return table_rows(request.getfixturevalue(request.param), "adjacency")
 
+def test_users_are_numbered_in_id_order_however_they_are_partitioned(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ids = sorted(map(str, range(60)))
+    graph = NumberedGraph.of_links(frame(spark, schemas.ADJACENCY, [(user, []) for user in ids]))
+    assert_rows(graph.nodes.frame, enumerate(ids))
 
-@pytest.fixture
-def adjacency(spark, rows):
-    return frame(spark, schemas.ADJACENCY, rows)
 
-
-@pytest.fixture
-def graph(rows):
-    return brute_force.friend_graph(rows)
-
-
-def test_components(adjacency, graph):
-    assert_rows(components.friend_components(adjacency), brute_force.groups(graph))
+@answers_of("friend_components", *DATASETS)
+def test_components(answer):
+    assert_rows(answer, brute_force.groups(answer.friends()))
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -47,13 +34,14 @@ def test_a_long_chain_is_one_component(spark):
     assert_rows(components.friend_components(chain), [(str(n), "10", 298) for n in range(2, 300)])
 
 
-def test_circles(adjacency, graph):
-    assert_rows(components.friend_circles(adjacency), brute_force.circles(graph))
+@answers_of("friend_circles", *DATASETS)
+def test_circles(answer):
+    assert_rows(answer, brute_force.circles(answer.friends()))
 
 
-def test_strongly_connected_groups(adjacency, rows):
-    expected = brute_force.groups(brute_force.link_graph(rows))
-    assert_rows(strong_groups.strongly_connected_groups(adjacency), expected)
+@answers_of("strongly_connected_groups", *DATASETS)
+def test_strongly_connected_groups(answer):
+    assert_rows(answer, brute_force.groups(answer.links()))
 
 
 def test_one_way_cycles_that_feed_each_other_stay_apart(spark):
@@ -65,13 +53,15 @@ def test_one_way_cycles_that_feed_each_other_stay_apart(spark):
     assert_rows(found, brute_force.groups(brute_force.link_graph(rows)))
 
 
-def test_degrees_of_separation(adjacency, graph):
+@answers_of("degrees_of_separation", *DATASETS)
+def test_degrees_of_separation(answer):
+    graph = answer.friends()
     hops = brute_force.distances(graph, "0")
     expected = [
         (user, depth, min((f for f in graph[user] if hops[f] < depth), default=None))
         for user, depth in hops.items()
     ]
-    assert_rows(separation.degrees_of_separation(adjacency, "0"), expected)
+    assert_rows(answer, expected)
 
 
 @pytest.mark.parametrize("start, expected", [("alone", [("alone", 0, None)]), ("ghost", [])])
@@ -80,9 +70,9 @@ def test_separation_from_a_friendless_or_unknown_user(spark, start, expected):
     assert_rows(separation.degrees_of_separation(adjacency, start), expected)
 
 
-def test_pagerank(adjacency, rows):
-    expected = brute_force.pagerank(brute_force.link_graph(rows))
-    assert dict(pagerank.user_pagerank(adjacency).collect()) == pytest.approx(expected, rel=1e-3)
+@answers_of("user_pagerank", *DATASETS)
+def test_pagerank(answer):
+    assert dict(answer.rows) == pytest.approx(brute_force.pagerank(answer.links()), rel=1e-3)
 
 
 def test_pagerank_converges_on_a_one_way_cycle(spark):
@@ -91,18 +81,21 @@ def test_pagerank_converges_on_a_one_way_cycle(spark):
     assert scores == pytest.approx(brute_force.pagerank(brute_force.link_graph(rows)), rel=1e-3)
 
 
-def test_core_numbers(adjacency, graph):
-    assert_rows(cohesion.user_core_numbers(adjacency), brute_force.core_numbers(graph).items())
+@answers_of("user_core_numbers", *DATASETS)
+def test_core_numbers(answer):
+    assert_rows(answer, brute_force.core_numbers(answer.friends()).items())
 
 
-def test_truss(adjacency, graph):
-    assert_rows(cohesion.mutual_friend_truss(adjacency), brute_force.truss(graph, 3))
+@answers_of("mutual_friend_truss", *DATASETS)
+def test_truss(answer):
+    assert_rows(answer, brute_force.truss(answer.friends(), 3))
 
 
-def test_cliques(adjacency, graph):
-    expected = [(members, len(members)) for members in brute_force.maximal_cliques(graph, 5)]
+@answers_of("friend_cliques", *DATASETS)
+def test_cliques(answer):
+    expected = brute_force.maximal_cliques(answer.friends(), 5)
     assert expected
-    assert_rows(cliques.friend_cliques(adjacency), expected)
+    assert_rows(answer, [(",".join(members), len(members)) for members in expected])
 
 
 def test_cliques_in_a_dense_random_graph(spark):
@@ -113,26 +106,37 @@ def test_cliques_in_a_dense_random_graph(spark):
     assert_rows(found, [(members, len(members)) for members in expected])
 
 
-def test_communities_are_named_sized_and_connected(adjacency, graph):
-    found = communities.friend_communities(adjacency).collect()
-    assert sorted(row.user_id for row in found) == sorted(graph)
-    for row in found:
-        members = [other.user_id for other in found if other.community_id == row.community_id]
-        assert (row.community_id, row.community_size) == (min(members), len(members))
-        assert row.community_id in brute_force.distances(graph, row.user_id)
+@answers_of("friend_communities", "medium_data", "awkward_data")
+def test_communities_are_named_sized_and_connected(answer):
+    graph, communities = answer.friends(), defaultdict(set)
+    assert sorted(row.user_id for row in answer.rows) == sorted(graph)
+    for user, name, size in answer.rows:
+        communities[name, size].add(user)
+    for (name, size), members in communities.items():
+        assert (name, size) == (min(members), len(members))
+        assert members <= brute_force.distances(graph, name).keys()
 
 
-def test_communities_have_high_modularity(spark, medium_data):
-    rows = table_rows(medium_data, "adjacency")
-    found = communities.friend_communities(frame(spark, schemas.ADJACENCY, rows))
-    labels = dict(found.select("user_id", "community_id").collect())
-    assert brute_force.modularity(brute_force.friend_graph(rows), labels) >= 0.5
+@answers_of("friend_communities", "medium_data")
+def test_communities_have_high_modularity(answer):
+    labels = {row.user_id: row.community_id for row in answer.rows}
+    assert brute_force.modularity(answer.friends(), labels) >= 0.5
 
 
-def test_betweenness(adjacency, graph):
-    exact = brute_force.betweenness(graph)
-    estimates = dict(betweenness.approx_betweenness(adjacency).collect())
+def check_betweenness(rows, graph):
+    estimates, exact = dict(rows), brute_force.betweenness(graph)
     assert estimates.keys() == exact.keys()
     for user, value in exact.items():
         assert abs(estimates[user] - value) <= (0.01 + 0.2 * value if value else 0)
     assert sum(estimates.values()) == pytest.approx(sum(exact.values()), rel=0.05)
+
+
+@answers_of("approx_betweenness", *DATASETS)
+def test_betweenness(answer):
+    check_betweenness(answer.rows, answer.friends())
+
+
+def test_betweenness_on_many_islands(spark):
+    rows = mutual_rows((n, f"{n}:{leaf}") for n in range(200) for leaf in range(1 + n % 7))
+    found = betweenness.approx_betweenness(frame(spark, schemas.ADJACENCY, rows))
+    check_betweenness(found.collect(), brute_force.friend_graph(rows))

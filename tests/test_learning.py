@@ -58,9 +58,8 @@ def test_star_model_beats_the_mean_and_scores_again_when_loaded(spark, medium_da
     stars, predicted = np.array([row[3:] for row in rows]).T
     assert 1 <= predicted.min() <= predicted.max() <= 5
 
-    error, baseline = (
-        np.sqrt(np.mean((stars - guess) ** 2)) for guess in (predicted, np.mean([r[3] for r in training]))
-    )
+    mean = np.mean([row[3] for row in training])
+    error, baseline = (np.sqrt(np.mean((stars - guess) ** 2)) for guess in (predicted, mean))
     assert error <= 0.85 * baseline
     figures = {"held_out_rows": len(rows), "model_rmse": error, "training_mean_rmse": baseline}
     assert report(tmp_path) == [pytest.approx(figures)]
@@ -73,7 +72,8 @@ def test_star_model_beats_the_mean_and_scores_again_when_loaded(spark, medium_da
 
 def test_held_out_stars_do_not_reach_the_star_model(spark, awkward_data, tmp_path):
     reviews = read_table(spark, awkward_data, "reviews")
-    mirrored = F.when(F.col("review_id").rlike("[0-9]$"), 6 - F.col("stars")).otherwise(F.col("stars"))
+    stars = F.col("stars")
+    mirrored = F.when(F.col("review_id").rlike("[0-9]$"), 6 - stars).otherwise(stars)
     plain, altered = (
         offsets.predict_review_stars(rows, str(tmp_path)).drop("stars")
         for rows in (reviews, reviews.withColumn("stars", mirrored))
@@ -99,21 +99,22 @@ def check_recommendations(found, training):
 
 def test_recommendations_beat_the_most_reviewed_list(spark, medium_data, tmp_path):
     training, held_out = split(medium_data)
-    found = recommender.recommend_businesses(read_table(spark, medium_data, "reviews"), str(tmp_path))
+    reviews = read_table(spark, medium_data, "reviews")
+    found = recommender.recommend_businesses(reviews, str(tmp_path))
     visited, offered = check_recommendations(found, training)
 
     counts = Counter(row[2] for row in training)
     ranking = sorted(counts, key=lambda business: (counts[business], business), reverse=True)
     popular = {user: [b for b in ranking if b not in seen][:10] for user, seen in visited.items()}
     hits, baseline = (
-        len({(user, business) for _, user, business, _ in held_out if business in lists.get(user, [])})
+        len({(user, b) for _, user, b, _ in held_out if b in lists.get(user, [])})
         for lists in (offered, popular)
     )
     assert hits >= 1.25 * baseline
     assert report(tmp_path) == [{"model_hits": hits, "most_reviewed_hits": baseline}]
 
 
-def test_recommendations_for_users_who_reviewed_nearly_all(spark, as_if_large, awkward_data, tmp_path):
+def test_recommending_to_users_who_know_nearly_all(spark, as_if_large, awkward_data, tmp_path):
     training, _ = split(awkward_data)
     known = sorted({row[2] for row in training})
     regulars = [("r", f"all but {n}", business, 3.0) for n in (0, 3) for business in known[n:]]
@@ -128,20 +129,27 @@ def test_link_model_ranks_future_adds_first(spark, medium_data, tmp_path):
     found = links.predict_new_links(*tables, str(tmp_path))
     rows = found.collect()
 
-    listed = {frozenset((u, e)) for u, entries in table_rows(medium_data, "adjacency") for e in entries or []}
-    added = {frozenset(row[1:3]) for row in table_rows(medium_data, "friend_changes") if row[3] == "add"}
+    adjacency, changes = (table_rows(medium_data, name) for name in ("adjacency", "friend_changes"))
+    listed = {frozenset((user, entry)) for user, entries in adjacency for entry in entries or []}
+    added = {frozenset(row[1:3]) for row in changes if row[3] == "add"}
     asked = {frozenset(row) for row in table_rows(medium_data, "pair_requests") if all(row)}
     held_out = [pair for pair in asked - listed if len(pair) == 2 and max(pair)[-1] in "012"]
     assert_rows(found.drop("probability"), [(*sorted(pair), pair in added) for pair in held_out])
 
-    area = area_under_roc(*([r.probability for r in rows if r.was_added is x] for x in (True, False)))
+    area = area_under_roc(
+        [row.probability for row in rows if row.was_added],
+        [row.probability for row in rows if not row.was_added],
+    )
     assert area >= 0.68
-    assert report(tmp_path) == [pytest.approx({"held_out_pairs": len(rows), "area_under_roc": area})]
-    assert_rows(links.score_pairs(found.drop("probability"), tables[0], str(tmp_path / "model")), rows)
+    figures = {"held_out_pairs": len(rows), "area_under_roc": area}
+    assert report(tmp_path) == [pytest.approx(figures)]
+    rescored = links.score_pairs(found.drop("probability"), tables[0], str(tmp_path / "model"))
+    assert_rows(rescored, rows)
 
 
 def test_segments_are_tight(spark, medium_data, tmp_path):
-    users = segments.reviewer_segments(read_table(spark, medium_data, "reviews"), str(tmp_path)).toPandas()
+    reviews = read_table(spark, medium_data, "reviews")
+    users = segments.reviewer_segments(reviews, str(tmp_path)).toPandas()
     shares = users[segments.SHARES]
     assert np.allclose(shares.sum(axis=1), 1)
     assert set(users.segment) == set(range(8))
@@ -159,7 +167,7 @@ def test_segments_of_very_few_users(spark, tmp_path):
     assert len({row.segment for row in found.collect()}) == 2
 
 
-def test_inferred_categories_beat_the_commonest_and_ignore_held_out_ones(spark, medium_data, tmp_path):
+def test_categories_beat_the_commonest_and_ignore_held_out_ones(spark, medium_data, tmp_path):
     businesses, reviews = read_tables(spark, medium_data, "businesses", "reviews")
     truth = set(map(tuple, directory.business_categories(businesses).collect()))
     training = {row for row in truth if not row[0][-1:].isdigit()}
@@ -177,7 +185,8 @@ def test_inferred_categories_beat_the_commonest_and_ignore_held_out_ones(spark,
 
     is_tested = F.col("business_id").isin([row.business_id for row in tested])
     masked = F.when(is_tested, "List(Masked)").otherwise(F.col("categories"))
-    again = categories.infer_business_category(businesses.withColumn("categories", masked), reviews, str(tmp_path))
+    altered = businesses.withColumn("categories", masked)
+    again = categories.infer_business_category(altered, reviews, str(tmp_path))
     assert_rows(again, rows)
 
 
@@ -212,7 +221,9 @@ def test_planted_fraud_is_flagged_and_kept_out_of_the_ranking(spark):
 
     stored = frame(spark, schemas.REVIEWS, reviews)
     scores = fraud.fake_reviewer_scores(
-        stored, frame(spark, schemas.REVIEW_FEED, feed), frame(spark, schemas.ADJACENCY, mutual_rows(pairs))
+        stored,
+        frame(spark, schemas.REVIEW_FEED, feed),
+        frame(spark, schemas.ADJACENCY, mutual_rows(pairs)),
     )
     rows = scores.collect()
     assert all(0 <= row.fraud_score <= 1 for row in rows)

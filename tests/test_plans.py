@@ -10,6 +10,7 @@ from kithstar.plans import friends, ratings
 from kithstar.plans.catalog import all_queries
 from kithstar.session import BROADCAST_ROWS
 from kithstar.sources import scratch
+from tests.support.answers import answers_of
 from tests.support.compare import plan_of
 
 ROWS_WITHOUT_INPUT = {
@@ -19,9 +20,9 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.mark.parametrize("name", all_queries())
-def test_every_query_runs_on_empty_tables(spark, empty_data, name):
-    assert all_queries()[name](spark, empty_data).collect() == ROWS_WITHOUT_INPUT.get(name, [])
+@answers_of(all_queries(), "empty_data")
+def test_every_query_runs_on_empty_tables(answer):
+    assert answer.rows == ROWS_WITHOUT_INPUT.get(answer.name, [])
 
 
 def test_two_users_are_filtered_in_the_scan(spark, small_data):

@@ -2,22 +2,20 @@
 
 import re
 
-import pytest
-
 from kithstar.plans.catalog import all_queries, has_sql
+from tests.support.answers import answers_of
 from tests.support.compare import assert_matches_sql, plan_of
 
-QUERIES = {name: query for name, query in all_queries().items() if has_sql(name)}
+STATED = [name for name in all_queries() if has_sql(name)]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_dataset(spark, small_data, name):
-    result = QUERIES[name](spark, small_data)
-    assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan_of(result))
-    assert_matches_sql(result, name, small_data)
+@answers_of(STATED, "small_data")
+def test_on_the_sample_dataset(answer):
+    assert_matches_sql(answer, answer.name, answer.data_dir)
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan_of(answer.frame))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_rows_with_hubs(spark, as_if_large, awkward_data, name):
-    rows = assert_matches_sql(QUERIES[name](spark, awkward_data), name, awkward_data)
-    assert rows, "the awkward dataset should give every query something to return"
+@answers_of(STATED, "awkward_data")
+def test_on_awkward_rows_with_hubs(answer):
+    assert_matches_sql(answer, answer.name, answer.data_dir)
+    assert answer.rows, "the awkward dataset should give every query something to return"

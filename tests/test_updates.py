@@ -17,12 +17,12 @@ TABLES = {"numbers": Table(LAYOUT, ["key"])}
 
 
 @pytest.fixture
-def stop_before_version_1(monkeypatch):
+def first_merge_stops(monkeypatch, tmp_path):
     """Make the first attempt at version 1 stop after its rows are written, before its marker."""
     create_marker = store_module.create_marker
 
     def stopping(spark, path):
-        if int(path.rpartition("/")[2].partition("-")[0]) == 1:
+        if path.startswith(f"{tmp_path}/_commits/{1:012d}-"):
             monkeypatch.undo()
             raise InterruptedError
         create_marker(spark, path)
@@ -53,7 +53,7 @@ def test_a_version_cannot_be_committed_twice(spark, tmp_path):
         store.merge({"numbers": frame(spark, LAYOUT, [("a", 2)])}, version=4)
 
 
-def test_business_merge_survives_a_stop_and_a_repeat(spark, awkward_data, tmp_path, stop_before_version_1):
+def test_an_export_after_a_stop_and_a_repeat(spark, awkward_data, tmp_path, first_merge_stops):
     businesses, lines = read_tables(spark, awkward_data, "businesses", "business_lines")
     arguments = businesses, parse_businesses(lines).valid, str(tmp_path)
     with pytest.raises(InterruptedError):
@@ -69,7 +69,7 @@ def test_business_merge_survives_a_stop_and_a_repeat(spark, awkward_data, tmp_pa
     assert_rows(stored, [row[:3] for row in rows])
 
 
-def test_a_delivery_counts_once_after_a_stop_and_a_repeat(spark, awkward_data, tmp_path, stop_before_version_1):
+def test_a_delivery_after_a_stop_and_a_repeat(spark, awkward_data, tmp_path, first_merge_stops):
     reviews, lines = read_tables(spark, awkward_data, "reviews", "review_lines")
     arguments = reviews, parse_reviews(lines).valid, str(tmp_path)
     with pytest.raises(InterruptedError):
@@ -97,7 +97,7 @@ def test_adds_that_arrive_after_their_removal_stay_removed(spark, awkward_data,
     assert_matches_sql(found, "apply_friend_changes", awkward_data)
 
 
-def test_refreshed_counts_equal_a_fresh_count(spark, small_data, tmp_path, stop_before_version_1):
+def test_refreshed_counts_equal_a_fresh_count(spark, small_data, tmp_path, first_merge_stops):
     arguments = *read_tables(spark, small_data, "adjacency", "friend_changes"), str(tmp_path)
     with pytest.raises(InterruptedError):
         friend_updates.refresh_mutual_friend_counts(*arguments)
