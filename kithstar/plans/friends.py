@@ -88,7 +88,7 @@ def people_you_may_know(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def friendship_overlap_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strength of every friendship, judged by common friends."""
+    """The strength of every friendship, measured by common friends."""
     adjacency = read_table(spark, data_dir, "adjacency")
     return network.friendship_overlap_scores(adjacency)
 
