@@ -98,6 +98,7 @@ _REVIEWS, _BUSINESSES, _FEED = _table("reviews"), _table("businesses"), _table("
 _NEW_REVIEWS, _NEW_FEED, _NEW_CHANGES = map(_stream, ("reviews", "review_feed", "friend_changes"))
 
 _OUTPUT = Argument("output", "output folder")
+_RUN = Argument("output", "new folder for the model or its results, and the report")
 _RANKING = Argument("ranking", "folder for the bare ranking")
 _QUARANTINE = Argument("quarantine", "folder for malformed lines")
 _STORE = Argument("store", "folder of the stored tables; the first run fills it")
@@ -137,13 +138,13 @@ _COMMANDS = {
     ),
     "stream-friend-counts": Command(friend_streams.friend_counts, _NEW_CHANGES, _ADJACENCY, _SINK),
     "stream-returned-adds": Command(friend_streams.returned_adds, _NEW_CHANGES, _SINK),
-    "train-stars": Command(offsets.predict_review_stars, _REVIEWS, _OUTPUT),
+    "train-stars": Command(offsets.predict_review_stars, _REVIEWS, _RUN),
     "train-links": Command(
-        links.predict_new_links, _ADJACENCY, _table("pair_requests"), _CHANGES, _OUTPUT
+        links.predict_new_links, _ADJACENCY, _table("pair_requests"), _CHANGES, _RUN
     ),
-    "recommend": Command(recommender.recommend_businesses, _REVIEWS, _OUTPUT),
-    "segment": Command(segments.reviewer_segments, _REVIEWS, _OUTPUT),
-    "infer-categories": Command(categories.infer_business_category, _BUSINESSES, _REVIEWS, _OUTPUT),
+    "recommend": Command(recommender.recommend_businesses, _REVIEWS, _RUN),
+    "segment": Command(segments.reviewer_segments, _REVIEWS, _RUN),
+    "infer-categories": Command(categories.infer_business_category, _BUSINESSES, _REVIEWS, _RUN),
     "query": Command(
         _run_query,
         Argument("name", "one of: %(choices)s", choices=sorted(all_queries())),

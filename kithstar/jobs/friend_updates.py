@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kithstar.functions.ids import LINK, PAIR
 from kithstar.operators import changes, friends, mutual
 from kithstar.operators.lists import ShardedLists
-from kithstar.operators.skew import skew_join
+from kithstar.operators.skew import keep_matching, skew_join
 from kithstar.sources.scratch import materialize, save
 from kithstar.sources.store import REMOVED, KeyedStore, Table
 
@@ -43,7 +43,10 @@ def winning_changes(store: KeyedStore, friend_changes: DataFrame) -> DataFrame:
 def apply_friend_changes(
     adjacency: DataFrame, friend_changes: DataFrame, store_path: str
 ) -> DataFrame:
-    """Apply a log of adds and removes to the stored lists; return the non-empty lists."""
+    """Apply a log of adds and removes to the stored friend lists.
+
+    Returns the lists that are not empty.
+    """
     store = KeyedStore(adjacency.sparkSession, store_path, LINK_TABLES)
     if store.is_empty:
         store.replace({"links": starting_links(adjacency)})
@@ -54,10 +57,11 @@ def apply_friend_changes(
 def refresh_mutual_friend_counts(
     adjacency: DataFrame, friend_changes: DataFrame, store_path: str
 ) -> DataFrame:
-    """Update the stored mutual-friend counts; return the pairs whose count changed.
+    """Update the stored mutual-friend counts from a log of adds and removes.
 
     A pair's count depends on its two lists alone, so only the friendships of users whose list
-    really changed are counted again. A null count means that the two are not friends.
+    really changed are counted again. Returns the pairs whose `old_count` and `new_count` differ;
+    null means that the two are not friends.
     """
     store = KeyedStore(adjacency.sparkSession, store_path, MUTUAL_COUNT_TABLES)
     if store.is_empty:
@@ -84,8 +88,8 @@ def refresh_mutual_friend_counts(
 def _recount(links: DataFrame, touched: DataFrame) -> DataFrame:
     """The `new_count` of the touched users' friendships, from their lists and their entries'."""
     own = skew_join(links, touched, "user_id", "left_semi")
-    owners = own.select(F.explode(F.array(*LINK)).alias("user_id")).distinct()
-    nearby = materialize(skew_join(links, owners, "user_id", "left_semi"))
+    owners = own.select(F.explode(F.array(*LINK)).alias("user_id"))
+    nearby = materialize(keep_matching(links, owners, "user_id"))
     pairs = _involving(friends.returned_links(nearby), touched)
     return ShardedLists.build(nearby, *LINK).shared_count(pairs, PAIR, "new_count")
 

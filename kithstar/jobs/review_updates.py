@@ -30,7 +30,11 @@ REVIEW_TABLES = {
 
 
 def merge_business_export(businesses: DataFrame, export: DataFrame, store_path: str) -> DataFrame:
-    """Upsert an export into the stored directory; return the directory with each id's outcome."""
+    """Upsert an export of businesses into the stored directory.
+
+    Returns the directory with each id's `outcome`: inserted, updated, unchanged, or kept because
+    the export lacks it.
+    """
     store = KeyedStore(export.sparkSession, store_path, DIRECTORY_TABLES)
     if store.is_empty:
         store.replace({"businesses": directory.unique_businesses(businesses)})
@@ -53,9 +57,10 @@ def merge_business_export(businesses: DataFrame, export: DataFrame, store_path:
 
 
 def refresh_average_ratings(reviews: DataFrame, delivery: DataFrame, store_path: str) -> DataFrame:
-    """Add a delivery's unseen reviews to the stored ratings; return all ratings and their gains.
+    """Add a delivery's unseen reviews to the stored ratings.
 
-    The ids of the reviews already counted are committed together with the totals.
+    The ids of the reviews already counted are committed together with the totals. Returns every
+    business's rating and its `added_count`.
     """
     store = KeyedStore(delivery.sparkSession, store_path, RATING_TABLES)
     if store.is_empty:
@@ -93,7 +98,10 @@ def refresh_average_ratings(reviews: DataFrame, delivery: DataFrame, store_path:
 
 
 def merge_review_feed(reviews: DataFrame, feed: DataFrame, store_path: str) -> DataFrame:
-    """Apply new, edited and deleted reviews to the stored reviews; return the surviving ones."""
+    """Apply new, edited and deleted reviews to the stored reviews.
+
+    Returns the surviving reviews; `changed_at` is null for those that no feed has touched.
+    """
     store = KeyedStore(feed.sparkSession, store_path, REVIEW_TABLES)
     if store.is_empty:
         store.replace({"reviews": _starting_reviews(reviews)})

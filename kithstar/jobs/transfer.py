@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithstar import schemas
+from kithstar.functions.text import is_blank
 from kithstar.operators import friends, localities, ratings
 from kithstar.sources import text
 from kithstar.sources.filesystem import require_apart
-from kithstar.sources.tables import replace_table
+from kithstar.sources.tables import write_table
 
 # Text that would shift the fields of a line, or the entries of a list.
 _BREAKS_A_FIELD = r"[\t\n\r]"
@@ -15,9 +16,10 @@ _BREAKS_A_LIST = r"[\t\n\r,]"
 
 
 def load_adjacency(spark: SparkSession, adjacency_path: str, table_path: str) -> DataFrame:
-    """Load friend-list text files into a typed table, one row per line."""
+    """Load friend-list text files into a typed table, one row per line with a visible user id."""
     require_apart(spark, [adjacency_path], [table_path])
-    return replace_table(text.read_adjacency(spark, adjacency_path), table_path)
+    rows = text.read_adjacency(spark, adjacency_path)
+    return write_table(rows.where(~is_blank("user_id")), table_path, "overwrite")
 
 
 def load_reviews(
@@ -49,15 +51,16 @@ def load_businesses(
 def _load(
     parsed: text.ParsedLines, table_path: str, quarantine_path: str, strict: bool
 ) -> DataFrame:
-    table = replace_table(parsed.rows("fail" if strict else "drop"), table_path)
+    table = write_table(parsed.rows("fail" if strict else "drop"), table_path, "overwrite")
     parsed.malformed.write.mode("overwrite").text(quarantine_path)
     return table
 
 
 def save_ratings(reviews: DataFrame, output_path: str, overwrite: bool = False) -> DataFrame:
-    """Save every business's mean as text, and return the folder as a later job would read it.
+    """Save every business's mean as tab-separated text.
 
-    Ids with a tab or line break do not fit the layout and are left out.
+    Ids with a tab or line break do not fit the layout and are left out. Returns the folder as a
+    later job would read it.
     """
     spark = reviews.sparkSession
     fitting = reviews.where(~F.col("business_id").rlike(_BREAKS_A_FIELD))

@@ -1 +1,4 @@
-"""Models learned from reviews and friendships."""
+"""Models learned from reviews and friendships.
+
+A training run takes a new output folder, so an earlier model and its report are never replaced.
+"""

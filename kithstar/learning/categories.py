@@ -16,7 +16,7 @@ from kithstar.operators.ranking import top_k_per_group
 from kithstar.operators.reviewers import distinct_visits
 from kithstar.operators.skew import flag_keys, skew_join
 from kithstar.sources.scratch import materialize
-from kithstar.sources.tables import replace_table
+from kithstar.sources.tables import write_table
 
 # Counted as extra visits without a category, so that a single review is not a certain taste.
 _PRIOR_VISITS = 2
@@ -51,7 +51,7 @@ def infer_business_category(
         .withColumn("predicted_category", F.coalesce("winner", commonest))
         .drop("winner")
     )
-    predictions = replace_table(predictions, f"{output_path}/predictions")
+    predictions = write_table(predictions, f"{output_path}/predictions")
 
     tested = F.count_distinct("business_id")
     guesses = {"model_accuracy": F.col("predicted_category"), "commonest_accuracy": commonest}

@@ -46,7 +46,7 @@ def predict_new_links(
     examples = materialize(pair_features(candidates, adjacency))
     held_out = ends_in("user_b", _HELD_OUT_ENDINGS)
 
-    _fit(examples.where(~held_out)).write().overwrite().save(f"{output_path}/model")
+    _fit(examples.where(~held_out)).save(f"{output_path}/model")
     model = PipelineModel.load(f"{output_path}/model")
     scored = save(
         _score(model, examples.where(held_out), candidates.columns), added=F.count_if("was_added")

@@ -61,11 +61,11 @@ class OffsetModel:
         return cls(mean, spark.read.parquet(f"{path}/offsets"))
 
     def write(self, path: str) -> None:
-        """Save the model, replacing an earlier one."""
+        """Save the model in a new folder."""
         one_row = self.offsets.sparkSession.range(1, numPartitions=1)
         mean = one_row.select(F.lit(self.mean).alias("mean"))
-        mean.write.parquet(f"{path}/mean", mode="overwrite")
-        self.offsets.write.parquet(f"{path}/offsets", mode="overwrite")
+        mean.write.parquet(f"{path}/mean")
+        self.offsets.write.parquet(f"{path}/offsets")
 
     def with_offset(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the offset of each row's `user_id` or `business_id`; 0 for an unseen one."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kithstar.learning.holdout import write_report
 from kithstar.operators.ratings import MAX_STARS, MIN_STARS, STAR_LEVELS
 from kithstar.sources.scratch import materialize, save
-from kithstar.sources.tables import replace_table
+from kithstar.sources.tables import write_table
 
 SHARES = [f"share_{level}" for level in STAR_LEVELS]
 
@@ -52,7 +52,7 @@ def reviewer_segments(
     else:
         assigned = users.withColumn("segment", F.lit(0))
 
-    assigned = replace_table(assigned, f"{output_path}/segments")
+    assigned = write_table(assigned, f"{output_path}/segments")
     figures = [F.count("*").alias("user_count"), *(F.avg(name).alias(name) for name in SHARES)]
     write_report(assigned.groupBy("segment").agg(*figures), output_path)
     return assigned

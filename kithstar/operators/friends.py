@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.functions.ids import LINK, PAIR, is_id, unordered_pair
-from kithstar.operators.skew import skew_join
+from kithstar.operators.skew import keep_matching, skew_join
 
 
 def drop_friendless(adjacency: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def drop_friendless(adjacency: DataFrame) -> DataFrame:
 def select_users(adjacency: DataFrame, user_ids: Sequence[str] | DataFrame) -> DataFrame:
     """The rows of the given users: a few ids, or a table of any size with a `user_id` column."""
     if isinstance(user_ids, DataFrame):
-        return adjacency.join(user_ids.select("user_id").distinct(), "user_id", "left_semi")
+        return keep_matching(adjacency, user_ids, "user_id")
     return adjacency.where(F.col("user_id").isin(list(user_ids)))
 
 
@@ -33,7 +33,8 @@ def users(adjacency: DataFrame) -> DataFrame:
 
 def list_entries(adjacency: DataFrame) -> DataFrame:
     """One (user_id, friend_id) per entry, repeats included. Needs no shuffle."""
-    entries = adjacency.select("user_id", F.explode("friends").alias("friend_id"))
+    # A plain explode would have Spark test for emptiness first, and so parse a text list again.
+    entries = adjacency.select("user_id", F.explode_outer("friends").alias("friend_id"))
     return entries.where(is_id("user_id") & is_id("friend_id"))
 
 

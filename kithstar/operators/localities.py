@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from kithstar.functions.text import mentions
 from kithstar.operators import directory, ratings
 from kithstar.operators.ranking import DEFAULT_K, order_by_key, top_k_per_group
-from kithstar.operators.skew import skew_join
+from kithstar.operators.skew import keep_matching, skew_join
+from kithstar.sources.scratch import save
 
 DEFAULT_LOCALITY = "palo alto"
 
@@ -30,12 +31,8 @@ def local_addresses(businesses: DataFrame, locality: str = DEFAULT_LOCALITY) ->
 
 
 def reviews_of_businesses(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
-    """The reviews whose `business_id` occurs in `businesses`; repeats there multiply nothing.
-
-    Spark broadcasts the ids if they turn out small, and otherwise splits a hot business.
-    """
-    ids = directory.distinct_business_ids(businesses)
-    return skew_join(reviews, ids, "business_id", "left_semi")
+    """The reviews whose `business_id` occurs in `businesses`; repeats there multiply nothing."""
+    return keep_matching(reviews, businesses, "business_id")
 
 
 def local_reviews(
@@ -58,8 +55,9 @@ def top_rated_in_locality(
 ) -> DataFrame:
     """The k best-rated businesses of the locality with their details there, in id order."""
     local = businesses_in_locality(businesses, locality)
+    ids = directory.distinct_business_ids(local)
     # Averaging first leaves one row per business to match, instead of one per review.
-    means = reviews_of_businesses(ratings.average_rating(reviews), local)
+    means = ratings.average_rating(reviews).join(ids, "business_id")
     winners = ratings.attach_business_details(ratings.top_ratings(means, k), local)
     return order_by_key(winners, "business_id")
 
@@ -105,8 +103,8 @@ def reviews_by_locality(
     reviews: DataFrame, businesses: DataFrame, localities: DataFrame
 ) -> DataFrame:
     """Every review, unchanged, once under each locality of its business."""
-    placed = skew_join(reviews, business_localities(businesses, localities), "business_id")
-    return placed.select("locality", *reviews.columns)
+    places = save(business_localities(businesses, localities))
+    return skew_join(reviews, places.join_side, "business_id").select("locality", *reviews.columns)
 
 
 def top_rated_per_locality(

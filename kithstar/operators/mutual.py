@@ -78,9 +78,7 @@ def top_mutual_friends(adjacency: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """
     length = F.col("length")
     lengths = save(
-        friends.drop_friendless(adjacency)
-        .groupBy("user_id")
-        .agg(F.sum(F.array_size("friends")).alias("length")),
+        adjacency.groupBy("user_id").agg(F.sum(F.array_size("friends")).alias("length")),
         long=F.zeroifnull(F.percentile_approx(length, _LONG_LIST_QUANTILE, 1000)),
     )
 

@@ -28,6 +28,16 @@ def skew_join(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def keep_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose non-null key occurs in `wanted`.
+
+    The distinct keys are counted first. If they are few they are broadcast and `rows` is only
+    scanned; left to itself, Spark would shuffle `rows` before finding out.
+    """
+    keys = save(wanted.select(key).dropna().distinct())
+    return skew_join(rows, keys.join_side, key, "left_semi")
+
+
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
     """The rows of all frames, with nulls for missing columns.
 

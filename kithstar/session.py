@@ -43,6 +43,11 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     return unset
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def hub_size(spark: SparkSession) -> int:
     """The longest list that is handled as one array; the owner of a longer one is a hub."""
     return int(spark.conf.get(HUB_SIZE, "900"))

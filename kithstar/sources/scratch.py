@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kithstar.session import broadcast_rows
+from kithstar.session import broadcast_rows, is_local
 from kithstar.sources.filesystem import resolve
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="kithstar-"))
     return context.getCheckpointDir()

@@ -25,9 +25,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
     """Write the rows as the Parquet table at the path, and return that table."""
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(path, mode=mode)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from kithstar.functions.ids import is_id
 from kithstar.functions.text import is_blank, or_empty, parse_decimal, strip_padding
 
 TAB = "\t"
@@ -53,9 +54,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_adjacency(lines: DataFrame) -> DataFrame:
     """One row per line that names a user, with its non-empty entries as written."""
-    entries = F.array_remove(F.split(or_empty(_field(1)), LIST_SEPARATOR), "")
-    rows = _split(lines, TAB, {"user_id": _field(0), "friends": entries})
-    return rows.where(~is_blank("user_id")).drop("raw_line")
+    # The id is cut out on its own, so a filter on users spares the other lines from being split.
+    user_id = F.substring_index("raw_line", TAB, 1).alias("user_id")
+    listed = or_empty(F.get(F.split("raw_line", TAB, 3), 1))
+    friends = F.array_remove(F.split(listed, LIST_SEPARATOR), "").alias("friends")
+    return lines.where(~is_blank("raw_line")).select(user_id, friends).where(is_id("user_id"))
 
 
 def parse_reviews(lines: DataFrame) -> ParsedLines:

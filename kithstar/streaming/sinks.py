@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kithstar.session import apply_defaults
+from kithstar.session import apply_defaults, is_local
 from kithstar.sources.filesystem import exists
 from kithstar.sources.scratch import materialize, scratch_scope
 from kithstar.sources.store import KeyedStore, Table, no_rows
@@ -124,13 +124,17 @@ class Output:
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.path}/checkpoints/{name}")
-        with _unless_set(spark, _STATE_SETTINGS):
+        with _state_defaults(spark):
             return writer.trigger(**pace).start()
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply defaults inside the block only. A query copies the settings when it starts."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in open state settings inside the block only. A query copies them when it starts."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never merged, and Spark's 200 would swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = apply_defaults(spark, defaults)
     try:
         yield

@@ -94,6 +94,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     for rows in tables.values():
         rows.extend(rng.sample(rows, len(rows) // 10))
         rng.shuffle(rows)
+    tables["pair_requests"].append(("4", " "))
     return tables
 
 

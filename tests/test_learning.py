@@ -75,8 +75,8 @@ def test_held_out_stars_do_not_reach_the_star_model(spark, awkward_data, tmp_pat
     stars = F.col("stars")
     mirrored = F.when(F.col("review_id").rlike("[0-9]$"), 6 - stars).otherwise(stars)
     plain, altered = (
-        offsets.predict_review_stars(rows, str(tmp_path)).drop("stars")
-        for rows in (reviews, reviews.withColumn("stars", mirrored))
+        offsets.predict_review_stars(rows, f"{tmp_path}/{run}").drop("stars")
+        for run, rows in enumerate([reviews, reviews.withColumn("stars", mirrored)])
     )
     assert_rows(altered, plain.collect())
 
@@ -186,7 +186,7 @@ def test_categories_beat_the_commonest_and_ignore_held_out_ones(spark, medium_da
     is_tested = F.col("business_id").isin([row.business_id for row in tested])
     masked = F.when(is_tested, "List(Masked)").otherwise(F.col("categories"))
     altered = businesses.withColumn("categories", masked)
-    again = categories.infer_business_category(altered, reviews, str(tmp_path))
+    again = categories.infer_business_category(altered, reviews, str(tmp_path / "again"))
     assert_rows(again, rows)
 
 
