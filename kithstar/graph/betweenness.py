@@ -6,6 +6,8 @@ is found by searching from both ends and growing the cheaper side (Borassi and N
 visits a small part of the network and seldom has to open a hub's list.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +16,13 @@ from kithstar.graph.components import component_labels
 from kithstar.graph.numbering import NumberedGraph, node_band
 from kithstar.operators.lists import ShardedLists
 from kithstar.operators.skew import skew_join, stack, with_preceding
-from kithstar.sources.scratch import materialize, read_together, save
+from kithstar.sources.scratch import Saved, materialize, read_together, save
 
 # A side with at most this many edges to follow grows even when it is the dearer one.
 _CHEAP_STEP = 64
 
+_MAX_OVERSAMPLING = 16
+
 
 def approx_betweenness(adjacency: DataFrame, samples: int = 2500) -> DataFrame:
     """Each user's share of the shortest chains between others, from 0 to 1.
@@ -31,27 +35,54 @@ def approx_betweenness(adjacency: DataFrame, samples: int = 2500) -> DataFrame:
     arcs = skew_join(graph.arcs().toDF("src", "node"), degrees.join_side, "node")
     neighbours = ShardedLists.build(arcs, "src", F.struct("node", "degree")).stored()
 
-    ends, pairs = _draw_ends(degrees.frame.withColumn("label", F.lit(0)), samples)
-    chains, found = _shortest_chains(ends, neighbours)
-    if found < samples / 2:
+    sample = _sample_chains(degrees.frame.withColumn("label", F.lit(0)), neighbours, samples)
+    if sample.connected < sample.drawn / 2:
         # Most pairs had no chain at all, so the sample is drawn again within components.
         members = materialize(degrees.frame.join(component_labels(graph.edges), "node"))
-        ends, pairs = _draw_ends(members, samples)
-        chains, _ = _shortest_chains(ends, neighbours)
+        sample = _sample_chains(members, neighbours, samples)
 
-    users = graph.nodes.rows
-    weight = pairs / samples / max((users - 1) * (users - 2), 1)
-    visits = chains.select(F.explode("between").alias("node")).groupBy("node")
+    others = graph.nodes.rows - 1
+    weight = sample.population / max(sample.drawn * others * (others - 1), 1)
+    visits = sample.chains.select(F.explode("between").alias("node")).groupBy("node")
     return graph.per_user(visits.agg((weight * F.count("*")).alias("betweenness"))).fillna(0)
 
 
-def _draw_ends(members: DataFrame, samples: int) -> tuple[DataFrame, float]:
-    """Both ends of each `draw` of two members with one label, and how many such pairs there are."""
-    sizes = members.groupBy("label").agg(F.count("*").alias("size")).where(F.col("size") > 2)
-    groups = save(sizes, pairs=F.zeroifnull(F.sum(F.col("size") ** 2)))
-    expected = samples * F.col("size") ** 2 / groups.metrics["pairs"]
+@dataclass(frozen=True)
+class _Sample:
+    """Of a `population` of ordered pairs of strangers, the `drawn` and the `connected` ones."""
+
+    chains: DataFrame
+    population: float
+    drawn: int
+    connected: int
+
+
+def _sample_chains(members: DataFrame, neighbours: ShardedLists, samples: int) -> _Sample:
+    """Draw pairs of (node, degree, label) members with one label, and find a chain for each.
+
+    Nobody lies between friends, so the fewer pairs are strangers, the more are drawn.
+    """
+    size = F.count("*")
+    strangers = size**2 - size - F.sum("degree")
+    groups = save(
+        members.groupBy("label")
+        .agg(size.alias("size"), strangers.alias("strangers"))
+        .where(F.col("strangers") > 0),
+        pairs=F.zeroifnull(F.sum(F.col("size") ** 2)),
+        strangers=F.zeroifnull(F.sum("strangers")),
+    )
+    population = groups.metrics["strangers"]
+    draws_per_pair = samples / max(population, groups.metrics["pairs"] / _MAX_OVERSAMPLING, 1)
+    outcomes = _search(_draw_ends(groups.frame, members, draws_per_pair), neighbours)
+    direct, connected = (sum(o.metrics[name] for o in outcomes) for name in ("direct", "connected"))
+    return _Sample(read_together(outcomes), population, outcomes[0].rows - direct, connected)
+
+
+def _draw_ends(groups: DataFrame, members: DataFrame, draws_per_pair: float) -> DataFrame:
+    """The member at each `side` of each `draw`."""
+    expected = draws_per_pair * F.col("size") ** 2
     picks = (
-        groups.frame.withColumn("draws", F.floor(expected + hash_uniform("label")))
+        groups.withColumn("draws", F.floor(expected + hash_uniform("label")))
         .where(F.col("draws") > 0)
         .withColumn("number", F.explode(F.sequence(F.lit(1), "draws")))
         .withColumn("side", F.explode(F.lit([0, 1])))
@@ -60,24 +91,28 @@ def _draw_ends(members: DataFrame, samples: int) -> tuple[DataFrame, float]:
     )
     queued = with_preceding(members, ["label"], node_band(), ["node"], position=(F.sum, F.lit(1)))
     ends = queued.fillna(0).join(save(picks).join_side, ["label", "position"])
-    return ends.select("draw", "side", "node", "degree"), groups.metrics["pairs"]
+    return ends.select("draw", "side", "node", "degree")
 
 
-def _shortest_chains(ends: DataFrame, neighbours: ShardedLists) -> tuple[DataFrame, int]:
-    """The nodes `between` the ends on one random shortest chain per draw, and the chains found.
+def _search(ends: DataFrame, neighbours: ShardedLists) -> list[Saved]:
+    """Search until every draw is decided, and return the stock taken after each step.
 
     For both sides of a draw, the search keeps its newest level (`age` 0) and the one before. A row
     has the number of shortest `ways` from that side's end to its node, and one of them as `trail`,
     which leaves the end out.
     """
     start = {"age": F.lit(0), "ways": F.lit(1.0), "trail": F.array().cast("array<long>")}
-    progress = {"open": F.count_if("is_open"), "met": F.count("between")}
+    progress = {
+        "open": F.count_if("is_open"),
+        "direct": F.count_if(F.array_size("between") == 0),
+        "connected": F.count_if(F.array_size("between") > 0),
+    }
     search, outcomes = save(ends.withColumns(start)), []
     while True:
         outcome = save(_take_stock(search.frame), **progress)
         outcomes.append(outcome)
         if not outcome.metrics["open"]:
-            return read_together(outcomes), sum(each.metrics["met"] for each in outcomes)
+            return outcomes
         rows = search.frame.join(outcome.join_side.where("is_open").select("draw", "costs"), "draw")
         search = save(_grow(rows, neighbours, search.rows), replacing=search)
 

@@ -75,11 +75,12 @@ def _maximal_cliques(rows: list[dict], min_size: int) -> Iterator[list[str]]:
         clique, addable, tried = branches.pop()
         if len(clique) + len(addable) < min_size:
             continue
-        if not addable:
-            if not tried:
-                yield clique
+        reach = {user: len(known[user] & addable) for user in addable | tried}
+        if all(reach[user] == len(addable) - 1 for user in addable):
+            if all(reach[user] < len(addable) for user in tried):
+                yield [*clique, *addable]
             continue
-        _, pivot = max((len(known[user] & addable), user) for user in addable | tried)
+        pivot = max(reach, key=reach.get)
         for user in addable - known[pivot]:
             branches.append(([*clique, user], addable & known[user], tried & known[user]))
             addable.remove(user)

@@ -58,50 +58,58 @@ def top_two_hop(
     columns describe the source or the target. `skipped` has the (source, target) pairs to leave
     out. The inputs are read several times, so costly ones should be materialized.
     """
-    source_columns = [column for column in first.columns if column != "via"]
-    target_columns = [column for column in second.columns if column != "via"]
     load = stack([rows.select("source") for rows in (first, skipped) if rows is not None])
     busy = heavy_keys(load, "source")
-    first = flag_keys(first, busy, "source", "busy")
+    starts = flag_keys(first, busy, "source", "busy")
 
-    lists = ShardedLists.build(second, "via", F.struct(*target_columns))
+    lists = ShardedLists.build(second, "via", F.struct(*second.drop("via").columns))
+    paths = F.sum("walked")
     if lists.hubs is None:
-        batches = lists.attach(first, "via").withColumn("walked", F.lit(1))
-        hub_paths = F.lit(0)
+        batches = lists.attach(starts, "via").withColumn("walked", F.lit(1))
     else:
         hubs = lists.hubs.toDF("via", "size")
-        batches = _batches_around_hubs(first, second, hubs, skipped, ranking)
-        hub_paths = F.max(F.array_size(F.array_intersect("source_hubs", "target_hubs")))
+        batches = _batches_around_hubs(starts, second, hubs, skipped, ranking)
+        paths += F.zeroifnull(F.max(F.array_size(F.array_intersect("source_hubs", "target_hubs"))))
     if skipped is not None:
         markers = _skip_markers(flag_keys(skipped, busy, "source", "busy"), batches)
         batches = stack([batches, markers])
 
-    # Targets travel as arrays to the task that counts and ranks them, the only large shuffle.
-    lane = F.when(F.col("busy"), hash_bucket(_BUSY_SOURCE_LANES, F.get("entries", 0)["target"]))
-    arrivals = (
-        split_entries(batches.drop("via"), F.col("busy"))
-        .withColumn("lane", lane)
-        .repartition("source", "lane")
-        .select("*", F.inline("entries"))
-    )
+    details = first.drop("source", "via").columns + second.drop("via", "target").columns
+    is_candidate = ~F.col("is_skipped") & (F.col("paths") >= ranking.min_paths)
     if ranking.skip_self:
-        arrivals = arrivals.where(F.col("source") != F.col("target"))
-    counted = (
-        arrivals.groupBy("lane", *source_columns, *target_columns)
+        is_candidate &= F.col("source") != F.col("target")
+    candidates = (
+        _deliver(batches)
+        .groupBy("source", "lane", "target")
         .agg(
-            (F.sum("walked") + F.coalesce(hub_paths, F.lit(0))).alias("paths"),
+            paths.alias("paths"),
             F.bool_or(F.isnull("walked")).alias("is_skipped"),
+            *(F.max(column).alias(column) for column in details),
         )
-        .where(~F.col("is_skipped") & (F.col("paths") >= ranking.min_paths))
+        .where(is_candidate)
         .withColumn("score", ranking.score)
     )
     order = [F.desc("score"), ranking.tie_break]
-    best = top_k_per_group(counted, ["source", "lane"], order, ranking.k)
+    best = top_k_per_group(candidates, ["source", "lane"], order, ranking.k)
     if busy is not None:
         best = top_k_per_group(best.drop("place"), ["source"], order, ranking.k)
     return best.select("source", "place", "target", "paths", "score")
 
 
+def _deliver(batches: DataFrame) -> DataFrame:
+    """One row per target, partitioned by source and, for a busy source, by the target's `lane`.
+
+    Targets travel as arrays to the task that counts and ranks them. This is the only large shuffle.
+    """
+    lane = F.when(F.col("busy"), hash_bucket(_BUSY_SOURCE_LANES, F.get("entries", 0)["target"]))
+    return (
+        split_entries(batches.drop("via"), F.col("busy"))
+        .withColumn("lane", lane)
+        .repartition("source", "lane")
+        .select("*", F.inline("entries"))
+    )
+
+
 def _batches_around_hubs(
     first: DataFrame,
     second: DataFrame,
@@ -110,7 +118,7 @@ def _batches_around_hubs(
     ranking: PathRanking,
 ) -> DataFrame:
     """Arrays of targets per source: `walked` is 1 for walked paths and 0 for shortlisted ones."""
-    target = F.struct(*(column for column in second.columns if column != "via"), "target_hubs")
+    target = F.struct(*second.drop("via").columns, "target_hubs")
     second = _with_target_hubs(second, hubs)
     open_lists = ShardedLists.build(second.where(~F.col("implied")), "via", target)
     hub_lists = ShardedLists.build(second.where(F.col("implied")), "via", target)
@@ -118,7 +126,7 @@ def _batches_around_hubs(
     largest_first = F.sort_array(F.collect_list(F.struct("size", "via")), asc=False)["via"]
     followers = materialize(
         skew_join(first.where(~F.col("busy")), hubs, "via")
-        .groupBy(*(column for column in first.columns if column != "via"))
+        .groupBy(*first.drop("via").columns)
         .agg(largest_first.alias("source_hubs"))
     )
     first = skew_join(first, followers.select("source", "source_hubs"), "source", "left")

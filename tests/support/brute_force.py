@@ -112,6 +112,6 @@ def betweenness(graph: Graph) -> dict[str, float]:
         for user in reversed(depth):
             for other in nearer[user]:
                 share[other] += ways[other] / ways[user] * (1 + share[user])
-            if user != source:
+            if user != source and share[user]:
                 totals[user] += share[user] / ((len(graph) - 1) * (len(graph) - 2))
     return totals

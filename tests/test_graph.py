@@ -136,7 +136,15 @@ def test_betweenness(answer):
     check_betweenness(answer.rows, answer.friends())
 
 
-def test_betweenness_on_many_islands(spark):
-    rows = mutual_rows((n, f"{n}:{leaf}") for n in range(200) for leaf in range(1 + n % 7))
+@pytest.mark.parametrize(
+    "pairs",
+    [
+        [(n, f"{n}:{leaf}") for n in range(200) for leaf in range(1 + n % 7)],
+        list(combinations(range(12), 2))[1:],
+    ],
+    ids=["many islands", "all but two are friends"],
+)
+def test_betweenness_when_few_pairs_have_anybody_between_them(spark, pairs):
+    rows = mutual_rows(pairs)
     found = betweenness.approx_betweenness(frame(spark, schemas.ADJACENCY, rows))
     check_betweenness(found.collect(), brute_force.friend_graph(rows))
