@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from kithstar.functions.numbers import hash_bucket, hash_uniform
 from kithstar.graph.components import component_labels
-from kithstar.graph.numbering import NumberedGraph, node_band
+from kithstar.graph.numbering import NumberedGraph
 from kithstar.operators.lists import ShardedLists
+from kithstar.operators.ranking import number_band
 from kithstar.operators.skew import skew_join, stack, with_preceding
 from kithstar.sources.scratch import Saved, materialize, read_together, save
 
@@ -89,7 +90,8 @@ def _draw_ends(groups: DataFrame, members: DataFrame, draws_per_pair: float) ->
         .withColumn("draw", F.xxhash64("label", "number"))
         .withColumn("position", hash_bucket(F.col("size"), "draw", "side"))
     )
-    queued = with_preceding(members, ["label"], node_band(), ["node"], position=(F.sum, F.lit(1)))
+    band = number_band("node")
+    queued = with_preceding(members, ["label"], band, ["node"], position=(F.sum, F.lit(1)))
     ends = queued.fillna(0).join(save(picks).join_side, ["label", "position"])
     return ends.select("draw", "side", "node", "degree")
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from kithstar.operators import friends
 from kithstar.operators.lists import ShardedLists
-from kithstar.operators.skew import skew_join, with_preceding
+from kithstar.operators.ranking import count_off
+from kithstar.operators.skew import skew_join
 from kithstar.sources.scratch import Saved, save
 
 EDGE = ["src", "dst"]
@@ -19,11 +20,6 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return friends.both_directions(edges, EDGE, EDGE)
 
 
-def node_band() -> Column:
-    """Runs of at most 2^20 node numbers, for running totals in node order."""
-    return F.shiftright("node", 20)
-
-
 def circulate(state: DataFrame, neighbours: ShardedLists, sends: Column | None = None) -> DataFrame:
     """Address each row to its own `node` and, where `sends` holds, to that node's neighbours.
 
@@ -41,7 +37,10 @@ def circulate(state: DataFrame, neighbours: ShardedLists, sends: Column | None =
 
 @dataclass(frozen=True)
 class NumberedGraph:
-    """`nodes` has (node, user_id) and `edges` distinct (src, dst). Nodes count up from 0."""
+    """`nodes` has (node, user_id) and `edges` distinct (src, dst).
+
+    Nodes count up from 0 in id order, so whatever is drawn from them is the same on every run.
+    """
 
     nodes: Saved
     edges: Saved
@@ -59,7 +58,7 @@ class NumberedGraph:
 
     @classmethod
     def _number(cls, users: DataFrame, ends: DataFrame) -> Self:
-        nodes = _count_off(users)
+        nodes = count_off(users, ["user_id"], "node")
         edges = ends
         for end, name in zip(ends.columns, EDGE, strict=True):
             edges = skew_join(edges, nodes.join_side.toDF(name, end), end)
@@ -97,15 +96,3 @@ class NumberedGraph:
             F.coalesce("name", "user_id").alias(f"{noun}_id"),
             F.coalesce("size", F.lit(1)).alias(f"{noun}_size"),
         )
-
-
-def _count_off(users: DataFrame) -> Saved:
-    """Number users in id order, so that what is drawn from the numbers is the same on every run."""
-    # Sorted distinct rows land in the same positions when a task is run again.
-    position = F.monotonically_increasing_id().alias("node")
-    nodes = save(users.orderBy("user_id").select(position, "user_id"), last=F.max("node"))
-    if not nodes.rows or nodes.metrics["last"] == nodes.rows - 1:
-        return nodes
-    # Positions jump from one partition to the next; counting the users before each closes the gaps.
-    dense = with_preceding(nodes.frame, [], node_band(), ["node"], before=(F.sum, F.lit(1)))
-    return save(dense.select(F.zeroifnull("before").alias("node"), "user_id"), replacing=nodes)

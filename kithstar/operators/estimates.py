@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from kithstar.functions.numbers import hash_uniform
 from kithstar.operators import directory, friends, ratings
 from kithstar.operators.localities import reviews_by_locality
-from kithstar.operators.skew import skew_join, with_preceding
+from kithstar.operators.ranking import count_off
+from kithstar.operators.skew import skew_join
 from kithstar.operators.triangles import close_arrows, point_upwards
 from kithstar.sources.scratch import materialize, save
 
 # Audience sketches keep the 2^13 smallest hashes: exact up to there, 1.1% standard error beyond.
 _AUDIENCE_BITS = 13
 
-# Frequent-item sketches are merged in this many groups before the last merge.
-_MERGE_GROUPS = 64
+# Where every task yields a large sketch, they are merged in this many groups before the last merge.
+_MERGE_GROUPS = 1024
 
 # A sampled triangle count stays this many standard deviations inside its tolerance.
 _SAFETY_SIGMAS = 4
@@ -45,18 +46,21 @@ def approx_locality_audience_overlap(
     """
     sketches = (
         reviews_by_locality(reviews.where(F.isnotnull("user_id")), businesses, localities)
-        .groupBy("locality")
+        .groupBy("locality", F.spark_partition_id() % _MERGE_GROUPS)
         .agg(_audience_sketch().alias("audience"))
+        .groupBy("locality")
+        .agg(F.theta_union_agg("audience", _AUDIENCE_BITS).alias("audience"))
     )
-    initial = F.left("locality", F.lit(1))
-    numbered = with_preceding(
-        materialize(sketches), [], initial, ["locality"], position=(F.sum, F.lit(1))
-    ).fillna(0, ["position"])
+    numbered = count_off(sketches, ["locality"], "position").frame
     earlier = F.explode(F.sequence(F.lit(0), F.col("position") - 1)).alias("position")
-    later = numbered.where(F.col("position") > 0).select("locality", "audience", earlier)
+    later = (
+        numbered.where(F.col("position") > 0)
+        .repartition(reviews.sparkSession.sparkContext.defaultParallelism, "position")
+        .select("locality", "audience", earlier)
+    )
     pairs = skew_join(
         later.toDF("locality_b", "audience_b", "position"),
-        numbered.toDF("locality_a", "audience_a", "position"),
+        numbered.toDF("position", "locality_a", "audience_a"),
         "position",
     )
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", _AUDIENCE_BITS))

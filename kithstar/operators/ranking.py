@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithstar.functions.numbers import hash_bucket
+from kithstar.operators.skew import with_preceding
+from kithstar.sources.scratch import Saved, save
 
 DEFAULT_K = 10
 
@@ -25,6 +27,23 @@ def order_by_key(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.orderBy(*keys, *others, F.spark_partition_id())
 
 
+def count_off(rows: DataFrame, order: Order, name: str) -> Saved:
+    """Number all rows from 0 in a total order, as `name`, without sorting them in one task."""
+    # Rows in a total order land in the same positions when a task is run again.
+    position = F.monotonically_increasing_id().alias(name)
+    spaced = save(rows.orderBy(*order).select(position, "*"), last=F.max(name))
+    if not spaced.rows or spaced.metrics["last"] == spaced.rows - 1:
+        return spaced
+    # Positions jump from one partition to the next; counting the rows before each closes the gaps.
+    dense = with_preceding(spaced.frame, [], number_band(name), [name], _before=(F.sum, F.lit(1)))
+    return save(dense.select(F.zeroifnull("_before").alias(name), *rows.columns), replacing=spaced)
+
+
+def number_band(name: str) -> Column:
+    """Runs of at most 2^20 numbers, as the band for running totals in the order of `count_off`."""
+    return F.shiftright(name, 20)
+
+
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first k rows, numbered from 1 in `place`. Every task passes on at most k rows."""
     place = F.row_number().over(Window.orderBy(*order)).alias("place")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithstar.sources.scratch import scratch_path
 from kithstar.sources.tables import read_table, stream_table, unpack_export
-from kithstar.sources.text import join_lists
 from kithstar.streaming import feed as feed_jobs
 from kithstar.streaming import friends as friend_jobs
 from kithstar.streaming import reviews as review_jobs
@@ -34,8 +33,7 @@ def stream_mutual_friend_requests(spark: SparkSession, data_dir: str) -> DataFra
     """Answer mutual-friend requests as they arrive."""
     requests = stream_table(spark, data_dir, "pair_requests")
     adjacency = read_table(spark, data_dir, "adjacency")
-    job = friend_jobs.mutual_friend_requests(requests, adjacency, _output(spark))
-    return join_lists(job.finish())
+    return friend_jobs.mutual_friend_requests(requests, adjacency, _output(spark)).finish()
 
 
 def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

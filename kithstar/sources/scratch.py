@@ -6,6 +6,7 @@ its own, which is removed when the application ends.
 """
 
 import tempfile
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -21,6 +22,8 @@ from kithstar.sources.filesystem import resolve
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_FIGURES_TIMEOUT_SECONDS = 30
+
 _application_folders: dict[str, str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
@@ -86,9 +89,9 @@ def save(frame: DataFrame, replacing: Saved | None = None, **metrics: Column) ->
     A loop passes its previous table as `replacing` to free it once the new one is complete.
     """
     observation = Observation()
-    aggregates = [metric.alias(name) for name, metric in metrics.items()]
-    table, path = _round_trip(frame.observe(observation, F.expr("count(1) AS rows"), *aggregates))
-    figures = dict(observation.get)
+    aggregates = [F.expr("count(1) AS rows"), *(m.alias(name) for name, m in metrics.items())]
+    table, path = _round_trip(frame.observe(observation, *aggregates))
+    figures = _observed(observation) or table.agg(*aggregates).first().asDict()
     if replacing is not None:
         _remove_scratch(frame.sparkSession, replacing._path)
     return Saved(table, figures.pop("rows"), figures, path)
@@ -105,6 +108,16 @@ def read_together(tables: list[Saved]) -> DataFrame:
     return first.sparkSession.read.schema(first.schema).parquet(*(t._path for t in tables))
 
 
+def _observed(observation: Observation) -> dict[str, Any] | None:
+    """The figures, unless they are lost: they come over an event bus that drops under overload."""
+    outcome, deadline = observation._jo.future(), time.monotonic() + _FIGURES_TIMEOUT_SECONDS
+    while not outcome.isCompleted():
+        if time.monotonic() > deadline:
+            return None
+        time.sleep(0.002)
+    return dict(observation.get)
+
+
 def _remove_scratch(spark: SparkSession, path: str) -> None:
     """Only ever called with a path that `scratch_path` made in this run."""
     system, location = resolve(spark, path)

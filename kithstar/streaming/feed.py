@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kithstar.functions.times import DAY, HOUR, micros, time_slot, utc_date
 from kithstar.jobs.review_updates import REVIEW_TABLES, winning_versions
-from kithstar.operators import changes, localities, ratings
+from kithstar.operators import changes, ratings
 from kithstar.operators.skew import stack
 from kithstar.sources.scratch import materialize
 from kithstar.sources.store import REMOVED, KeyedStore, Table
@@ -15,6 +15,7 @@ from kithstar.streaming.sinks import Output, StreamJob
 
 CURRENT_RATING_TABLES = {
     "ratings": Table("business_id string, review_count bigint, avg_stars double", ["business_id"]),
+    "tallies": Table("business_id string, stars double, votes bigint", ["business_id", "stars"]),
     **REVIEW_TABLES,
 }
 DAILY_RATING_TABLES = {
@@ -41,22 +42,38 @@ SESSION_TABLES = {
 def current_ratings(feed: DataFrame, output: Output) -> StreamJob:
     """Keep each business's count and mean over the current versions of its reviews.
 
-    The businesses that a batch touches are averaged afresh. Subtracting old stars from a running
-    sum would let rounding errors depend on where the batches happened to fall.
+    A change takes one vote from the old version's business and stars and gives one to the new
+    version's. Votes are whole numbers, so unlike a running sum of stars they gather no rounding
+    errors, wherever the batches fall.
     """
+    votes = F.col("votes")
 
     def update(store: KeyedStore, batch: DataFrame) -> dict[str, DataFrame]:
         winners = materialize(winning_versions(store, batch))
-        either_business = F.explode(F.array("business_id", "old.business_id")).alias("business_id")
-        touched = winners.select(either_business).dropna().distinct()
-        live = store.preview("reviews", winners).where(~F.col("deleted"))
-        means = ratings.average_rating(localities.reviews_of_businesses(live, touched))
-        rated = touched.join(means, "business_id", "left")
-        return {"ratings": rated.withColumn(REMOVED, F.isnull("avg_stars")), "reviews": winners}
+        shifts = stack([_votes(winners, 1), _votes(winners.select("old.*"), -1)])
+        stored = store.lookup("tallies", shifts.select("business_id").distinct(), ["business_id"])
+        tallies = materialize(
+            stack([stored, shifts]).groupBy("business_id", "stars").agg(F.sum(votes).alias("votes"))
+        )
+        means = tallies.groupBy("business_id").agg(
+            F.sum(votes).alias("review_count"),
+            F.try_divide(F.sum(votes * F.col("stars")), F.sum(votes)).alias("avg_stars"),
+            (F.sum(votes) == 0).alias(REMOVED),
+        )
+        return {
+            "ratings": means,
+            "tallies": tallies.withColumn(REMOVED, votes == 0),
+            "reviews": winners,
+        }
 
     return output.maintain(feed, CURRENT_RATING_TABLES, update)
 
 
+def _votes(versions: DataFrame, votes: int) -> DataFrame:
+    live = ratings.counted_reviews(versions.where(~F.col("deleted")))
+    return live.select("business_id", "stars", F.lit(votes).alias("votes"))
+
+
 def daily_ratings(feed: DataFrame, output: Output, grace: timedelta = DAY) -> StreamJob:
     """Keep each business's count and mean of new reviews per UTC day.
 

@@ -12,9 +12,10 @@ from kithstar.operators import changes, friends, mutual
 from kithstar.operators.skew import skew_join, stack
 from kithstar.sources.scratch import materialize
 from kithstar.sources.store import REMOVED, KeyedStore, Table
+from kithstar.sources.text import join_lists
 from kithstar.streaming.sinks import Output, StreamJob
 
-ANSWERS = "user1 string, user2 string, mutual_friends array<string>"
+ANSWERS = "user1 string, user2 string, mutual_friends string"
 FRIEND_COUNT_TABLES = {
     "counts": Table("user_id string, friend_count bigint", ["user_id"]),
     **LINK_TABLES,
@@ -24,12 +25,13 @@ FRIEND_COUNT_TABLES = {
 def mutual_friend_requests(requests: DataFrame, adjacency: DataFrame, output: Output) -> StreamJob:
     """Append an answer to every arriving (user1, user2) to the output's `answers`.
 
-    `mutual_friends` is null unless the two are friends.
+    `mutual_friends` is null unless the two are friends. It is comma-joined text, because a long
+    list that is asked for many times is far cheaper to repeat as one value than as an array.
     """
 
     def answer(batch: DataFrame) -> DataFrame:
         asked = batch.select("user1", "user2", *unordered_pair("user1", "user2"))
-        found = mutual.mutual_friends_for_pairs(adjacency, batch)
+        found = join_lists(mutual.mutual_friends_for_pairs(adjacency, batch))
         return skew_join(asked, found, PAIR, "left").drop(*PAIR)
 
     return output.append_batches(requests, "answers", ANSWERS, answer)

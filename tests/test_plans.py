@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from kithstar.plans import friends, ratings
 from kithstar.plans.catalog import all_queries
@@ -68,6 +69,12 @@ def test_scratch_tables_lie_in_the_shared_folder_and_are_freed(spark):
     assert all(path.exists() and path.is_relative_to(shared) for path in lasting)
 
 
+def test_lost_figures_are_taken_from_the_written_table(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "_observed", lambda _: None)
+    saved = scratch.save(spark.range(4), total=F.sum("id"))
+    assert (saved.rows, saved.metrics) == (4, {"total": 6})
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

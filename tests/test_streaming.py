@@ -8,7 +8,6 @@ import pytest
 
 from kithstar import schemas
 from kithstar.sources.tables import read_tables
-from kithstar.sources.text import join_lists
 from kithstar.streaming import feed, friends, reviews
 from kithstar.streaming.sinks import Output
 from tests.support.compare import assert_matches_sql, assert_rows, exact
@@ -67,7 +66,7 @@ def test_two_runs_and_a_replay_give_the_batch_answer(spark, awkward_data, tmp_pa
     inbox.deliver(rows[1::2])
     result = job(inbox.stream, *tables, output).finish()
 
-    assert_matches_sql(join_lists(result).drop("star_sum"), name, awkward_data)
+    assert_matches_sql(result.drop("star_sum"), name, awkward_data)
     if job is feed.daily_ratings:
         late = "SELECT event_id FROM new_reviews WHERE received_at > changed_at + INTERVAL 24 HOURS"
         set_aside = spark.read.parquet(f"{output.path}/late").select("event_id")
