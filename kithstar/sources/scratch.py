@@ -6,11 +6,12 @@ its own, which is removed when the application ends.
 """
 
 import tempfile
-import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from pathlib import Path
+from threading import Thread
 from typing import Any
 from uuid import uuid4
 
@@ -30,14 +31,12 @@ _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=Non
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kithstar-"))
-    return context.getCheckpointDir()
+    return f"file:{Path(tempfile.gettempdir()).resolve()}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -110,12 +109,11 @@ def read_together(tables: list[Saved]) -> DataFrame:
 
 def _observed(observation: Observation) -> dict[str, Any] | None:
     """The figures, unless they are lost: they come over an event bus that drops under overload."""
-    outcome, deadline = observation._jo.future(), time.monotonic() + _FIGURES_TIMEOUT_SECONDS
-    while not outcome.isCompleted():
-        if time.monotonic() > deadline:
-            return None
-        time.sleep(0.002)
-    return dict(observation.get)
+    figures = {}
+    waiting = Thread(target=lambda: figures.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(_FIGURES_TIMEOUT_SECONDS)
+    return None if waiting.is_alive() else figures
 
 
 def _remove_scratch(spark: SparkSession, path: str) -> None:
