@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 from threading import Thread
 from typing import Any
@@ -24,6 +25,7 @@ from kithstar.sources.filesystem import resolve
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _FIGURES_TIMEOUT_SECONDS = 30
+_MAX_BROADCAST_BYTES = 64 << 20
 
 _application_folders: dict[str, str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
@@ -71,11 +73,18 @@ class Saved:
     metrics: dict[str, Any]
     _path: str
 
-    @property
+    @cached_property
     def join_side(self) -> DataFrame:
-        """The table, marked for broadcast if it has few rows."""
+        """The table, marked for broadcast if it has few rows and its files are small."""
+        system, location = resolve(self.frame.sparkSession, self._path)
+        if system.getContentSummary(location).getLength() > _MAX_BROADCAST_BYTES:
+            return self.frame
         return broadcast_if_few(self.frame, self.rows)
 
+    def free(self) -> None:
+        """Remove the table, which nothing may read afterwards."""
+        _remove_scratch(self.frame.sparkSession, self._path)
+
 
 def broadcast_if_few(frame: DataFrame, max_rows: int) -> DataFrame:
     """Mark a narrow frame for broadcast if its known row bound is small; else let it shuffle."""
@@ -92,7 +101,7 @@ def save(frame: DataFrame, replacing: Saved | None = None, **metrics: Column) ->
     table, path = _round_trip(frame.observe(observation, *aggregates))
     figures = _observed(observation) or table.agg(*aggregates).first().asDict()
     if replacing is not None:
-        _remove_scratch(frame.sparkSession, replacing._path)
+        replacing.free()
     return Saved(table, figures.pop("rows"), figures, path)
 
 
