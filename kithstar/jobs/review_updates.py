@@ -41,7 +41,7 @@ def merge_business_export(businesses: DataFrame, export: DataFrame, store_path:
 
     details = F.struct(*directory.DETAILS)
     before = store.read("businesses")
-    incoming = directory.unique_businesses(export)
+    incoming = materialize(directory.unique_businesses(export))
     stored = store.lookup("businesses", incoming).select("business_id", details.alias("old"))
     outcome = (
         F.when(F.isnull("old"), "inserted")

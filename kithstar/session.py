@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 HUB_SIZE = "spark.kithstar.hubSize"
 BROADCAST_ROWS = "spark.kithstar.broadcastRows"
+STORE_BUCKETS = "spark.kithstar.storeBuckets"
 
 _AT_START = {
     # Iterative jobs come back to the same generated code.
@@ -56,3 +57,8 @@ def hub_size(spark: SparkSession) -> int:
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows that a counted table of ids may have and still be broadcast."""
     return int(spark.conf.get(BROADCAST_ROWS, "500000"))
+
+
+def store_buckets(spark: SparkSession) -> int:
+    """The number of buckets that the tables of a new keyed store get; one per core unless set."""
+    return int(spark.conf.get(STORE_BUCKETS, str(spark.sparkContext.defaultParallelism)))

@@ -1,7 +1,11 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -25,17 +29,44 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which readers see either whole or not at all."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    system, location = resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def create_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which readers see either whole or not at all. Fails if it exists.
+
+    HDFS decides a race between two creators atomically; elsewhere only the check just before does.
+    """
     system, location = resolve(spark, path)
-    system.create(location, False).close()
+    draft = location.suffix(f".{uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(f"Another writer has created {path}")
+
 
+def require_apart(
+    spark: SparkSession, inputs: Sequence[str | DataFrame], outputs: Sequence[str]
+) -> None:
+    """Refuse outputs whose replacement would take an input or another output with it.
 
-def require_apart(spark: SparkSession, inputs: list[str], outputs: list[str]) -> None:
-    """Refuse outputs whose replacement would take an input or another output with it."""
-    paths = [*outputs, *inputs]
-    folders = [resolve(spark, path)[1].toString().rstrip("/") + "/" for path in paths]
+    An input is a path, or a frame, which stands for the files that it reads.
+    """
+    paths = [*outputs, *(source for source in inputs if isinstance(source, str))]
+    places = [resolve(spark, path)[1].toString() for path in paths]
+    for frame in (source for source in inputs if not isinstance(source, str)):
+        places += [unquote(file).replace(":///", ":/", 1) for file in frame.inputFiles()]
     for position, output in enumerate(outputs):
-        for other, folder in enumerate(folders):
-            if other != position and folder.startswith(folders[position]):
-                raise ValueError(f"Writing to {output} would replace {paths[other]}")
+        for other, place in enumerate(places):
+            if other != position and f"{place}/".startswith(places[position].rstrip("/") + "/"):
+                raise ValueError(f"Writing to {output} would replace {place}")

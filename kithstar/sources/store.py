@@ -1,82 +1,94 @@
 """Keyed Parquet tables that take upserts and deletes, all or nothing.
 
-A commit writes its rows to a new folder and then creates a marker in `_commits`. Folders without
-a marker are never read, so a stop at any moment leaves the old tables or the new ones. Most
-commits hold only the changed rows, which keeps a small update of a large table cheap; every so
-often one holds the whole tables, which keeps reading cheap. A store has one writer at a time, and
-nothing in it is ever overwritten or removed.
+A table is divided into buckets by a hash of its key, and a bucket is a short chain of folders: its
+rows as of some commit, then later changes. A lookup reads only the buckets of its keys, and a merge
+writes, and in time compacts, only the buckets of its changes.
+
+A commit writes new folders and then publishes a marker in `_commits` that lists every chain.
+Folders that no marker lists are never read, so a stop at any moment leaves the old tables or the
+new ones. Of two writers that reach for one version, the second fails. Nothing in a store is ever
+overwritten or removed.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kithstar.sources.filesystem import create_marker, list_names
+from kithstar.functions.numbers import hash_bucket
+from kithstar.session import store_buckets
+from kithstar.sources.filesystem import create_marker, list_names, read_text
 
 REMOVED = "removed"
 
+# For each bucket that has rows, such as "bucket=3", the folders that hold them, oldest first.
+_Chains = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class Table:
-    """The columns of a stored table, and those of them that identify a row and are never null."""
+    """The columns of a stored table, and those of them that identify a row and are never null.
+
+    Rows are bucketed and looked up by their keys, or by the `found_by` columns if there are any.
+    Those must never change for a key.
+    """
 
     schema: str
     keys: Sequence[str]
+    found_by: Sequence[str] = ()
 
 
 class KeyedStore:
     """The tables in one folder, as of the moment of opening plus this object's own commits."""
 
     def __init__(
-        self, spark: SparkSession, path: str, tables: Mapping[str, Table], compact_after: int = 16
+        self, spark: SparkSession, path: str, tables: Mapping[str, Table], compact_after: int = 12
     ):
         self._spark = spark
         self._path = path
         self._tables = tables
         self._compact_after = compact_after
-        self._commits = list_names(spark, f"{path}/_commits")
+        self._state = {"version": -1, "writer": None, "buckets": store_buckets(spark), "chains": {}}
+        if markers := [name for name in list_names(spark, f"{path}/_commits") if name.isdigit()]:
+            self._state = json.loads(read_text(spark, f"{path}/_commits/{markers[-1]}"))
 
     @property
     def version(self) -> int:
         """The number of the last commit, or -1 before the first."""
-        return int(self._commits[-1].partition("-")[0]) if self._commits else -1
+        return self._state["version"]
 
     @property
     def is_empty(self) -> bool:
         """Whether nothing has been committed yet."""
-        return not self._commits
+        return self.version < 0
+
+    def claim(self, writer: str) -> None:
+        """Sign later commits as `writer`. Refused if another has signed the earlier ones."""
+        if self._state["writer"] not in (None, writer):
+            raise ValueError(f"{self._path} was filled by {self._state['writer']}, not by {writer}")
+        self._state["writer"] = writer
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Later commits do not change the returned frame."""
-        if self.is_empty:
-            return no_rows(self._spark, self._tables[name].schema)
-        layout = StructType.fromDDL(self._tables[name].schema)
-        whole, *later = (f"{self._path}/{commit}/{name}" for commit in self._live_commits())
-        rows = self._spark.read.schema(layout).parquet(whole)
-        if not later:
-            return rows
-        keys = self._tables[name].keys
-        values = [column for column in rows.columns if column not in keys]
-        reader = self._spark.read.schema(layout.add(REMOVED, "boolean").add("version", "long"))
-        changes = (
-            reader.parquet(*later)
-            .groupBy(*keys)
-            .agg(F.max_by(F.struct(*values, REMOVED), "version").alias("newest"))
-            .select(*keys, "newest.*")
-        )
-        return _apply(rows, changes, keys)
+        return self._rows(name, self._chains(name))
 
-    def lookup(self, name: str, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The current rows whose key, or whose `on` columns, occur in `wanted`.
+    def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The current rows whose key, or whose `found_by` columns, occur in `wanted`.
 
-        When `wanted` is small, Spark broadcasts it and the table is scanned but not shuffled.
+        `wanted` is read twice. When it is small, Spark broadcasts it, and the buckets that it
+        touches are scanned but not shuffled.
         """
-        keys = list(on or self._tables[name].keys)
-        return self.read(name).join(wanted.select(*keys), keys, "left_semi")
+        if not (chains := self._chains(name)):
+            return self.read(name)
+        columns = self._finders(name)
+        wanted = self._conform(name, wanted, columns)
+        numbers = wanted.agg(F.collect_set(self._bucket(name))).first()[0]
+        touched = _only(chains, (f"bucket={number}" for number in numbers))
+        return self._rows(name, touched).join(wanted, columns, "left_semi")
 
     def preview(self, name: str, changes: DataFrame) -> DataFrame:
         """The rows that a table would have after a `merge` of the changes."""
@@ -85,55 +97,99 @@ class KeyedStore:
 
     def replace(self, contents: Mapping[str, DataFrame], version: int | None = None) -> None:
         """Commit new contents for every table."""
-        rows = {name: self._conform(name, contents[name]) for name in self._tables}
-        self._commit(rows, self._next_version(version), "whole")
+        self._commit(contents, version, {})
 
     def merge(self, changes: Mapping[str, DataFrame], version: int | None = None) -> None:
         """Commit at most one change per key to every table.
 
         A row replaces the stored one with its key, or deletes it if its `removed` column is true.
         """
-        version = self._next_version(version)
-        if self.is_empty or len(self._live_commits()) > self._compact_after:
-            rows = {name: self.preview(name, changes[name]) for name in self._tables}
-            self._commit(rows, version, "whole")
-        else:
-            stamp = F.lit(version).cast("long")
-            rows = {
-                name: self._conform_changes(name, changes[name]).withColumn("version", stamp)
-                for name in self._tables
-            }
-            self._commit(rows, version, "changes")
+        self._commit(changes, version, self._state["chains"])
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current tables no longer need, for a retention job to clear."""
-        live = set(self._live_commits())
-        return [f"{self._path}/{commit}" for commit in self._commits if commit not in live]
+        chains = (chain for table in self._state["chains"].values() for chain in table.values())
+        live = {folder for chain in chains for folder in chain}
+        unused = (name for name in list_names(self._spark, self._path) if name not in live)
+        return [f"{self._path}/{name}" for name in unused if "0" < name < _stamp(self.version + 1)]
+
+    def _commit(
+        self, changes: Mapping[str, DataFrame], version: int | None, before: Mapping[str, _Chains]
+    ) -> None:
+        if version is not None and version <= self.version:
+            raise ValueError(f"{self._path} is already at version {self.version}")
+        version = self.version + 1 if version is None else version
+        chains = {
+            name: self._extend(name, before.get(name, {}), changes[name], version)
+            for name in self._tables
+        }
+        state = self._state | {"version": version, "chains": chains}
+        create_marker(self._spark, f"{self._path}/_commits/{_stamp(version)}", json.dumps(state))
+        self._state = state
+
+    def _extend(self, name: str, chains: _Chains, changes: DataFrame, version: int) -> _Chains:
+        added = self._write(name, changes, version)
+        grown = {bucket: chains.get(bucket, []) + new for bucket, new in added.items()}
+        # Limits differ by bucket, so that a busy table is not compacted all in one commit.
+        limit = self._compact_after
+        overlong = {
+            bucket: chain
+            for bucket, chain in grown.items()
+            if len(chain) - 1 > limit + int(bucket.removeprefix("bucket=")) % limit
+        }
+        compacted = self._write(name, self._rows(name, overlong), version) if overlong else {}
+        return _only(chains | grown, (chains | grown).keys() - overlong) | compacted
+
+    def _write(self, name: str, rows: DataFrame, version: int) -> _Chains:
+        folder = f"{_stamp(version)}-{uuid4().hex}"
+        stamped = self._conform_changes(name, rows).withColumns(
+            {"version": F.lit(version).cast("long"), "bucket": self._bucket(name)}
+        )
+        gathered = stamped.hint("rebalance", "bucket")
+        in_order = gathered.sortWithinPartitions("bucket", *self._tables[name].keys)
+        in_order.write.parquet(f"{self._path}/{folder}/{name}", partitionBy="bucket")
+        written = list_names(self._spark, f"{self._path}/{folder}/{name}")
+        return {bucket: [folder] for bucket in written if bucket.startswith("bucket=")}
+
+    def _rows(self, name: str, chains: _Chains) -> DataFrame:
+        table, oldest, later = self._tables[name], [], []
+        for bucket, chain in chains.items():
+            first, *rest = (f"{self._path}/{folder}/{name}/{bucket}" for folder in chain)
+            oldest.append(first)
+            later.extend(rest)
+        if not oldest:
+            return no_rows(self._spark, table.schema)
+        reader = self._spark.read.schema(f"{table.schema}, {REMOVED} boolean, version bigint")
+        rows = reader.parquet(*oldest).where(~F.col(REMOVED)).drop(REMOVED, "version")
+        if not later:
+            return rows
+        values = [column for column in rows.columns if column not in table.keys]
+        changes = (
+            reader.parquet(*later)
+            .groupBy(*table.keys)
+            .agg(F.max_by(F.struct(*values, REMOVED), "version").alias("newest"))
+            .select(*table.keys, "newest.*")
+        )
+        return _apply(rows, changes, table.keys)
 
-    def _live_commits(self) -> list[str]:
-        whole = [position for position, name in enumerate(self._commits) if "-whole-" in name]
-        return self._commits[max(whole, default=0) :]
+    def _chains(self, name: str) -> _Chains:
+        return self._state["chains"].get(name, {})
 
-    def _next_version(self, requested: int | None) -> int:
-        if requested is not None and requested <= self.version:
-            raise ValueError(f"{self._path} is already at version {self.version}")
-        return self.version + 1 if requested is None else requested
+    def _finders(self, name: str) -> list[str]:
+        return list(self._tables[name].found_by or self._tables[name].keys)
 
-    def _conform(self, name: str, frame: DataFrame, *extra: str) -> DataFrame:
-        layout = StructType.fromDDL(self._tables[name].schema)
-        return frame.select(*(F.col(c.name).cast(c.dataType) for c in layout), *extra)
+    def _bucket(self, name: str) -> Column:
+        return hash_bucket(self._state["buckets"], *self._finders(name))
+
+    def _conform(self, name: str, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+        layout = StructType.fromDDL(self._tables[name].schema).add(REMOVED, "boolean")
+        return frame.select(*(F.col(column).cast(layout[column].dataType) for column in columns))
 
     def _conform_changes(self, name: str, changes: DataFrame) -> DataFrame:
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
-        return self._conform(name, changes, REMOVED)
-
-    def _commit(self, rows: Mapping[str, DataFrame], version: int, kind: str) -> None:
-        commit = f"{version:012d}-{kind}-{uuid4().hex}"
-        for name, frame in rows.items():
-            frame.write.parquet(f"{self._path}/{commit}/{name}")
-        create_marker(self._spark, f"{self._path}/_commits/{commit}")
-        self._commits.append(commit)
+        columns = StructType.fromDDL(self._tables[name].schema).names
+        return self._conform(name, changes, [*columns, REMOVED])
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -141,6 +197,14 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _stamp(version: int) -> str:
+    return f"{version:012d}"
+
+
+def _only(chains: _Chains, buckets: Iterable[str]) -> _Chains:
+    return {bucket: chains[bucket] for bucket in sorted(buckets) if bucket in chains}
+
+
 def _apply(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     kept = rows.join(changes.select(*keys), list(keys), "left_anti").select(*rows.columns)
     return kept.unionByName(changes.where(~F.col(REMOVED)).select(*rows.columns))

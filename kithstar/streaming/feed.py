@@ -15,7 +15,11 @@ from kithstar.streaming.sinks import Output, StreamJob
 
 CURRENT_RATING_TABLES = {
     "ratings": Table("business_id string, review_count bigint, avg_stars double", ["business_id"]),
-    "tallies": Table("business_id string, stars double, votes bigint", ["business_id", "stars"]),
+    "tallies": Table(
+        "business_id string, stars double, votes bigint",
+        ["business_id", "stars"],
+        found_by=["business_id"],
+    ),
     **REVIEW_TABLES,
 }
 DAILY_RATING_TABLES = {
@@ -35,6 +39,7 @@ SESSION_TABLES = {
         "user_id string, first_at timestamp, last_at timestamp, review_count bigint, "
         "avg_stars double, star_sum double",
         ["user_id", "first_at"],
+        found_by=["user_id"],
     )
 }
 
@@ -51,7 +56,7 @@ def current_ratings(feed: DataFrame, output: Output) -> StreamJob:
     def update(store: KeyedStore, batch: DataFrame) -> dict[str, DataFrame]:
         winners = materialize(winning_versions(store, batch))
         shifts = stack([_votes(winners, 1), _votes(winners.select("old.*"), -1)])
-        stored = store.lookup("tallies", shifts.select("business_id").distinct(), ["business_id"])
+        stored = store.lookup("tallies", shifts.select("business_id").distinct())
         tallies = materialize(
             stack([stored, shifts]).groupBy("business_id", "stars").agg(F.sum(votes).alias("votes"))
         )
@@ -132,8 +137,20 @@ def reviewer_sessions(feed: DataFrame, output: Output, gap: timedelta = HOUR / 2
             F.max("changed_at").alias("last_at"),
             *ratings.count_and_sum(),
         )
-        stored = store.lookup("sessions", batch.select("user_id").distinct(), on=["user_id"])
-        return {"sessions": _session_changes(stack([slots, stored]), gap)}
+        # Only the sessions within a gap of a user's new reviews can change, not their whole past.
+        moment = F.unix_micros("changed_at")
+        reach = materialize(
+            batch.groupBy("user_id").agg(
+                (F.min(moment) - micros(gap)).alias("earliest"),
+                (F.max(moment) + micros(gap)).alias("latest"),
+            )
+        )
+        nearby = (
+            store.lookup("sessions", reach)
+            .join(reach, "user_id")
+            .where("unix_micros(last_at) >= earliest AND unix_micros(first_at) <= latest")
+        )
+        return {"sessions": _session_changes(stack([slots, nearby]), gap)}
 
     events = changes.new_reviews(feed.where(F.isnotnull("user_id")))
     return output.maintain(events, SESSION_TABLES, update)

@@ -5,12 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithstar import schemas
 from kithstar.functions.ids import LINK, PAIR, unordered_pair
 from kithstar.functions.times import DAY, micros, time_slot
-from kithstar.jobs.friend_updates import LINK_TABLES, starting_links, winning_changes
+from kithstar.jobs.friend_updates import LINK_TABLES, starting_links
 from kithstar.operators import changes, friends, mutual
+from kithstar.operators.lists import ShardedLists
 from kithstar.operators.skew import skew_join, stack
-from kithstar.sources.scratch import materialize
+from kithstar.sources.scratch import materialize, scratch_path
 from kithstar.sources.store import REMOVED, KeyedStore, Table
 from kithstar.sources.text import join_lists
 from kithstar.streaming.sinks import Output, StreamJob
@@ -20,6 +22,9 @@ FRIEND_COUNT_TABLES = {
     "counts": Table("user_id string, friend_count bigint", ["user_id"]),
     **LINK_TABLES,
 }
+_LIST_TABLES = {
+    "lists": Table(f"shard bigint, {schemas.ADJACENCY}", ["user_id", "shard"], found_by=["user_id"])
+}
 
 
 def mutual_friend_requests(requests: DataFrame, adjacency: DataFrame, output: Output) -> StreamJob:
@@ -27,11 +32,19 @@ def mutual_friend_requests(requests: DataFrame, adjacency: DataFrame, output: Ou
 
     `mutual_friends` is null unless the two are friends. It is comma-joined text, because a long
     list that is asked for many times is far cheaper to repeat as one value than as an array.
+
+    The lists are merged and bucketed once, when the job starts. A batch reads only the buckets of
+    the users that it names.
     """
+    spark = adjacency.sparkSession
+    shards = ShardedLists.build(friends.list_entries(adjacency), *LINK).shards
+    index = KeyedStore(spark, scratch_path(spark, "lists"), _LIST_TABLES)
+    index.replace({"lists": shards.toDF("user_id", "shard", "friends")})
 
     def answer(batch: DataFrame) -> DataFrame:
         asked = batch.select("user1", "user2", *unordered_pair("user1", "user2"))
-        found = join_lists(mutual.mutual_friends_for_pairs(adjacency, batch))
+        lists = index.lookup("lists", friends.requested_users(batch)).drop("shard")
+        found = join_lists(mutual.mutual_friends_for_pairs(lists, batch))
         return skew_join(asked, found, PAIR, "left").drop(*PAIR)
 
     return output.append_batches(requests, "answers", ANSWERS, answer)
@@ -45,8 +58,10 @@ def friend_counts(friend_changes: DataFrame, adjacency: DataFrame, output: Outpu
         start.replace({"counts": counts, "links": starting_links(adjacency)})
 
     def update(store: KeyedStore, batch: DataFrame) -> dict[str, DataFrame]:
-        winners = materialize(winning_changes(store, batch))
-        gains = materialize(_friend_gains(store, winners))
+        incoming = materialize(changes.latest_links(batch))
+        stored = materialize(store.lookup("links", friends.both_directions(incoming, LINK)))
+        winners = materialize(changes.newer_than_stored(incoming, stored, LINK, changes.LINK_ORDER))
+        gains = materialize(_friend_gains(stored, winners))
         counts = (
             stack([store.lookup("counts", gains), gains])
             .groupBy("user_id")
@@ -58,11 +73,10 @@ def friend_counts(friend_changes: DataFrame, adjacency: DataFrame, output: Outpu
     return output.maintain(friend_changes, FRIEND_COUNT_TABLES, update)
 
 
-def _friend_gains(store: KeyedStore, winners: DataFrame) -> DataFrame:
+def _friend_gains(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """(user_id, friend_count): the friendships that the changes make, less those they break."""
     between_two = winners.where(F.col("user_id") != F.col("friend_id"))
     shift = F.col("listed").cast("int") - F.zeroifnull(F.col("old.listed").cast("int"))
-    stored = store.lookup("links", friends.both_directions(between_two.select(*LINK), LINK))
     links = [
         stored.select(*LINK, F.col("listed").cast("int").alias("held")),
         between_two.select(*LINK, shift.alias("shift")),

@@ -3,20 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithstar.functions.numbers import hash_bucket
 from kithstar.operators import directory, localities, ratings
-from kithstar.operators.ranking import DEFAULT_K, top_k
-from kithstar.sources.scratch import save
-from kithstar.sources.store import Table
+from kithstar.operators.ranking import DEFAULT_K, top_k, top_k_per_group
+from kithstar.sources.scratch import materialize, save
+from kithstar.sources.store import KeyedStore, Table
 from kithstar.sources.tables import FILES_PER_BATCH
 from kithstar.sources.text import parse_reviews
 from kithstar.streaming.sinks import Output, StreamJob
 
+_RATING = "business_id string, review_count bigint, avg_stars double"
 TOP_RATED_TABLES = {
-    "top_rated": Table(
-        "place int, business_id string, review_count bigint, avg_stars double", ["place"]
-    )
+    "top_rated": Table(f"place int, {_RATING}", ["place"]),
+    "leaders": Table(f"heat bigint, place int, {_RATING}", ["heat", "place"], found_by=["heat"]),
+    "ratings": Table(f"heat bigint, {_RATING}", ["business_id"], found_by=["heat"]),
 }
 
+# Businesses compete in this many heats, drawn by a hash of their id.
+_HEATS = 4096
+
 
 def ingest_reviews(spark: SparkSession, input_path: str, output: Output) -> StreamJob:
     """Append each valid review in arriving text files, once, to the output's `reviews`.
@@ -34,15 +39,20 @@ def ingest_reviews(spark: SparkSession, input_path: str, output: Output) -> Stre
 def top_rated_businesses(reviews: DataFrame, output: Output, k: int = DEFAULT_K) -> StreamJob:
     """Publish the k best-rated businesses after each batch.
 
-    The state has a count and a sum for every business, as any of them may enter the list later.
+    The state has a count and a sum for every business, as any of them may enter the list later. A
+    batch ranks again only the heats of the businesses that it changes. The list is then taken from
+    the k leaders of every heat, whose number does not grow with the businesses.
     """
-    best = ratings.average_rating(reviews).orderBy(*ratings.best_first()).limit(k)
-    return output.maintain(
-        best,
-        TOP_RATED_TABLES,
-        lambda _, batch: {"top_rated": top_k(batch, ratings.best_first(), k)},
-        mode="complete",
-    )
+
+    def update(store: KeyedStore, batch: DataFrame) -> dict[str, DataFrame]:
+        changed = batch.withColumn("heat", hash_bucket(_HEATS, "business_id"))
+        rivals = store.lookup("ratings", changed).join(batch, "business_id", "left_anti")
+        heats = changed.unionByName(rivals)
+        leaders = materialize(top_k_per_group(heats, ["heat"], ratings.best_first(), k))
+        best = top_k(store.preview("leaders", leaders).drop("place"), ratings.best_first(), k)
+        return {"top_rated": best, "leaders": leaders, "ratings": changed}
+
+    return output.maintain(ratings.average_rating(reviews), TOP_RATED_TABLES, update, "update")
 
 
 def locality_ratings(

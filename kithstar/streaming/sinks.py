@@ -1,5 +1,6 @@
 """Exactly-once outputs for streams, and the handle to a running job."""
 
+import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kithstar.session import apply_defaults, is_local
-from kithstar.sources.filesystem import exists
+from kithstar.sources.filesystem import exists, read_text
 from kithstar.sources.scratch import materialize, scratch_scope
 from kithstar.sources.store import KeyedStore, Table, no_rows
 
@@ -61,7 +62,8 @@ class Output:
 
     def append(self, rows: DataFrame, name: str, file_format: str = "parquet") -> StreamJob:
         """Append a stream's rows to the folder `name` through Spark's transactional file sink."""
-        spark, folder = rows.sparkSession, f"{self.path}/{name}"
+        spark = rows.sparkSession
+        folder = self._folder_to_append_to(spark, name)
         writer = rows.writeStream.format(file_format).option("path", folder)
         query = self._start(spark, writer, name)
         return StreamJob([query], lambda: spark.read.load(folder, file_format, rows.schema))
@@ -70,7 +72,8 @@ class Output:
         self, rows: DataFrame, name: str, schema: str, transform: Callable[[DataFrame], DataFrame]
     ) -> StreamJob:
         """Append each transformed batch to the folder `name`. A replay replaces its own part."""
-        spark, folder = rows.sparkSession, f"{self.path}/{name}"
+        spark = rows.sparkSession
+        folder = self._folder_to_append_to(spark, name)
 
         def write(batch: DataFrame, batch_id: int) -> None:
             transform(batch).write.parquet(f"{folder}/batch={batch_id}", mode="overwrite")
@@ -95,19 +98,32 @@ class Output:
     ) -> StreamJob:
         """Commit `update(store, batch)` after each batch. The first table is the job's result.
 
-        In "complete" mode the update replaces the tables; otherwise it is merged. Batch n becomes
-        version n + 1, which leaves 0 for a starting state and shows up a replayed batch.
+        Batch n becomes version n + 1, which leaves 0 for a starting state and shows up a replayed
+        batch. Commits are signed with the query's id. A query that has lost its checkpoint numbers
+        its batches from 0 again, and is refused instead of being taken for a replay.
         """
-        store = self.store(rows.sparkSession, tables)
-        commit = store.replace if mode == "complete" else store.merge
+        spark = rows.sparkSession
+        store = self.store(spark, tables)
 
         def write(batch: DataFrame, batch_id: int) -> None:
+            metadata = json.loads(read_text(spark, f"{self._checkpoint('tables')}/metadata"))
+            store.claim(f"query {metadata['id']}")
             if store.version <= batch_id:
-                commit(update(store, batch), batch_id + 1)
+                store.merge(update(store, batch), batch_id + 1)
 
         query = self._for_each_batch(rows, "tables", mode, write)
         return StreamJob([query], lambda: store.read(next(iter(tables))))
 
+    def _checkpoint(self, name: str) -> str:
+        return f"{self.path}/checkpoints/{name}"
+
+    def _folder_to_append_to(self, spark: SparkSession, name: str) -> str:
+        """Without its checkpoint, a query would take its new batches for those already written."""
+        folder = f"{self.path}/{name}"
+        if exists(spark, folder) and not exists(spark, self._checkpoint(name)):
+            raise ValueError(f"{folder} was filled by a query whose checkpoint is gone")
+        return folder
+
     def _for_each_batch(
         self, rows: DataFrame, name: str, mode: str, write: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
@@ -123,7 +139,7 @@ class Output:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{self.path}/checkpoints/{name}")
+        writer = writer.option("checkpointLocation", self._checkpoint(name))
         with _state_defaults(spark):
             return writer.trigger(**pace).start()
 

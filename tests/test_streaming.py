@@ -1,10 +1,12 @@
 """Streams give the batch answer when rows arrive out of order, across a crash and a restart."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from kithstar import schemas
 from kithstar.sources.tables import read_tables
@@ -114,6 +116,19 @@ def running(spark, tmp_path):
         job.stop()
 
 
+@pytest.mark.parametrize("name", ["stream_top_rated_businesses", "stream_locality_ratings"])
+def test_an_output_without_its_checkpoint_is_refused(spark, awkward_data, tmp_path, name):
+    job, streamed, *still = JOBS[name]
+    inbox = Inbox(spark, tmp_path / "in", streamed)
+    tables = read_tables(spark, awkward_data, *still)
+    inbox.deliver(table_rows(awkward_data, streamed))
+    job(inbox.stream, *tables, Output(str(tmp_path / "out"))).finish()
+
+    shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=lambda *_: ["checkpoints"])
+    with pytest.raises((ValueError, StreamingQueryException), match="was filled by"):
+        job(inbox.stream, *tables, Output(str(tmp_path / "copy"))).finish()
+
+
 def test_a_moved_or_deleted_review_leaves_no_business_behind(running):
     after = running(feed.current_ratings)
     assert_rows(after(event(1, 4.0)), [("b", 1, 4.0)])
