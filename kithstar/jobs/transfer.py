@@ -63,6 +63,7 @@ def save_ratings(reviews: DataFrame, output_path: str, overwrite: bool = False)
     later job would read it.
     """
     spark = reviews.sparkSession
+    require_apart(spark, [reviews], [output_path])
     fitting = reviews.where(~F.col("business_id").rlike(_BREAKS_A_FIELD))
     means = ratings.average_rating(fitting).select("business_id", "avg_stars")
     text.write_tsv(means, output_path, mode="overwrite" if overwrite else "error")
@@ -76,6 +77,7 @@ def export_friend_lists(
 
     Ids with a tab, comma or line break do not fit the layout and are left out.
     """
+    require_apart(adjacency.sparkSession, [adjacency], [output_path])
     entries = friends.list_entries(friends.drop_friendless(adjacency))
     fitting = entries.where(~F.concat("user_id", "friend_id").rlike(_BREAKS_A_LIST))
     lists = friends.gather_lists(fitting).orderBy("user_id")
@@ -88,6 +90,7 @@ def store_reviews_by_locality(
     reviews: DataFrame, businesses: DataFrame, locality_names: DataFrame, table_path: str
 ) -> DataFrame:
     """Write the reviews of every listed locality as a table with one folder per locality."""
+    require_apart(reviews.sparkSession, [reviews, businesses, locality_names], [table_path])
     placed = localities.reviews_by_locality(reviews, businesses, locality_names)
     # Rebalancing gathers a small locality into one file and splits a large one over many tasks.
     keyed = placed.withColumn("locality_key", _folder_key(F.col("locality")))
@@ -109,5 +112,5 @@ def read_reviews_by_locality(
 
 
 def _folder_key(locality: Column) -> Column:
-    """Folder names stay ASCII, because not every file system and locale keeps other letters."""
-    return F.url_encode(locality)
+    """A folder name in ASCII and of fixed length, whatever the locality's script and length."""
+    return F.sha2(locality, 256)

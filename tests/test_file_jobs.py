@@ -17,7 +17,7 @@ from kithstar.sources.tables import read_tables
 from kithstar.streaming.reviews import TOP_RATED_TABLES
 from kithstar.streaming.sinks import Output
 from tests.support.compare import assert_rows, plan_of
-from tests.support.datasets import folder_lines, frame, write_lines
+from tests.support.datasets import folder_lines, frame, write_dataset, write_lines
 
 LISTS = ["1\t2,3,10,4", "2\t10,3,1", "3\t1,2", "4\t1", "10\t1,2,9", "9\t10,3", "5\t", "6", "7\t1,2"]
 BUSINESSES = [
@@ -215,6 +215,31 @@ def test_one_locality_is_read_from_its_own_folder(spark, awkward_data, tmp_path)
         assert "PartitionFilters: [isnotnull(locality_key" in plan_of(one)
 
 
+def test_a_long_thai_locality_is_written_and_read_alone(spark, tmp_path):
+    name = ("อำเภอเมืองนครศรีธรรมราช" * 5)[:100]
+    transfer.store_reviews_by_locality(
+        frame(spark, schemas.REVIEWS, [("r1", "u", "far", 4.0), ("r2", "u", "near", 2.0)]),
+        frame(spark, schemas.BUSINESSES, [("far", f"1 {name}", ""), ("near", "Troy", "")]),
+        frame(spark, schemas.LOCALITIES, [(name,), ("Troy",)]),
+        str(tmp_path),
+    )
+    found = transfer.read_reviews_by_locality(spark, str(tmp_path), name)
+    assert_rows(found, [(name, "r1", "u", "far", 4.0)])
+
+
+def test_no_writer_replaces_the_tables_that_it_reads(spark, tmp_path):
+    (tmp_path / "my tables").mkdir()
+    data = write_dataset(tmp_path / "my tables", {})
+    lists, *tables = read_tables(spark, data, "adjacency", "reviews", "businesses", "localities")
+    for output in (data, str(tmp_path), f"{data}/reviews.parquet"):
+        with pytest.raises(ValueError, match="would replace"):
+            transfer.store_reviews_by_locality(*tables, output)
+    with pytest.raises(ValueError, match="would replace"):
+        transfer.save_ratings(tables[0], data, overwrite=True)
+    with pytest.raises(ValueError, match="would replace"):
+        transfer.export_friend_lists(lists, data, overwrite=True)
+
+
 def test_a_ready_made_query_can_be_saved(run, spark, small_data, tmp_path):
     run(f"query top_ratings {small_data} --save-to @result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 10
