@@ -2,7 +2,8 @@
 
 Every id is text and compares by bytes, so "10" sorts before "2" and "07" is not "7". Any column
 may be null and any row may repeat, except that the two change logs always carry their event
-number and arrival time, and that log rows with one event number are copies of each other.
+number and arrival time, and that log rows with one event number are copies of each other. The
+same holds for the moderators' verdicts, with their case number and time of decision.
 """
 
 LINES = "raw_line string"
@@ -15,8 +16,10 @@ LOCALITIES = "locality string"
 _CHANGE = "change_type string, changed_at timestamp, received_at timestamp"
 REVIEW_FEED = f"event_id bigint, {REVIEWS}, {_CHANGE}"
 FRIEND_CHANGES = f"change_id bigint, user_id string, friend_id string, {_CHANGE}"
+ACCOUNT_VERDICTS = "case_id bigint, user_id string, verdict string, decided_at timestamp"
 
 TABLES = {
+    "account_verdicts": ACCOUNT_VERDICTS,
     "adjacency": ADJACENCY,
     "adjacency_lines": LINES,
     "business_lines": LINES,

@@ -95,6 +95,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         rows.extend(rng.sample(rows, len(rows) // 10))
         rng.shuffle(rows)
     tables["pair_requests"].append(("4", " "))
+    tables["account_verdicts"] = _account_verdicts(rng) * 2
     return tables
 
 
@@ -191,3 +192,11 @@ def _review_feed(rng: Random) -> list[tuple]:
 def _friend_changes(rng: Random) -> list[tuple]:
     kinds, people = ["add"] * 7 + ["remove"] * 4 + ["ADD", None], [*"0112234", "new", "", None]
     return [(n, *rng.choices(people, k=2), rng.choice(kinds), *_times(rng)) for n in range(300)]
+
+
+def _account_verdicts(rng: Random) -> list[tuple]:
+    accounts = [*_USERS[:30], "07", "ghost", "", None]
+    verdicts = ["fraud", "genuine", "genuine", "unclear", "FRAUD", None]
+    cases = [(rng.choice(accounts), rng.choice(verdicts), rng.randrange(3)) for _ in range(70)]
+    cases += [(user, "fraud", 3) for user in ("1", "42", "43")]
+    return [(n, *case, START + timedelta(hours=hour)) for n, (*case, hour) in enumerate(cases)]

@@ -1,16 +1,20 @@
 """Keyed stores and the jobs that update them: repeats, order and stops."""
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from kithstar.jobs import friend_updates, review_updates
+from kithstar.jobs import friend_updates, moderation, review_updates
 from kithstar.operators import friends, mutual
+from kithstar.session import STORE_BUCKETS
 from kithstar.sources import store as store_module
 from kithstar.sources.store import KeyedStore, Table
 from kithstar.sources.tables import read_tables
 from kithstar.sources.text import join_lists, parse_businesses, parse_reviews
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.datasets import frame
+from tests.support.datasets import frame, table_rows
 
 LAYOUT = "key string, value bigint"
 TABLES = {"numbers": Table(LAYOUT, ["key"])}
@@ -21,16 +25,17 @@ def first_merge_stops(monkeypatch, tmp_path):
     """Make the first attempt at version 1 stop after its rows are written, before its marker."""
     create_marker = store_module.create_marker
 
-    def stopping(spark, path):
-        if path.startswith(f"{tmp_path}/_commits/{1:012d}-"):
+    def stopping(spark, path, text):
+        if path == f"{tmp_path}/_commits/{1:012d}":
             monkeypatch.undo()
             raise InterruptedError
-        create_marker(spark, path)
+        create_marker(spark, path, text)
 
     monkeypatch.setattr(store_module, "create_marker", stopping)
 
 
-def test_upserts_and_deletes_across_compactions(spark, tmp_path):
+def test_upserts_and_deletes_across_compactions(spark, configure, tmp_path):
+    configure({STORE_BUCKETS: "1"})
     expected = {}
     for step in range(6):
         rows = [(f"k{step % 4}", step, False), (f"k{(step + 2) % 4}", None, step % 3 != 0)]
@@ -42,7 +47,8 @@ def test_upserts_and_deletes_across_compactions(spark, tmp_path):
                 del expected[key]
         assert store.version == step
         assert_rows(store.read("numbers"), expected.items())
-    assert len(store.superseded_folders()) == 3
+    # The fourth commit has compacted its own changes together with the three before.
+    assert len(store.superseded_folders()) == 4
 
 
 def test_a_version_cannot_be_committed_twice(spark, tmp_path):
@@ -53,6 +59,58 @@ def test_a_version_cannot_be_committed_twice(spark, tmp_path):
         store.merge({"numbers": frame(spark, LAYOUT, [("a", 2)])}, version=4)
 
 
+def test_a_second_writer_of_one_version_fails(spark, tmp_path):
+    first, second = (KeyedStore(spark, str(tmp_path), TABLES) for _ in range(2))
+    first.merge({"numbers": frame(spark, LAYOUT, [("a", 1)])})
+    with pytest.raises(FileExistsError):
+        second.merge({"numbers": frame(spark, LAYOUT, [("a", 2)])})
+    assert_rows(KeyedStore(spark, str(tmp_path), TABLES).read("numbers"), [("a", 1)])
+
+
+def test_one_row_reads_writes_and_compacts_one_bucket(spark, configure, tmp_path):
+    configure({STORE_BUCKETS: "16"})
+    store = KeyedStore(spark, str(tmp_path), TABLES, compact_after=1)
+    store.replace({"numbers": spark.range(50_000).selectExpr("id AS key", "id AS value")})
+    at_first = set(tmp_path.rglob("*.parquet"))
+
+    for value in (-1, -2, -3):
+        change = frame(spark, LAYOUT, [("7", value)])
+        store.merge({"numbers": change})
+    configure({STORE_BUCKETS: "5"})
+    found = KeyedStore(spark, str(tmp_path), TABLES).lookup("numbers", change)
+    assert_rows(found, [("7", -3)])
+    # The compacted bucket, and one change on top of it.
+    assert len(found.inputFiles()) == 2
+    touched = [*map(Path, found.inputFiles()), *(set(tmp_path.rglob("*.parquet")) - at_first)]
+    assert len({file.parent.name for file in touched}) == 1
+    assert store.read("numbers").count() == 50_000
+
+
+def test_a_purge_after_a_stop_and_a_repeat(spark, awkward_data, tmp_path, first_merge_stops):
+    tables = read_tables(spark, awkward_data, "adjacency", "reviews", "account_verdicts")
+    with pytest.raises(InterruptedError):
+        moderation.purge_fraud_accounts(*tables, str(tmp_path))
+    report = moderation.purge_fraud_accounts(*tables, str(tmp_path))
+    assert_matches_sql(join_lists(report), "purge_fraud_accounts_job", awkward_data)
+    assert moderation.purge_fraud_accounts(*tables, str(tmp_path)).isEmpty()
+
+    cases = sorted(table_rows(awkward_data, "account_verdicts"), key=lambda c: (c[3], c[0]))
+    final = {user: verdict for _, user, verdict, _ in cases if verdict in ("fraud", "genuine")}
+    banned = {user for user, verdict in final.items() if user and verdict == "fraud"}
+    expected = {
+        "reviews": [row for row in table_rows(awkward_data, "reviews") if row[1] not in banned],
+        "adjacency": [
+            (user, entries and [entry for entry in entries if entry not in banned])
+            for user, entries in table_rows(awkward_data, "adjacency")
+            if user not in banned
+        ],
+    }
+    store = KeyedStore(spark, str(tmp_path), moderation.MODERATED_TABLES)
+    for name, rows in expected.items():
+        stored = moderation.read_moderated(store, name).collect()
+        assert Counter(repr(tuple(row)) for row in stored) == Counter(map(repr, rows))
+
+
 def test_an_export_after_a_stop_and_a_repeat(spark, awkward_data, tmp_path, first_merge_stops):
     businesses, lines = read_tables(spark, awkward_data, "businesses", "business_lines")
     arguments = businesses, parse_businesses(lines).valid, str(tmp_path)
