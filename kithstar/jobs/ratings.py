@@ -30,7 +30,7 @@ def top_rated_businesses_job(
     reviews, businesses = _open_inputs(spark, reviews_path, businesses_path, outputs, strict)
     winners = materialize(ratings.top_ratings(ratings.average_rating(reviews), k))
     write_tsv(ratings.top_ratings(winners, k), ranking_path, mode="overwrite")
-    return _publish_winners(ratings.attach_business_details(winners, businesses), output_path)
+    return _publish_winners(ratings.attach_winner_details(winners, businesses), output_path)
 
 
 def locality_user_ratings_job(

@@ -58,7 +58,7 @@ def top_rated_in_locality(
     ids = directory.distinct_business_ids(local)
     # Averaging first leaves one row per business to match, instead of one per review.
     means = ratings.average_rating(reviews).join(ids, "business_id")
-    winners = ratings.attach_business_details(ratings.top_ratings(means, k), local)
+    winners = ratings.attach_winner_details(ratings.top_ratings(means, k), local)
     return order_by_key(winners, "business_id")
 
 

@@ -11,7 +11,7 @@ from kithstar.functions.numbers import is_finite
 from kithstar.functions.text import strip_padding
 from kithstar.operators import directory
 from kithstar.operators.ranking import DEFAULT_K, order_by_key, top_k, top_k_per_group
-from kithstar.operators.skew import skew_join, with_preceding
+from kithstar.operators.skew import skew_join, stack, with_preceding
 
 MIN_STARS, MAX_STARS = 1, 5
 STAR_LEVELS = range(MIN_STARS, MAX_STARS + 1)
@@ -45,8 +45,8 @@ def count_and_sum() -> list[Column]:
 def pooled_rating() -> list[Column]:
     """The aggregates that pool rows of `rating_totals`: businesses, reviews and their mean."""
     return [
-        F.count("*").alias("business_count"),
-        F.sum("review_count").alias("review_count"),
+        F.count("review_count").alias("business_count"),
+        F.zeroifnull(F.sum("review_count")).alias("review_count"),
         (F.sum("star_sum") / F.sum("review_count")).alias("avg_stars"),
     ]
 
@@ -74,12 +74,20 @@ def top_ratings(ratings: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 def attach_business_details(ratings: DataFrame, businesses: DataFrame) -> DataFrame:
     """Put address and categories next to each mean, matching on trimmed ids.
 
-    A rating that the directory lacks is left out. The directory is narrowed to the rated ids
-    before rival rows are resolved, so a short ranking does not shuffle it.
+    A rating that the directory lacks is left out.
     """
-    rated = ratings.select(strip_padding("business_id").alias("business_id"), "avg_stars")
-    wanted = skew_join(directory.clean_businesses(businesses), rated, "business_id", "left_semi")
-    return directory.unique_businesses(wanted).join(rated, "business_id")
+    return directory.unique_businesses(businesses).join(_trimmed(ratings), "business_id")
+
+
+def attach_winner_details(winners: DataFrame, businesses: DataFrame) -> DataFrame:
+    """`attach_business_details` for a short ranking, which narrows the directory first."""
+    cleaned = directory.clean_businesses(businesses)
+    wanted = skew_join(cleaned, _trimmed(winners), "business_id", "left_semi")
+    return attach_business_details(winners, wanted)
+
+
+def _trimmed(ratings: DataFrame) -> DataFrame:
+    return ratings.select(strip_padding("business_id").alias("business_id"), "avg_stars")
 
 
 def top_rated_businesses(
@@ -90,7 +98,7 @@ def top_rated_businesses(
     The ranking comes first: a winner without a directory row is not replaced by the next best.
     """
     winners = top_ratings(average_rating(reviews), k)
-    return order_by_key(attach_business_details(winners, businesses), "business_id")
+    return order_by_key(attach_winner_details(winners, businesses), "business_id")
 
 
 def top_rated_per_category(
@@ -121,12 +129,16 @@ def weighted_top_businesses(
 def postal_area_ratings(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Ratings by postcode, by state and overall. Null marks a total, empty text an unknown area."""
     area = ["state_code", "postcode"]
+    areas = directory.business_areas(businesses)
+    placed = rating_totals(reviews).join(areas, "business_id", "left")
+    # A rollup of nothing has no rows, so a blank row, which counts nowhere, holds the overall one.
+    blank = reviews.sparkSession.range(1, numPartitions=1).select()
     return (
-        rating_totals(reviews)
-        .join(directory.business_areas(businesses), "business_id", "left")
-        .fillna("", area)
+        stack([placed.fillna("", area), blank])
         .rollup(*area)
-        .agg(*pooled_rating())
+        .agg(*pooled_rating(), F.grouping("state_code").alias("overall"))
+        .where("business_count > 0 OR overall = 1")
+        .drop("overall")
     )
 
 

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from kithstar.plans import friends, ratings
+from kithstar.plans import friends, ratings, reviewers
 from kithstar.plans.catalog import all_queries
 from kithstar.session import BROADCAST_ROWS
 from kithstar.sources import scratch
@@ -17,6 +17,7 @@ from tests.support.compare import plan_of
 ROWS_WITHOUT_INPUT = {
     "friend_graph_summary": [(0, 0, 0, None, 0, 0, None)],
     "approx_triangle_count": [(0, 0, None)],
+    "postal_area_ratings": [(None, None, 0, 0, None)],
     "approx_separation_profile": [(hops, 0) for hops in range(1, 7)],
 }
 
@@ -41,6 +42,15 @@ def test_a_global_ranking_does_not_sort_its_input(spark, small_data, query):
     assert "TakeOrderedAndProject" in plan_of(query(spark, small_data))
 
 
+@pytest.mark.parametrize(
+    "query, tables", [(ratings.attach_business_details, 2), (reviewers.reviewer_profiles, 1)]
+)
+def test_each_table_is_scanned_once(spark, small_data, query, tables):
+    result = query(spark, small_data)
+    result.collect()
+    assert plan_of(result).partition("== Initial Plan ==")[0].count("Scan parquet") == tables
+
+
 def test_group_rankings_are_cut_before_the_shuffle(spark, small_data):
     assert "row_number(), 10, Partial" in plan_of(ratings.top_rated_per_category(spark, small_data))
 
@@ -52,6 +62,13 @@ def test_only_a_counted_small_table_is_broadcast(spark, configure):
         assert ("BroadcastHashJoin" in plan_of(joined)) is expected
 
 
+def test_a_table_of_few_but_large_rows_is_not_broadcast(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(scratch, "_MAX_BROADCAST_BYTES", 20_000)
+    wide = scratch.save(spark.range(1000).selectExpr("id", "sha2(string(id), 512)"))
+    assert "BroadcastHashJoin" not in plan_of(spark.range(100).join(wide.join_side, "id"))
+
+
 def files_of(table):
     return [Path(urlparse(name).path) for name in table.inputFiles()]
 
