@@ -6,15 +6,11 @@ sources with all its targets, so those paths are counted without being walked:
 
 * Every source and target carries the list of its hubs. The paths through hubs between two of them
   are the overlap of these lists.
-* A target that a source reaches through hubs alone still has to be found. Sources list their hubs
-  from the largest down, and all sources whose lists begin alike share one *shortlist*: the best
-  targets of the last hub of that beginning, for each size of overlap with it. A source reads k
-  entries, plus one for every target that it must skip. Any target further down is beaten by k of
-  those read, so nothing that belongs in the result is missed.
-
-The r-th largest hub is therefore read at most 2^(r-1) times and never more often than it has
-sources. The rare source or target whose own list of hubs or skipped targets could be long has its
-paths walked instead, spread over many tasks.
+* A target that a source reaches through hubs alone still has to be found. The `shortlists` module
+  finds the few that can belong in the result.
+
+The rare source or target whose own list of hubs or skipped targets could be very long has its paths
+walked instead, spread over many tasks.
 """
 
 from dataclasses import dataclass
@@ -25,9 +21,9 @@ from pyspark.sql import functions as F
 from kithstar.functions.numbers import hash_bucket
 from kithstar.operators.lists import ShardedLists, split_entries
 from kithstar.operators.ranking import Order, top_k_per_group
+from kithstar.operators.shortlists import shortlisted
 from kithstar.operators.skew import flag_keys, heavy_keys, skew_join, stack
-from kithstar.session import hub_size
-from kithstar.sources.scratch import materialize
+from kithstar.sources.scratch import materialize, save
 
 # The targets of one busy source are counted in this many separate groups.
 _BUSY_SOURCE_LANES = 4096
@@ -121,24 +117,36 @@ def _batches_around_hubs(
     target = F.struct(*second.drop("via").columns, "target_hubs")
     second = _with_target_hubs(second, hubs)
     open_lists = ShardedLists.build(second.where(~F.col("implied")), "via", target)
-    hub_lists = ShardedLists.build(second.where(F.col("implied")), "via", target)
+    implied = second.where(F.col("implied")).drop("implied")
+    hub_links = save(implied, most_hubs=F.max(F.size("target_hubs")))
+    hub_lists = ShardedLists.build(hub_links.frame, "via", target)
 
     largest_first = F.sort_array(F.collect_list(F.struct("size", "via")), asc=False)["via"]
-    followers = materialize(
+    followers = (
         skew_join(first.where(~F.col("busy")), hubs, "via")
         .groupBy(*first.drop("via").columns)
         .agg(largest_first.alias("source_hubs"))
     )
-    first = skew_join(first, followers.select("source", "source_hubs"), "source", "left")
+    depth = ranking.k + int(ranking.skip_self)
+    sources = save(
+        _with_needs(followers, skipped, depth),
+        most_hubs=F.max(F.size("source_hubs")),
+        most_needs=F.max("needs"),
+    )
+    first = skew_join(first, sources.frame.select("source", "source_hubs"), "source", "left")
     walked = open_lists.attach(first, "via").unionByName(
         hub_lists.attach(first.where(F.col("busy")), "via")
     )
-    shortlisted = _shortlisted(followers, hub_lists, skipped, ranking).select(
+
+    def keep_best(entrants: DataFrame, group: list[str]) -> DataFrame:
+        order = [*ranking.equal_paths_order, ranking.tie_break]
+        eligible = entrants.where(F.col("paths") >= ranking.min_paths)
+        return top_k_per_group(eligible, group, order, sources.metrics["most_needs"] or 1)
+
+    found = shortlisted(sources, hub_links, keep_best, ranking.score).select(
         *followers.columns, F.array(target).alias("entries")
     )
-    return stack(
-        [walked.withColumn("walked", F.lit(1)), shortlisted.withColumn("walked", F.lit(0))]
-    )
+    return stack([walked.withColumn("walked", F.lit(1)), found.withColumn("walked", F.lit(0))])
 
 
 def _with_target_hubs(second: DataFrame, hubs: DataFrame) -> DataFrame:
@@ -157,30 +165,12 @@ def _with_target_hubs(second: DataFrame, hubs: DataFrame) -> DataFrame:
     return materialize(skew_join(second, target_hubs, "target", "left"))
 
 
-def _shortlisted(
-    followers: DataFrame, hub_lists: ShardedLists, skipped: DataFrame | None, ranking: PathRanking
-) -> DataFrame:
-    """Pair each source that has hubs with as much of each of its shortlists as it could need."""
-    sources = followers.withColumn("skips", F.lit(0))
-    if skipped is not None:
-        skips = skipped.groupBy("source").agg(F.count("*").alias("skips"))
-        sources = followers.join(skips, "source", "left").fillna(0, ["skips"])
-    readers = sources.select("*", F.posexplode("source_hubs").alias("position", "via")).withColumn(
-        "beginning", F.slice("source_hubs", 1, F.col("position") + 1)
-    )
-    entrants = (
-        hub_lists.attach(readers.select("beginning", "via").distinct(), "via")
-        .select("beginning", F.inline("entries"))
-        .withColumn("overlap", F.array_size(F.array_intersect("beginning", "target_hubs")))
-        .where(F.col("overlap") >= ranking.min_paths)
-    )
-    depth = ranking.k + int(ranking.skip_self)
-    most_skips = 0 if skipped is None else hub_size(followers.sparkSession)
-    order = [*ranking.equal_paths_order, ranking.tie_break]
-    shortlists = top_k_per_group(entrants, ["beginning", "overlap"], order, depth + most_skips)
-    places = F.sequence(F.lit(1), (F.col("skips") + depth).cast("int"))
-    wanted = readers.withColumn("place", F.explode(places))
-    return skew_join(wanted, shortlists, ["beginning", "place"])
+def _with_needs(sources: DataFrame, skipped: DataFrame | None, depth: int) -> DataFrame:
+    """Add how many places of a shortlist each source `needs`: the depth, and one per skip."""
+    if skipped is None:
+        return sources.withColumn("needs", F.lit(depth))
+    counted = sources.join(skipped.groupBy("source").count(), "source", "left")
+    return counted.withColumn("needs", (F.zeroifnull("count") + depth).cast("int")).drop("count")
 
 
 def _skip_markers(skipped: DataFrame, batches: DataFrame) -> DataFrame:
