@@ -12,7 +12,7 @@ from kithstar.operators.localities import reviews_by_locality
 from kithstar.operators.ranking import count_off
 from kithstar.operators.skew import skew_join
 from kithstar.operators.triangles import close_arrows, point_upwards
-from kithstar.sources.scratch import materialize, save
+from kithstar.sources.scratch import broadcast_if_few, materialize, save
 
 # Audience sketches keep the 2^13 smallest hashes: exact up to there, 1.1% standard error beyond.
 _AUDIENCE_BITS = 13
@@ -134,6 +134,7 @@ def approx_triangle_count(adjacency: DataFrame, relative_error: float = 0.05) ->
     A friendship is drawn with probability `rate` times the most triangles it could carry, which
     bounds the variance by triangles / rate. The rate is raised until the estimate shows it to be
     high enough, so the sample's size follows from the error and not from the size of the network.
+    Lists are built only for the ends of the sampled friendships.
     """
     arrows = save(point_upwards(materialize(friends.friendships(adjacency))))
     capacity = arrows.frame.groupBy("low").agg((F.count("*") - 1).alias("capacity"))
@@ -144,10 +145,13 @@ def approx_triangle_count(adjacency: DataFrame, relative_error: float = 0.05) ->
     while True:
         rate = min(1.0, needed / max(guess, 1))
         chance = F.least(F.col("capacity") * rate, F.lit(1.0))
-        sample = candidates.where(hash_uniform("low", "high") < chance)
+        sample = save(candidates.where(hash_uniform("low", "high") < chance))
+        ends = sample.frame.select(F.explode(F.array("low", "high")).alias("low"))
+        near = skew_join(arrows.frame, broadcast_if_few(ends, 2 * sample.rows), "low", "left_semi")
         total = F.zeroifnull(F.round(F.sum(F.array_size("apexes") / chance))).cast("long")
         found = save(
-            close_arrows(sample, arrows.frame).agg(total.alias("triangle_estimate")),
+            close_arrows(sample.frame, near).agg(total.alias("triangle_estimate")),
+            replacing=sample,
             estimate=F.max("triangle_estimate"),
         )
         if rate == 1.0 or found.metrics["estimate"] >= guess:

@@ -1,39 +1,42 @@
 """Accounts with nearly the same friend list, found without comparing everybody with everybody.
 
-Two lists that overlap almost entirely must share one of their few rarest entries (prefix
-filtering; Xiao et al., 2008). Only lists that do are compared, over all their entries. Popular ids
-come last in that order and so bring nobody together. Unlike hashing schemes this misses no pair.
+Every list gets a number of signatures, each made of several MinHash values (Broder, 1997). Two
+lists share a signature with a chance that falls steeply with their Jaccard similarity, and only
+those that do are compared, over all their entries. A signature stands for several entries at once,
+so a popular id alone brings hardly anybody together.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.functions.ids import LINK, PAIR, unordered_pair
 from kithstar.operators import friends
 from kithstar.operators.lists import ShardedLists
-from kithstar.operators.skew import skew_join
-from kithstar.session import hub_size
+from kithstar.operators.skew import keep_matching, skew_join
 from kithstar.sources.scratch import materialize
 
-# Keeps floating-point error in the filters on the side of comparing one pair too many.
-_SLACK = 1e-9
+# Signatures are as long as they can be while a pair at the threshold shares one with this chance.
+_MATCH_CHANCE = 0.16
+_LONGEST_SIGNATURE = 32
 
 
 def similar_friend_lists(
-    adjacency: DataFrame, min_jaccard: float = 0.8, min_size: int = 5
+    adjacency: DataFrame, min_jaccard: float = 0.8, min_size: int = 5, miss_chance: float = 0.002
 ) -> DataFrame:
     """Each (user_a, user_b, jaccard) of lists that have `min_size` ids and reach `min_jaccard`.
 
-    Equal lists are first reduced to one `model`, so a crowd of copies is compared once.
+    Equal lists are first reduced to one `model`, so a crowd of copies is compared once and never
+    missed. Any other pair is missed with at most `miss_chance`. The similarity is exact.
     """
     links = materialize(friends.list_entries(adjacency).distinct())
     copies = materialize(_copies(links, min_size))
     models = copies.where(F.col("user_id") == F.col("model")).select("user_id", "size")
-    entries = skew_join(links, models, "user_id")
+    lists = ShardedLists.build(links, *LINK).stored()
 
-    compared = ShardedLists.build(links, *LINK).shared_count(
-        _candidates(entries, min_jaccard), PAIR, "shared"
-    )
+    pairs = candidate_pairs(lists.attach(models, "user_id"), min_jaccard, miss_chance)
+    compared = lists.shared_count(pairs, PAIR, "shared")
     jaccard = F.col("shared") / (F.col("total_size") - F.col("shared"))
     alike = compared.select(*PAIR, jaccard.alias("jaccard")).where(F.col("jaccard") >= min_jaccard)
 
@@ -60,36 +63,28 @@ def _copies(links: DataFrame, min_size: int) -> DataFrame:
     return skew_join(lists, models, fingerprint).select("user_id", "size", "model")
 
 
-def _candidates(entries: DataFrame, min_jaccard: float) -> DataFrame:
-    """Distinct (user_a, user_b, total_size) of fitting sizes that share a rare entry.
-
-    With threshold t, the first entry that two such lists share has at most (1 - t) of the longer
-    list before it, and at most (1 - t) / (1 + t) of the shorter.
-    """
-    size, rarer = F.col("size"), F.col("rarer")
-    spare = 1 - min_jaccard + _SLACK
-    probes = materialize(_with_rarer_entries(entries).where(rarer <= spare * size))
-    holders = ShardedLists.build(
-        probes.where(rarer <= spare / (1 + min_jaccard) * size),
-        "friend_id",
-        F.struct("size", "user_id"),
-    )
-    met = holders.expand(probes, "friend_id", "shorter").where(
-        (F.col("shorter") < F.struct("size", "user_id"))
-        & (F.col("shorter.size") >= (1 - spare) * size)
-    )
-    total_size = (size + F.col("shorter.size")).alias("total_size")
-    return met.select(*unordered_pair("user_id", "shorter.user_id"), total_size).distinct()
-
-
-def _with_rarer_entries(entries: DataFrame) -> DataFrame:
-    """Add `rarer`, a lower bound on how many entries of the same list fewer users have.
+def candidate_pairs(shards: DataFrame, min_jaccard: float, miss_chance: float) -> DataFrame:
+    """Distinct (user_a, user_b, total_size) that share a signature.
 
-    A hub's list is ranked in parts. That can only lower the figure, and so loses no candidate.
+    `shards` has (user_id, size, entries), with one or more rows per list.
     """
-    popularity = entries.groupBy("friend_id").agg(F.count("*").alias("popularity"))
-    part = F.pmod(F.xxhash64("friend_id"), F.ceil(F.col("size") / hub_size(entries.sparkSession)))
-    rarest_first = Window.partitionBy("user_id", part).orderBy("popularity", "friend_id")
-    return skew_join(entries, popularity, "friend_id").select(
-        *LINK, "size", (F.row_number().over(rarest_first) - 1).alias("rarer")
+    if not (0 < min_jaccard <= 1 and 0 < miss_chance < 1):
+        raise ValueError("min_jaccard and miss_chance must lie between 0 and 1")
+    lengths = range(1, _LONGEST_SIGNATURE + 1)
+    length = max((n for n in lengths if min_jaccard**n >= _MATCH_CHANCE), default=1)
+    count = math.ceil(math.log(miss_chance, max(1 - min_jaccard**length, miss_chance)))
+    minima = [F.min(F.xxhash64(F.lit(n), "entry")) for n in range(length)]
+    signed = materialize(
+        shards.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(count))))
+        .withColumn("entry", F.explode("entries"))
+        .withColumn("entry", F.xxhash64("number", "entry"))
+        .groupBy("user_id", "size", "number")
+        .agg(F.xxhash64(*minima).alias("signature"))
+        .drop("number")
     )
+    repeated = signed.groupBy("signature").count().where(F.col("count") > 1)
+    sharing = materialize(keep_matching(signed, repeated, "signature"))
+    holders = ShardedLists.build(sharing, "signature", F.struct("user_id", "size"))
+    met = holders.expand(sharing, "signature", "other").where("user_id < other.user_id")
+    pairs = met.select("user_id", "other.user_id", F.col("size") + F.col("other.size"))
+    return pairs.toDF(*PAIR, "total_size").distinct()

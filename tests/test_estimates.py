@@ -2,12 +2,13 @@
 
 from collections import Counter
 from itertools import combinations
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from kithstar import schemas
-from kithstar.operators import estimates
+from kithstar.operators import estimates, lookalikes
 from kithstar.plans import estimates as queries
 from tests.support import brute_force
 from tests.support.compare import exact
@@ -56,6 +57,45 @@ def test_audience_overlap(spark, data):
     assert sorted(queries.approx_locality_audience_overlap(spark, data).collect()) == expected
 
 
+def test_audience_overlap_beyond_what_the_sketch_holds(spark):
+    ranges = [spark.range(first, first + 60_000) for first in (0, 40_000)]
+    east, west = (
+        users.selectExpr("'r' AS review_id", "string(id) AS user_id", "3d AS stars")
+        for users in ranges
+    )
+    reviews = east.withColumn("business_id", F.lit("e")).union(west.withColumn("b", F.lit("w")))
+    businesses = frame(spark, schemas.BUSINESSES, [("e", "east", ""), ("w", "west", "")])
+    names = frame(spark, schemas.LOCALITIES, [("east",), ("west",)])
+    [found] = estimates.approx_locality_audience_overlap(reviews, businesses, names).collect()
+    assert found[2:] != (100_000, 20_000)
+    assert found[2:] == pytest.approx((100_000, 20_000), abs=3000)
+
+
+def test_similar_lists_against_brute_force(spark):
+    rng, lists = Random(2), {}
+    for user in range(400):
+        original = Random(user // 8).sample(range(300), 5 + user // 8)
+        kept = rng.sample(original, len(original) - rng.randrange(len(original) // 5 + 1))
+        lists[f"u{user}"] = {str(entry) for entry in kept + rng.sample(range(300), user % 2)}
+    expected = {
+        (a, b): len(lists[a] & lists[b]) / len(lists[a] | lists[b])
+        for a, b in combinations(sorted(user for user in lists if len(lists[user]) >= 5), 2)
+    }
+    expected = {pair: jaccard for pair, jaccard in expected.items() if jaccard >= 0.8}
+
+    adjacency = frame(spark, schemas.ADJACENCY, [(user, list(ids)) for user, ids in lists.items()])
+    found = {row[:2]: row.jaccard for row in lookalikes.similar_friend_lists(adjacency).collect()}
+    assert found.items() <= expected.items() and len(found) >= 0.99 * len(expected) > 500
+    assert all(pair in found for pair, jaccard in expected.items() if jaccard == 1)
+
+
+def test_lists_of_popular_ids_give_fewer_candidates_than_users(spark):
+    rng, popular = Random(1), [str(n) for n in range(60)]
+    rows = [(f"u{user}", 8, rng.sample(popular, 8)) for user in range(8000)]
+    shards = frame(spark, "user_id string, size bigint, entries array<string>", rows)
+    assert lookalikes.candidate_pairs(shards, 0.8, 0.002).count() < 8000
+
+
 def test_most_reviewed(spark, data):
     counts = Counter(row[2] for row in table_rows(data, "reviews") if row[2] is not None)
     total = counts.total()
