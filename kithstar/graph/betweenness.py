@@ -1,28 +1,23 @@
 """Betweenness, estimated from the shortest chains between random pairs of users.
 
 A user's betweenness is the chance of lying on a random shortest chain, so a few thousand chains
-estimate it for everybody, however large the network (Riondato and Kornaropoulos, 2016). Each chain
-is found by searching from both ends and growing the cheaper side (Borassi and Natale, 2019), which
-visits a small part of the network and seldom has to open a hub's list.
+estimate it for everybody, however large the network (Riondato and Kornaropoulos, 2016). Nobody lies
+between friends, so the pairs are drawn directly from the strangers, however few those are.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.functions.numbers import hash_bucket, hash_uniform
+from kithstar.graph.chains import random_shortest_chains
 from kithstar.graph.components import component_labels
 from kithstar.graph.numbering import NumberedGraph
 from kithstar.operators.lists import ShardedLists
 from kithstar.operators.ranking import number_band
 from kithstar.operators.skew import skew_join, stack, with_preceding
-from kithstar.sources.scratch import Saved, materialize, read_together, save
-
-# A side with at most this many edges to follow grows even when it is the dearer one.
-_CHEAP_STEP = 64
-
-_MAX_OVERSAMPLING = 16
+from kithstar.sources.scratch import Saved, broadcast_if_few, materialize, save
 
 
 def approx_betweenness(adjacency: DataFrame, samples: int = 2500) -> DataFrame:
@@ -37,146 +32,64 @@ def approx_betweenness(adjacency: DataFrame, samples: int = 2500) -> DataFrame:
     neighbours = ShardedLists.build(arcs, "src", F.struct("node", "degree")).stored()
 
     sample = _sample_chains(degrees.frame.withColumn("label", F.lit(0)), neighbours, samples)
-    if sample.connected < sample.drawn / 2:
+    if sample.chains.rows < sample.drawn / 2:
         # Most pairs had no chain at all, so the sample is drawn again within components.
         members = materialize(degrees.frame.join(component_labels(graph.edges), "node"))
         sample = _sample_chains(members, neighbours, samples)
 
     others = graph.nodes.rows - 1
     weight = sample.population / max(sample.drawn * others * (others - 1), 1)
-    visits = sample.chains.select(F.explode("between").alias("node")).groupBy("node")
+    visits = sample.chains.frame.select(F.explode("between").alias("node")).groupBy("node")
     return graph.per_user(visits.agg((weight * F.count("*")).alias("betweenness"))).fillna(0)
 
 
 @dataclass(frozen=True)
 class _Sample:
-    """Of a `population` of ordered pairs of strangers, the `drawn` and the `connected` ones."""
+    """Of a `population` of ordered pairs of strangers, how many were `drawn`, and their chains."""
 
-    chains: DataFrame
+    chains: Saved
     population: float
     drawn: int
-    connected: int
 
 
 def _sample_chains(members: DataFrame, neighbours: ShardedLists, samples: int) -> _Sample:
-    """Draw pairs of (node, degree, label) members with one label, and find a chain for each.
+    """Draw strangers among (node, degree, label) members with one label, and find their chains.
 
-    Nobody lies between friends, so the fewer pairs are strangers, the more are drawn.
+    A member starts a draw with a chance in proportion to their number of strangers, and picks one
+    of those by its `rank` among them.
     """
-    size = F.count("*")
-    strangers = size**2 - size - F.sum("degree")
-    groups = save(
-        members.groupBy("label")
-        .agg(size.alias("size"), strangers.alias("strangers"))
-        .where(F.col("strangers") > 0),
-        pairs=F.zeroifnull(F.sum(F.col("size") ** 2)),
-        strangers=F.zeroifnull(F.sum("strangers")),
-    )
-    population = groups.metrics["strangers"]
-    draws_per_pair = samples / max(population, groups.metrics["pairs"] / _MAX_OVERSAMPLING, 1)
-    outcomes = _search(_draw_ends(groups.frame, members, draws_per_pair), neighbours)
-    direct, connected = (sum(o.metrics[name] for o in outcomes) for name in ("direct", "connected"))
-    return _Sample(read_together(outcomes), population, outcomes[0].rows - direct, connected)
-
-
-def _draw_ends(groups: DataFrame, members: DataFrame, draws_per_pair: float) -> DataFrame:
-    """The member at each `side` of each `draw`."""
-    expected = draws_per_pair * F.col("size") ** 2
-    picks = (
-        groups.withColumn("draws", F.floor(expected + hash_uniform("label")))
-        .where(F.col("draws") > 0)
-        .withColumn("number", F.explode(F.sequence(F.lit(1), "draws")))
-        .withColumn("side", F.explode(F.lit([0, 1])))
-        .withColumn("draw", F.xxhash64("label", "number"))
-        .withColumn("position", hash_bucket(F.col("size"), "draw", "side"))
-    )
+    sizes = members.groupBy("label").agg(F.count("*").alias("size"))
     band = number_band("node")
     queued = with_preceding(members, ["label"], band, ["node"], position=(F.sum, F.lit(1)))
-    ends = queued.fillna(0).join(save(picks).join_side, ["label", "position"])
-    return ends.select("draw", "side", "node", "degree")
-
-
-def _search(ends: DataFrame, neighbours: ShardedLists) -> list[Saved]:
-    """Search until every draw is decided, and return the stock taken after each step.
-
-    For both sides of a draw, the search keeps its newest level (`age` 0) and the one before. A row
-    has the number of shortest `ways` from that side's end to its node, and one of them as `trail`,
-    which leaves the end out.
-    """
-    start = {"age": F.lit(0), "ways": F.lit(1.0), "trail": F.array().cast("array<long>")}
-    progress = {
-        "open": F.count_if("is_open"),
-        "direct": F.count_if(F.array_size("between") == 0),
-        "connected": F.count_if(F.array_size("between") > 0),
-    }
-    search, outcomes = save(ends.withColumns(start)), []
-    while True:
-        outcome = save(_take_stock(search.frame), **progress)
-        outcomes.append(outcome)
-        if not outcome.metrics["open"]:
-            return outcomes
-        rows = search.frame.join(outcome.join_side.where("is_open").select("draw", "costs"), "draw")
-        search = save(_grow(rows, neighbours, search.rows), replacing=search)
-
-
-def _take_stock(search: DataFrame) -> DataFrame:
-    """Per draw: the inner nodes `between` its ends if the sides met, and each side's `costs`."""
-    cost = F.when(F.col("age") == 0, F.col("degree"))
-    hops = F.array_size("trail")
-    nodes = search.groupBy("draw", "node").agg(
-        *(F.sum(F.when(F.col("side") == side, cost)).alias(f"cost_{side}") for side in (0, 1)),
-        (F.count("*") == 2).alias("is_meeting"),
-        F.sum(hops).alias("length"),
-        F.min(hops).alias("shorter_leg"),
-        F.product("ways").alias("ways"),
-        F.flatten(F.collect_list("trail")).alias("trail"),
-    )
-    # Both trails finish at the meeting node. If that is one of the ends, it is not between them.
-    visited = F.array_distinct("trail")
-    at_an_end = F.col("shorter_leg") == 0
-    between = F.when(at_an_end, F.array_remove(visited, F.col("node"))).otherwise(visited)
-    preference = F.when(F.col("is_meeting"), F.struct("length", _lot("draw", "node")))
-    return (
-        nodes.groupBy("draw")
-        .agg(
-            F.min_by(between, preference).alias("between"),
-            F.array(F.sum("cost_0"), F.sum("cost_1")).alias("costs"),
-        )
-        .withColumn("is_open", F.isnull("between") & (F.array_size(F.array_compact("costs")) == 2))
-    )
+    strangers = F.col("size") - 1 - F.col("degree")
+    queue = save(skew_join(queued.fillna(0), sizes, "label"), population=F.sum(strangers * 1.0))
+    population = queue.metrics["population"] or 0.0
 
-
-def _grow(search: DataFrame, neighbours: ShardedLists, row_count: int) -> DataFrame:
-    """Add a level to the cheaper side of every draw."""
-    age = F.col("age")
-    grows = F.get("costs", F.col("side")) <= F.greatest(F.array_min("costs"), F.lit(_CHEAP_STEP))
-    frontier = search.where(grows & (age == 0)).select(
-        "draw", "side", F.col("node").alias("src"), "ways", "trail"
-    )
-    reached = neighbours.fan_out(frontier, "src", "next", row_count).select(
-        "draw",
-        "side",
-        "next.*",
-        F.lit(0).alias("age"),
-        "ways",
-        F.concat("trail", F.array("next.node")).alias("trail"),
-        _lot("draw", "side", "src", "next.node").alias("lot"),
+    share = strangers * (samples / max(population, 1))
+    picks = save(
+        queue.frame.withColumn("draws", F.floor(share + hash_uniform("node")))
+        .where(F.col("draws") > 0)
+        .withColumn("number", F.explode(F.sequence(F.lit(1), "draws")))
+        .withColumn("draw", F.xxhash64("node", "number"))
+        .withColumn("rank", hash_bucket(strangers, "draw"))
     )
-    # A node that was known already keeps its row: its lot of 0 beats every newcomer's.
-    known = search.withColumns({"age": age + grows.cast("int"), "lot": F.lit(0.0)}).drop("costs")
-    known_ways = F.max(F.when(F.col("lot") == 0, F.col("ways")))
-    return (
-        stack([known, reached])
-        .groupBy("draw", "side", "node", "degree")
-        .agg(
-            F.max(age).alias("age"),
-            F.coalesce(known_ways, F.sum("ways")).alias("ways"),
-            F.min_by("trail", "lot").alias("trail"),
-        )
-        .where(age < 2)
+    starts = picks.frame.select("draw", F.lit(0).alias("side"), "node", "degree")
+    ends = starts.unionByName(_picked_strangers(picks, queue, neighbours))
+    return _Sample(random_shortest_chains(ends, neighbours), population, picks.rows)
+
+
+def _picked_strangers(picks: Saved, queue: Saved, neighbours: ShardedLists) -> DataFrame:
+    """Side 1 of each draw: its rank, moved up past the picker and every friend that it passes."""
+    pickers = picks.frame.select(F.col("node").alias("src")).distinct()
+    known = neighbours.fan_out(pickers, "src", "friend", picks.rows).select("src", "friend.node")
+    blocked = stack([known, pickers.withColumn("node", F.col("src"))])
+    placed = materialize(skew_join(blocked, queue.join_side.select("node", "position"), "node"))
+    counted = with_preceding(placed, ["src"], number_band("node"), ["node"], n=(F.sum, F.lit(1)))
+    strangers_before = F.col("position") - F.zeroifnull("n")
+    positions = (
+        counted.join(picks.join_side.selectExpr("node AS src", "draw", "label", "rank"), "src")
+        .groupBy("draw", "label", "rank")
+        .agg((F.col("rank") + F.count_if(strangers_before <= F.col("rank"))).alias("position"))
     )
-
-
-def _lot(*seed: str) -> Column:
-    """A positive number such that the chance of drawing the smallest is in proportion to `ways`."""
-    return -F.log(hash_uniform(*seed)) / F.col("ways")
+    found = queue.frame.join(broadcast_if_few(positions, picks.rows), ["label", "position"])
+    return found.select("draw", F.lit(1).alias("side"), "node", "degree")

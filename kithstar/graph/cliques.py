@@ -45,9 +45,9 @@ def friend_cliques(adjacency: DataFrame, min_size: int = 5) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = (
-                {"low": user["low"], "others": others}
-                for user in batch.to_pylist()
-                for others in _maximal_cliques(user["rows"], min_size - 1)
+                {"low": low.as_py(), "others": others}
+                for low, rows in zip(batch["low"], batch["rows"], strict=True)
+                for others in _maximal_cliques(rows.as_py(), min_size - 1)
             )
             for rows in batched(found, _ROWS_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(list(rows))

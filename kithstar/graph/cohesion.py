@@ -2,7 +2,8 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from kithstar.functions.ids import PAIR, unordered_pair
@@ -11,7 +12,8 @@ from kithstar.operators import friends
 from kithstar.operators.lists import ShardedLists
 from kithstar.operators.skew import skew_join, stack
 from kithstar.operators.triangles import CORNERS, triangles
-from kithstar.sources.scratch import broadcast_if_few, materialize, save
+from kithstar.session import broadcast_rows
+from kithstar.sources.scratch import Saved, broadcast_if_few, materialize, read_together, save
 
 _CLAIM = ["node", "level"]
 _STEPS_PER_JOB = 8
@@ -23,26 +25,63 @@ def user_core_numbers(adjacency: DataFrame) -> DataFrame:
     All levels k are peeled at once. A user holds a claim to each level that they could reach, with
     its `slack`: how many more friends claim that level than it needs. A claim with negative slack
     lapses and takes one from the slack of the friends' claims to the same level. Levels do not
-    affect each other, so one without negative slack is settled and takes no further part.
+    affect each other, so one without negative slack is settled and takes no further part. A level
+    that has shrunk to the size of a broadcast is peeled to the end by one task, however long its
+    cascades are.
     """
     graph = NumberedGraph.of_friendships(adjacency)
     neighbours = graph.neighbours()
     level = F.col("level")
-    metrics = {
-        "levels": F.collect_set(level),
-        "open": F.collect_set(F.when(F.col("slack") < 0, level)),
-    }
-
-    claims, settled = save(_first_claims(graph, neighbours), **metrics), []
-    while open_levels := claims.metrics["open"]:
-        is_open, spent = level.isin(list(open_levels)), claims
-        if len(open_levels) < len(claims.metrics["levels"]):
-            settled.append(claims.frame.where(~is_open))
-            spent = None
-        peeled = _peel(claims.frame.where(is_open), claims.rows, neighbours)
-        claims = save(peeled, replacing=spent, **metrics)
+
+    claims, settled = save(_first_claims(graph, neighbours)), []
+    while True:
+        done, small, large = _levels_by_state(claims.frame)
+        if done:
+            settled.append(claims.frame.where(level.isin(done)))
+        if small:
+            settled.append(_peel_to_the_end(claims, small, neighbours))
+        if not large:
+            break
+        peeled = _peel(claims.frame.where(level.isin(large)), claims.rows, neighbours)
+        claims = save(peeled, replacing=None if done or small else claims)
+    upheld = stack(settled or [claims.frame])
     highest = F.max(level).cast("int").alias("core_number")
-    return graph.per_user(stack([*settled, claims.frame]).groupBy("node").agg(highest)).fillna(0)
+    return graph.per_user(upheld.groupBy("node").agg(highest)).fillna(0)
+
+
+def _levels_by_state(claims: DataFrame) -> Row:
+    """Three lists of levels: settled ones, open ones with few friendships, and the rest."""
+    is_small = F.sum(F.col("slack") + F.col("level")) <= broadcast_rows(claims.sparkSession)
+    state = F.when(F.min("slack") >= 0, 0).when(is_small, 1).otherwise(2).alias("state")
+    lists = [F.collect_list(F.when(F.col("state") == n, F.col("level"))) for n in range(3)]
+    return claims.groupBy("level").agg(state).agg(*lists).first()
+
+
+def _peel_to_the_end(claims: Saved, levels: list[int], neighbours: ShardedLists) -> DataFrame:
+    """The (node, level) claims that stand at the given levels, each of which one task peels."""
+
+    def standing(level: pa.Table) -> pa.Table:
+        nodes, slacks, lists = (level[name].to_pylist() for name in ("node", "slack", "backers"))
+        slack, backers = dict(zip(nodes, slacks)), dict(zip(nodes, lists))
+        lapsing = [node for node in nodes if slack[node] < 0]
+        while lapsing:
+            for friend in backers[lapsing.pop()]:
+                slack[friend] -= 1
+                if slack[friend] == -1:
+                    lapsing.append(friend)
+        return level.select(_CLAIM).filter([slack[node] >= 0 for node in nodes])
+
+    chosen = claims.frame.where(F.col("level").isin(levels))
+    backing = broadcast_if_few(chosen.selectExpr("node AS backer", "level"), claims.rows)
+    arcs = neighbours.fan_out(chosen, "node", "backer", claims.rows)
+    return (
+        skew_join(arcs, backing, ["backer", "level"], "left_semi")
+        .repartition("level")
+        .groupBy(*_CLAIM, "slack")
+        .agg(F.collect_list("backer").alias("backers"))
+        .groupBy("level")
+        .applyInArrow(standing, "node bigint, level bigint")
+    )
 
 
 def _peel(claims: DataFrame, max_rows: int, neighbours: ShardedLists) -> DataFrame:
@@ -96,32 +135,45 @@ def _supporters(heard: DataFrame) -> DataFrame:
 def mutual_friend_truss(adjacency: DataFrame, min_support: int = 3) -> DataFrame:
     """The largest set of friendships in which each lies in `min_support` triangles of the set.
 
-    Triangles are listed once. Each step leaves out those with a weak side and counts the rest
-    again. The list itself is shortened only when the weak sides have become many.
+    Triangles are listed and counted once. After that, a step regroups only the triangles of the
+    friendships that have just become weak, and counts again only the other sides of those.
     """
     if min_support < 1:
         raise ValueError("min_support must be at least 1")
-    sides = [unordered_pair(*corners) for corners in combinations(CORNERS, 2)]
-    all_sides = F.inline(F.array(*(F.struct(*side, F.lit(1).alias("triangle")) for side in sides)))
-    count = F.col("support_count")
-    metrics = {
-        "weak": F.count_if(count < min_support),
-        "newly_weak": F.count_if(count.between(1, min_support - 1)),
-    }
-
-    listed, support = save(triangles(materialize(friends.friendships(adjacency)))), None
-    parts = [listed.frame.select(all_sides)]
-    while True:
-        counts = stack(parts).groupBy(*PAIR).agg(F.count("triangle").alias("support_count"))
-        support = save(counts, replacing=support, **metrics)
-        if not support.metrics["newly_weak"]:
-            return support.frame.where(count >= min_support)
-        weak, standing = support.frame.where(count < min_support).select(*PAIR), listed.frame
-        excluded = broadcast_if_few(weak, support.metrics["weak"])
-        for side in sides:
-            standing = skew_join(standing.select(*CORNERS, *side), excluded, PAIR, "left_anti")
-        if support.metrics["weak"] > support.rows / 2:
-            listed = save(standing.select(*CORNERS), replacing=listed)
-            parts = [listed.frame.select(all_sides)]
-        else:
-            parts = [standing.select(all_sides), weak]
+    count, fresh = F.col("support_count"), F.col("fresh")
+    listed = materialize(triangles(materialize(friends.friendships(adjacency))))
+    counts = _sides(listed).groupBy(*PAIR).agg(F.count("*").alias("support_count"))
+    start = save(counts, weak=F.count_if(count < min_support))
+
+    def ledger() -> DataFrame:
+        """Rows that add up to each friendship's support: its first count, and its losses."""
+        losses = _sides(read_together(broken)).withColumn("support_count", F.lit(-1))
+        return stack([start.frame, losses.withColumn("fresh", F.col("step") == len(broken))])
+
+    weak = broadcast_if_few(start.frame.where(count < min_support), start.metrics["weak"])
+    broken: list[Saved] = []
+    while not broken or broken[-1].rows:
+        known = stack([listed, read_together(broken)]) if broken else listed
+        # A triangle that broke earlier is known a second time, with its `step`.
+        hit = skew_join(_sides(known), weak.select(*PAIR), PAIR, "left_semi").groupBy(*CORNERS)
+        earlier = F.count("step") if broken else F.lit(0)
+        standing = hit.agg(earlier.alias("earlier")).where("earlier = 0")
+        broken.append(save(standing.select(*CORNERS, F.lit(len(broken) + 1).alias("step"))))
+
+        most = 3 * broken[-1].rows
+        touched = broadcast_if_few(_sides(broken[-1].frame).select(*PAIR), most)
+        recounted = (
+            skew_join(ledger(), touched, PAIR, "left_semi")
+            .groupBy(*PAIR)
+            .agg(F.sum(count).alias("support_count"), F.count_if(fresh).alias("fresh"))
+        )
+        fell = count.between(1, min_support - 1) & (count + fresh >= min_support)
+        weak = broadcast_if_few(recounted.where(fell), most)
+    remaining = ledger().groupBy(*PAIR).agg(F.sum(count).alias("support_count"))
+    return remaining.where(count >= min_support)
+
+
+def _sides(corners: DataFrame) -> DataFrame:
+    """Each triangle three times, with one of its sides as (user_a, user_b)."""
+    sides = [F.struct(*unordered_pair(*ends)) for ends in combinations(CORNERS, 2)]
+    return corners.select("*", F.inline(F.array(*sides)))

@@ -1,6 +1,8 @@
 """How far apart users are: exactly from one user, and estimated for everybody."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.functions.ids import LINK
@@ -57,14 +59,14 @@ def approx_separation_profile(adjacency: DataFrame, max_hops: int = 6) -> DataFr
     Rosa and Vigna, 2011), so no pair of users is ever formed.
     """
     sides = friends.both_directions(materialize(friends.friendships(adjacency)))
-    pair_count = F.round(F.sum(F.hll_sketch_estimate("ball") - 1) / 2).cast("long").alias("pairs")
+    pair_count = F.round(F.sum(F.hll_sketch_estimate("ball") - 1) / 2).cast("long")
     balls, totals = None, []
-    for hops in range(1, max_hops + 1):
-        grown = _first_balls(sides, _PROFILE_BITS) if balls is None else _widen(balls, sides)
-        balls = materialize(grown)
-        totals.append(balls.agg(F.lit(hops).alias("hops"), pair_count))
-    never_falling = F.max(F.zeroifnull("pairs")).over(Window.orderBy("hops"))
-    return stack(totals).select("hops", never_falling.alias("pair_estimate"))
+    for _ in range(max_hops):
+        grown = _first_balls(sides, _PROFILE_BITS) if balls is None else _widen(balls.frame, sides)
+        balls = save(grown, replacing=balls, pairs=pair_count)
+        totals.append(balls.metrics["pairs"] or 0)
+    never_falling = list(enumerate(accumulate(totals, max), start=1))
+    return adjacency.sparkSession.createDataFrame(never_falling, "hops int, pair_estimate bigint")
 
 
 def _first_balls(sides: DataFrame, bits: int) -> DataFrame:

@@ -74,6 +74,14 @@ class ShardedLists:
         attached = self.shards.withColumnRenamed("_owner", owner).join(F.broadcast(senders), owner)
         return attached.select(*senders.columns, F.explode("entries").alias(name))
 
+    def listing(self, rows: DataFrame, owner: str, entry: str) -> DataFrame:
+        """The rows whose entry is in their owner's list. Each looks into one shard only."""
+        sized = _with_shard_count(rows, self.hubs, owner, "_shards")
+        addressed = sized.withColumn("_shard", hash_bucket(F.col("_shards"), entry))
+        shards = self.shards.withColumnRenamed("_owner", owner)
+        met = skew_join(addressed, shards, [owner, "_shard"])
+        return met.where(F.array_contains("entries", F.col(entry))).select(*rows.columns)
+
     def shared_entries(self, pairs: DataFrame, owners: list[str], name: str) -> DataFrame:
         """Repeat each pair once per entry that both its `owners` list, with the entry as `name`."""
         overlaps = self._overlaps(pairs, *owners)

@@ -7,7 +7,15 @@ from random import Random
 import pytest
 
 from kithstar import schemas
-from kithstar.graph import betweenness, cliques, components, pagerank, separation, strong_groups
+from kithstar.graph import (
+    betweenness,
+    cliques,
+    cohesion,
+    components,
+    pagerank,
+    separation,
+    strong_groups,
+)
 from kithstar.graph.numbering import NumberedGraph
 from tests.support import brute_force
 from tests.support.answers import answers_of
@@ -86,6 +94,12 @@ def test_core_numbers(answer):
     assert_rows(answer, brute_force.core_numbers(answer.friends()).items())
 
 
+def test_core_numbers_of_a_long_chain(spark):
+    rows = mutual_rows([*pairwise(range(3000)), (0, 2)])
+    found = cohesion.user_core_numbers(frame(spark, schemas.ADJACENCY, rows))
+    assert_rows(found, [(str(n), 2 if n < 3 else 1) for n in range(3000)])
+
+
 @answers_of("mutual_friend_truss", *DATASETS)
 def test_truss(answer):
     assert_rows(answer, brute_force.truss(answer.friends(), 3))
@@ -120,7 +134,7 @@ def test_communities_are_named_sized_and_connected(answer):
 @answers_of("friend_communities", "medium_data")
 def test_communities_have_high_modularity(answer):
     labels = {row.user_id: row.community_id for row in answer.rows}
-    assert brute_force.modularity(answer.friends(), labels) >= 0.5
+    assert brute_force.modularity(answer.friends(), labels) >= 0.65
 
 
 def check_betweenness(rows, graph):
@@ -148,3 +162,19 @@ def test_betweenness_when_few_pairs_have_anybody_between_them(spark, pairs):
     rows = mutual_rows(pairs)
     found = betweenness.approx_betweenness(frame(spark, schemas.ADJACENCY, rows))
     check_betweenness(found.collect(), brute_force.friend_graph(rows))
+
+
+def test_betweenness_when_two_of_four_hundred_are_strangers(spark):
+    ids = [str(n) for n in range(400)]
+    rows = [(user, ids[2:] if user in ids[:2] else ids) for user in ids]
+    found = dict(betweenness.approx_betweenness(frame(spark, schemas.ADJACENCY, rows)).collect())
+    assert found["0"] == found["1"] == 0
+    assert sum(found.values()) == pytest.approx(2 / (399 * 398))
+
+
+def test_betweenness_when_both_ends_reach_hubs(spark, as_if_large):
+    rng = Random(5)
+    pairs = [(n, f"hub{hub}") for n in range(90) for hub in rng.sample(range(6), 1 + n % 2)]
+    rows = mutual_rows([*pairs, ("hub0", "hub1"), *(rng.sample(range(110), 2) for _ in range(60))])
+    found = betweenness.approx_betweenness(frame(spark, schemas.ADJACENCY, rows), samples=10_000)
+    check_betweenness(found.collect(), brute_force.friend_graph(rows))
