@@ -1,7 +1,7 @@
 """Suggesting a business's category from the tastes of the people who review it.
 
 A user's taste for a category is its share among the labelled businesses they reviewed. Everybody
-votes with the square of their strongest tastes, so that regulars of one trade outweigh those who
+votes with the squares of all their tastes, so that regulars of one trade outweigh those who
 review anything, and a business takes the category with the most votes.
 """
 
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from kithstar.learning.holdout import ends_in, write_report
 from kithstar.operators import directory
-from kithstar.operators.ranking import top_k_per_group
 from kithstar.operators.reviewers import distinct_visits
 from kithstar.operators.skew import flag_keys, skew_join
 from kithstar.sources.scratch import materialize
@@ -23,7 +22,7 @@ _PRIOR_VISITS = 2
 
 
 def infer_business_category(
-    businesses: DataFrame, reviews: DataFrame, output_path: str, tastes_per_user: int = 5
+    businesses: DataFrame, reviews: DataFrame, output_path: str
 ) -> DataFrame:
     """Write `predictions` of a category for businesses that have none or are `held_out`.
 
@@ -39,7 +38,7 @@ def infer_business_category(
     visits = materialize(distinct_visits(reviews))
     ballots = skew_join(visits, targets, "business_id", "left_semi")
     winners = (
-        skew_join(ballots, _tastes(visits, training, tastes_per_user), "user_id")
+        skew_join(ballots, _tastes(visits, training), "user_id")
         .groupBy("business_id", "category")
         .agg(F.round(F.sum(F.col("taste") ** 2), 9).alias("votes"))
         .groupBy("business_id")
@@ -64,11 +63,10 @@ def infer_business_category(
     return predictions
 
 
-def _tastes(visits: DataFrame, training: DataFrame, per_user: int) -> DataFrame:
-    """(user_id, category, taste) for each user's most visited categories."""
+def _tastes(visits: DataFrame, training: DataFrame) -> DataFrame:
+    """(user_id, category, taste) for every category that a user has visited."""
     labelled = skew_join(visits, directory.distinct_business_ids(training), "business_id")
     totals = labelled.groupBy("user_id").agg((F.count("*") + _PRIOR_VISITS).alias("total"))
     counts = skew_join(visits, training, "business_id").groupBy("user_id", "category").count()
-    favourites = top_k_per_group(counts, ["user_id"], [F.desc("count"), "category"], per_user)
     taste = (F.col("count") / F.col("total")).alias("taste")
-    return favourites.join(totals, "user_id").select("user_id", "category", taste)
+    return counts.join(totals, "user_id").select("user_id", "category", taste)

@@ -55,7 +55,8 @@ def predict_new_links(
     area = None
     if 0 < scored.metrics["added"] < scored.rows:
         labelled = scored.frame.withColumn("label", F.col("was_added").cast("double"))
-        area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
+        exact_curve = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+        area = exact_curve.evaluate(labelled)
     figures = scored.frame.agg(F.count("*").alias("held_out_pairs"))
     write_report(figures.withColumn("area_under_roc", F.lit(area).cast("double")), output_path)
     return scored.frame

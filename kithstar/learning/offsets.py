@@ -6,7 +6,6 @@ averages does not slow down when a very active user meets a very popular busines
 """
 
 from dataclasses import dataclass
-from itertools import count
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,17 +31,10 @@ class OffsetModel:
     offsets: DataFrame
 
     @classmethod
-    def fit(
-        cls,
-        reviews: DataFrame,
-        penalty: float,
-        tolerance: float = 1e-3,
-        max_steps: int | None = None,
-    ) -> Self:
+    def fit(cls, reviews: DataFrame, penalty: float, tolerance: float = 1e-3) -> Self:
         """Fit to reviews that have a user, a business and finite stars.
 
-        Unless `max_steps` ends it sooner, every mean plus offset is within the fraction
-        `tolerance` of its exact value.
+        Every mean plus offset is within the fraction `tolerance` of its exact value.
         """
         ends = [_node(column).alias(column) for column in _PREFIXES]
         visits = save(
@@ -52,7 +44,7 @@ class OffsetModel:
         mid_scale = (ratings.MIN_STARS + ratings.MAX_STARS) / 2
         mean = visits.metrics["mean"] if visits.rows else mid_scale
         terms = friends.both_directions(visits.frame, list(_PREFIXES), ["node", "other"])
-        return cls(mean, _solve(terms, mean, penalty, tolerance, max_steps))
+        return cls(mean, _solve(terms, mean, penalty, tolerance))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -89,15 +81,14 @@ def bias_adjusted_ratings(reviews: DataFrame, penalty: float = 5) -> DataFrame:
 
 
 def predict_review_stars(
-    reviews: DataFrame, output_path: str, penalty: float = 2, steps: int = 4
+    reviews: DataFrame, output_path: str, penalty: float = 2, tolerance: float = 0.02
 ) -> DataFrame:
     """Train on most reviews, save the `model`, and predict the stars of the held-out ones.
 
-    The `report` has the root mean squared error next to that of always predicting the mean. The
-    first few steps bring all the gain that shows in predictions.
+    The `report` has the root mean squared error next to that of always predicting the mean.
     """
     training, held_out = split_reviews(reviews)
-    OffsetModel.fit(training, penalty, max_steps=steps).write(f"{output_path}/model")
+    OffsetModel.fit(training, penalty, tolerance).write(f"{output_path}/model")
     model = OffsetModel.load(reviews.sparkSession, f"{output_path}/model")
     predictions = materialize(model.predict(held_out))
 
@@ -111,9 +102,7 @@ def _node(column: str) -> Column:
     return F.concat(F.lit(_PREFIXES[column]), column)
 
 
-def _solve(
-    terms: DataFrame, mean: float, penalty: float, tolerance: float, max_steps: int | None
-) -> DataFrame:
+def _solve(terms: DataFrame, mean: float, penalty: float, tolerance: float) -> DataFrame:
     """Diagonally preconditioned conjugate gradients, with one written table per step.
 
     The table holds each node's `offset`, `residual`, search `direction` and that direction's
@@ -144,7 +133,7 @@ def _solve(
     carried = [F.max(name).alias(name) for name in rows.columns if name != "node"]
     pull = (F.col("review_count") * direction).alias("image")
 
-    for _ in count() if max_steps is None else range(max_steps):
+    while True:
         others = broadcast_if_few(rows.select(F.col("node").alias("other"), direction), state.rows)
         parts = [
             rows.withColumn("image", diagonal * direction),

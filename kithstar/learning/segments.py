@@ -12,7 +12,8 @@ from kithstar.sources.tables import write_table
 
 SHARES = [f"share_{level}" for level in STAR_LEVELS]
 
-_POINTS_PER_CENTRE = 10
+# Spark wants a limit on iterations; with this one only the centres' coming to rest ends the fit.
+_NO_LIMIT = 2**31 - 1
 
 
 def star_shares(reviews: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def star_shares(reviews: DataFrame) -> DataFrame:
 
 
 def reviewer_segments(
-    reviews: DataFrame, output_path: str, segments: int = 8, attempts: int = 2
+    reviews: DataFrame, output_path: str, segments: int = 8, attempts: int = 3
 ) -> DataFrame:
     """Write each user's star shares and segment to `segments`, and sizes and means to `report`.
 
@@ -40,7 +41,8 @@ def reviewer_segments(
         k_means = KMeans(
             k=min(segments, points.rows),
             # Among few points the default start can find too few centres, and Spark then fails.
-            initMode="random" if points.rows < _POINTS_PER_CENTRE * segments else "k-means||",
+            initMode="random",
+            maxIter=_NO_LIMIT,
             tol=0.005,
             weightCol="count",
             predictionCol="segment",

@@ -124,6 +124,26 @@ def test_recommending_to_users_who_know_nearly_all(spark, as_if_large, awkward_d
     assert (offered["all but 0"], sorted(offered["all but 3"])) == ([], known[:3])
 
 
+def test_held_out_reviews_do_not_reach_the_recommendations(spark, awkward_data, tmp_path):
+    training, held_out = split(awkward_data)
+    with_them, without = (
+        recommender.recommend_businesses(frame(spark, schemas.REVIEWS, rows), f"{tmp_path}/{run}")
+        for run, rows in enumerate([training | held_out, training])
+    )
+    assert_rows(with_them, without.collect())
+
+
+def test_held_out_adds_do_not_reach_the_link_model(spark, small_data, tmp_path):
+    *tables, log = read_tables(spark, small_data, "adjacency", "pair_requests", "friend_changes")
+    hidden = log.where(~F.greatest("user_id", "friend_id").rlike("[012]$"))
+    told, untold = (
+        sorted(links.predict_new_links(*tables, rows, f"{tmp_path}/{run}").collect())
+        for run, rows in enumerate([log, hidden])
+    )
+    assert any(row.was_added for row in told) and not any(row.was_added for row in untold)
+    assert [row.probability for row in told] == pytest.approx([row.probability for row in untold])
+
+
 def test_link_model_ranks_future_adds_first(spark, medium_data, tmp_path):
     tables = read_tables(spark, medium_data, "adjacency", "pair_requests", "friend_changes")
     found = links.predict_new_links(*tables, str(tmp_path))
