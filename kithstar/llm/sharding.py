@@ -103,7 +103,7 @@ def _shard_starts(sizes: DataFrame, shards: int, tolerance: float) -> list[int]:
         divisible = {at for at, one in enumerate(ranges) if one.first != one.last}
         bound = _smallest_capacity(edges, divisible, shards)
         capacity = _smallest_capacity(edges, set(), shards)
-        if capacity > bound * (1 + tolerance):
+        if capacity - bound > bound * tolerance:
             hit = [bisect_right(edges, end) - 1 for end in _fill(edges, divisible, shards, bound)]
             # Cuts move a little as the bound rises, so the ranges next to them are opened too.
             unclear = {at + step for at in hit for step in (-1, 0, 1)} & divisible
