@@ -3,6 +3,7 @@
 Every stage takes (spark, docs, sf_dir). Each result is written as Parquet and read back as the next
 stage's documents, so a lost executor never sends the work back further than one stage. All stages
 but the last return the columns they were given, extra ones included, and no rows give no rows.
+Texts are read whole, however long; repeated rows go through like any others until deduplication.
 """
 
 from pyspark.sql import DataFrame, SparkSession
