@@ -23,28 +23,29 @@ def map_texts(
     text: Column | str,
     result_type: str,
     compute: Callable[[Iterator[list[bytes]]], Iterator[pa.Array]],
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """One value per text, from a function that turns each slice of a task's texts into an array.
 
     Texts arrive whole, as UTF-8 bytes, with null as empty. A slice ends with the text that takes it
-    past `SLICE_BYTES`, so memory follows the longest text and not the size of the partition.
+    past `slice_bytes`, so memory follows the longest text and not the size of the partition.
     """
     limit_arrow_batches(spark)
 
     @F.arrow_udf(result_type)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from compute(_slices(batches))
+        yield from compute(_slices(batches, slice_bytes))
 
     return over_texts(or_empty(text).cast("binary"))
 
 
-def _slices(batches: Iterable[pa.Array]) -> Iterator[list[bytes]]:
+def _slices(batches: Iterable[pa.Array], slice_bytes: int) -> Iterator[list[bytes]]:
     for batch in batches:
         texts, size = [], 0
         for text in batch.to_pylist():
             texts.append(text)
             size += len(text)
-            if size >= SLICE_BYTES:
+            if size >= slice_bytes:
                 yield texts
                 texts, size = [], 0
         if texts:

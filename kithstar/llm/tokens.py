@@ -1,13 +1,17 @@
-"""Token ids and token counts from a byte-level BPE vocabulary."""
+"""Token ids and token counts from a byte-level BPE vocabulary.
+
+No token reaches back across a space that stands before a visible character. Texts are cut into
+words at such spaces, and each distinct word of a slice of texts is encoded only once.
+"""
 
 import base64
 import os
-import re
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, SparkSession
 
@@ -17,11 +21,13 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# No token reaches across such a space, so the words between them can be encoded one by one.
-_WORD_START = re.compile(r" (?=\S)")
 # Merging is quadratic in the length of a word, so a longer one is encoded in pieces of this size.
 _LONGEST_WORD = 4096
-_REMEMBERED_WORDS = 1 << 18
+_SLICE_BYTES = 8 << 20
+# The first UTF-8 bytes of all white space characters.
+_MAYBE_SPACE = list(b" \t\n\x0b\x0c\r\xc2\xe1\xe2\xe3")
+# Stands between the words that are encoded in one call. With its inner spaces, no word contains it.
+_SEPARATOR = "\x01 \x02 \x03"
 
 
 def token_ids(spark: SparkSession, text: Column | str, vocabulary: str | None = None) -> Column:
@@ -32,35 +38,27 @@ def token_ids(spark: SparkSession, text: Column | str, vocabulary: str | None =
     """
     ranks = _read_vocabulary(vocabulary)
 
-    def encode_texts(slices: Iterator[list[bytes]]) -> Iterator[pa.Array]:
-        encode, end_of_text = _word_encoder(ranks)
-
-        def ids(text: bytes) -> list[int]:
-            first, *rest = _WORD_START.split(text.decode(errors="replace"))
-            return [*encode(first), *(n for word in rest for n in encode(" " + word)), end_of_text]
-
+    def encode(slices: Iterator[list[bytes]]) -> Iterator[pa.Array]:
+        bpe = _encoding(ranks)
         for texts in slices:
-            yield pa.array(map(ids, texts), pa.list_(pa.int32()))
+            spellings, words, bounds = _encode_words(texts, bpe)
+            ids = np.insert(spellings.take(words).flatten(), bounds[1:], bpe.max_token_value)
+            yield pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), ids.astype(np.int32))
 
-    return map_texts(spark, text, "array<int>", encode_texts)
+    return map_texts(spark, text, "array<int>", encode, _SLICE_BYTES)
 
 
 def token_count(spark: SparkSession, text: Column | str, vocabulary: str | None = None) -> Column:
-    """The length of `token_ids`, found faster by remembering the counts of recent words."""
+    """The length of `token_ids`, without writing the ids out."""
     ranks = _read_vocabulary(vocabulary)
 
-    def count_texts(slices: Iterator[list[bytes]]) -> Iterator[pa.Array]:
-        encode, _ = _word_encoder(ranks)
-        after_space = lru_cache(_REMEMBERED_WORDS)(lambda word: len(encode(" " + word)))
-
-        def count(text: bytes) -> int:
-            first, *rest = _WORD_START.split(text.decode(errors="replace"))
-            return len(encode(first)) + sum(map(after_space, rest)) + 1
-
+    def count(slices: Iterator[list[bytes]]) -> Iterator[pa.Array]:
+        bpe = _encoding(ranks)
         for texts in slices:
-            yield pa.array(map(count, texts), pa.int64())
+            *_, bounds = _encode_words(texts, bpe)
+            yield pa.array(np.diff(bounds) + 1)
 
-    return map_texts(spark, text, "bigint", count_texts)
+    return map_texts(spark, text, "bigint", count, _SLICE_BYTES)
 
 
 def _read_vocabulary(path: str | None) -> bytes:
@@ -69,15 +67,44 @@ def _read_vocabulary(path: str | None) -> bytes:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
 
 
-def _word_encoder(rank_file: bytes) -> tuple[Callable[[str], list[int]], int]:
+def _encoding(rank_file: bytes) -> tiktoken.Encoding:
     lines = map(bytes.split, rank_file.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    bpe = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-    def encode(word: str) -> list[int]:
-        if len(word) <= _LONGEST_WORD:
-            return bpe.encode_ordinary(word)
-        pieces = (word[at : at + _LONGEST_WORD] for at in range(0, len(word), _LONGEST_WORD))
-        return [token for piece in pieces for token in bpe.encode_ordinary(piece)]
-
-    return encode, max(ranks.values()) + 1
+    separator = {_SEPARATOR: max(ranks.values()) + 1}
+    return tiktoken.Encoding(
+        "bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=separator
+    )
+
+
+def _encode_words(
+    texts: list[bytes], bpe: tiktoken.Encoding
+) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+    """The ids of each distinct word, all words by number, and the tokens before each text."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    text_bounds = np.cumsum([0, *map(len, texts)])
+    cuts = _word_bounds(data, text_bounds)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+
+    distinct = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary.cast("binary"))
+    joined = pc.binary_join(distinct, _SEPARATOR.encode())[0].as_py().decode(errors="replace")
+    ids = bpe.encode_to_numpy(joined + _SEPARATOR, allowed_special="all")
+    ends = np.flatnonzero(ids == bpe.max_token_value)
+    offsets = np.concatenate([[0], ends - np.arange(len(ends))])
+
+    numbers = words.indices.to_numpy()
+    tokens_before = np.concatenate([[0], np.cumsum(np.diff(offsets).take(numbers))])
+    spellings = pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+    return spellings, numbers, tokens_before[np.searchsorted(cuts, text_bounds)]
+
+
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut[spaces] = ~np.isin(data[spaces + 1], _MAYBE_SPACE)
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    for word in np.flatnonzero(np.diff(cuts) > _LONGEST_WORD):
+        characters = np.flatnonzero(data[cuts[word] : cuts[word + 1]] & 0xC0 != 0x80)
+        is_cut[cuts[word] + characters[::_LONGEST_WORD]] = True
+    return np.flatnonzero(is_cut)
