@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithstar.functions.numbers import hash_uniform
 from kithstar.llm.batches import map_texts
 from kithstar.llm.columns import packed_row
 from kithstar.llm.scripts import (
@@ -25,7 +26,7 @@ from kithstar.llm.scripts import (
 )
 from kithstar.llm.viterbi import best_labels
 from kithstar.operators.ranking import top_k_per_group
-from kithstar.sources.scratch import save
+from kithstar.sources.scratch import Saved, save
 
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 1000
@@ -67,12 +68,8 @@ def train_language_model(
     the smallest hashes, and any rows that tie with the last. Counting is distributed, and only the
     table of counts is collected. Without labelled rows the model has no languages.
     """
-    rows = labelled.select(lang, F.xxhash64(doc_id), text).toDF("lang", "draw", "text")
-    draws = rows.select("lang", "draw").where(F.isnotnull("lang"))
-    drawn = top_k_per_group(draws, ["lang"], ["draw"], examples_per_language)
-    limits = save(drawn.groupBy("lang").agg(F.max("draw").alias("last_draw")))
-    if limits.rows > MAX_LANGUAGES:
-        raise ValueError(f"{limits.rows} languages are more than the {MAX_LANGUAGES} supported")
+    rows = labelled.select(lang, hash_uniform(doc_id), text).toDF("lang", "draw", "text")
+    limits = _last_draws(rows.select("lang", "draw").dropna(), examples_per_language)
     languages = sorted(limits.frame.select("lang").toArrow()["lang"].to_pylist())
 
     counts = np.zeros((_FEATURES, len(languages)))
@@ -130,6 +127,18 @@ def keep_identified(
     return docs.select(packed_row(docs, "lang_pred"), passing).select("row.*", "result.lang_pred")
 
 
+def _last_draws(draws: DataFrame, examples: int) -> Saved:
+    """(lang, last_draw): the largest of each language's `examples` smallest draws."""
+    sizes = save(draws.groupBy("lang").count())
+    if sizes.rows > MAX_LANGUAGES:
+        raise ValueError(f"{sizes.rows} languages are more than the {MAX_LANGUAGES} supported")
+    # Draws are uniform, so only a few more than are wanted have to be ranked, in any language.
+    ample = examples + 8 * examples**0.5 + 20
+    contenders = draws.join(sizes.join_side, "lang").where(F.col("draw") * F.col("count") <= ample)
+    drawn = top_k_per_group(contenders, ["lang"], ["draw"], examples)
+    return save(drawn.groupBy("lang").agg(F.max("draw").alias("last_draw")), replacing=sizes)
+
+
 def _identification(spark: SparkSession, model: LanguageModel, text: str, penalty: float) -> Column:
     def identify(slices: Iterator[list[bytes]]) -> Iterator[pa.Array]:
         for texts in slices:
