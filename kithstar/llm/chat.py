@@ -16,6 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithstar.llm.columns import let, or_empty
+from kithstar.operators.skew import skew_join, stack, with_preceding
+from kithstar.sources.scratch import save
+
+TURNS_PER_PART = 2048
 
 # How many backslashes may already stand inside a control string for it to get one more. The first
 # attempt escapes true control strings; the second also text that merely looks escaped.
@@ -74,25 +78,27 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = INSTRUCT,
     loss_roles: tuple[str, ...] = ("assistant",),
-    turns_per_part: int | None = None,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Render rows of (conv_id, turn, role, text) as training texts with a loss mask.
 
     Returns (conv_id, part, text, loss_spans, n_turns, n_escaped). A loss span covers the text of
     one turn by a role in `loss_roles`, as a half-open range of code points and of UTF-8 bytes.
 
-    Turns are rendered and escaped where they lie, and then shuffled once. A text is one value, so
-    it has to fit in a task; where conversations can be endless, `turns_per_part` cuts them by turn
-    number into parts that are built apart. Otherwise every conversation is part 0.
+    Turns are rendered and escaped where they lie, and then shuffled once. A conversation is one
+    text, part 0, unless it has more than `turns_per_part` turns. Then it is cut into consecutive
+    parts that are built apart, so no task gathers an unbounded number of turns.
 
-    A null role or text is empty, and null ids form one conversation. Turns are ordered by number
-    (nulls last), then role, then text; repeated rows all stay. Other columns are ignored, and no
-    rows give no rows.
+    A null role or text is empty, invalid UTF-8 becomes U+FFFD, and null ids form one conversation.
+    Turns are ordered by number (nulls last), then role, then text; repeated rows all stay. Other
+    columns are ignored, and no rows give no rows.
     """
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    source = _turn(or_empty("role"), or_empty("text"))
-    rows = turns.select("conv_id", part.alias("part"), "turn", source.alias("source"))
-    keys = ["conv_id", "part"] if turns_per_part else ["conv_id"]
+    source = _turn(*(F.make_valid_utf8(or_empty(name)) for name in ("role", "text")))
+    rows = turns.select("conv_id", "turn", source.alias("source"))
+    rows, long = _apart_from_long(rows, turns_per_part)
+    rows, keys = rows.withColumn("part", F.lit(0).cast("long")), ["conv_id"]
+    if long is not None:
+        rows, keys = stack([rows, _cut_into_parts(long, turns_per_part)]), ["conv_id", "part"]
     placed = _place_turns(_render_until_identical(rows, template), keys, template, loss_roles)
 
     pieces = F.sort_array(F.collect_list("piece")).alias("pieces")
@@ -135,27 +141,59 @@ def loss_text(text: Column, spans: Column, template: ChatTemplate = INSTRUCT) ->
 
 
 def conversation_digests(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
-    """Sizes and SHA-256 digests of each text's turns and loss text, read back from the output."""
-    read_back = formatted.select(
+    """Each conversation's sizes and the SHA-256 of its turns and loss text, read from the output.
+
+    Parts are parsed apart. A digest cannot be taken in pieces, so for that step alone the parts of
+    a long conversation are joined in one task.
+    """
+    whole, in_parts = _apart_from_long(formatted, 1)
+    read_back = _read_back(whole, template)
+    if in_parts is not None:
+        ordered = F.sort_array(F.collect_list(F.struct("part", "listing", "loss")))
+        joined = [F.array_join(ordered[name], "").alias(name) for name in ("listing", "loss")]
+        sums = [F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_escaped")]
+        long = _read_back(in_parts, template).groupBy("conv_id").agg(*joined, *sums)
+        read_back = stack([read_back, long])
+    return read_back.select(
         "conv_id",
-        parse_conversation(F.col("text"), template).alias("turns"),
-        loss_text(F.col("text"), F.col("loss_spans"), template).alias("loss"),
-        F.length("text").cast("long").alias("formatted_chars"),
+        "n_turns",
+        F.sha2("listing", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
         "n_escaped",
     )
+
+
+def _read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     newline = F.lit("\n")
     listing = F.transform("turns", lambda t: F.concat(t["role"], newline, t["text"], newline))
-    return read_back.select(
+    return formatted.withColumn("turns", parse_conversation(F.col("text"), template)).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(listing, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
+        "part",
         "n_escaped",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(listing, "").alias("listing"),
+        loss_text(F.col("text"), F.col("loss_spans"), template).alias("loss"),
+        F.length("text").cast("long").alias("formatted_chars"),
     )
 
 
+def _apart_from_long(rows: DataFrame, most_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of conversations that have at most so many, and the others if there are any."""
+    long = save(rows.groupBy("conv_id").count().where(F.col("count") > most_rows).drop("count"))
+    if not long.rows:
+        return rows, None
+    short = skew_join(rows, long.join_side, "conv_id", "left_anti")
+    return short, skew_join(rows, long.join_side, "conv_id", "left_semi")
+
+
+def _cut_into_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    band = F.struct(F.isnull("turn"), F.floor(F.col("turn") / turns_per_part))
+    counted = with_preceding(rows, ["conv_id"], band, ["turn", "source"], before=(F.sum, F.lit(1)))
+    return counted.withColumn("part", F.floor(F.zeroifnull("before") / turns_per_part))
+
+
 def _render_until_identical(rows: DataFrame, template: ChatTemplate) -> DataFrame:
     """Add `rendered`, the least escaped form that parses back to `source`, and its `attempt`."""
     role, text, rendered = F.col("source.role"), F.col("source.text"), F.col("rendered")
@@ -176,7 +214,11 @@ def _place_turns(
     """Each rendered turn as a `piece` that knows its position and its share of the loss mask."""
     role = F.col("role")
     slim = rows.select(
-        *("conv_id", "part", "turn", "source.role", "rendered"),
+        "conv_id",
+        "part",
+        "turn",
+        "source.role",
+        "rendered",
         F.xxhash64("source").alias("source_hash"),
         # An unescaped text can be cut out of its turn again, so it is not shuffled twice.
         F.when(F.col("attempt") > 0, F.col("source.text")).alias("original"),

@@ -89,10 +89,31 @@ def test_nulls_ties_repeats_and_a_very_long_text(spark):
 
 
 def test_an_endless_conversation_is_built_in_parts(spark):
-    rows = [(1, n, "assistant", str(n)) for n in range(25)]
-    parts = read_back(spark, rows, turns_per_part=10)
+    numbers = [*range(-5, 5), *[10**9] * 12, None, None, None]
+    rows = [(1, turn, "assistant", f"{n:02}") for n, turn in enumerate(numbers)]
+    *parts, short = read_back(spark, [*rows, (2, 0, "user", "hi")], turns_per_part=10)
     assert [(part.part, part.n_turns) for part in parts] == [(0, 10), (1, 10), (2, 5)]
-    assert "".join(part.loss for part in parts) == "".join(map(str, range(25)))
+    assert "".join(part.loss for part in parts) == "".join(row[3] for row in rows)
+    assert (short.part, short.text) == (0, "<s>[INST]hi[/INST]")
+
+
+def test_the_digest_of_a_conversation_with_most_of_the_rows(spark):
+    turns = spark.range(30_000).selectExpr(
+        "if(id < 20000, NULL, id) AS conv_id",
+        "id AS turn",
+        "'assistant' AS role",
+        "string(id) AS text",
+    )
+    digests = chat.conversation_digests(chat.format_conversations(turns)).collect()
+    [long] = [row for row in digests if row.conv_id is None]
+    listing = "".join(f"assistant\n{n}\n" for n in range(20_000))
+    assert (len(digests), long.n_turns, long.turns_sha256) == (10_001, 20_000, sha(listing))
+    assert long.loss_sha256 == sha("".join(map(str, range(20_000))))
+
+
+def test_invalid_bytes_are_replaced(spark):
+    turns = spark.sql("SELECT 1 AS conv_id, 0 AS turn, 'user' AS role, string(X'61FF') AS text")
+    assert chat.format_conversations(turns).first().text == "<s>[INST]a\ufffd[/INST]"
 
 
 def test_no_turns_give_no_rows(spark):
