@@ -1,30 +1,24 @@
 """The host and the lines of a raw web page, as column expressions."""
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kithstar.llm.columns import let
+
 # HTML elements that start a new line.
 _BLOCK_ELEMENTS = (
     "address article aside blockquote body br dd div dl dt figcaption figure footer form h[1-6] "
     "head header hr li main nav ol p pre section table td th title tr ul"
 ).split()
-# Common character references. The ampersand comes last, so that nothing is decoded twice.
-_REFERENCES = {
-    "&nbsp;": " ",
-    "&copy;": "©",
-    "&middot;": "·",
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&#39;": "'",
-    "&#x27;": "'",
-    "&amp;": "&",
-}
+_NAMED_CODE_POINTS = ",".join(f"{name}:{point}" for name, point in name2codepoint.items())
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _UNSEEN = r"(?is)<(?:(script|style)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z))"
 _BLOCK_TAG = rf"</?(?i:{'|'.join(_BLOCK_ELEMENTS)})\b[^<>]*+>\s*+"
 _ANY_TAG = r"<[A-Za-z/!?][^<>]*+>"
+_REFERENCE = r"^(#[xX]\p{XDigit}{1,6}|#\d{1,7}|\w{2,8});"
 
 
 def host_of(url: Column | str) -> Column:
@@ -37,6 +31,28 @@ def visible_text(html: Column | str) -> Column:
     text = F.regexp_replace(html, _UNSEEN, "")
     text = F.regexp_replace(text, f"{_BLOCK_TAG}(?:{_BLOCK_TAG})*+", "\n")
     text = F.regexp_replace(text, _ANY_TAG, "")
-    for reference, character in _REFERENCES.items():
-        text = F.replace(text, F.lit(reference), F.lit(character))
-    return text
+    decoded = F.transform(
+        F.split(text, "&"),
+        lambda piece, at: F.when(at > 0, _after_ampersand(piece)).otherwise(piece),
+    )
+    return F.array_join(decoded, "")
+
+
+def _after_ampersand(piece: Column) -> Column:
+    """The piece with its leading character reference decoded, or else with its ampersand back."""
+
+    def decoded(name: Column) -> Column:
+        digits = F.coalesce(
+            F.when(F.lower(name).startswith("#x"), F.conv(F.substr(name, F.lit(3)), 16, 10)),
+            F.when(name.startswith("#"), F.substr(name, F.lit(2))),
+            F.try_element_at(F.str_to_map(F.lit(f"apos:39,{_NAMED_CODE_POINTS}")), name),
+        )
+        return F.concat(let(digits.cast("int"), _character), F.substr(piece, F.length(name) + 2))
+
+    name = F.regexp_extract(F.left(piece, F.lit(10)), _REFERENCE, 1)
+    return F.coalesce(let(name, decoded), F.concat(F.lit("&"), piece))
+
+
+def _character(point: Column) -> Column:
+    valid = point.between(1, 0x10FFFF) & ~point.between(0xD800, 0xDFFF)
+    return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32"))

@@ -83,6 +83,8 @@ def test_hosts_and_visible_text(spark):
     texts = {
         '<script>a="</p>"</script><P>x <b>y</b></P> <li>1 &lt; 2 &amp;lt;': "\nx y\n1 < 2 &lt;",
         "a < b<!-- never closed <p>c": "a < b",
+        "&eacute;&#233;&#X1F600;": "éé😀",
+        "R&D &#xD800; &#9999999; &nope;&": "R&D &#xD800; &#9999999; &nope;&",
         None: None,
     }
     columns = [webpages.host_of(F.lit(url)) for url in hosts]
