@@ -25,6 +25,8 @@ from kithstar.sources.filesystem import create_marker, list_names, read_text
 
 REMOVED = "removed"
 
+_FEW_KEYS = 1000
+
 # For each bucket that has rows, such as "bucket=3", the folders that hold them, oldest first.
 _Chains = dict[str, list[str]]
 
@@ -79,16 +81,21 @@ class KeyedStore:
     def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
         """The current rows whose key, or whose `found_by` columns, occur in `wanted`.
 
-        `wanted` is read twice. When it is small, Spark broadcasts it, and the buckets that it
-        touches are scanned but not shuffled.
+        Only the buckets that `wanted` touches are read. A few keys are also pushed into the scan,
+        which then skips most of each sorted file. `wanted` is read more than once.
         """
         if not (chains := self._chains(name)):
             return self.read(name)
-        columns = self._finders(name)
+        columns, bucket = self._finders(name), self._bucket(name)
         wanted = self._conform(name, wanted, columns)
-        numbers = wanted.agg(F.collect_set(self._bucket(name))).first()[0]
+        listed = wanted.select(columns[0], bucket).distinct().take(_FEW_KEYS + 1)
+        if len(listed) <= _FEW_KEYS:
+            numbers = {number for _, number in listed}
+            is_near = F.col(columns[0]).isin([value for value, _ in listed])
+        else:
+            numbers, is_near = wanted.agg(F.collect_set(bucket)).first()[0], F.lit(True)
         touched = _only(chains, (f"bucket={number}" for number in numbers))
-        return self._rows(name, touched).join(wanted, columns, "left_semi")
+        return self._rows(name, touched).where(is_near).join(wanted, columns, "left_semi")
 
     def preview(self, name: str, changes: DataFrame) -> DataFrame:
         """The rows that a table would have after a `merge` of the changes."""
@@ -146,7 +153,7 @@ class KeyedStore:
             {"version": F.lit(version).cast("long"), "bucket": self._bucket(name)}
         )
         gathered = stamped.hint("rebalance", "bucket")
-        in_order = gathered.sortWithinPartitions("bucket", *self._tables[name].keys)
+        in_order = gathered.sortWithinPartitions("bucket", *self._finders(name))
         in_order.write.parquet(f"{self._path}/{folder}/{name}", partitionBy="bucket")
         written = list_names(self._spark, f"{self._path}/{folder}/{name}")
         return {bucket: [folder] for bucket in written if bucket.startswith("bucket=")}

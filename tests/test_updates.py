@@ -13,7 +13,7 @@ from kithstar.sources import store as store_module
 from kithstar.sources.store import KeyedStore, Table
 from kithstar.sources.tables import read_tables
 from kithstar.sources.text import join_lists, parse_businesses, parse_reviews
-from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows, plan_of
 from tests.support.datasets import frame, table_rows
 
 LAYOUT = "key string, value bigint"
@@ -79,6 +79,7 @@ def test_one_row_reads_writes_and_compacts_one_bucket(spark, configure, tmp_path
     configure({STORE_BUCKETS: "5"})
     found = KeyedStore(spark, str(tmp_path), TABLES).lookup("numbers", change)
     assert_rows(found, [("7", -3)])
+    assert "EqualTo(key,7)" in plan_of(found)
     # The compacted bucket, and one change on top of it.
     assert len(found.inputFiles()) == 2
     touched = [*map(Path, found.inputFiles()), *(set(tmp_path.rglob("*.parquet")) - at_first)]
