@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from kithstar.functions.ids import PAIR, unordered_pair
+from kithstar.functions.ids import PAIR
 from kithstar.graph.numbering import NumberedGraph, circulate
 from kithstar.operators import friends
 from kithstar.operators.lists import ShardedLists
@@ -175,5 +175,8 @@ def mutual_friend_truss(adjacency: DataFrame, min_support: int = 3) -> DataFrame
 
 def _sides(corners: DataFrame) -> DataFrame:
     """Each triangle three times, with one of its sides as (user_a, user_b)."""
-    sides = [F.struct(*unordered_pair(*ends)) for ends in combinations(CORNERS, 2)]
-    return corners.select("*", F.inline(F.array(*sides)))
+    sides = (
+        f"struct(least({a}, {b}) AS user_a, greatest({a}, {b}) AS user_b)"
+        for a, b in combinations(CORNERS, 2)
+    )
+    return corners.selectExpr("*", f"inline(array({', '.join(sides)}))")

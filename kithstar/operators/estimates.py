@@ -11,7 +11,7 @@ from kithstar.operators import directory, friends, ratings
 from kithstar.operators.localities import reviews_by_locality
 from kithstar.operators.ranking import count_off
 from kithstar.operators.skew import skew_join
-from kithstar.operators.triangles import close_arrows, point_upwards
+from kithstar.operators.triangles import close_arrows, sized_arrows
 from kithstar.sources.scratch import broadcast_if_few, materialize, save
 
 # Audience sketches keep the 2^13 smallest hashes: exact up to there, 1.1% standard error beyond.
@@ -136,22 +136,23 @@ def approx_triangle_count(adjacency: DataFrame, relative_error: float = 0.05) ->
     high enough, so the sample's size follows from the error and not from the size of the network.
     Lists are built only for the ends of the sampled friendships.
     """
-    arrows = save(point_upwards(materialize(friends.friendships(adjacency))))
-    capacity = arrows.frame.groupBy("low").agg((F.count("*") - 1).alias("capacity"))
-    candidates = skew_join(arrows.frame, capacity, "low")
+    capacity = F.col("low_degree") - 1
+    pairs = materialize(friends.friendships(adjacency))
+    arrows = save(sized_arrows(pairs), capacity=F.zeroifnull(F.sum(capacity)))
     needed = (_SAFETY_SIGMAS / relative_error) ** 2
 
     guess = arrows.rows / 2
     while True:
         rate = min(1.0, needed / max(guess, 1))
-        chance = F.least(F.col("capacity") * rate, F.lit(1.0))
-        sample = save(candidates.where(hash_uniform("low", "high") < chance))
-        ends = sample.frame.select(F.explode(F.array("low", "high")).alias("low"))
-        near = skew_join(arrows.frame, broadcast_if_few(ends, 2 * sample.rows), "low", "left_semi")
+        chance = F.least(capacity * rate, F.lit(1.0))
+        drawn = arrows.frame.where(hash_uniform("low", "high") < chance)
+        # Draws are independent, so the sample is never near twice its expected size.
+        most = min(arrows.rows, int(2 * rate * arrows.metrics["capacity"]) + 100)
+        ends = drawn.select(F.explode(F.array("low", "high")).alias("low"))
+        near = skew_join(arrows.frame, broadcast_if_few(ends, 2 * most), "low", "left_semi")
         total = F.zeroifnull(F.round(F.sum(F.array_size("apexes") / chance))).cast("long")
         found = save(
-            close_arrows(sample.frame, near).agg(total.alias("triangle_estimate")),
-            replacing=sample,
+            close_arrows(drawn, near).agg(total.alias("triangle_estimate")),
             estimate=F.max("triangle_estimate"),
         )
         if rate == 1.0 or found.metrics["estimate"] >= guess:

@@ -47,7 +47,10 @@ def friend_count_distribution(adjacency: DataFrame) -> DataFrame:
 
 def user_triangles(adjacency: DataFrame) -> DataFrame:
     """For each user: how many pairs of their friends are friends, and what share that is."""
-    pairs = materialize(friends.friendships(adjacency))
+    return _user_triangles(adjacency, materialize(friends.friendships(adjacency)))
+
+
+def _user_triangles(adjacency: DataFrame, pairs: DataFrame) -> DataFrame:
     share = F.try_divide("triangle_count", _friend_pair_count())
     return (
         friends.users_with_friend_counts(adjacency, pairs)
@@ -60,8 +63,10 @@ def user_triangles(adjacency: DataFrame) -> DataFrame:
 def friend_graph_summary(adjacency: DataFrame) -> DataFrame:
     """One row for the whole network: its size, reciprocity, triangles and transitivity."""
     link_count = F.col("a_lists_b").cast("long") + F.col("b_lists_a").cast("long")
-    links = friends.linked_pairs(friends.list_entries(adjacency)).select(link_count.alias("links"))
-    parts = stack([user_triangles(adjacency), links])
+    linked = friends.linked_pairs(friends.list_entries(adjacency))
+    linked = materialize(linked.select(*PAIR, link_count.alias("links")))
+    pairs = linked.where(F.col("links") == 2).select(*PAIR)
+    parts = stack([_user_triangles(adjacency, pairs), linked.select("links")])
     totals = parts.agg(
         F.count("user_id").alias("user_count"),
         F.sum("links").alias("link_count"),

@@ -21,6 +21,11 @@ def point_upwards(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
     `scope` names columns that divide the friendships into separate networks.
     """
+    return sized_arrows(pairs, scope).drop("low_degree")
+
+
+def sized_arrows(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The arrows of `point_upwards`, with the `low_degree` of the user that each starts from."""
     degrees = (
         pairs.select(*scope, F.explode(F.array(*PAIR)).alias("user_id"))
         .groupBy(*scope, "user_id")
@@ -34,6 +39,7 @@ def point_upwards(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         *scope,
         F.when(upwards, user_a).otherwise(user_b).alias("low"),
         F.when(upwards, user_b).otherwise(user_a).alias("high"),
+        F.least("user_a_degree", "user_b_degree").alias("low_degree"),
     )
 
 
