@@ -23,7 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Merging is quadratic in the length of a word, so a longer one is encoded in pieces of this size.
 _LONGEST_WORD = 4096
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 2 << 20
 # The first UTF-8 bytes of all white space characters.
 _MAYBE_SPACE = list(b" \t\n\x0b\x0c\r\xc2\xe1\xe2\xe3")
 # Stands between the words that are encoded in one call. With its inner spaces, no word contains it.
