@@ -2,13 +2,19 @@
 
 from typing import NamedTuple
 
+from kithstar.llm.license_texts import BSD_GRANT, ISC_GRANT, MIT_GRANT, TITLE_LINES, WHOLE_TEXTS
+
 
 class Template(NamedTuple):
-    """One way of declaring a license; `terms` says roughly what the license allows."""
+    """One way of declaring a license; `terms` says roughly what the license allows.
+
+    In a copy of a `whole_text`, numbers only count its clauses and never name a version.
+    """
 
     license: str
     terms: str
     wording: str
+    whole_text: bool = False
 
 
 # Common licenses by SPDX identifier: their terms, and the names that notices call them by.
@@ -42,22 +48,9 @@ _GNU_HEADER = (
     "is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
     "Public License as published by the Free Software Foundation, either version {} of the License"
 )
-_BSD_GRANT = (
-    "Redistribution and use in source and binary forms, with or without modification, are "
-    "permitted provided that the following conditions are met"
-)
 _HEADERS = {
-    "MIT": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        'software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction, including without limitation the rights to use, copy, modify, "
-        "merge, publish, distribute, sublicense, and/or sell copies of the Software"
-    ),
-    "ISC": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted, provided that the above copyright notice and this "
-        "permission notice appear in all copies"
-    ),
+    "MIT": MIT_GRANT,
+    "ISC": ISC_GRANT,
     "Apache-2.0": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
         "except in compliance with the License"
@@ -72,11 +65,19 @@ _HEADERS = {
     "AGPL-3.0": _GNU_HEADER.format("Affero General", "3"),
     "Unlicense": "This is free and unencumbered software released into the public domain",
 }
+# Right before the BSD grant, this phrase ends the copyright line and restricts nothing.
+_BSD_LEADS = ["", "All rights reserved. "]
 
 TEMPLATES = (
     Template("All-Rights-Reserved", "restricted", "All rights reserved"),
-    Template("BSD", "permissive", _BSD_GRANT),
+    *(Template("BSD", "permissive", lead + BSD_GRANT) for lead in _BSD_LEADS),
     *(Template(name, _LICENSES[name][0], wording) for name, wording in _HEADERS.items()),
+    *(Template(name, _LICENSES[name][0], wording) for name, wording in TITLE_LINES.items()),
+    *(
+        Template(name, _LICENSES[name][0], lead + wording, whole_text=True)
+        for name, wording in WHOLE_TEXTS.items()
+        for lead in (_BSD_LEADS if name.startswith("BSD") else [""])
+    ),
     *(
         Template(name, terms, wording)
         for name, (terms, titles) in _LICENSES.items()
@@ -94,5 +95,5 @@ CUES = ("licen", "released", "reserved", "permission", "redistribut")
 NEGATIONS = frozenset("no not never nor neither".split())
 DECISIVE_WORDS = NEGATIONS | frozenset(
     "affero agpl apache bsd cc gnu gpl isc lesser lgpl mit mozilla mpl unlicense "
-    "nc nd sa noncommercial noderivatives sharealike non commercial".split()
+    "nc nd sa noncommercial noderivatives sharealike non commercial advertising".split()
 )

@@ -56,7 +56,8 @@ def scan_licenses(
     A finding is a passage, half-open in code points, that needs edits to at most 1 - min_similarity
     of a template's words; case, punctuation and line breaks do not count. It is `confirmed` unless
     a difference is decisive (a version, a license's name, a negation) or a negation comes right
-    before it. Of several templates, a confirmed one wins, then the one with most words in place.
+    before it. Of several templates the one with most words in place wins, so a license with an
+    altered clause is not confirmed on the strength of its first sentence.
 
     Whole texts are searched for cues in the JVM, and only those that have one are passed to Python.
     Every row comes back, null and empty texts with no findings, and nothing is shuffled.
@@ -111,9 +112,11 @@ class _Scanner:
             if cue < done:
                 continue
             compared = [_compare(words, cue, *winner) for winner in self._winners(words, cue, done)]
-            similar = [one for one in compared if one["similarity"] >= self._min_similarity]
+            # A notice that begins after this cue, such as a text under its title, has its own.
+            begun = (one for one in compared if one["start"] <= cue)
+            similar = [one for one in begun if one["similarity"] >= self._min_similarity]
             if similar:
-                best = max(similar, key=lambda one: (one["confirmed"], one["support"]))
+                best = max(similar, key=lambda one: (one["support"], one["confirmed"]))
                 done = best["end"]
                 found.append(best | {"start": spans[best["start"]][0], "end": spans[done - 1][1]})
         return found
@@ -148,7 +151,8 @@ def _compare(words: list[str], cue: int, saving: float, entry: _Dictionary, arou
     """The finding that a template would give, with `start` and `end` still in words."""
     start, end, edits, missing, added = _align(entry.words, words[around], cue - around.start)
     start, end = around.start + start, around.start + end
-    decisive = any(word in DECISIVE_WORDS or not word.isalpha() for word in missing + added)
+    renumbered = not entry.template.whole_text and not all(map(str.isalpha, missing + added))
+    decisive = renumbered or not DECISIVE_WORDS.isdisjoint(missing + added)
     return {
         "license": entry.template.license,
         "terms": entry.template.terms,
@@ -166,7 +170,10 @@ def _compare(words: list[str], cue: int, saving: float, entry: _Dictionary, arou
 def _align(
     wanted: list[str], block: list[str], cue: int
 ) -> tuple[int, int, int, list[str], list[str]]:
-    """The stretch over the cue that is fewest word edits from `wanted`, and those edits."""
+    """The stretch over the cue that is fewest word edits from `wanted`, and those edits.
+
+    If only added words lead from the cue to the wording, the start that is returned lies after it.
+    """
     seen, columns = np.array(block, dtype=object), np.arange(len(block) + 1)
     cost = [np.maximum(columns - cue, 0)]
     for word in wanted:
@@ -177,10 +184,10 @@ def _align(
     # Of equally good stretches take the longest, so that a replaced last word is reported.
     end = at = len(block) - int(cost[-1][:cue:-1].argmin())
     left, missing, added = len(wanted), [], []
-    while left or at > cue:
-        differs = bool(left and at and wanted[left - 1] != block[at - 1])
-        paired = bool(left and at and cost[left][at] == cost[left - 1][at - 1] + differs)
-        skipped = not paired and bool(left and cost[left][at] == cost[left - 1][at] + 1)
+    while left:
+        differs = bool(at and wanted[left - 1] != block[at - 1])
+        paired = bool(at and cost[left][at] == cost[left - 1][at - 1] + differs)
+        skipped = not paired and bool(cost[left][at] == cost[left - 1][at] + 1)
         if skipped or (paired and differs):
             missing.append(wanted[left - 1])
         if not skipped and (differs or not paired):

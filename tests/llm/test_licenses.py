@@ -6,6 +6,7 @@ import pytest
 
 from kithstar.llm import licenses, queries
 from kithstar.llm.license_templates import TEMPLATES, Template
+from kithstar.llm.license_texts import WHOLE_TEXTS
 from tests.llm.support import DOCUMENTS, prose, table, with_columns_named
 
 
@@ -45,6 +46,36 @@ def test_differences_in_wording_are_reported_and_judged(spark):
     assert (denied.licenses, denied.findings[0].similarity) == ([], 1.0)
 
 
+def test_license_files_with_a_title_a_holder_and_numbered_clauses(spark):
+    holder = "Copyright (c) 2020 Example Makers"
+    numbered = (
+        WHOLE_TEXTS["BSD-3-Clause"]
+        .replace("Redistributions of", "\n1. Redistributions of")
+        .replace("Redistributions in", "\n2. Redistributions in")
+        .replace("Neither the name of the copyright holder", "\n3. Neither the name of Example")
+    )
+    rows = scan(
+        spark,
+        f"MIT License\n\n{holder}\n\n{WHOLE_TEXTS['MIT']}.",
+        f"BSD 3-Clause License\n\n{holder}\nAll rights reserved.\n\n{numbered}.",
+        f"{holder}\n\n{WHOLE_TEXTS['BSD-2-Clause']}.",
+        "Apache License\n  Version 2.0, January 2004\n\nTERMS AND CONDITIONS FOR USE",
+        f"Released under the ISC License. {WHOLE_TEXTS['MIT']}.",
+    )
+    expected = [["MIT"], ["BSD-3-Clause"], ["BSD-2-Clause"], ["Apache-2.0"], ["ISC", "MIT"]]
+    assert [row.licenses for row in rows] == expected
+    [found] = rows[0].findings
+    assert rows[0].text[found.start : found.end] == WHOLE_TEXTS["MIT"]
+
+
+def test_a_clause_added_deep_in_a_license_is_not_confirmed(spark):
+    clause = "Never run it on Sundays."
+    [row] = scan(spark, WHOLE_TEXTS["MIT"].replace("THE SOFTWARE IS", f"{clause} THE SOFTWARE IS"))
+    [found] = row.findings
+    assert (row.licenses, found.license) == ([], "MIT")
+    assert found.added_words == ["never", "run", "it", "on", "sundays"]
+
+
 def test_several_notices_and_mere_mentions(spark):
     several, mention = scan(
         spark,
