@@ -19,6 +19,8 @@ from kithstar.sources.scratch import save
 
 Weights = Mapping[str | None, float]
 
+PARTITION_BYTES = 128 << 20
+
 
 def repetition_rates(
     docs: DataFrame,
@@ -63,6 +65,7 @@ def mix_sources(
     source: str = "source",
     text: str = "text",
     doc_id: str = "doc_id",
+    partition_bytes: int = PARTITION_BYTES,
 ) -> DataFrame:
     """The documents, each repeated by its draw, in one random order across all partitions.
 
@@ -70,12 +73,17 @@ def mix_sources(
     in [0, 1) by which the result is sorted; input columns of these names are replaced.
 
     Rows are shuffled once, by their random key, so neither a dominant source nor a much-repeated
-    document loads one task. The draw depends on the seed, id and text: null ids and null or empty
-    texts are drawn like any other, and rows equal in both get equal draws and keys. No rows give no
-    rows.
+    document loads one task. The session's number of partitions is raised until each expects at most
+    `partition_bytes` of text; the order is the same for any number.
+
+    The draw depends on the seed, id and text: null ids and null or empty texts are drawn like any
+    other, and rows equal in both get equal draws and keys. No rows give no rows.
     """
     by_source = repetition_rates(docs, weights, temperature, epochs, source, text)
-    rates = save(by_source.where(F.col("rate") > 0).select(_source_key("source"), "rate"))
+    rates = save(
+        by_source.where(F.col("rate") > 0).select(_source_key("source"), "rate", "size"),
+        mixed_bytes=F.sum(F.col("rate") * F.col("size")),
+    )
     rows = docs.select(
         packed_row(docs, "copy", "shuffle_key"),
         _source_key(source),
@@ -89,7 +97,10 @@ def mix_sources(
     key = _uniform(F.xxhash64("draw", "copy")).alias("shuffle_key")
 
     # The keys are uniform, so equal ranges of them are equal partitions and need no sampling pass.
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(
+        int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        math.ceil((rates.metrics["mixed_bytes"] or 0) / partition_bytes),
+    )
     return (
         copies.select("row.*", "copy", key)
         .repartitionById(partitions, F.floor(F.col("shuffle_key") * partitions).cast("int"))

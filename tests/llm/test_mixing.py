@@ -41,6 +41,14 @@ def test_the_mixture_meets_its_weights_with_poisson_counts(spark):
     assert len({(row.doc_id, row.copy) for row in rows}) == len(rows)
 
 
+def test_partitions_grow_with_the_mixture_and_leave_its_order_alone(spark):
+    docs = skewed(spark, 2000)
+    fine = mixing.mix_sources(docs, epochs=3, partition_bytes=1001)
+    sizes = [row["count"] for row in fine.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 24 and 4 * max(sizes) < 1300
+    assert fine.collect() == mixing.mix_sources(docs, epochs=3).collect()
+
+
 def test_one_global_order_that_only_the_seed_changes(spark):
     docs = skewed(spark, 2000)
     rows = mixing.mix_sources(docs, temperature=2).collect()
