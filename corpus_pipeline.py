@@ -4,16 +4,24 @@ Every stage takes (spark, docs, sf_dir). Each result is written as Parquet and r
 stage's documents, so a lost executor never sends the work back further than one stage. All stages
 but the last return the columns they were given, extra ones included, and no rows give no rows.
 Texts are read whole, however long; repeated rows go through like any others until deduplication.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithstar.llm import boilerplate, language, mixing, packing, simhash
 from kithstar.llm.columns import packed_row
 from kithstar.llm.queries import MIXING_TEMPERATURE
+from kithstar.llm.runs import Run
 from kithstar.llm.tables import read_corpus_table
+from kithstar.session import build_session
 from kithstar.sources.scratch import save
+from kithstar.sources.tables import table_path
 
 # A source is broader than a web site, so its boilerplate is on a smaller share of its documents.
 BOILERPLATE_RATIO = 0.02
@@ -79,3 +87,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         written = save(stage(spark, docs, sf_dir), replacing=written)
         docs = written.frame
     return docs
+
+
+def write_training_data(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Keep every stage's table in `output_dir`, and after them the token ids of all `sequences`.
+
+    A second call with the same folders goes on after the last step that was finished.
+    """
+    steps = Run(spark, table_path(data_dir, "documents"), output_dir)
+    tables = [read_corpus_table(spark, data_dir, "documents")]
+    for name, stage in STAGES:
+        tables.append(steps.step(name, partial(stage, spark, tables[-1], data_dir)))
+    mixed, placements = tables[-2:]
+    return steps.step("sequences", partial(packing.fill_sequences, placements, mixed))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="where each step's table and receipt are kept")
+    options = parser.parse_args()
+    write_training_data(build_session(), options.data_dir, options.output_dir)

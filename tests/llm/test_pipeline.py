@@ -1,7 +1,11 @@
 """The stages from documents to packed sequences, on a made-up corpus with planted cases."""
 
+import json
+import os
 from collections import Counter
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from kithstar.sources.scratch import materialize
 from tests.llm.support import DOCUMENTS, prose, with_columns_named
@@ -60,3 +64,21 @@ def test_a_whole_run(spark, small_data):
     pieces = corpus_pipeline.run(spark, small_data).collect()
     sequences = {(piece.sequence_id, piece.capacity) for piece in pieces}
     assert sum(piece.length for piece in pieces) > 0.98 * sum(size for _, size in sequences) > 0
+
+
+def test_the_written_sequences_decode_to_the_mixed_documents(spark, tmp_path):
+    short = [row for row in planted_documents() if len(row[1] or "") < 1000]
+    spark.createDataFrame(short, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    out = tmp_path / "out"
+    sequences = corpus_pipeline.write_training_data(spark, str(tmp_path), str(out)).collect()
+
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    decoded = "".join(tokenizer.decode(row.token_ids, False) for row in sequences)
+    receipt = json.loads((out / "source_mixing.json").read_text())
+    mixed = Counter(row.text for row in spark.read.parquet(str(out / receipt["table"])).collect())
+    assert Counter(decoded.split("<|endoftext|>")[:-1]) == mixed
+    assert receipt["rows"] == mixed.total() > 0
+
+    written = set(out.iterdir())
+    again = corpus_pipeline.write_training_data(spark, str(tmp_path), str(out))
+    assert again.count() == len(sequences) and set(out.iterdir()) == written
