@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from kithstar.llm.columns import packed_row, utf8_size
 from kithstar.llm.distributions import poisson_quantile
-from kithstar.operators.skew import skew_join
-from kithstar.sources.scratch import save
+from kithstar.operators.ranking import number_band
+from kithstar.operators.skew import skew_join, with_preceding
+from kithstar.sources.scratch import materialize, save
 
 Weights = Mapping[str | None, float]
 
@@ -77,7 +78,8 @@ def mix_sources(
     `partition_bytes` of text; the order is the same for any number.
 
     The draw depends on the seed, id and text: null ids and null or empty texts are drawn like any
-    other, and rows equal in both get equal draws and keys. No rows give no rows.
+    other. Rows of one source that are equal in both are numbered and drawn apart, so even a crowd
+    of them meets its target and is spread over all partitions. No rows give no rows.
     """
     by_source = repetition_rates(docs, weights, temperature, epochs, source, text)
     rates = save(
@@ -87,9 +89,10 @@ def mix_sources(
     rows = docs.select(
         packed_row(docs, "copy", "shuffle_key"),
         _source_key(source),
+        F.xxhash64(doc_id).alias("id_hash"),
         F.xxhash64(F.lit(seed), doc_id, text).alias("draw"),
     )
-    drawn = skew_join(rows, rates.join_side, "source_key").select(
+    drawn = skew_join(_with_own_draws(rows), rates.join_side, "source_key").select(
         "row", "draw", poisson_quantile(_uniform(F.col("draw")), F.col("rate")).alias("copies")
     )
     numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))
@@ -108,6 +111,25 @@ def mix_sources(
     )
 
 
+def _with_own_draws(rows: DataFrame) -> DataFrame:
+    """Give a new `draw` to every row that has the same one as an earlier row of its source.
+
+    Only ids are counted, and only the rows that share one are numbered. Their order is written
+    down first, so that a task that is run again numbers them alike.
+    """
+    shared = save(rows.groupBy("id_hash").count().where(F.col("count") > 1).select("id_hash"))
+    if not shared.rows:
+        return rows
+    sharing = skew_join(rows, shared.join_side, "id_hash", "left_semi")
+    listed = materialize(sharing.withColumn("serial", F.monotonically_increasing_id()))
+    numbered = with_preceding(
+        listed, ["source_key", "draw"], number_band("serial"), ["serial"], before=(F.sum, F.lit(1))
+    )
+    own = F.when(F.isnull("before"), F.col("draw")).otherwise(F.xxhash64("draw", "before"))
+    single = skew_join(rows, shared.join_side, "id_hash", "left_anti")
+    return single.union(numbered.withColumn("draw", own).select(rows.columns))
+
+
 def _weight_of(weights: Weights) -> Column:
     named = {name: float(weight) for name, weight in weights.items() if name is not None}
     names = F.lit(list(named)).cast("array<string>")

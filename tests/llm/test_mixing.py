@@ -49,6 +49,16 @@ def test_partitions_grow_with_the_mixture_and_leave_its_order_alone(spark):
     assert fine.collect() == mixing.mix_sources(docs, epochs=3).collect()
 
 
+def test_a_crowd_of_repeated_rows_meets_its_target_in_every_partition(spark):
+    docs = spark.range(24_000).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS doc_id", "'web' AS source", "'abcd' AS text", "map(1, 2) AS m"
+    )
+    mixed = mixing.mix_sources(docs)
+    crowd = mixed.where(F.isnull("doc_id")).groupBy(F.spark_partition_id()).count().collect()
+    assert [row["count"] for row in crowd] == pytest.approx([1000] * 8, rel=0.15)
+    assert mixed.collect() == mixing.mix_sources(docs.repartition(3)).collect()
+
+
 def test_one_global_order_that_only_the_seed_changes(spark):
     docs = skewed(spark, 2000)
     rows = mixing.mix_sources(docs, temperature=2).collect()
@@ -73,7 +83,10 @@ def test_odd_rows_and_clashing_columns(spark):
     found = mixed.collect()
     assert {row.doc_id for row in found} == {None, 1, 2, 3, 4}
     assert {(row.rate, row.row) for row in found} == {("rate", "row")}
-    assert set(Counter(row.copy for row in found if row.doc_id == 3).values()) == {2}
+    numbers = sorted(row.copy for row in found if row.doc_id == 3)
+    more = numbers[-1] + 1
+    assert numbers[:2] == [0, 0] and numbers == sorted([*range(more), *range(len(numbers) - more)])
+    assert len({row.shuffle_key for row in found}) == len(found)
     assert {len(row.text) for row in found if row.doc_id == 4} == {500_000}
 
 
