@@ -14,10 +14,13 @@ _BLOCK_ELEMENTS = (
 ).split()
 _NAMED_CODE_POINTS = ",".join(f"{name}:{point}" for name, point in name2codepoint.items())
 
-_HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
+_HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/\\?#]*@)?(\[[^\]]*\]|[^/\\?#:\s]*(?<!\.))"
 _UNSEEN = r"(?is)<(?:(script|style)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z))"
-_BLOCK_TAG = rf"</?(?i:{'|'.join(_BLOCK_ELEMENTS)})\b[^<>]*+>\s*+"
-_ANY_TAG = r"<[A-Za-z/!?][^<>]*+>"
+# A quoted value may hold angle brackets. A tag whose quotes do not pair up, or that has hundreds of
+# values, ends at its first closing bracket; the bound keeps the search linear on broken markup.
+_TAG_END = r"""(?:[^<>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^<>="]*+){0,200}+>|[^<>]*+>)"""
+_BLOCK_TAG = rf"</?(?i:{'|'.join(_BLOCK_ELEMENTS)})(?=[\s/>]){_TAG_END}\s*+"
+_ANY_TAG = rf"<[A-Za-z/!?]{_TAG_END}"
 _REFERENCE = r"^(#[xX]\p{XDigit}{1,6}|#\d{1,7}|\w{2,8});"
 
 

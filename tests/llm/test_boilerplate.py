@@ -90,3 +90,18 @@ def test_hosts_and_visible_text(spark):
     columns = [webpages.host_of(F.lit(url)) for url in hosts]
     columns += [webpages.visible_text(F.lit(html).cast("string")) for html in texts]
     assert list(spark.range(1).select(*columns).first()) == [*hosts.values(), *texts.values()]
+
+
+def test_brackets_in_quoted_values_and_other_spellings_of_a_host(spark):
+    # The pages are made up, and the last one leaves a quote open on purpose.
+    pages = [
+        ('<p title="a>b">one', "HTTP://Site.Example.:80/x"),
+        ("<a onclick='if(a<b)f()'>two</a> 1 < 2", "https://site.example\\path"),
+        ("th<p-card>ree</p-card>", "//site.example"),
+        ('<a href="x>fo</a><b id="y">ur</b>', "https://site.example/"),
+    ]
+    found = spark.createDataFrame(pages, "html string, url string").select(
+        webpages.visible_text("html"), webpages.host_of("url")
+    )
+    expected = [(text, "site.example") for text in ("\none", "two 1 < 2", "three", "four")]
+    assert found.collect() == expected
