@@ -52,7 +52,9 @@ def _load(
     parsed: text.ParsedLines, table_path: str, quarantine_path: str, strict: bool
 ) -> DataFrame:
     table = write_table(parsed.rows("fail" if strict else "drop"), table_path, "overwrite")
-    parsed.malformed.write.mode("overwrite").text(quarantine_path)
+    # A strict load that gets here has found no malformed line, and need not look for them again.
+    malformed = parsed.malformed.limit(0) if strict else parsed.malformed
+    malformed.write.mode("overwrite").text(quarantine_path)
     return table
 
 
