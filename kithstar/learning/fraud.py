@@ -1,6 +1,6 @@
 """Scores that point to accounts whose reviews should not be trusted.
 
-There are no confirmed cases to train on, so the score combines signs that are known from studies
+The score needs no confirmed cases to train on: it combines signs that are known from studies
 of review spam (Lim et al., 2010; Mukherjee et al., 2013). Every sign runs from 0 to 1 and is
 returned beside the score, so that a person can see why an account was flagged.
 """
