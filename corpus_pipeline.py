@@ -41,10 +41,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that recur across a source, and bring `n_chars` up to date.
 
-    Every document stays, even if it loses all its lines. Null sources count as one source.
+    Exact copies count once, so that a much-copied text reaches deduplication whole. Every document
+    stays, even if it loses all its lines. Null sources count as one source.
     """
     pages = docs.select(packed_row(docs, "text"), "source", "text")
-    cleaned = boilerplate.drop_boilerplate_lines(pages, "source", max_ratio=BOILERPLATE_RATIO)
+    cleaned = boilerplate.drop_boilerplate_lines(
+        pages, "source", max_ratio=BOILERPLATE_RATIO, count_copies_once=True
+    )
     rewritten = cleaned.select("row.*", "text").withColumn("n_chars", F.length("text").cast("long"))
     return rewritten.select(packed_row(docs)).select("row.*")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kithstar.llm.columns import WHITESPACE, let, packed_row
 from kithstar.operators.skew import skew_join
-from kithstar.sources.scratch import broadcast_if_few, save
+from kithstar.sources.scratch import broadcast_if_few, materialize, save
 
 MAX_RATIO = 0.05
 MIN_PAGES = 3
@@ -22,6 +22,7 @@ def drop_boilerplate_lines(
     text: str = "text",
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
+    count_copies_once: bool = False,
 ) -> DataFrame:
     """Remove from every page the lines that more than `max_ratio` of its site's pages contain.
 
@@ -30,6 +31,10 @@ def drop_boilerplate_lines(
     stay. Every row comes back, with `text` rewritten and with `n_lines` and `n_dropped_lines` in
     place of any input columns of these names.
 
+    A page that was fetched very often would make all its own lines frequent, and lose them. With
+    `count_copies_once`, the pages of a site that have the same set of lines count as one page, in
+    the site's total too, so such copies stay whole for a later deduplication to choose from.
+
     Counting shuffles only partial counts of hashes. A site has no more boilerplate lines than
     1 / max_ratio of its average pages have lines, so they make one short list. The lists are
     broadcast if their counted entries are few, and the texts are then never shuffled; otherwise
@@ -45,7 +50,7 @@ def drop_boilerplate_lines(
         F.xxhash64(site).alias("site"),
         F.col(text).alias("text"),
     )
-    frequent = _frequent_lines(rows, max_ratio, min_pages)
+    frequent = _frequent_lines(_line_sets(rows, count_copies_once), max_ratio, min_pages)
     lists = save(
         frequent.groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("boilerplate")),
         entries=F.sum(F.size("boilerplate")),
@@ -66,14 +71,23 @@ def drop_boilerplate_lines(
     return cleaned.select(packed_row(pages, *added), *added).select("row.*", *added)
 
 
-def _frequent_lines(rows: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _line_sets(rows: DataFrame, count_copies_once: bool) -> DataFrame:
+    """(site, lines): the distinct hashes of the non-blank lines of every page that counts."""
+    hashes = F.transform(F.split("text", "\n"), _line_hash)
+    lines = F.array_except(hashes, F.array(_line_hash(F.lit(""))))
+    if count_copies_once:
+        return materialize(rows.select("site", F.sort_array(lines).alias("lines")).distinct())
+    return rows.select("site", lines.alias("lines"))
+
+
+def _frequent_lines(line_sets: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """The (site, line) hashes of all boilerplate."""
-    totals = rows.groupBy("site").agg(F.count("*").alias("site_pages"))
+    totals = line_sets.groupBy("site").agg(F.count("*").alias("site_pages"))
     sites = save(totals.where(F.col("site_pages") >= min_pages))
-    hashes = F.transform(F.split("text", "\n"), _line_hash)
-    distinct_lines = F.array_except(hashes, F.array(_line_hash(F.lit(""))))
+    # Before a plain `explode` of a column Spark tests for an empty array, and would hash twice.
     counts = (
-        rows.select("site", F.explode(distinct_lines).alias("line"))
+        line_sets.select("site", F.explode_outer("lines").alias("line"))
+        .where(F.isnotnull("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)

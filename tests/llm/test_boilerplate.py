@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from kithstar.llm import boilerplate, queries, webpages
 from kithstar.llm.columns import WHITESPACE
 from kithstar.llm.tables import read_corpus_table
+from kithstar.sources.scratch import materialize
 from tests.llm.support import runs_python, table, with_columns_named
 from tests.support.compare import plan_of
 
@@ -55,8 +56,25 @@ def test_odd_rows_and_clashing_columns(spark):
     )
 
 
+def test_a_crowd_of_copies_can_count_as_one_page(spark):
+    rows = [(n, "a", f"menu\nown {n}") for n in range(6)]
+    rows += [(6 + n, "a", f"footer\nother {n}") for n in range(4)]
+    rows += [(10 + n, "a", "menu\nstory" + " " * n) for n in range(90)]
+    rows += [(100, "a", None), (101, "a", ""), (102, None, "story")]
+    pages = materialize(spark.createDataFrame(rows, PAGES))
+    cleaned = boilerplate.drop_boilerplate_lines(pages, max_ratio=0.3, count_copies_once=True)
+    assert not runs_python(cleaned)
+    # The footer is on 4 of the site's 13 different pages: the crowd does not hide it either.
+    assert {row.page_id: row.text for row in cleaned.collect()} == {
+        page: text and text.removeprefix("menu\n").removeprefix("footer\n")
+        for page, _, text in rows
+    }
+
+
 def test_no_pages_give_no_rows(spark):
-    assert boilerplate.drop_boilerplate_lines(spark.createDataFrame([], PAGES)).collect() == []
+    pages = spark.createDataFrame([], PAGES)
+    assert boilerplate.drop_boilerplate_lines(pages).collect() == []
+    assert boilerplate.drop_boilerplate_lines(pages, count_copies_once=True).collect() == []
 
 
 def test_documents_match_brute_force_without_any_broadcast(spark, medium_data, as_if_large):

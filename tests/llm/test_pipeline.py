@@ -56,6 +56,15 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark):
     assert first_pieces == Counter(row.doc_id for row in mixed)
 
 
+def test_one_whole_copy_survives_of_a_text_that_is_a_third_of_the_corpus(spark):
+    story = f"{prose(1000, 40)}\n{prose(1001, 40)}"
+    texts = [prose(n, 60) for n in range(200)] + [story] * 100
+    rows = [(n, f"{BANNER}\n{text}", "aa", "big", None) for n, text in enumerate(texts)]
+    cleaned = corpus_pipeline.drop_boilerplate(spark, spark.createDataFrame(rows, DOCUMENTS), "")
+    distinct = corpus_pipeline.drop_near_duplicates(spark, materialize(cleaned), "")
+    assert {row.doc_id: row.text for row in distinct.collect()} == dict(enumerate(texts[:201]))
+
+
 def test_every_stage_takes_an_empty_table(spark):
     assert through_stages(spark, spark.createDataFrame([], DOCUMENTS)) == [[]] * 5
 
