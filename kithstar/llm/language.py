@@ -88,6 +88,22 @@ def train_language_model(
     return LanguageModel(languages, np.pad(log_shares, [(0, 1), (0, 0)]).astype(np.float32), writes)
 
 
+def write_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Store the model as a new Parquet table with one row per language."""
+    rows = zip(model.languages, model.log_shares.T, model.writes.T, strict=True)
+    packed = [(lang, shares.tobytes(), writes.tolist()) for lang, shares, writes in rows]
+    layout = "lang string, log_shares binary, writes array<boolean>"
+    spark.createDataFrame(packed, layout).write.parquet(path)
+
+
+def read_model(spark: SparkSession, path: str) -> LanguageModel:
+    """A model that `write_model` has stored, which has at most `MAX_LANGUAGES` rows."""
+    stored = spark.read.parquet(path).toArrow().sort_by("lang").to_pydict()
+    log_shares = np.frombuffer(b"".join(stored["log_shares"]), np.float32).reshape(-1, BUCKETS + 1)
+    writes = np.array(stored["writes"], bool).reshape(-1, SCRIPT_COUNT)
+    return LanguageModel(stored["lang"], log_shares.T.copy(), writes.T)
+
+
 def identify_languages(
     docs: DataFrame,
     model: LanguageModel,

@@ -11,12 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithstar.llm.batches import limit_arrow_batches
 from kithstar.operators.ranking import top_k_per_group
-from kithstar.sources.scratch import Saved, save
+from kithstar.sources.scratch import save
 
 # Standard errors that an estimate may be off by. A true neighbour on the very edge of the top k is
 # missed about once in 160 times, and nearer ones far less often.
@@ -32,9 +32,10 @@ _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score",
 
 @dataclass(frozen=True)
 class OneBitIndex:
-    """`entries` has (vec_id, vector, code, scale, spread); `rotation` is dimension x bits."""
+    """`size` `entries` of (vec_id, vector, code, scale, spread); `rotation` is dimension x bits."""
 
-    entries: Saved
+    entries: DataFrame
+    size: int
     centre: np.ndarray
     rotation: np.ndarray
 
@@ -72,7 +73,24 @@ def build_index(
         return _encode(_matrix(batch, dimension), centre, rotation)
 
     encoded = rows.withColumn("encoded", encode("vector")).select("vec_id", "vector", "encoded.*")
-    return OneBitIndex(save(encoded, replacing=usable), centre, rotation)
+    entries = save(encoded, replacing=usable)
+    return OneBitIndex(entries.frame, entries.rows, centre, rotation)
+
+
+def write_index(index: OneBitIndex, path: str) -> None:
+    """Store the index in a new folder. Its `axes` come last, so a cut-off index cannot be read."""
+    index.entries.write.parquet(f"{path}/entries")
+    columns = [np.arange(len(index.centre)), index.centre, list(index.rotation)]
+    axes = pa.table(columns, names=["position", "centre", "rotation"])
+    index.entries.sparkSession.createDataFrame(axes).write.parquet(f"{path}/axes")
+
+
+def read_index(spark: SparkSession, path: str) -> OneBitIndex:
+    """An index that `write_index` has stored. Only one row per dimension is collected."""
+    entries = spark.read.parquet(f"{path}/entries")
+    axes = spark.read.parquet(f"{path}/axes").toArrow().sort_by("position")
+    rotation = np.stack(axes["rotation"].to_numpy())
+    return OneBitIndex(entries, entries.count(), axes["centre"].to_numpy(), rotation)
 
 
 def nearest_neighbours(
@@ -99,7 +117,7 @@ def nearest_neighbours(
     centre, rotation = index.centre, index.rotation
     asked = save(_usable_vectors(queries, vec_id, vector).where(F.size("vector") == len(centre)))
     block_rows = max(4, tile_coordinates // rotation.shape[1])
-    entry_blocks = max(1, math.ceil(index.entries.rows / block_rows))
+    entry_blocks = max(1, math.ceil(index.size / block_rows))
     query_blocks = max(1, math.ceil(asked.rows / (block_rows // 4)))
 
     def own(blocks: int) -> Column:
@@ -112,7 +130,7 @@ def nearest_neighbours(
         found = _search_tile(entries, block, centre, rotation, k, confidence, exclude_own)
         return pa.Table.from_batches(found, _FOUND).combine_chunks()
 
-    left = index.entries.frame.withColumns({"x": own(entry_blocks), "y": every(query_blocks)})
+    left = index.entries.withColumns({"x": own(entry_blocks), "y": every(query_blocks)})
     right = asked.frame.withColumns({"x": every(entry_blocks), "y": own(query_blocks)})
     tiles = left.groupBy("x", "y").cogroup(right.groupBy("x", "y"))
     best_of_tiles = tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score double")

@@ -87,6 +87,16 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     return measured.select("row.*", "measures.*").withColumn("base_failed", failed)
 
 
+def labelled_holdout(measured: DataFrame, labels: DataFrame) -> DataFrame:
+    """The measured documents that (doc_id, quality) rows label, and whether each is `good`.
+
+    A document with conflicting labels counts as good, which errs towards lenient cutoffs.
+    """
+    named = labels.where(F.isnotnull("doc_id"))
+    verdicts = named.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
+    return skew_join(measured.drop("good"), verdicts, "doc_id")
+
+
 def calibrate_cutoffs(
     holdout: DataFrame,
     good: str,

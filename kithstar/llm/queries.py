@@ -17,7 +17,6 @@ from kithstar.llm import (
 )
 from kithstar.llm.columns import or_empty, utf8_size
 from kithstar.llm.tables import read_corpus_table
-from kithstar.operators.skew import skew_join
 from kithstar.sources.scratch import materialize
 
 MIXING_TEMPERATURE = 2.0
@@ -101,13 +100,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's measures and verdict, with cutoffs calibrated per language on `labels`.
-
-    A document with conflicting labels counts as good, which errs towards lenient cutoffs.
-    """
+    """Every document's measures and verdict, with cutoffs calibrated per language on `labels`."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     measured = materialize(quality.measure_texts(docs).drop("text"))
-    labels = read_corpus_table(spark, data_dir, "labels").where(F.isnotnull("doc_id"))
-    verdicts = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
-    cutoffs = quality.calibrate_cutoffs(skew_join(measured, verdicts, "doc_id"), "good")
+    holdout = quality.labelled_holdout(measured, read_corpus_table(spark, data_dir, "labels"))
+    cutoffs = quality.calibrate_cutoffs(holdout, "good")
     return quality.apply_cutoffs(measured, cutoffs).drop("lang", "n_lines")

@@ -51,7 +51,7 @@ def test_estimates_are_unbiased_and_mostly_within_their_bounds(spark):
     vectors = np.random.default_rng(5).normal(size=(2000, 64)).astype(np.float32)
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
     index = neighbours.build_index(rows)
-    entries = index.entries.frame.orderBy("vec_id").toArrow()
+    entries = index.entries.orderBy("vec_id").toArrow()
     packed = np.array([np.frombuffer(code, np.uint8) for code in entries["code"].to_pylist()])
     assert packed.shape == (2000, neighbours.MIN_BITS // 8)
 
