@@ -65,8 +65,9 @@ def train_language_model(
     """Learn the n-grams and scripts of every non-null language, from whole texts.
 
     The sample is bounded: of each language it takes the `examples_per_language` rows whose ids have
-    the smallest hashes, and any rows that tie with the last. Counting is distributed, and only the
-    table of counts is collected. Without labelled rows the model has no languages.
+    the smallest hashes, and any rows that tie with the last. Equal texts among them count once, so
+    a crowd of copies cannot drown out its language. Counting is distributed, and only the table of
+    counts is collected. Without labelled rows the model has no languages.
     """
     rows = labelled.select(lang, hash_uniform(doc_id), text).toDF("lang", "draw", "text")
     limits = _last_draws(rows.select("lang", "draw").dropna(), examples_per_language)
@@ -74,7 +75,8 @@ def train_language_model(
 
     counts = np.zeros((_FEATURES, len(languages)))
     if languages:
-        sample = rows.join(limits.join_side, "lang").where(F.col("draw") <= F.col("last_draw"))
+        drawn = rows.join(limits.join_side, "lang").where(F.col("draw") <= F.col("last_draw"))
+        sample = drawn.select("lang", "text").distinct()
         layout = "array<struct<feature: bigint, count: double>>"
         features = map_texts(labelled.sparkSession, "text", layout, _count_features)
         number = (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("language")

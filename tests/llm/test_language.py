@@ -94,3 +94,15 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, medium_data, t
     falsified = docs.withColumn("lang", F.when(held_out, "zz").otherwise(F.col("lang")))
     falsified.write.parquet(str(tmp_path / "documents.parquet"))
     assert sorted(queries.document_languages(spark, str(tmp_path)).collect()) == found
+
+
+def test_a_crowd_of_copies_does_not_drown_out_its_language(spark):
+    # Two made-up languages that share most letters, and one page that was fetched very often.
+    alphabets = {"aa": "abcdefgh", "bb": "abcdefgz"}
+    texts = [(prose(n, 200, alphabets[lang]), lang) for n in range(20) for lang in alphabets]
+    texts += [("not found " * 100, "aa")] * 500
+    rows = [(n, text, lang, None, None) for n, (text, lang) in enumerate(texts)]
+    model = language.train_language_model(spark.createDataFrame(rows, DOCUMENTS))
+    unseen = [(lang, prose(99, 200, letters)) for lang, letters in alphabets.items()]
+    found = language.identify_languages(spark.createDataFrame(unseen, ["lang", "text"]), model)
+    assert [row.lang_pred for row in found.collect()] == ["aa", "bb"]
