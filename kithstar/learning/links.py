@@ -1,18 +1,14 @@
 """Predicting which unconnected users will add each other, from the network around them."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.functions.ids import LINK, PAIR, unordered_pair
+from kithstar.learning.classifier import area_under_roc, fit_and_save, with_probability
 from kithstar.learning.holdout import ends_in, write_report
 from kithstar.operators import friends, network
-from kithstar.operators.skew import stack
-from kithstar.sources.scratch import materialize, save
+from kithstar.sources.scratch import materialize
 
 _MEASURES = ["common_count", "adamic_adar", "jaccard", "walks_3", "fewer_friends", "more_friends"]
 _HELD_OUT_ENDINGS = "012"
@@ -32,7 +28,8 @@ def pair_features(pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
 
 def score_pairs(pairs: DataFrame, adjacency: DataFrame, model_path: str) -> DataFrame:
     """Add a saved model's `probability` of an add to distinct (user_a, user_b) rows."""
-    return _score(PipelineModel.load(model_path), pair_features(pairs, adjacency), pairs.columns)
+    model = PipelineModel.load(model_path)
+    return with_probability(model, pair_features(pairs, adjacency), pairs.columns)
 
 
 def predict_new_links(
@@ -46,20 +43,12 @@ def predict_new_links(
     examples = materialize(pair_features(candidates, adjacency))
     held_out = ends_in("user_b", _HELD_OUT_ENDINGS)
 
-    _fit(examples.where(~held_out)).save(f"{output_path}/model")
-    model = PipelineModel.load(f"{output_path}/model")
-    scored = save(
-        _score(model, examples.where(held_out), candidates.columns), added=F.count_if("was_added")
-    )
+    model = fit_and_save(examples.where(~held_out), "was_added", _MEASURES, f"{output_path}/model")
+    scored = materialize(with_probability(model, examples.where(held_out), candidates.columns))
 
-    area = None
-    if 0 < scored.metrics["added"] < scored.rows:
-        labelled = scored.frame.withColumn("label", F.col("was_added").cast("double"))
-        exact_curve = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
-        area = exact_curve.evaluate(labelled)
-    figures = scored.frame.agg(F.count("*").alias("held_out_pairs"))
-    write_report(figures.withColumn("area_under_roc", F.lit(area).cast("double")), output_path)
-    return scored.frame
+    area = F.lit(area_under_roc(scored, "was_added")).cast("double").alias("area_under_roc")
+    write_report(scored.agg(F.count("*").alias("held_out_pairs"), area), output_path)
+    return scored
 
 
 def _candidates(adjacency: DataFrame, requests: DataFrame, friend_changes: DataFrame) -> DataFrame:
@@ -73,19 +62,3 @@ def _candidates(adjacency: DataFrame, requests: DataFrame, friend_changes: DataF
         .join(added, PAIR, "left")
         .fillna(False)
     )
-
-
-def _fit(examples: DataFrame) -> PipelineModel:
-    # One blank example of each class is a weak prior: it keeps the fit defined without data.
-    prior = examples.sparkSession.range(2, numPartitions=1).toDF("label")
-    labelled = examples.select(F.col("was_added").cast("long").alias("label"), *_MEASURES)
-    stages = [
-        VectorAssembler(inputCols=_MEASURES, outputCol="features"),
-        LogisticRegression(regParam=0.01, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(stack([labelled, prior]).fillna(0))
-
-
-def _score(model: PipelineModel, examples: DataFrame, kept: list[str]) -> DataFrame:
-    probability = vector_to_array("probability")[1].alias("probability")
-    return model.transform(examples).select(*kept, probability)
