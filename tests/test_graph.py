@@ -11,6 +11,7 @@ from kithstar.graph import (
     betweenness,
     cliques,
     cohesion,
+    communities,
     components,
     pagerank,
     separation,
@@ -137,6 +138,27 @@ def test_communities_have_high_modularity(answer):
     assert brute_force.modularity(answer.friends(), labels) >= 0.65
 
 
+def clique_rows(members):
+    return [(user, members) for user in members]
+
+
+def assert_communities(spark, rows, groups):
+    found = communities.friend_communities(frame(spark, schemas.ADJACENCY, rows))
+    assert_rows(found, [(user, min(group), len(group)) for group in groups for user in group])
+
+
+def test_large_cliques_are_communities(spark):
+    groups = [[f"{group}:{n}" for n in range(200)] for group in range(10)]
+    assert_communities(spark, [row for group in groups for row in clique_rows(group)], groups)
+
+
+def test_sparse_communities_survive_beside_a_dense_core(spark):
+    core = [f"core:{n}" for n in range(400)]
+    rings = [[f"{ring}:{n}" for n in range(6)] for ring in range(10)]
+    rows = mutual_rows(pair for ring in rings for pair in pairwise([*ring, ring[0]]))
+    assert_communities(spark, [*rows, *clique_rows(core)], [core, *rings])
+
+
 def check_betweenness(rows, graph):
     estimates, exact = dict(rows), brute_force.betweenness(graph)
     assert estimates.keys() == exact.keys()
