@@ -88,9 +88,6 @@ TEMPLATES = (
     ),
 )
 
-# Beginnings of the words that a notice is looked for around. Every template has one.
-CUES = ("licen", "released", "reserved", "permission", "redistribut")
-
 # Words that change which license is meant or what it allows. So does any word with a digit.
 NEGATIONS = frozenset("no not never nor neither".split())
 DECISIVE_WORDS = NEGATIONS | frozenset(

@@ -1,16 +1,18 @@
 """License scans by conditional compression.
 
-The words around a cue such as "licensed" form a candidate block. It is compressed with zstandard,
-alone and with each template as a raw dictionary: a template that the block quotes makes it much
-smaller. The templates are ranked by that saving, and the winners are aligned with the block word by
-word. The exact differences confirm or refute the match, and are reported for review.
+The words around a cue, a short phrase of a template, form a candidate block. It is compressed with
+zstandard, alone and with each template as a raw dictionary: a template that the block quotes makes
+it much smaller. The templates are ranked by that saving, and the winners are aligned with the block
+word by word. The exact differences confirm or refute the match, and are reported for review.
 """
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from kithstar.llm.batches import map_texts
 from kithstar.llm.columns import packed_row
-from kithstar.llm.license_templates import CUES, DECISIVE_WORDS, NEGATIONS, TEMPLATES, Template
+from kithstar.llm.license_templates import DECISIVE_WORDS, NEGATIONS, TEMPLATES, Template
 
 MIN_SIMILARITY = 0.8
 
@@ -48,7 +50,7 @@ def scan_licenses(
     docs: DataFrame,
     text: str = "text",
     templates: Sequence[Template] = TEMPLATES,
-    cues: tuple[str, ...] = CUES,
+    cues: Sequence[str] | None = None,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
     """Add the sorted confirmed `licenses` and all `findings`, replacing columns of these names.
@@ -59,72 +61,149 @@ def scan_licenses(
     before it. Of several templates the one with most words in place wins, so a license with an
     altered clause is not confirmed on the strength of its first sentence.
 
-    Whole texts are searched for cues in the JVM, and only those that have one are passed to Python.
+    `cues` default to those of the built-in templates; `cues_for` gives them for any others. Cues
+    that the allowed edits could all remove from a template are refused. Whole texts are searched.
     Every row comes back, null and empty texts with no findings, and nothing is shuffled.
     """
+    search = _Cues(cues_for(TEMPLATES, min_similarity) if cues is None else cues)
     for template in templates:
-        if not any(word.startswith(cues) for word in _words(template.wording)):
-            raise ValueError(f"No cue would lead to the wording {template.wording!r}")
+        words = _words(template.wording)
+        if search.count_apart(words) <= _allowed_edits(words, min_similarity):
+            raise ValueError(f"Too few cues lead to the wording {template.wording!r}; see cues_for")
 
     def scan(slices: Iterator[list[bytes]]) -> Iterator[pa.Array]:
-        scanner = _Scanner(templates, cues, min_similarity)
-        for texts in slices:
-            found = [scanner.findings(one.decode(errors="replace")) for one in texts]
+        scanner = _Scanner(templates, search, min_similarity)
+        for encoded in slices:
+            texts = [one.decode(errors="replace") for one in encoded]
+            screened = zip(texts, search.may_occur_in(texts), strict=True)
+            found = [scanner.findings(one) if cued else [] for one, cued in screened]
             yield pa.array(found, pa.list_(_FINDING))
 
-    cued = F.when(F.col(text).rlike(f"(?iu){'|'.join(map(re.escape, cues))}"), F.col(text))
     layout = from_arrow_type(pa.list_(_FINDING)).simpleString()
-    findings = map_texts(docs.sparkSession, cued, layout, scan).alias("findings")
+    findings = map_texts(docs.sparkSession, F.col(text), layout, scan).alias("findings")
     confirmed = F.filter("findings", lambda finding: finding["confirmed"])["license"]
     return docs.select(packed_row(docs, "licenses", "findings"), findings).select(
         "row.*", F.sort_array(F.array_distinct(confirmed)).alias("licenses"), "findings"
     )
 
 
+def cues_for(templates: Sequence[Template], min_similarity: float = MIN_SIMILARITY) -> list[str]:
+    """Phrases of which every passage that is similar enough to a template has at least one.
+
+    Each template is divided into one phrase more than it may have edits. An edit breaks at most one
+    of them, so one is always left whole.
+    """
+    cues = set()
+    for template in templates:
+        words = _words(template.wording)
+        parts = _allowed_edits(words, min_similarity) + 1
+        bounds = (len(words) * part // parts for part in range(parts + 1))
+        cues.update(" ".join(words[start:end]) for start, end in pairwise(bounds))
+    return sorted(cues)
+
+
+def _allowed_edits(words: list[str], min_similarity: float) -> int:
+    size = len(words)
+    return sum((size - edits) / size >= min_similarity for edits in range(1, size))
+
+
+class _Cues:
+    """Phrases made ready to search for."""
+
+    def __init__(self, cues: Sequence[str]) -> None:
+        phrases = [words for words in map(_words, cues) if words]
+        self._by_first_word: dict[str, list[list[str]]] = {}
+        for phrase in phrases:
+            self._by_first_word.setdefault(phrase[0], []).append(phrase)
+        # Accepts every spelling that `_words` turns into one of the phrases.
+        spelled = (r"(?:\.0)?[^a-z0-9]*".join(map(re.escape, phrase)) for phrase in phrases)
+        self._pattern = "|".join(spelled).replace("licens", "licen[cs]")
+
+    def may_occur_in(self, texts: list[str]) -> list[bool]:
+        """False only for texts without a cue, which need not be split into words."""
+        lowered = pa.array([text.lower() for text in texts], pa.large_string())
+        return pc.match_substring_regex(lowered, self._pattern, ignore_case=True).to_pylist()
+
+    def places(self, words: list[str]) -> Iterator[tuple[int, int]]:
+        """The half-open span of every cue among the words, in the order of their starts."""
+        for at, word in enumerate(words):
+            for phrase in self._by_first_word.get(word, ()):
+                if words[at : at + len(phrase)] == phrase:
+                    yield at, at + len(phrase)
+
+    def count_apart(self, words: list[str]) -> int:
+        """The most cues that the words hold without overlap."""
+        count, taken = 0, 0
+        for start, end in sorted(self.places(words), key=lambda span: span[1]):
+            if start >= taken:
+                count, taken = count + 1, end
+        return count
+
+
 class _Dictionary:
     """A template made ready to compress with."""
 
-    def __init__(self, template: Template, plain: zstandard.ZstdCompressor) -> None:
+    def __init__(
+        self, template: Template, plain: zstandard.ZstdCompressor, min_similarity: float
+    ) -> None:
         self.template = template
         self.words = _words(template.wording)
+        self.edits = _allowed_edits(self.words, min_similarity)
         # How many words on each side of a cue its blocks take. Similar templates share blocks.
-        self.reach = 1 << (len(self.words) * 5 // 4).bit_length()
+        self.reach = 1 << (len(self.words) + self.edits).bit_length()
         wording = _spaced(self.words)
         raw = zstandard.ZstdCompressionDict(wording, zstandard.DICT_TYPE_RAWCONTENT)
         self.compress = _compressor(raw).compress
         self.full_saving = max(1, len(plain.compress(wording)) - len(self.compress(wording)))
 
+    def is_near(self, block: list[str]) -> bool:
+        """False if the block lacks more of the template's words than may be edited."""
+        present = set(block)
+        return sum(word not in present for word in self.words) <= self.edits
+
+
+# Templates with their saving and the block that they were tried on.
+_Ranking = list[tuple[float, _Dictionary, slice]]
+
 
 class _Scanner:
     """One task's compressors."""
 
-    def __init__(
-        self, templates: Sequence[Template], cues: tuple[str, ...], min_similarity: float
-    ) -> None:
+    def __init__(self, templates: Sequence[Template], cues: _Cues, min_similarity: float) -> None:
         self._plain = _compressor(None)
-        self._dictionaries = [_Dictionary(template, self._plain) for template in templates]
+        self._dictionaries = [_Dictionary(one, self._plain, min_similarity) for one in templates]
         self._cues, self._min_similarity = cues, min_similarity
 
     def findings(self, text: str) -> list[dict]:
         words, spans = _words(text), [match.span() for match in _WORD.finditer(text)]
         found, done = [], 0
-        for cue in (at for at, word in enumerate(words) if word.startswith(self._cues)):
+        for cue in dict.fromkeys(start for start, _ in self._cues.places(words)):
             if cue < done:
                 continue
-            compared = [_compare(words, cue, *winner) for winner in self._winners(words, cue, done)]
-            # A notice that begins after this cue, such as a text under its title, has its own.
-            begun = (one for one in compared if one["start"] <= cue)
-            similar = [one for one in begun if one["similarity"] >= self._min_similarity]
-            if similar:
-                best = max(similar, key=lambda one: (one["support"], one["confirmed"]))
+            winners, others = self._rank(words, cue, done)
+            best = self._closest(words, cue, winners)
+            # An edit can leave too little of a short template to show in the saving.
+            if not (best and best["confirmed"]):
+                best = self._closest(words, cue, winners + others)
+            if best:
                 done = best["end"]
                 found.append(best | {"start": spans[best["start"]][0], "end": spans[done - 1][1]})
         return found
 
-    def _winners(
-        self, words: list[str], cue: int, done: int
-    ) -> list[tuple[float, _Dictionary, slice]]:
-        """The templates that shrink the block around the cue most, with their saving and block."""
+    def _closest(self, words: list[str], cue: int, ranking: _Ranking) -> dict | None:
+        """The finding with most words in place, if any of the templates is similar enough."""
+        compared = (
+            _compare(words, cue, saving, entry, around)
+            for saving, entry, around in ranking
+            if entry.is_near(words[around])
+        )
+        # A notice that begins after this cue, such as a text under its title, has its own.
+        begun = (one for one in compared if one["start"] <= cue)
+        similar = (one for one in begun if one["similarity"] >= self._min_similarity)
+        return max(similar, key=lambda one: (one["support"], one["confirmed"]), default=None)
+
+    def _rank(self, words: list[str], cue: int, done: int) -> tuple[_Ranking, _Ranking]:
+        """The templates that shrink the block around the cue most, and all the others."""
         blocks, ranking = {}, []
         for entry in self._dictionaries:
             if entry.reach not in blocks:
@@ -135,11 +214,9 @@ class _Scanner:
             saving = (alone - len(entry.compress(block))) / entry.full_saving
             ranking.append((saving, entry, around))
         ranking.sort(key=lambda ranked: -ranked[0])
-        return [
-            ranked
-            for ranked in ranking
-            if ranked[0] >= max(_MIN_SAVING, _SHARE_OF_BEST * min(1, ranking[0][0]))
-        ]
+        bar = max(_MIN_SAVING, _SHARE_OF_BEST * min(1, ranking[0][0]))
+        winners = sum(saving >= bar for saving, *_ in ranking)
+        return ranking[:winners], ranking[winners:]
 
 
 def _compressor(dictionary: zstandard.ZstdCompressionDict | None) -> zstandard.ZstdCompressor:

@@ -1,6 +1,7 @@
 """License scans. The notices stand in made-up prose, and some are altered on purpose."""
 
 import textwrap
+from random import Random
 
 import pytest
 
@@ -46,6 +47,42 @@ def test_differences_in_wording_are_reported_and_judged(spark):
     assert (denied.licenses, denied.findings[0].similarity) == ([], 1.0)
 
 
+def test_notices_whose_verb_is_replaced(spark):
+    rows = scan(
+        spark,
+        "Content is available under CC BY-SA 4.0",
+        "Distributed under CC BY-NC 4.0",
+        "Shared under a Creative Commons Attribution 4.0",
+        "This is free and unencumbered software put into the public domain",
+        "Not available under CC BY 4.0",
+    )
+    expected = [["CC-BY-SA-4.0"], ["CC-BY-NC-4.0"], ["CC-BY-4.0"], ["Unlicense"], []]
+    assert [row.licenses for row in rows] == expected
+    added = [["available"], ["distributed"], ["shared"], ["put"], ["available"]]
+    assert [found.added_words for row in rows for found in row.findings] == added
+
+
+def test_every_template_is_found_after_as_many_edits_as_are_allowed(spark):
+    # Made-up damage: a fifth of each template's words are replaced, dropped or given a neighbour.
+    rng, texts = Random(1), []
+    for n, template in enumerate(TEMPLATES * 20):
+        words = licenses._WORD.findall(template.wording)
+        for at in rng.sample(range(len(words)), len(words) // 5):
+            words[at] = rng.choice(["xyz", "", f"xyz {words[at]}"])
+        texts.append(f"{prose(n, 30)} {' '.join(words)}. {prose(n + 1, 30)}")
+    assert [row.text for row in scan(spark, *texts) if not row.findings] == []
+
+
+def test_cues_follow_the_templates_and_the_similarity(spark):
+    own = [Template("Own", "restricted", "Keep your hands off these pages")]
+    docs = spark.createDataFrame([("Get your hands off these texts!",)], "text string")
+    cues = licenses.cues_for(own, 0.6)
+    [row] = licenses.scan_licenses(docs, templates=own, cues=cues, min_similarity=0.6).collect()
+    assert row.licenses == ["Own"]
+    with pytest.raises(ValueError):
+        licenses.scan_licenses(docs, templates=own, cues=["keep"])
+
+
 def test_license_files_with_a_title_a_holder_and_numbered_clauses(spark):
     holder = "Copyright (c) 2020 Example Makers"
     numbered = (
