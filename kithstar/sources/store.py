@@ -1,17 +1,16 @@
 """Keyed Parquet tables that take upserts and deletes, all or nothing.
 
-A table is divided into buckets by a hash of its key, and a bucket is a short chain of folders: its
-rows as of some commit, then later changes. A lookup reads only the buckets of its keys, and a merge
-writes, and in time compacts, only the buckets of its changes.
+A table is divided into buckets by a hash of its key, and a bucket is one folder of plain Parquet.
+A lookup reads only the buckets of its keys, and a merge rewrites only the buckets of its changes.
 
-A commit writes new folders and then publishes a marker in `_commits` that lists every chain.
+A commit writes new folders and then publishes a marker in `_commits` that names each bucket's.
 Folders that no marker lists are never read, so a stop at any moment leaves the old tables or the
 new ones. Of two writers that reach for one version, the second fails. Nothing in a store is ever
 overwritten or removed.
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -22,13 +21,14 @@ from pyspark.sql.types import StructType
 from kithstar.functions.numbers import hash_bucket
 from kithstar.session import store_buckets
 from kithstar.sources.filesystem import create_marker, list_names, read_text
+from kithstar.sources.scratch import save
 
 REMOVED = "removed"
 
 _FEW_KEYS = 1000
 
-# For each bucket that has rows, such as "bucket=3", the folders that hold them, oldest first.
-_Chains = dict[str, list[str]]
+# For each bucket that has rows, such as "bucket=3", the commit folder that holds them.
+_Folders = dict[str, str]
 
 
 @dataclass(frozen=True)
@@ -47,16 +47,16 @@ class Table:
 class KeyedStore:
     """The tables in one folder, as of the moment of opening plus this object's own commits."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, tables: Mapping[str, Table], compact_after: int = 12
-    ):
+    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table]):
         self._spark = spark
         self._path = path
         self._tables = tables
-        self._compact_after = compact_after
-        self._state = {"version": -1, "writer": None, "buckets": store_buckets(spark), "chains": {}}
+        buckets = store_buckets(spark)
+        self._state = {"version": -1, "writer": None, "buckets": buckets, "folders": {}}
         if markers := [name for name in list_names(spark, f"{path}/_commits") if name.isdigit()]:
             self._state = json.loads(read_text(spark, f"{path}/_commits/{markers[-1]}"))
+        if "folders" not in self._state:
+            raise ValueError(f"{path} has an earlier layout; fill a new store in its place")
 
     @property
     def version(self) -> int:
@@ -76,26 +76,19 @@ class KeyedStore:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Later commits do not change the returned frame."""
-        return self._rows(name, self._chains(name))
+        return self._rows(name, self._folders(name))
 
     def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
         """The current rows whose key, or whose `found_by` columns, occur in `wanted`.
 
-        Only the buckets that `wanted` touches are read. A few keys are also pushed into the scan,
-        which then skips most of each sorted file. `wanted` is read more than once.
+        Only the buckets that `wanted` touches are read. `wanted` is read more than once.
         """
-        if not (chains := self._chains(name)):
+        if not (folders := self._folders(name)):
             return self.read(name)
-        columns, bucket = self._finders(name), self._bucket(name)
-        wanted = self._conform(name, wanted, columns)
-        listed = wanted.select(columns[0], bucket).distinct().take(_FEW_KEYS + 1)
-        if len(listed) <= _FEW_KEYS:
-            numbers = {number for _, number in listed}
-            is_near = F.col(columns[0]).isin([value for value, _ in listed])
-        else:
-            numbers, is_near = wanted.agg(F.collect_set(bucket)).first()[0], F.lit(True)
-        touched = _only(chains, (f"bucket={number}" for number in numbers))
-        return self._rows(name, touched).where(is_near).join(wanted, columns, "left_semi")
+        wanted = self._conform(name, wanted, self._finders(name))
+        numbers, is_near = locate(wanted, self._bucket(name))
+        rows = self._rows(name, _only(folders, numbers))
+        return rows.where(is_near).join(wanted, wanted.columns, "left_semi")
 
     def preview(self, name: str, changes: DataFrame) -> DataFrame:
         """The rows that a table would have after a `merge` of the changes."""
@@ -111,76 +104,56 @@ class KeyedStore:
 
         A row replaces the stored one with its key, or deletes it if its `removed` column is true.
         """
-        self._commit(changes, version, self._state["chains"])
+        self._commit(changes, version, self._state["folders"])
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current tables no longer need, for a retention job to clear."""
-        chains = (chain for table in self._state["chains"].values() for chain in table.values())
-        live = {folder for chain in chains for folder in chain}
+        live = {folder for table in self._state["folders"].values() for folder in table.values()}
         unused = (name for name in list_names(self._spark, self._path) if name not in live)
         return [f"{self._path}/{name}" for name in unused if "0" < name < _stamp(self.version + 1)]
 
     def _commit(
-        self, changes: Mapping[str, DataFrame], version: int | None, before: Mapping[str, _Chains]
+        self, changes: Mapping[str, DataFrame], version: int | None, before: Mapping[str, _Folders]
     ) -> None:
         if version is not None and version <= self.version:
             raise ValueError(f"{self._path} is already at version {self.version}")
         version = self.version + 1 if version is None else version
-        chains = {
-            name: self._extend(name, before.get(name, {}), changes[name], version)
+        folders = {
+            name: self._rewrite(name, before.get(name, {}), changes[name], version)
             for name in self._tables
         }
-        state = self._state | {"version": version, "chains": chains}
+        state = self._state | {"version": version, "folders": folders}
         create_marker(self._spark, f"{self._path}/_commits/{_stamp(version)}", json.dumps(state))
         self._state = state
 
-    def _extend(self, name: str, chains: _Chains, changes: DataFrame, version: int) -> _Chains:
-        added = self._write(name, changes, version)
-        grown = {bucket: chains.get(bucket, []) + new for bucket, new in added.items()}
-        # Limits differ by bucket, so that a busy table is not compacted all in one commit.
-        limit = self._compact_after
-        overlong = {
-            bucket: chain
-            for bucket, chain in grown.items()
-            if len(chain) - 1 > limit + int(bucket.removeprefix("bucket=")) % limit
-        }
-        compacted = self._write(name, self._rows(name, overlong), version) if overlong else {}
-        return _only(chains | grown, (chains | grown).keys() - overlong) | compacted
-
-    def _write(self, name: str, rows: DataFrame, version: int) -> _Chains:
+    def _rewrite(self, name: str, folders: _Folders, changes: DataFrame, version: int) -> _Folders:
+        changes = self._conform_changes(name, changes)
+        if not folders:
+            return self._write(name, changes.where(~F.col(REMOVED)).drop(REMOVED), version)
+        saved = save(changes, buckets=F.collect_set(self._bucket(name)))
+        touched = _only(folders, saved.metrics["buckets"])
+        rows = _apply(self._rows(name, touched), saved.frame, self._tables[name].keys)
+        written = self._write(name, rows, version)
+        saved.free()
+        return {bucket: folders[bucket] for bucket in folders if bucket not in touched} | written
+
+    def _write(self, name: str, rows: DataFrame, version: int) -> _Folders:
         folder = f"{_stamp(version)}-{uuid4().hex}"
-        stamped = self._conform_changes(name, rows).withColumns(
-            {"version": F.lit(version).cast("long"), "bucket": self._bucket(name)}
-        )
-        gathered = stamped.hint("rebalance", "bucket")
+        gathered = rows.withColumn("bucket", self._bucket(name)).hint("rebalance", "bucket")
         in_order = gathered.sortWithinPartitions("bucket", *self._finders(name))
         in_order.write.parquet(f"{self._path}/{folder}/{name}", partitionBy="bucket")
         written = list_names(self._spark, f"{self._path}/{folder}/{name}")
-        return {bucket: [folder] for bucket in written if bucket.startswith("bucket=")}
-
-    def _rows(self, name: str, chains: _Chains) -> DataFrame:
-        table, oldest, later = self._tables[name], [], []
-        for bucket, chain in chains.items():
-            first, *rest = (f"{self._path}/{folder}/{name}/{bucket}" for folder in chain)
-            oldest.append(first)
-            later.extend(rest)
-        if not oldest:
-            return no_rows(self._spark, table.schema)
-        reader = self._spark.read.schema(f"{table.schema}, {REMOVED} boolean, version bigint")
-        rows = reader.parquet(*oldest).where(~F.col(REMOVED)).drop(REMOVED, "version")
-        if not later:
-            return rows
-        values = [column for column in rows.columns if column not in table.keys]
-        changes = (
-            reader.parquet(*later)
-            .groupBy(*table.keys)
-            .agg(F.max_by(F.struct(*values, REMOVED), "version").alias("newest"))
-            .select(*table.keys, "newest.*")
-        )
-        return _apply(rows, changes, table.keys)
-
-    def _chains(self, name: str) -> _Chains:
-        return self._state["chains"].get(name, {})
+        return {bucket: folder for bucket in written if bucket.startswith("bucket=")}
+
+    def _rows(self, name: str, folders: _Folders) -> DataFrame:
+        schema = self._tables[name].schema
+        if not folders:
+            return no_rows(self._spark, schema)
+        paths = (f"{self._path}/{folder}/{name}/{bucket}" for bucket, folder in folders.items())
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def _folders(self, name: str) -> _Folders:
+        return self._state["folders"].get(name, {})
 
     def _finders(self, name: str) -> list[str]:
         return list(self._tables[name].found_by or self._tables[name].keys)
@@ -199,6 +172,18 @@ class KeyedStore:
         return self._conform(name, changes, [*columns, REMOVED])
 
 
+def locate(wanted: DataFrame, bucket: Column) -> tuple[list[int], Column]:
+    """The buckets of the wanted keys, and a filter on their first column if they are few.
+
+    With that filter, Parquet skips most of each sorted file.
+    """
+    first = wanted.columns[0]
+    listed = wanted.select(first, bucket).distinct().take(_FEW_KEYS + 1)
+    if len(listed) > _FEW_KEYS:
+        return wanted.agg(F.collect_set(bucket)).first()[0], F.lit(True)
+    return list({number for _, number in listed}), F.col(first).isin([key for key, _ in listed])
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, and so drops from joins and unions."""
     return spark.createDataFrame([], schema).limit(0)
@@ -208,8 +193,9 @@ def _stamp(version: int) -> str:
     return f"{version:012d}"
 
 
-def _only(chains: _Chains, buckets: Iterable[str]) -> _Chains:
-    return {bucket: chains[bucket] for bucket in sorted(buckets) if bucket in chains}
+def _only(folders: _Folders, numbers: Sequence[int]) -> _Folders:
+    buckets = (f"bucket={number}" for number in sorted(numbers))
+    return {bucket: folders[bucket] for bucket in buckets if bucket in folders}
 
 
 def _apply(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

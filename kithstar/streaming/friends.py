@@ -5,15 +5,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstar import schemas
 from kithstar.functions.ids import LINK, PAIR, unordered_pair
+from kithstar.functions.numbers import hash_bucket
 from kithstar.functions.times import DAY, micros, time_slot
 from kithstar.jobs.friend_updates import LINK_TABLES, starting_links
 from kithstar.operators import changes, friends, mutual
 from kithstar.operators.lists import ShardedLists
 from kithstar.operators.skew import skew_join, stack
+from kithstar.session import store_buckets
 from kithstar.sources.scratch import materialize, scratch_path
-from kithstar.sources.store import REMOVED, KeyedStore, Table
+from kithstar.sources.store import REMOVED, KeyedStore, Table, locate
 from kithstar.sources.text import join_lists
 from kithstar.streaming.sinks import Output, StreamJob
 
@@ -22,9 +23,6 @@ FRIEND_COUNT_TABLES = {
     "counts": Table("user_id string, friend_count bigint", ["user_id"]),
     **LINK_TABLES,
 }
-_LIST_TABLES = {
-    "lists": Table(f"shard bigint, {schemas.ADJACENCY}", ["user_id", "shard"], found_by=["user_id"])
-}
 
 
 def mutual_friend_requests(requests: DataFrame, adjacency: DataFrame, output: Output) -> StreamJob:
@@ -38,12 +36,19 @@ def mutual_friend_requests(requests: DataFrame, adjacency: DataFrame, output: Ou
     """
     spark = adjacency.sparkSession
     shards = ShardedLists.build(friends.list_entries(adjacency), *LINK).shards
-    index = KeyedStore(spark, scratch_path(spark, "lists"), _LIST_TABLES)
-    index.replace({"lists": shards.toDF("user_id", "shard", "friends")})
+    bucket, path = hash_bucket(store_buckets(spark), "user_id"), scratch_path(spark, "lists")
+    merged = shards.selectExpr("string(_owner)", "CAST(entries AS array<string>)")
+    bucketed = merged.toDF("user_id", "friends").withColumn("bucket", bucket)
+    in_order = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "user_id")
+    in_order.write.parquet(path, partitionBy="bucket")
+    stored = spark.read.schema(bucketed.schema).parquet(path)
 
     def answer(batch: DataFrame) -> DataFrame:
         asked = batch.select("user1", "user2", *unordered_pair("user1", "user2"))
-        lists = index.lookup("lists", friends.requested_users(batch)).drop("shard")
+        wanted = friends.requested_users(batch).select(F.col("user_id").cast("string"))
+        numbers, is_near = locate(wanted, bucket)
+        near = stored.where(F.col("bucket").isin(numbers) & is_near).drop("bucket")
+        lists = near.join(wanted, "user_id", "left_semi")
         found = join_lists(mutual.mutual_friends_for_pairs(lists, batch))
         return skew_join(asked, found, PAIR, "left").drop(*PAIR)
 

@@ -3,6 +3,7 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,12 +35,12 @@ def first_merge_stops(monkeypatch, tmp_path):
     monkeypatch.setattr(store_module, "create_marker", stopping)
 
 
-def test_upserts_and_deletes_across_compactions(spark, configure, tmp_path):
+def test_upserts_and_deletes_across_commits(spark, configure, tmp_path):
     configure({STORE_BUCKETS: "1"})
     expected = {}
     for step in range(6):
         rows = [(f"k{step % 4}", step, False), (f"k{(step + 2) % 4}", None, step % 3 != 0)]
-        store = KeyedStore(spark, str(tmp_path), TABLES, compact_after=2)
+        store = KeyedStore(spark, str(tmp_path), TABLES)
         store.merge({"numbers": frame(spark, f"{LAYOUT}, removed boolean", rows)})
         for key, value, removed in rows:
             expected[key] = value
@@ -47,8 +48,19 @@ def test_upserts_and_deletes_across_compactions(spark, configure, tmp_path):
                 del expected[key]
         assert store.version == step
         assert_rows(store.read("numbers"), expected.items())
-    # The fourth commit has compacted its own changes together with the three before.
-    assert len(store.superseded_folders()) == 4
+    # Every commit has rewritten the one bucket.
+    assert len(store.superseded_folders()) == 5
+
+
+def test_the_files_of_a_table_hold_just_its_current_rows(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path), TABLES)
+    store.replace({"numbers": frame(spark, LAYOUT, [("a", 1), ("b", 2), ("c", 3)])})
+    changes = frame(spark, f"{LAYOUT}, removed boolean", [("a", 9, False), ("b", None, True)])
+    store.merge({"numbers": changes})
+    store.merge({"numbers": changes.limit(0)})
+    files = store.read("numbers").inputFiles()
+    rows = [row for file in files for row in pq.read_table(file, partitioning=None).to_pylist()]
+    assert sorted(tuple(row.values()) for row in rows) == [("a", 9), ("c", 3)]
 
 
 def test_a_version_cannot_be_committed_twice(spark, tmp_path):
@@ -67,9 +79,9 @@ def test_a_second_writer_of_one_version_fails(spark, tmp_path):
     assert_rows(KeyedStore(spark, str(tmp_path), TABLES).read("numbers"), [("a", 1)])
 
 
-def test_one_row_reads_writes_and_compacts_one_bucket(spark, configure, tmp_path):
+def test_one_row_reads_and_rewrites_one_bucket(spark, configure, tmp_path):
     configure({STORE_BUCKETS: "16"})
-    store = KeyedStore(spark, str(tmp_path), TABLES, compact_after=1)
+    store = KeyedStore(spark, str(tmp_path), TABLES)
     store.replace({"numbers": spark.range(50_000).selectExpr("id AS key", "id AS value")})
     at_first = set(tmp_path.rglob("*.parquet"))
 
@@ -80,8 +92,7 @@ def test_one_row_reads_writes_and_compacts_one_bucket(spark, configure, tmp_path
     found = KeyedStore(spark, str(tmp_path), TABLES).lookup("numbers", change)
     assert_rows(found, [("7", -3)])
     assert "EqualTo(key,7)" in plan_of(found)
-    # The compacted bucket, and one change on top of it.
-    assert len(found.inputFiles()) == 2
+    assert len(found.inputFiles()) == 1
     touched = [*map(Path, found.inputFiles()), *(set(tmp_path.rglob("*.parquet")) - at_first)]
     assert len({file.parent.name for file in touched}) == 1
     assert store.read("numbers").count() == 50_000
