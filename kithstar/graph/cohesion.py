@@ -2,21 +2,22 @@
 
 from itertools import combinations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from kithstar.functions.ids import PAIR
+from kithstar.graph.components import component_labels
 from kithstar.graph.numbering import NumberedGraph, circulate
 from kithstar.operators import friends
 from kithstar.operators.lists import ShardedLists
 from kithstar.operators.skew import skew_join, stack
 from kithstar.operators.triangles import CORNERS, triangles
-from kithstar.session import broadcast_rows
 from kithstar.sources.scratch import Saved, broadcast_if_few, materialize, read_together, save
 
 _CLAIM = ["node", "level"]
 _STEPS_PER_JOB = 8
+# A search for chains costs several jobs, so only a cascade that outlasts this many gets one.
+_JOBS_PER_SEARCH = 3
 
 
 def user_core_numbers(adjacency: DataFrame) -> DataFrame:
@@ -25,63 +26,51 @@ def user_core_numbers(adjacency: DataFrame) -> DataFrame:
     All levels k are peeled at once. A user holds a claim to each level that they could reach, with
     its `slack`: how many more friends claim that level than it needs. A claim with negative slack
     lapses and takes one from the slack of the friends' claims to the same level. Levels do not
-    affect each other, so one without negative slack is settled and takes no further part. A level
-    that has shrunk to the size of a broadcast is peeled to the end by one task, however long its
-    cascades are.
+    affect each other, so one without negative slack is settled and takes no further part. Long
+    cascades are cut short by letting whole chains of claims without slack lapse together.
     """
     graph = NumberedGraph.of_friendships(adjacency)
     neighbours = graph.neighbours()
     level = F.col("level")
 
-    claims, settled = save(_first_claims(graph, neighbours)), []
+    claims, settled, jobs = save(_first_claims(graph, neighbours)), [], 0
     while True:
-        done, small, large = _levels_by_state(claims.frame)
+        done, unsettled = _levels_by_state(claims.frame)
         if done:
             settled.append(claims.frame.where(level.isin(done)))
-        if small:
-            settled.append(_peel_to_the_end(claims, small, neighbours))
-        if not large:
+        if not unsettled:
             break
-        peeled = _peel(claims.frame.where(level.isin(large)), claims.rows, neighbours)
-        claims = save(peeled, replacing=None if done or small else claims)
+        contested = claims.frame.where(level.isin(unsettled))
+        if jobs and jobs % _JOBS_PER_SEARCH == 0:
+            contested = _overdraw_chains(contested, claims.rows, neighbours)
+        peeled = _peel(contested, claims.rows, neighbours)
+        claims, jobs = save(peeled, replacing=None if done else claims), jobs + 1
     upheld = stack(settled or [claims.frame])
     highest = F.max(level).cast("int").alias("core_number")
     return graph.per_user(upheld.groupBy("node").agg(highest)).fillna(0)
 
 
 def _levels_by_state(claims: DataFrame) -> Row:
-    """Three lists of levels: settled ones, open ones with few friendships, and the rest."""
-    is_small = F.sum(F.col("slack") + F.col("level")) <= broadcast_rows(claims.sparkSession)
-    state = F.when(F.min("slack") >= 0, 0).when(is_small, 1).otherwise(2).alias("state")
-    lists = [F.collect_list(F.when(F.col("state") == n, F.col("level"))) for n in range(3)]
-    return claims.groupBy("level").agg(state).agg(*lists).first()
-
-
-def _peel_to_the_end(claims: Saved, levels: list[int], neighbours: ShardedLists) -> DataFrame:
-    """The (node, level) claims that stand at the given levels, each of which one task peels."""
-
-    def standing(level: pa.Table) -> pa.Table:
-        nodes, slacks, lists = (level[name].to_pylist() for name in ("node", "slack", "backers"))
-        slack, backers = dict(zip(nodes, slacks)), dict(zip(nodes, lists))
-        lapsing = [node for node in nodes if slack[node] < 0]
-        while lapsing:
-            for friend in backers[lapsing.pop()]:
-                slack[friend] -= 1
-                if slack[friend] == -1:
-                    lapsing.append(friend)
-        return level.select(_CLAIM).filter([slack[node] >= 0 for node in nodes])
-
-    chosen = claims.frame.where(F.col("level").isin(levels))
-    backing = broadcast_if_few(chosen.selectExpr("node AS backer", "level"), claims.rows)
-    arcs = neighbours.fan_out(chosen, "node", "backer", claims.rows)
-    return (
-        skew_join(arcs, backing, ["backer", "level"], "left_semi")
-        .repartition("level")
-        .groupBy(*_CLAIM, "slack")
-        .agg(F.collect_list("backer").alias("backers"))
-        .groupBy("level")
-        .applyInArrow(standing, "node bigint, level bigint")
-    )
+    """Two lists of levels: the settled ones and the rest."""
+    lowest = claims.groupBy("level").agg(F.min("slack").alias("slack"))
+    states = F.col("slack") >= 0, F.col("slack") < 0
+    return lowest.agg(*(F.collect_list(F.when(one, F.col("level"))) for one in states)).first()
+
+
+def _overdraw_chains(claims: DataFrame, max_rows: int, neighbours: ShardedLists) -> DataFrame:
+    """The claims, with negative slack for all that a chain without slack ties to a lapsing one.
+
+    Each of those would lapse in its turn. As connected components they are found in a number of
+    steps that is logarithmic in the length of the chain.
+    """
+    tight = claims.where("slack <= 0").select(*_CLAIM)
+    arcs = neighbours.fan_out(tight.toDF("src", "level"), "src", "dst", max_rows).where("src < dst")
+    ends = broadcast_if_few(tight.toDF("dst", "level"), max_rows)
+    chains = component_labels(save(skew_join(arcs, ends, ["dst", "level"], "left_semi")), ["level"])
+    broken = chains.join(claims.where("slack < 0"), _CLAIM).select("level", "label").distinct()
+    doomed = skew_join(chains, broken, ["level", "label"], "left_semi")
+    slack = F.when(F.isnull("label"), F.col("slack")).otherwise(-1).alias("slack")
+    return materialize(claims.join(doomed, _CLAIM, "left").select(*_CLAIM, slack))
 
 
 def _peel(claims: DataFrame, max_rows: int, neighbours: ShardedLists) -> DataFrame:

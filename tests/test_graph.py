@@ -20,7 +20,7 @@ from kithstar.graph import (
 from kithstar.graph.numbering import NumberedGraph
 from tests.support import brute_force
 from tests.support.answers import answers_of
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 from tests.support.datasets import frame, mutual_rows
 
 DATASETS = "small_data", "awkward_data"
@@ -101,6 +101,15 @@ def test_core_numbers_of_a_long_chain(spark):
     assert_rows(found, [(str(n), 2 if n < 3 else 1) for n in range(3000)])
 
 
+def test_long_cascades_are_peeled_without_gathering_a_level(spark):
+    ring, bridge, tail = [*range(60), 0], [0, *range(60, 101)], [30, *range(200, 300)]
+    pairs = [*pairwise(ring), *pairwise(bridge), *pairwise(tail), *combinations(range(100, 105), 2)]
+    rows = mutual_rows(pairs)
+    found = cohesion.user_core_numbers(frame(spark, schemas.ADJACENCY, rows))
+    assert "FlatMapGroups" not in plan_of(found)
+    assert_rows(found, brute_force.core_numbers(brute_force.friend_graph(rows)).items())
+
+
 @answers_of("mutual_friend_truss", *DATASETS)
 def test_truss(answer):
     assert_rows(answer, brute_force.truss(answer.friends(), 3))
