@@ -21,8 +21,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Merging is quadratic in the length of a word, so a longer one is encoded in pieces of this size.
-_LONGEST_WORD = 4096
+# Splits alike, but crosses white space in strides, as a long run would overflow the matcher's stack.
+_STRIDING_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:(?:\s{64}){64})*\s+(?!\S)")
 _SLICE_BYTES = 2 << 20
 # The first UTF-8 bytes of all white space characters.
 _MAYBE_SPACE = list(b" \t\n\x0b\x0c\r\xc2\xe1\xe2\xe3")
@@ -72,7 +72,7 @@ def _encoding(rank_file: bytes) -> tiktoken.Encoding:
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     separator = {_SEPARATOR: max(ranks.values()) + 1}
     return tiktoken.Encoding(
-        "bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=separator
+        "bpe", pat_str=_STRIDING_PATTERN, mergeable_ranks=ranks, special_tokens=separator
     )
 
 
@@ -103,8 +103,4 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_cut[spaces] = ~np.isin(data[spaces + 1], _MAYBE_SPACE)
     is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    for word in np.flatnonzero(np.diff(cuts) > _LONGEST_WORD):
-        characters = np.flatnonzero(data[cuts[word] : cuts[word + 1]] & 0xC0 != 0x80)
-        is_cut[cuts[word] + characters[::_LONGEST_WORD]] = True
     return np.flatnonzero(is_cut)

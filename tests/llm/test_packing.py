@@ -91,6 +91,22 @@ def test_a_text_without_any_space_is_counted(spark):
     assert counted == listed >= 800_000
 
 
+def test_long_runs_without_a_space_get_the_tokenizers_own_ids(spark, encode):
+    texts = ["value=items[index];" * 900, "漢字とかな。" * 3000, "nation" * 5000]
+    texts += ["a" + "\n" * size + end for size in range(8191, 8195) for end in ("", "b", " b")]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = docs.select(tokens.token_ids(spark, "text"), tokens.token_count(spark, "text"))
+    for text, (ids, count) in zip(texts, found.collect(), strict=True):
+        assert count == len(encode(text)) and ids == encode(text)
+
+
+def test_a_run_of_over_a_million_spaces_is_encoded_whole(spark, encode):
+    texts = spark.range(1).select(F.lpad(F.lit("x"), 1_200_001, " ").alias("text"))
+    [ids] = texts.select(tokens.token_ids(spark, "text")).first()
+    # The vocabulary has no token for several spaces.
+    assert ids == encode(" ")[:1] * 1_199_999 + encode(" x")
+
+
 def test_copies_are_spread_over_the_pools_whatever_the_partitioning(spark):
     costs = {32: 40, 64: 72}
     items = spark.range(3000).selectExpr("if(id < 1500, 0, id) AS item")
