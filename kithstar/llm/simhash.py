@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from kithstar.graph.components import component_labels
 from kithstar.llm.batches import map_texts
 from kithstar.llm.columns import packed_row
+from kithstar.llm.links import spanning_links
 from kithstar.operators.skew import skew_join
 from kithstar.sources.scratch import Saved, materialize, save
 
@@ -222,13 +223,4 @@ def _links(tile: np.ndarray, other: np.ndarray, radius: int) -> np.ndarray:
         distances = np.bitwise_count(left[at : at + _ROWS_AT_ONCE, None] ^ right)
         hits.append(np.flatnonzero(distances <= radius) + at * len(right))
     rows, columns = np.divmod(np.concatenate(hits), len(right))
-    ends = np.stack([rows, columns + len(left)])
-
-    nodes = np.concatenate([tile, other])
-    root = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        ends = root[ends]
-    return np.stack([nodes, nodes[root]])[:, nodes != nodes[root]]
+    return spanning_links(np.concatenate([tile, other]), np.stack([rows, columns + len(left)]))

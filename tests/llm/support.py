@@ -4,6 +4,7 @@ import random
 import re
 
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,19 @@ def prose(seed: int, words: int, letters: str = "abcdefghijklmnop") -> str:
     return " ".join("".join(draw.choices(letters, k=draw.randint(3, 8))) for _ in range(words))
 
 
+def spark_hash(*values: str | int | bytes | None) -> int:
+    """Spark's xxhash64 of strings and bigints. An int column is given as its four bytes."""
+    state = 42
+    for value in values:
+        if isinstance(value, int):
+            value = value.to_bytes(8, "little", signed=True)
+        if isinstance(value, str):
+            value = value.encode()
+        if value is not None:
+            state = xxhash.xxh64_intdigest(value, state)
+    return state - (state >> 63 << 64)
+
+
 def with_columns_named(rows: DataFrame, *names: str) -> DataFrame:
     """The rows with extra columns, each of which holds its own name."""
     return rows.select("*", *(F.lit(name).alias(name) for name in names))
