@@ -1,109 +1,34 @@
 """Language identification that labels the spans of mixed-language text.
 
-A word's script narrows its candidates to the languages written in that script. Each candidate
-scores the word by its character n-grams, and Viterbi's algorithm picks the best labelling of the
-whole text under a penalty for every switch of language.
+A word's script narrows its candidates to the languages written in that script. Only those score the
+word, by its character n-grams, and Viterbi's algorithm picks the best labelling of the whole text
+under a penalty for every switch of language. Scores are made in tables of bounded size, so memory
+follows the length of a text and not its length times the number of languages.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithstar.functions.numbers import hash_uniform
 from kithstar.llm.batches import map_texts
 from kithstar.llm.columns import packed_row
-from kithstar.llm.scripts import (
-    BUCKETS,
-    LONGEST_NGRAM,
-    SCRIPT_COUNT,
-    Words,
-    ngram_buckets,
-    split_words,
-)
-from kithstar.llm.viterbi import best_labels
-from kithstar.operators.ranking import top_k_per_group
-from kithstar.sources.scratch import Saved, save
+from kithstar.llm.language_model import STEPS_PER_NAT, LanguageModel, ScriptModel
+from kithstar.llm.scripts import BUCKETS, LONGEST_NGRAM, Words, ngram_buckets, split_words
+from kithstar.llm.viterbi import Table, best_labels, leads
 
 UNDETERMINED = "und"
-EXAMPLES_PER_LANGUAGE = 1000
-# The model takes half a megabyte per language and goes to every executor.
-MAX_LANGUAGES = 256
 SWITCH_PENALTY = 10.0
 MIN_SCORE = 0.3
-
-_UNSEEN_SHARE = 1e-6
-# A language is written in a script that has this share of its letters.
-_MIN_SCRIPT_SHARE = 0.02
 # No word counts against a candidate by more than this, so that a lone name forces no switch.
-_MAX_EVIDENCE = 6.0
-# The features of a text are its n-gram buckets, the extra bucket, and its letters by script.
-_FIRST_SCRIPT = BUCKETS + 1
-_FEATURES = _FIRST_SCRIPT + SCRIPT_COUNT
-_RESULT = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """`log_shares` is n-gram buckets x languages, and `writes` scripts x languages."""
-
-    languages: list[str]
-    log_shares: np.ndarray
-    writes: np.ndarray
+MAX_EVIDENCE = 6
+TABLE_CELLS = 1 << 19
 
-
-def train_language_model(
-    labelled: DataFrame,
-    lang: str = "lang",
-    text: str = "text",
-    doc_id: str = "doc_id",
-    examples_per_language: int = EXAMPLES_PER_LANGUAGE,
-) -> LanguageModel:
-    """Learn the n-grams and scripts of every non-null language, from whole texts.
-
-    The sample is bounded: of each language it takes the `examples_per_language` rows whose ids have
-    the smallest hashes, and any rows that tie with the last. Equal texts among them count once, so
-    a crowd of copies cannot drown out its language. Counting is distributed, and only the table of
-    counts is collected. Without labelled rows the model has no languages.
-    """
-    rows = labelled.select(lang, hash_uniform(doc_id), text).toDF("lang", "draw", "text")
-    limits = _last_draws(rows.select("lang", "draw").dropna(), examples_per_language)
-    languages = sorted(limits.frame.select("lang").toArrow()["lang"].to_pylist())
-
-    counts = np.zeros((_FEATURES, len(languages)))
-    if languages:
-        drawn = rows.join(limits.join_side, "lang").where(F.col("draw") <= F.col("last_draw"))
-        sample = drawn.select("lang", "text").distinct()
-        layout = "array<struct<feature: bigint, count: double>>"
-        features = map_texts(labelled.sparkSession, "text", layout, _count_features)
-        number = (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("language")
-        totals = sample.select(number, F.inline(features)).groupBy("feature", "language")
-        feature, language, count = (c.to_numpy() for c in totals.sum("count").toArrow().columns)
-        counts[feature, language] = count
-
-    ngrams, letters = counts[:BUCKETS], counts[_FIRST_SCRIPT:]
-    log_shares = np.log(ngrams / np.maximum(ngrams.sum(axis=0), 1) + _UNSEEN_SHARE)
-    writes = letters > _MIN_SCRIPT_SHARE * letters.sum(axis=0)
-    return LanguageModel(languages, np.pad(log_shares, [(0, 1), (0, 0)]).astype(np.float32), writes)
-
-
-def write_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
-    """Store the model as a new Parquet table with one row per language."""
-    rows = zip(model.languages, model.log_shares.T, model.writes.T, strict=True)
-    packed = [(lang, shares.tobytes(), writes.tolist()) for lang, shares, writes in rows]
-    layout = "lang string, log_shares binary, writes array<boolean>"
-    spark.createDataFrame(packed, layout).write.parquet(path)
-
-
-def read_model(spark: SparkSession, path: str) -> LanguageModel:
-    """A model that `write_model` has stored, which has at most `MAX_LANGUAGES` rows."""
-    stored = spark.read.parquet(path).toArrow().sort_by("lang").to_pydict()
-    log_shares = np.frombuffer(b"".join(stored["log_shares"]), np.float32).reshape(-1, BUCKETS + 1)
-    writes = np.array(stored["writes"], bool).reshape(-1, SCRIPT_COUNT)
-    return LanguageModel(stored["lang"], log_shares.T.copy(), writes.T)
+# The n-grams of a word overlap, so its score counts each letter once per length.
+_SCORE_PER_NAT = STEPS_PER_NAT * LONGEST_NGRAM
+_RESULT = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
 
 
 def identify_languages(
@@ -117,7 +42,8 @@ def identify_languages(
     Spans are (start, end, lang), half-open in code points; those in a script that no language of
     the model writes are `und`. `lang_pred` is the language whose spans have the most letters, the
     first by name on a tie. `score`, from 0 to 1, is the share of all letters in its spans, each
-    weighted by the probability of that language for its word.
+    weighted by how likely its word is in that language against its best. Close relatives of a
+    language therefore do not lower its score, however many the model knows.
 
     A null text or one without letters is `und` with score 0 and no spans; so, but for the spans, is
     any text if the model has no languages. Every row comes back, and nothing is shuffled.
@@ -145,81 +71,106 @@ def keep_identified(
     return docs.select(packed_row(docs, "lang_pred"), passing).select("row.*", "result.lang_pred")
 
 
-def _last_draws(draws: DataFrame, examples: int) -> Saved:
-    """(lang, last_draw): the largest of each language's `examples` smallest draws."""
-    sizes = save(draws.groupBy("lang").count())
-    if sizes.rows > MAX_LANGUAGES:
-        raise ValueError(f"{sizes.rows} languages are more than the {MAX_LANGUAGES} supported")
-    # Draws are uniform, so only a few more than are wanted have to be ranked, in any language.
-    ample = examples + 8 * examples**0.5 + 20
-    contenders = draws.join(sizes.join_side, "lang").where(F.col("draw") * F.col("count") <= ample)
-    drawn = top_k_per_group(contenders, ["lang"], ["draw"], examples)
-    return save(drawn.groupBy("lang").agg(F.max("draw").alias("last_draw")), replacing=sizes)
+def label_texts(
+    texts: list[bytes],
+    model: LanguageModel,
+    switch_penalty: float = SWITCH_PENALTY,
+    table_cells: int = TABLE_CELLS,
+) -> pa.Array:
+    """A task's results for one slice of texts, which are the same for any `table_cells`."""
+    words = split_words(texts)
+    scores = _FormScores(words, model, table_cells)
+    favourite, lead = np.empty((2, len(words.form_length)), np.int64)
+    for rows, candidates, table in scores(np.arange(len(favourite))):
+        favourite[rows], lead[rows] = candidates[table.argmax(axis=1)], leads(table)
+
+    begins = np.diff(words.text, prepend=-1) > 0
+    penalty = round(switch_penalty * _SCORE_PER_NAT)
+    at_once = max(1, table_cells // (len(model.languages) + 1))
+    labels = best_labels(scores, words.form, favourite, lead, begins, penalty, at_once)
+
+    belief, overruled = np.ones(len(labels)), np.flatnonzero(labels != favourite[words.form])
+    for rows, candidates, table in scores(words.form[overruled]):
+        given = np.searchsorted(candidates, labels[overruled[rows]])
+        belief[overruled[rows]] = np.exp(table[np.arange(len(rows)), given] / _SCORE_PER_NAT)
+    return _summarise(words, labels, belief, len(texts), model.languages)
 
 
 def _identification(spark: SparkSession, model: LanguageModel, text: str, penalty: float) -> Column:
     def identify(slices: Iterator[list[bytes]]) -> Iterator[pa.Array]:
         for texts in slices:
-            words = split_words(texts)
-            scores = _form_scores(words, model)
-            begins = np.diff(words.text, prepend=-1) > 0
-            labels = best_labels(scores, words.form, begins, penalty)
-            yield _summarise(words, scores, labels, len(texts), model.languages)
+            yield label_texts(texts, model, penalty)
 
     return map_texts(spark, text, _RESULT, identify)
 
 
-def _count_features(slices: Iterator[list[bytes]]) -> Iterator[pa.Array]:
-    def count(text: bytes) -> pa.Array:
-        words = split_words([text])
-        uses = np.bincount(words.form)
-        per_place = np.tile(np.repeat(uses, words.form_length + 1), LONGEST_NGRAM)
-        scripts = words.form_script.astype(np.int64) + _FIRST_SCRIPT
-        seen = np.concatenate([*ngram_buckets(words), scripts])
-        features, at = np.unique(seen, return_inverse=True)
-        totals = np.bincount(at, np.concatenate([per_place, uses * words.form_length]))
-        return pa.StructArray.from_arrays([features, totals.astype(float)], ["feature", "count"])
-
-    for texts in slices:
-        counted = [count(text) for text in texts]
-        offsets = np.cumsum([0, *map(len, counted)])
-        yield pa.ListArray.from_arrays(offsets, pa.concat_arrays(counted))
-
-
-def _form_scores(words: Words, model: LanguageModel) -> np.ndarray:
-    """Forms x (languages, then `und`): log-likelihoods relative to each form's best candidate."""
-    by_place = sum(model.log_shares.take(buckets, axis=0) for buckets in ngram_buckets(words))
-    places = words.form_length + 1
-    # The n-grams of a word overlap, so each letter would otherwise be counted once per length.
-    likelihoods = np.add.reduceat(by_place, np.cumsum(places) - places) / LONGEST_NGRAM
-    candidates = model.writes[words.form_script]
-    best = likelihoods.max(axis=1, where=candidates, initial=-np.inf, keepdims=True)
-    scores = np.where(candidates, np.maximum(likelihoods - best, -_MAX_EVIDENCE), -np.inf)
-    return np.column_stack([scores, np.where(candidates.any(axis=1), -np.inf, 0)])
+class _FormScores:
+    """Scores word forms on demand, each against the best candidate of its script."""
+
+    def __init__(self, words: Words, model: LanguageModel, table_cells: int) -> None:
+        self._scripts, self._cells = model.scripts, table_cells
+        self._unknown = ScriptModel(np.array([len(model.languages)]), np.zeros((2, 1), np.uint8))
+        self._form_script, self._places = words.form_script, words.form_length + 1
+        self._first_place = np.cumsum(self._places) - self._places
+        self._buckets = list(ngram_buckets(words))
+
+    def __call__(self, forms: np.ndarray) -> Iterator[Table]:
+        scripts = self._form_script[forms]
+        for script in np.flatnonzero(np.bincount(scripts)).tolist():
+            candidates, weights = self._scripts.get(script, self._unknown)
+            rows, at_once = np.flatnonzero(scripts == script), self._rows_at_once(weights)
+            for some in np.split(rows, range(at_once, len(rows), at_once)):
+                totals = self._likelihoods(forms[some], weights)
+                behind = totals - totals.max(axis=1, keepdims=True)
+                yield some, candidates, np.maximum(behind, -MAX_EVIDENCE * _SCORE_PER_NAT)
+
+    def _likelihoods(self, forms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Sum the weights of each form's n-grams. Even one endless word is summed in pieces."""
+        totals = np.zeros((len(forms), weights.shape[1]), np.int64)
+        if weights.shape[1] == 1:
+            return totals
+        sizes, at_once = self._places[forms], self._rows_at_once(weights)
+        owners = np.repeat(np.arange(len(forms)), sizes)
+        shifts = self._first_place[forms] - (np.cumsum(sizes) - sizes)
+        fold = (BUCKETS // (len(weights) - 1)).bit_length() - 1
+        for first in range(0, len(owners), at_once):
+            owner = owners[first : first + at_once]
+            places = first + np.arange(len(owner)) + shifts[owner]
+            by_place = np.zeros((len(owner), weights.shape[1]), np.int32)
+            for buckets in self._buckets:
+                by_place += weights.take(buckets.take(places) >> fold, axis=0)
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            totals[owner[0] : owner[-1] + 1] += np.add.reduceat(by_place, starts, dtype=np.int32)
+        return totals
+
+    def _rows_at_once(self, weights: np.ndarray) -> int:
+        return max(1, self._cells // weights.shape[1])
 
 
 def _summarise(
-    words: Words, scores: np.ndarray, labels: np.ndarray, texts: int, languages: list[str]
+    words: Words, labels: np.ndarray, belief: np.ndarray, texts: int, languages: list[str]
 ) -> pa.Array:
     """One result per text from the labels of its words."""
-    names = pa.array([*languages, UNDETERMINED])
-    lengths, odds = words.form_length[words.form], np.exp(scores)
-    belief = (odds / odds.sum(axis=1, keepdims=True))[words.form, labels]
+    names, lengths = pa.array([*languages, UNDETERMINED]), words.form_length[words.form]
     cell = words.text * len(names) + labels
-    letters, believed = (
-        np.bincount(cell, weights, texts * len(names)).reshape(texts, -1)
-        for weights in (lengths, lengths * belief)
-    )
-    all_letters = letters.sum(axis=1)
-    letters[:, -1] = believed[:, -1] = 0
-    winner = np.where(all_letters > 0, letters.argmax(axis=1), len(languages))
-    score = np.minimum(believed[np.arange(texts), winner] / np.maximum(all_letters, 1), 1.0)
-
     first = np.flatnonzero(np.diff(cell, prepend=-1))
     last = np.flatnonzero(np.diff(cell, append=-1))
     bounds = np.array([words.start[first], words.start[last] + lengths[last]], np.int32)
     fields = [*bounds, names.take(labels[first])]
     spans = pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
     by_text = pa.ListArray.from_arrays(np.searchsorted(words.text[first], range(texts + 1)), spans)
+
+    cells, of_span = np.unique(cell[first], return_inverse=True)
+    of_word = np.repeat(of_span, last + 1 - first)
+    letters, believed = (np.bincount(of_word, weights) for weights in (lengths, lengths * belief))
+    text, label = np.divmod(cells, len(names))
+    all_letters = np.bincount(text, letters, texts)
+    ranked = np.lexsort((label, -letters, text))
+    ranked = ranked[label[ranked] < len(languages)]
+    best = ranked[np.diff(text[ranked], prepend=-1) > 0]
+
+    winner, score = np.where(all_letters > 0, 0, len(languages)), np.zeros(texts)
+    winner[text[best]] = label[best]
+    score[text[best]] = np.minimum(believed[best] / all_letters[text[best]], 1.0)
     columns = [names.take(winner), score, by_text]
     return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "spans"])

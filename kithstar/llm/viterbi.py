@@ -1,46 +1,118 @@
-"""The best labelling of many sequences at once, where every change of label costs the same."""
+"""The best labelling of many sequences at once, where every change of label costs the same.
+
+Scores are whole numbers, so ties are exact: a label is kept rather than changed, and otherwise the
+smallest wins. No table of all steps by all labels is ever held. The recursion takes the steps in
+chunks, each over its own candidates only, and carries one row of totals from chunk to chunk.
+"""
+
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
+# For some items: their positions, the ascending labels they may take, and items x labels scores.
+Table = tuple[np.ndarray, np.ndarray, np.ndarray]
+Scorer = Callable[[np.ndarray], Iterable[Table]]
+
+_BARRED = -(1 << 30)
+
+
+def leads(scores: np.ndarray) -> np.ndarray:
+    """How far each row's best score is ahead of the next; out of reach if there is no other."""
+    if scores.shape[1] == 1:
+        return np.full(len(scores), -_BARRED)
+    return np.diff(np.partition(scores, -2, axis=1)[:, -2:], axis=1)[:, 0]
+
 
 def best_labels(
-    scores: np.ndarray, items: np.ndarray, begins: np.ndarray, penalty: float
+    score: Scorer,
+    items: np.ndarray,
+    favourite: np.ndarray,
+    lead: np.ndarray,
+    begins: np.ndarray,
+    penalty: int,
+    steps_at_once: int,
 ) -> np.ndarray:
     """The labels with the highest total score, less `penalty` for each change within a sequence.
 
-    Step i scores `scores[items[i]]`, and starts a new sequence where `begins[i]` is true.
+    Step i is scored as `items[i]`, and starts a new sequence where `begins[i]` is true. Every item
+    has a `favourite` label, which it prefers by its `lead`.
 
     If a run of steps favours one label by more than two penalties in all, the best labelling gives
     it that label whatever surrounds it. Viterbi's recursion is needed only between such runs, so a
     long text becomes many short problems that are solved side by side.
     """
-    ranked = np.sort(scores, axis=1)
-    lead = ranked[:, -1] - ranked[:, :-1].max(axis=1, initial=-np.inf)
-    labels = scores.argmax(axis=1)[items]
-    run = np.cumsum(begins | (labels != np.roll(labels, 1))) - 1
-    settled = (np.bincount(run, lead[items]) > 2 * penalty)[run]
+    labels, lead = favourite[items], lead[items]
+    breaks = begins | (labels != np.roll(labels, 1)) | (lead == 0) | np.roll(lead == 0, 1)
+    run = np.cumsum(breaks) - 1
+    settled = (np.bincount(run, lead) > 2 * penalty)[run]
 
     # An open stretch takes along the settled step on either side, held to its label.
     taken = ~(settled & np.roll(settled, 1) & np.roll(settled, -1))
     steps = np.flatnonzero(taken)
-    barred = settled[steps, None] & (np.arange(scores.shape[1]) != labels[steps, None])
-    starts = np.flatnonzero((begins | ~np.roll(taken, 1))[steps])
-    labels[steps] = _viterbi(np.where(barred, -np.inf, scores[items[steps]]), starts, penalty)
+    starts = (begins | ~np.roll(taken, 1))[steps]
+    held = np.where(settled[steps], labels[steps], -1)
+
+    trellis = _Trellis(starts, penalty)
+    for first in range(0, len(steps), steps_at_once):
+        chunk = slice(first, first + steps_at_once)
+        trellis.advance(first, *_chunk_scores(score, items[steps[chunk]], held[chunk]))
+    labels[steps] = trellis.trace_back()
     return labels
 
 
-def _viterbi(totals: np.ndarray, starts: np.ndarray, penalty: float) -> np.ndarray:
-    """Decode the sequences that begin at `starts`, turning their scores into totals in place."""
-    lengths = np.diff(starts, append=len(totals))
-    longest_first = starts[np.argsort(-lengths)]
-    longer_than = len(starts) - np.cumsum(np.bincount(lengths))
-    fronts = [longest_first[: longer_than[n]] + n for n in range(1, len(longer_than) - 1)]
-
-    for front in fronts:
-        before = totals[front - 1]
-        totals[front] += np.maximum(before - before.max(axis=1, keepdims=True), -penalty)
-    labels, best = totals.argmax(axis=1), totals.max(axis=1)
-    for front in reversed(fronts):
-        stays = front[totals[front - 1, labels[front]] - best[front - 1] >= -penalty]
-        labels[stays - 1] = labels[stays]
-    return labels
+def _chunk_scores(score: Scorer, items: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The labels that any of the steps may take, and steps x those labels."""
+    distinct, at = np.unique(items, return_inverse=True)
+    tables = list(score(distinct))
+    labels = np.unique(np.concatenate([candidates for _, candidates, _ in tables]))
+    merged = np.full((len(distinct), len(labels)), _BARRED, np.int32)
+    for rows, candidates, scores in tables:
+        merged[np.ix_(rows, np.searchsorted(labels, candidates))] = scores
+    allowed = (held[:, None] < 0) | (held[:, None] == labels)
+    return labels, np.where(allowed, merged[at], _BARRED)
+
+
+class _Trellis:
+    """For every step, the last label of the best path up to it and the step where that label began.
+
+    A path that changes label does so from the best one, so these two numbers replace a whole row of
+    back pointers.
+    """
+
+    def __init__(self, starts: np.ndarray, penalty: int) -> None:
+        self._starts, self._penalty = starts, penalty
+        self._best, self._began = np.empty((2, len(starts)), np.int64)
+        self._carried: tuple[np.ndarray, ...] = ()
+
+    def advance(self, first: int, labels: np.ndarray, scores: np.ndarray) -> None:
+        """Take in the steps from `first` on. Their sequences go side by side, longest first."""
+        heads = np.flatnonzero(np.r_[True, self._starts[first + 1 : first + len(scores)]])
+        lengths = np.diff(heads, append=len(scores))
+        fronts = heads[np.argsort(-lengths)]
+        behind = np.zeros((len(fronts), len(labels)), np.int64)
+        since = behind + first + fronts[:, None]
+        if not self._starts[first]:
+            lane, (earlier, was_behind, was_since) = fronts.argmin(), self._carried
+            _, here, there = np.intersect1d(labels, earlier, return_indices=True)
+            behind[lane] = -self._penalty
+            behind[lane, here], since[lane, here] = was_behind[there], was_since[there]
+
+        for ahead, live in enumerate(len(heads) - np.cumsum(np.bincount(lengths))[:-1]):
+            lanes, steps = np.arange(live), fronts[:live] + ahead
+            totals = behind[:live] + scores[steps]
+            top = totals.argmax(axis=1)
+            self._best[first + steps], self._began[first + steps] = labels[top], since[lanes, top]
+            totals -= totals[lanes, top][:, None]
+            np.copyto(since[:live], first + steps[:, None] + 1, where=totals < -self._penalty)
+            np.maximum(totals, -self._penalty, out=behind[:live])
+        self._carried = labels, behind[fronts.argmax()], since[fronts.argmax()]
+
+    def trace_back(self) -> np.ndarray:
+        """The label of every step, found span by span from the end of each sequence."""
+        opened, lasts = np.full(len(self._starts), -1), np.flatnonzero(np.roll(self._starts, -1))
+        while lasts.size:
+            firsts = self._began[lasts]
+            opened[firsts] = self._best[lasts]
+            lasts = firsts[~self._starts[firsts]] - 1
+        firsts = np.flatnonzero(opened >= 0)
+        return np.repeat(opened[firsts], np.diff(firsts, append=len(opened)))

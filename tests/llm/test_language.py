@@ -1,5 +1,8 @@
 """Language identification. The languages here are made up from a few letters each."""
 
+import random
+import tracemalloc
+import zlib
 from itertools import product
 
 import numpy as np
@@ -8,10 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kithstar.llm import language, queries
+from kithstar.llm import language, language_model, queries
 from kithstar.llm.tables import read_corpus_table
-from kithstar.llm.viterbi import best_labels
-from tests.llm.support import DOCUMENTS, prose, table, with_columns_named
+from kithstar.llm.viterbi import best_labels, leads
+from tests.llm.plain_language import PlainModel, plain_viterbi
+from tests.llm.support import DOCUMENTS, prose, spark_hash, table, with_columns_named
 from tests.support.compare import plan_of
 
 ALPHABETS = {"aa": "abcdeé", "bb": "uvwxyz", "cy": "абвгде"}
@@ -23,7 +27,7 @@ def model(spark):
     rows = [(n, prose(n, 500, ALPHABETS[lang]), lang) for n, lang in enumerate([*ALPHABETS] * 3)]
     rows += [(20, None, "aa"), (None, "", "bb"), (21, "ωμέγα", None)]
     labelled = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
-    return language.train_language_model(labelled)
+    return language_model.train_language_model(labelled)
 
 
 def identify(spark, model, *texts):
@@ -33,17 +37,48 @@ def identify(spark, model, *texts):
     return found.collect()
 
 
+def labelling(scores, begins, penalty, steps_at_once):
+    def score(items):
+        yield np.arange(len(items)), np.arange(3), scores[items]
+
+    items, favourite = np.arange(len(scores)), scores.argmax(axis=1)
+    return best_labels(score, items, favourite, leads(scores), begins, penalty, steps_at_once)
+
+
+def assert_like_plain(found, plain, text):
+    lang, score, spans = plain.identify(text)
+    assert (found["lang_pred"], found["score"]) == (lang, pytest.approx(score))
+    assert [(span["start"], span["end"], span["lang"]) for span in found["spans"]] == spans
+
+
+@pytest.fixture(scope="module")
+def many_languages(spark):
+    draw = random.Random(0)
+    alphabets = {f"l{n:03}": draw.sample("abcdefghijklmnopqrstuvwxyz", 6) for n in range(300)}
+    rows = [(lang, prose(1, 1500, letters)) for lang, letters in alphabets.items()]
+    labelled = spark.createDataFrame(rows, "lang string, text string")
+    return alphabets, labelled, language_model.train_language_model(labelled)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(STEP, min_size=1, max_size=40), st.integers(0, 4), st.integers(1, 9))
+def test_chunks_of_any_size_give_the_plain_recursions_labels(steps, penalty, steps_at_once):
+    scores = np.array([row for _, row in steps])
+    found = labelling(scores, np.arange(len(steps)) == 0, penalty, steps_at_once)
+    assert found.tolist() == plain_viterbi([dict(enumerate(row)) for row in scores], penalty)
+
+
 @settings(deadline=None, max_examples=300)
-@given(st.lists(STEP, min_size=1, max_size=6), st.integers(0, 4))
-def test_the_labelling_is_the_best_of_all(steps, penalty):
-    begins, scores = np.array([b for b, _ in steps]), np.array([s for _, s in steps], float)
+@given(st.lists(STEP, min_size=1, max_size=6), st.integers(0, 4), st.integers(1, 6))
+def test_the_labelling_is_the_best_of_all(steps, penalty, steps_at_once):
+    begins, scores = np.array([b for b, _ in steps]), np.array([s for _, s in steps])
     begins[0] = True
 
     def total(labels):
         changes = sum(a != b and not new for a, b, new in zip(labels, labels[1:], begins[1:]))
         return sum(row[label] for row, label in zip(scores, labels)) - penalty * changes
 
-    found = best_labels(scores, np.arange(len(steps)), begins, penalty)
+    found = labelling(scores, begins, penalty, steps_at_once)
     assert total(found) == max(map(total, product(range(3), repeat=len(steps))))
 
 
@@ -78,7 +113,7 @@ def test_the_filter_runs_python_once(spark, model):
 
 def test_without_examples_no_language_is_determined(spark):
     nothing = spark.createDataFrame([], DOCUMENTS)
-    untrained = language.train_language_model(nothing)
+    untrained = language_model.train_language_model(nothing)
     assert language.identify_languages(nothing, untrained).collect() == []
     assert identify(spark, untrained, "word")[0][2:4] == ("und", 0.0)
 
@@ -102,7 +137,81 @@ def test_a_crowd_of_copies_does_not_drown_out_its_language(spark):
     texts = [(prose(n, 200, alphabets[lang]), lang) for n in range(20) for lang in alphabets]
     texts += [("not found " * 100, "aa")] * 500
     rows = [(n, text, lang, None, None) for n, (text, lang) in enumerate(texts)]
-    model = language.train_language_model(spark.createDataFrame(rows, DOCUMENTS))
+    model = language_model.train_language_model(spark.createDataFrame(rows, DOCUMENTS))
     unseen = [(lang, prose(99, 200, letters)) for lang, letters in alphabets.items()]
     found = language.identify_languages(spark.createDataFrame(unseen, ["lang", "text"]), model)
     assert [row.lang_pred for row in found.collect()] == ["aa", "bb"]
+
+
+def test_the_documents_match_a_plain_model(spark, small_data):
+    docs = {doc["doc_id"]: doc for doc in table(small_data, "documents")}
+    learned = [doc for n, doc in docs.items() if zlib.crc32(str(n).encode()) % 5]
+    plain = PlainModel((doc["lang"], doc["text"]) for doc in learned)
+    found = queries.document_languages(spark, small_data).collect()
+    assert len(found) == len(docs)
+    for row in found:
+        assert_like_plain(row, plain, docs[row.doc_id]["text"])
+
+
+def test_mixed_scripts_and_close_languages_match_a_plain_model_in_tables_of_any_size(spark):
+    alphabets = [("aa", "abcd"), ("bb", "abce"), ("cc", "bcde"), ("cc", "абв"), ("dd", "бвг")]
+    rows = [(lang, prose(n, 300, letters)) for n, (lang, letters) in enumerate(alphabets)]
+    model = language_model.train_language_model(spark.createDataFrame(rows, ["lang", "text"]))
+    draw, kinds = random.Random(3), [letters for _, letters in alphabets] + ["αβγ", "bc", "aбв"]
+    texts = [
+        ", ".join(prose(draw.random(), draw.randint(1, 9), draw.choice(kinds)) for _ in range(n))
+        for n in range(30)
+    ]
+    texts.append("abce" * 500)
+    plain, encoded = PlainModel(rows), [text.encode() for text in texts]
+    for cells in (1, 37, language.TABLE_CELLS):
+        found = language.label_texts(encoded, model, table_cells=cells).to_pylist()
+        for result, text in zip(found, texts, strict=True):
+            assert_like_plain(result, plain, text)
+
+
+def test_the_sample_is_the_smallest_hashes_of_the_distinct_texts(spark):
+    texts = [prose(n, 5) for n in range(40)]
+    rows = [("aa", text) for n, text in enumerate(texts) for _ in range(1 + n * n)]
+    rows += [("bb", texts[0]), ("bb", None), (None, texts[1])]
+    labelled = spark.createDataFrame(rows, ["lang", "text"])
+    sample = language_model.training_sample(labelled, examples_per_language=7).collect()
+    smallest = [("aa", text) for text in sorted(texts, key=spark_hash)[:7]]
+    assert sorted(sample) == sorted([*smallest, ("bb", texts[0])])
+
+
+def test_repeating_rows_changes_no_prediction(spark, tmp_path):
+    rows = [(n, prose(n, 30, ALPHABETS["aa"]), "aa") for n in range(50)]
+    cyrillic = [(50 + n, prose(n, 30, ALPHABETS["cy"]), "cy") for n in range(5)]
+    nameless = (None, prose(0, 30, ALPHABETS["bb"]), "bb")
+    results = []
+    for copies in (1, 5000):
+        repeated = [*rows, nameless, *cyrillic * copies]
+        docs = spark.createDataFrame(repeated, ["doc_id", "text", "lang"])
+        docs.write.parquet(f"{tmp_path}/{copies}/documents.parquet")
+        found = queries.document_languages(spark, f"{tmp_path}/{copies}").distinct().collect()
+        results.append({row.doc_id: row for row in found})
+    assert results[0] == results[1] and len(found) == 56
+    assert all(results[1][doc_id].lang_pred == lang for doc_id, _, lang in rows + cyrillic)
+    assert results[1][None][1:3] == (True, "aa")
+
+
+def test_hundreds_of_languages_are_learned_within_the_bytes_allowed(spark, many_languages):
+    alphabets, labelled, full = many_languages
+    folded = language_model.train_language_model(labelled, max_model_bytes=5 << 20)
+    assert [table.weights[:-1].nbytes for table in folded.scripts.values()] == [300 << 14]
+    unseen = [prose(2, 60, letters) for letters in alphabets.values()]
+    for model in (full, folded):
+        found = identify(spark, model, *unseen)
+        assert [row.lang_pred for row in found] == list(alphabets)
+        assert min(row.score for row in found) > 2 * language.MIN_SCORE
+
+
+def test_a_long_text_needs_no_table_of_words_by_languages(many_languages):
+    alphabets, _, model = many_languages
+    text = f"{prose(3, 90_000, alphabets['l007'])} {prose(4, 2000)} {'abc' * 50_000}"
+    tracemalloc.start()
+    [found] = language.label_texts([text.encode()], model).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found["lang_pred"] == "l007" and peak < 64 * len(text)
