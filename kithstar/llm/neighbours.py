@@ -1,96 +1,50 @@
-"""Nearest neighbours by inner product, from randomly rotated one-bit codes (Gao and Long, 2024).
+"""Nearest neighbours by inner product, from inverted lists of randomly rotated one-bit codes.
 
-Each vector is centred, rotated at random and kept as the signs of its coordinates, with one scalar
-that makes the inner product estimated from the signs unbiased and one that bounds its error. A
-search estimates every score and computes exactly only those whose upper bound reaches the top k.
+Every query first scouts its most promising lists, which gives it one bound for all others: the k-th
+best exact score so far. It then visits only the lists that can reach this bound. There each score
+is estimated from the packed bits, and computed exactly only if its error bound reaches it too.
+
+Lists stand on shelves of bounded size, and queries travel to the shelves. A shelf is shuffled once
+per pass, and not at all if nobody visits it. How much work is saved depends on the data: where the
+vectors have no clusters, neighbours lie in nearly every list.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithstar.functions.numbers import hash_bucket
+from kithstar.llm import one_bit
 from kithstar.llm.batches import limit_arrow_batches
+from kithstar.llm.vector_index import PRODUCTS_AT_ONCE, Lists, OneBitIndex, keyed_vectors
+from kithstar.llm.vectors import by_length, to_matrix
 from kithstar.operators.ranking import top_k_per_group
-from kithstar.sources.scratch import save
+from kithstar.operators.skew import keep_matching, skew_join
+from kithstar.sources.scratch import broadcast_if_few, materialize, save
 
 # Standard errors that an estimate may be off by. A true neighbour on the very edge of the top k is
 # missed about once in 160 times, and nearer ones far less often.
 CONFIDENCE = 2.5
-MIN_BITS = 256
-# How many coordinates of rotated vectors a task holds; its queries take up to a quarter as many.
-TILE_COORDINATES = 1 << 22
-
-_QUERIES_AT_ONCE = 64
-_ROUNDING = 1e-6
-_FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
-
+RECALL = 0.99
+PILOT_QUERIES = 128
+# How many coordinates of rotated vectors stand on one shelf.
+TILE_COORDINATES = 1 << 21
 
-@dataclass(frozen=True)
-class OneBitIndex:
-    """`size` `entries` of (vec_id, vector, code, scale, spread); `rotation` is dimension x bits."""
+_SCOUTED_PER_NEIGHBOUR = 8
+# A shelf with more visitors than this for each of its places is copied to further tasks.
+_VISITORS_PER_PLACE = 8
+_QUERIES_AT_ONCE = 256
+_ENTRIES_AT_ONCE = 1024
+_SHELF = ["length", "shelf"]
+_FOUND = "query string, key string, first_id bigint, score double, reach double"
 
-    entries: DataFrame
-    size: int
-    centre: np.ndarray
-    rotation: np.ndarray
-
-
-def build_index(
-    vectors: DataFrame,
-    vec_id: str = "vec_id",
-    vector: str = "embedding",
-    min_bits: int = MIN_BITS,
-    seed: int = 0,
-) -> OneBitIndex:
-    """Encode every usable vector, with one bit per dimension and at least `min_bits` in all.
-
-    A row takes no part if its integer id is null, or its vector is null, zero, holds a null or
-    non-finite component, or is not of the commonest length. Of several rows with one id, the
-    smallest vector counts. Other columns are ignored, and the index may be empty.
-    """
-    limit_arrow_batches(vectors.sparkSession)
-    usable = save(_usable_vectors(vectors, vec_id, vector))
-    lengths = usable.frame.groupBy(F.size("vector").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    dimension = commonest["length"] if commonest else 1
-    rows = usable.frame.where(F.size("vector") == dimension)
-
-    centre = np.zeros(dimension)
-    means = rows.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col").cast("float"))
-    for position, mean in means.take(dimension):
-        centre[position] = mean
-    bits = 8 * math.ceil(max(dimension, min_bits) / 8)
-    gaussian = np.random.default_rng(seed).standard_normal((bits, dimension))
-    rotation = np.linalg.qr(gaussian).Q.T
-
-    @F.arrow_udf("code binary, scale double, spread double")
-    def encode(batch: pa.Array) -> pa.Array:
-        return _encode(_matrix(batch, dimension), centre, rotation)
-
-    encoded = rows.withColumn("encoded", encode("vector")).select("vec_id", "vector", "encoded.*")
-    entries = save(encoded, replacing=usable)
-    return OneBitIndex(entries.frame, entries.rows, centre, rotation)
-
-
-def write_index(index: OneBitIndex, path: str) -> None:
-    """Store the index in a new folder. Its `axes` come last, so a cut-off index cannot be read."""
-    index.entries.write.parquet(f"{path}/entries")
-    columns = [np.arange(len(index.centre)), index.centre, list(index.rotation)]
-    axes = pa.table(columns, names=["position", "centre", "rotation"])
-    index.entries.sparkSession.createDataFrame(axes).write.parquet(f"{path}/axes")
-
-
-def read_index(spark: SparkSession, path: str) -> OneBitIndex:
-    """An index that `write_index` has stored. Only one row per dimension is collected."""
-    entries = spark.read.parquet(f"{path}/entries")
-    axes = spark.read.parquet(f"{path}/axes").toArrow().sort_by("position")
-    rotation = np.stack(axes["rotation"].to_numpy())
-    return OneBitIndex(entries, entries.count(), axes["centre"].to_numpy(), rotation)
+# Says for queries x lists, given the queries' bounds, which lists to open.
+_Choice = Callable[[Lists, np.ndarray, np.ndarray], np.ndarray]
 
 
 def nearest_neighbours(
@@ -101,115 +55,226 @@ def nearest_neighbours(
     vector: str = "embedding",
     exclude_own: bool = True,
     confidence: float = CONFIDENCE,
+    recall: float = RECALL,
     tile_coordinates: int = TILE_COORDINATES,
+    estimates: Accumulator | None = None,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's k largest inner products that were found.
 
-    Scores are exact, in double precision, and ties go to the smaller id. With fewer than k
-    candidates a query gets them all. Queries follow the rules of `build_index`, and by default
-    never find the entry that has their own id.
+    Scores are exact, in double precision; ties go to the smaller id, nulls last. Queries follow the
+    rules of `build_index`, and every query row gets its own answer, whether its id is null or
+    repeated. Its candidates are all rows of its vector's length, by default less its own row: one
+    with its id and vector. With fewer than k it gets them all.
 
-    Index and queries are both cut into blocks by a hash of the id, and a task takes one block of
-    each. Neither side is broadcast or collected, and a crowd of equal vectors is spread evenly.
+    Up to `PILOT_QUERIES` queries open every list that could hold a neighbour at all. All queries
+    then reach as far as the pilots had to for the share `recall` of their neighbours; at 1, no such
+    list is skipped. `estimates` counts the scores that were estimated.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    centre, rotation = index.centre, index.rotation
-    asked = save(_usable_vectors(queries, vec_id, vector).where(F.size("vector") == len(centre)))
-    block_rows = max(4, tile_coordinates // rotation.shape[1])
-    entry_blocks = max(1, math.ceil(index.size / block_rows))
-    query_blocks = max(1, math.ceil(asked.rows / (block_rows // 4)))
-
-    def own(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    def search(entries: pa.Table, block: pa.Table) -> pa.Table:
-        found = _search_tile(entries, block, centre, rotation, k, confidence, exclude_own)
-        return pa.Table.from_batches(found, _FOUND).combine_chunks()
-
-    left = index.entries.withColumns({"x": own(entry_blocks), "y": every(query_blocks)})
-    right = asked.frame.withColumns({"x": every(entry_blocks), "y": own(query_blocks)})
-    tiles = left.groupBy("x", "y").cogroup(right.groupBy("x", "y"))
-    best_of_tiles = tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    best = top_k_per_group(best_of_tiles, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.withColumnRenamed("place", "rank")
-
-
-def _usable_vectors(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
+    if k < 1 or not 0 < recall <= 1:
+        raise ValueError("k must be at least 1, and recall in (0, 1]")
+    limit_arrow_batches(queries.sparkSession)
+    depth = k + exclude_own
+    search = _Search(index.lists, index.rotation, depth, confidence, tile_coordinates, estimates)
+    shelved = search.shelve(index.entries)
+
+    def promising(lists: Lists, vectors: np.ndarray, _: np.ndarray) -> np.ndarray:
+        along = np.where(lists.sizes > 0, lists.prospects(vectors)[0], -np.inf)
+        order = np.argsort(-along, axis=1)
+        before = np.cumsum(lists.sizes[order], axis=1) - lists.sizes[order]
+        opened = np.empty(order.shape, bool)
+        np.put_along_axis(opened, order, before < _SCOUTED_PER_NEIGHBOUR * depth, axis=1)
+        return opened
+
+    def within(reach: float) -> _Choice:
+        return lambda lists, vectors, bounds: lists.needed_reach(vectors, bounds) <= reach
+
+    asked = keyed_vectors(queries, vec_id, vector).withColumnRenamed("key", "query")
+    distinct = materialize(asked.drop("vec_id").dropDuplicates(["query"]))
+    unbounded = distinct.withColumn("bound", F.lit(-np.inf))
+    scouted = materialize(search.visit(shelved, unbounded, promising))
+    kth = F.when(F.count("*") == depth, F.min("score")).otherwise(-np.inf).alias("bound")
+    bounded = materialize(distinct.join(scouted.groupBy("query").agg(kth), "query"))
+
+    reach = 1.0
+    if recall < 1:
+        pilots = search.visit(shelved, bounded.orderBy("query").limit(PILOT_QUERIES), within(1))
+        enough = F.expr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY greatest(reach, 0))")
+        reach = (pilots.agg(enough).first()[0] or 0) + 1e-9
+    found = search.visit(shelved, bounded, within(reach)).union(scouted).drop("reach").distinct()
+    return _answers(asked, materialize(found), index.members, k, exclude_own)
+
+
+def _answers(
+    asked: DataFrame, found: DataFrame, members: DataFrame, k: int, exclude_own: bool
+) -> DataFrame:
+    """Turn the neighbours of distinct vectors into those of rows."""
+    depth, by_id = k + exclude_own, F.asc_nulls_last("vec_id")
+    rows = top_k_per_group(keep_matching(members, found, "key"), ["key"], [by_id], depth)
+    candidates = skew_join(found, rows.drop("place"), "key")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "key", "vec_id", "score")))
+    lists = top_k_per_group(candidates, ["query"], [F.desc("score"), by_id], depth)
+    lists = lists.groupBy("query").agg(in_order.alias("nearest"))
+
+    def is_own(row: Column) -> Column:
+        return (row["key"] == F.col("query")) & row["vec_id"].eqNullSafe(F.col("query_id"))
+
+    own_place = F.get(F.filter("nearest", is_own), 0)["place"] if exclude_own else F.lit(0)
+    others = F.filter("nearest", lambda row: ~row["place"].eqNullSafe(F.col("own_place")))
     return (
-        rows.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).alias("vector"))
-        .where(F.isnotnull("vec_id") & finite & F.exists("vector", lambda x: x != 0))
-        .groupBy("vec_id")
-        .agg(F.min("vector").alias("vector"))
+        skew_join(asked.select(F.col("vec_id").alias("query_id"), "query"), lists, "query")
+        .withColumn("own_place", own_place)
+        .select("query_id", F.posexplode(F.slice(others, 1, k)))
+        .select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", "col.score")
     )
 
 
-def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(-1, dimension)
-
-
-def _encode(vectors: np.ndarray, centre: np.ndarray, rotation: np.ndarray) -> pa.Array:
-    """Sign bits, the `scale` of their inner products, and its standard error per unit of query."""
-    bits = rotation.shape[1]
-    rotated = (vectors - centre) @ rotation
-    squared, absolute = np.square(rotated).sum(axis=1), np.abs(rotated).sum(axis=1)
-    scale = np.divide(squared, absolute, out=np.zeros_like(squared), where=absolute > 0)
-    spread = np.sqrt(np.maximum(bits * scale**2 - squared, 0) / (bits - 1))
-    spread += _ROUNDING * (np.sqrt(squared) + np.linalg.norm(centre))
-    codes = pa.array(map(bytes, np.packbits(rotated > 0, axis=1)), pa.binary())
-    return pa.StructArray.from_arrays([codes, scale, spread], ["code", "scale", "spread"])
-
-
-def _search_tile(
-    entries: pa.Table,
-    queries: pa.Table,
-    centre: np.ndarray,
-    rotation: np.ndarray,
-    k: int,
-    confidence: float,
-    exclude_own: bool,
-) -> Iterator[pa.RecordBatch]:
-    """Every query's best k among the entries."""
-    if not entries.num_rows:
-        return
-    ids, scale, spread = (entries[name].to_numpy() for name in ("vec_id", "scale", "spread"))
-    originals = _matrix(entries["vector"].combine_chunks(), len(centre))
-    packed = np.frombuffer(b"".join(entries["code"].to_pylist()), np.uint8)
-    signs = np.unpackbits(packed).reshape(len(ids), -1).astype(np.float32) * 2 - 1
-
-    for batch in queries.to_batches(_QUERIES_AT_ONCE):
-        vectors = _matrix(batch["vector"], len(centre))
-        norms = np.linalg.norm(vectors, axis=1)
-        agreements = (vectors @ rotation / norms[:, None]).astype(np.float32) @ signs.T
-        for query_id, query, norm, agreement in zip(
-            batch["vec_id"].to_pylist(), vectors, norms, agreements, strict=True
-        ):
-            upper = centre @ query + norm * (agreement * scale + confidence * spread)
-            if exclude_own:
-                upper[ids == query_id] = -np.inf
-            chosen, scores = _rerank(upper, originals, query, k)
-            best = np.lexsort((ids[chosen], -scores))[:k]
-            columns = [np.full(len(best), query_id), ids[chosen[best]], scores[best]]
-            yield pa.record_batch(columns, schema=_FOUND)
-
-
-def _rerank(
-    upper: np.ndarray, originals: np.ndarray, query: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Score the most promising entries, then all whose bound reaches the k-th of those scores."""
-
-    def exact(rows: np.ndarray) -> np.ndarray:
-        # Summed from left to right, so that equal vectors tie exactly wherever they lie.
-        return np.cumsum(originals[rows] * query, axis=1)[:, -1]
-
-    chosen = upper > -np.inf
-    if np.count_nonzero(chosen) > 2 * k:
-        promising = np.argpartition(upper, -2 * k)[-2 * k :]
-        chosen = upper >= np.sort(exact(promising))[-k]
-        chosen[promising] = True
-    rows = np.flatnonzero(chosen)
-    return rows, exact(rows)
+@dataclass(frozen=True)
+class _Search:
+    """One search's passes over the shelves. Tasks get this object, without the index's tables."""
+
+    lists: dict[int, Lists]
+    rotation: one_bit.Rotation
+    depth: int
+    confidence: float
+    tile_coordinates: int
+    estimates: Accumulator | None
+
+    def shelve(self, entries: DataFrame) -> DataFrame:
+        """Add each entry's `shelf`. Lists stand end to end, so a long one fills several."""
+        layout = [
+            (length, number, int(end - size), int(size), self._places(length))
+            for length, lists in self.lists.items()
+            for number, (end, size) in enumerate(zip(lists.sizes.cumsum(), lists.sizes))
+        ]
+        columns = "length int, list int, start bigint, size bigint, places bigint"
+        spans = broadcast_if_few(entries.sparkSession.createDataFrame(layout, columns), len(layout))
+        shelf = F.floor((F.col("start") + hash_bucket(F.col("size"), "key")) / F.col("places"))
+        placed = entries.join(spans, ["length", "list"])
+        return placed.select(*entries.columns, shelf.alias("shelf"))
+
+    def visit(self, shelved: DataFrame, queries: DataFrame, choose: _Choice) -> DataFrame:
+        """Each (query, length, vector, bound)'s best entries from its bound up, in chosen lists."""
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for length, batch in by_length(batches):
+                if length in self.lists:
+                    yield from self._route(batch, length, choose)
+
+        def search(entries: pa.Table, visitors: pa.Table) -> pa.Table:
+            return _Shelf(self, entries, visitors["length"][0].as_py()).search(visitors)
+
+        layout = f"{queries.schema.toDDL()}, shelf bigint, room bigint, lists array<int>"
+        visits = materialize(queries.mapInArrow(route, layout))
+        lanes = F.ceil(F.count("*") / F.max("room")).alias("lanes")
+        visited = save(visits.groupBy(*_SHELF).agg(lanes))
+        every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+        own_lane = hash_bucket(F.col("lanes"), "query")
+        entries, visitors = (
+            skew_join(rows, visited.join_side, _SHELF).withColumn("lane", lane).drop("lanes")
+            for rows, lane in ((shelved, every_lane), (visits, own_lane))
+        )
+        tiles = entries.groupBy(*_SHELF, "lane").cogroup(visitors.groupBy(*_SHELF, "lane"))
+        best_first = [F.desc("score"), F.asc_nulls_last("first_id"), "key"]
+        found = tiles.applyInArrow(search, _FOUND)
+        return top_k_per_group(found, ["query"], best_first, self.depth).drop("place")
+
+    def _places(self, length: int) -> int:
+        return max(1, self.tile_coordinates // self.rotation.bits(length))
+
+    def _route(
+        self, batch: pa.RecordBatch, length: int, choose: _Choice
+    ) -> Iterator[pa.RecordBatch]:
+        """One row per query and shelf, with the lists to open there."""
+        lists, places = self.lists[length], self._places(length)
+        ends = np.cumsum(lists.sizes)
+        cuts = np.union1d(ends - lists.sizes, np.arange(0, ends[-1], places))
+        cuts = cuts[cuts < ends[-1]]
+        list_of_part, shelf_of_part = np.searchsorted(ends, cuts, side="right"), cuts // places
+
+        at_once = max(1, PRODUCTS_AT_ONCE // max(len(cuts), len(ends), shelf_of_part[-1] * length))
+        for first in range(0, len(batch), at_once):
+            some = batch[first : first + at_once]
+            opened = choose(lists, to_matrix(some["vector"], length), some["bound"].to_numpy())
+            query, part = np.nonzero(opened[:, list_of_part])
+            shelf = shelf_of_part[part]
+            starts = np.flatnonzero(np.diff(query, prepend=-1) | np.diff(shelf, prepend=-1))
+            numbers = list_of_part[part].astype(np.int32)
+            yield (
+                some.take(query[starts])
+                .append_column("shelf", shelf[starts])
+                .append_column("room", np.full(len(starts), _VISITORS_PER_PLACE * places))
+                .append_column("lists", pa.ListArray.from_arrays(np.r_[starts, len(part)], numbers))
+            )
+
+
+class _Shelf:
+    """The entries of one shelf, in the order of their lists."""
+
+    def __init__(self, search: _Search, entries: pa.Table, length: int) -> None:
+        self._search, self._lists, self._length = search, search.lists[length], length
+        self._entries = entries = entries.sort_by("list")
+        self._vectors = to_matrix(entries["vector"], length)
+        words = entries["code"].combine_chunks().flatten().to_numpy()
+        self._codes = words.view(np.uint64).reshape(-1, search.rotation.bits(length) // 64)
+        self._ids = entries["first_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
+        self._numbers, self._along, self._scale, self._spread = (
+            entries[name].to_numpy() for name in ("list", "along", "scale", "spread")
+        )
+
+    def search(self, visitors: pa.Table) -> pa.Table:
+        """Every visitor's best entries in the lists that it opens."""
+        return pa.concat_tables(map(self._search_for, visitors.to_batches(_QUERIES_AT_ONCE)))
+
+    def _search_for(self, visitors: pa.RecordBatch) -> pa.Table:
+        depth, opened = self._search.depth, visitors["lists"]
+        queries, floors = to_matrix(visitors["vector"], self._length), visitors["bound"].to_numpy()
+        rotated, best = self._search.rotation(queries), np.repeat(floors[:, None], depth, axis=1)
+        numbers = opened.flatten().to_numpy()
+        asking = np.repeat(np.arange(len(queries)), opened.value_lengths())
+
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0))]
+        for number in np.unique(numbers):
+            who, one = asking[numbers == number], self._lists[number : number + 1]
+            reach = one.needed_reach(queries[who], floors[who])[:, 0]
+            start, end = np.searchsorted(self._numbers, [number, number + 1])
+            for first in range(start, end, _ENTRIES_AT_ONCE):
+                rows = slice(first, min(first + _ENTRIES_AT_ONCE, end))
+                scores = self._rerank(one, rows, queries[who], rotated[who], best[who])
+                best[who] = _largest(best[who], scores)
+                i, j = np.nonzero((scores >= best[who, :1]) & (scores > -np.inf))
+                found.append((who[i], first + j, scores[i, j], reach[i]))
+
+        query, entry, score, reach = map(np.concatenate, zip(*found, strict=True))
+        order = np.lexsort((self._ids[entry], -score, query))
+        order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < depth]
+        chosen = self._entries.select(["key", "first_id"]).take(entry[order])
+        askers = visitors["query"].take(query[order])
+        columns = [askers, *chosen.columns, score[order], reach[order]]
+        return pa.table(columns, ["query", "key", "first_id", "score", "reach"])
+
+    def _rerank(
+        self, one: Lists, rows: slice, queries: np.ndarray, rotated: np.ndarray, best: np.ndarray
+    ) -> np.ndarray:
+        """Queries x rows of one list: the exact score where the error bound reaches the best."""
+        along = queries @ one.axes.T
+        rest = rotated - along * self._search.rotation(one.axes)
+        estimate = one_bit.sign_products(rest, self._codes[rows]) * self._scale[rows]
+        estimate += along * self._along[rows]
+        deviation = np.linalg.norm(rest, axis=1, keepdims=True) * self._spread[rows]
+        slack = one.slack(np.linalg.norm(queries, axis=1, keepdims=True))
+        error = self._search.confidence * deviation + slack
+        if self._search.estimates is not None:
+            self._search.estimates.add(estimate.size)
+
+        i, j = np.nonzero(estimate + error >= _largest(best, estimate - error)[:, :1])
+        scores, at_once = np.full(estimate.shape, -np.inf), PRODUCTS_AT_ONCE // self._length + 1
+        for first in range(0, len(i), at_once):
+            query, row = i[first : first + at_once], j[first : first + at_once]
+            # Summed from left to right, so that a score is the same wherever it is computed.
+            scores[query, row] = np.cumsum(queries[query] * self._vectors[rows][row], axis=1)[:, -1]
+        return scores
+
+
+def _largest(best: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """Each row's largest values of both, as many as `best` has, with the least of them first."""
+    return np.partition(np.hstack([best, more]), more.shape[1], axis=1)[:, more.shape[1] :]

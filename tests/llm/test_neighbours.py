@@ -1,12 +1,14 @@
 """Nearest neighbours from one-bit codes, against brute force."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from kithstar.llm import neighbours, queries
+from kithstar.llm import neighbours, one_bit, queries
+from kithstar.llm.vector_index import build_index
 from tests.llm.support import table, with_columns_named
 
 VECTORS = "vec_id bigint, embedding array<float>"
@@ -31,58 +33,83 @@ def recall(found, vectors, k):
     return hits / (k * len(found))
 
 
+def by_brute_force(rows, k):
+    for own, (query_id, query) in enumerate(rows):
+        others = [row for at, row in enumerate(rows) if at != own and len(row[1]) == len(query)]
+        scored = [(vec_id, float(np.dot(query, vector))) for vec_id, vector in others]
+        scored.sort(key=lambda one: (-one[1], one[0] is None, one[0] or 0))
+        yield from ((query_id, rank, *one) for rank, one in enumerate(scored[:k], start=1))
+
+
 def test_recall_on_the_embeddings_table(spark, medium_data):
     rows = sorted(table(medium_data, "embeddings"), key=lambda row: row["vec_id"])
-    found = ranked(queries.nearest_embeddings(spark, medium_data))
+    result = queries.nearest_embeddings(spark, medium_data)
+    assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "double"]
+    found = ranked(result)
     assert sorted(found) == [row["vec_id"] for row in rows if row["vec_id"] % 20 == 0]
     assert recall(found, np.array([row["embedding"] for row in rows]), 20) >= 0.98
 
 
-def test_recall_over_many_tiles_of_uncentred_vectors_of_any_length(spark):
+def test_recall_over_many_shelves_of_uncentred_vectors_of_any_norm(spark):
     draw = np.random.default_rng(3)
     vectors = (draw.normal(0.5, 1, (3000, 24)) * draw.lognormal(0, 1, (3000, 1))).astype(np.float32)
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
-    index, asked = neighbours.build_index(rows), rows.where("vec_id < 300")
-    result = neighbours.nearest_neighbours(index, asked, 10, tile_coordinates=2**17)
+    index, asked = build_index(rows), rows.where("vec_id < 300")
+    result = neighbours.nearest_neighbours(index, asked, 10, tile_coordinates=2**13)
     assert recall(ranked(result), vectors.astype(float), 10) >= 0.98
 
 
-def test_estimates_are_unbiased_and_mostly_within_their_bounds(spark):
-    vectors = np.random.default_rng(5).normal(size=(2000, 64)).astype(np.float32)
-    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
-    index = neighbours.build_index(rows)
-    entries = index.entries.orderBy("vec_id").toArrow()
-    packed = np.array([np.frombuffer(code, np.uint8) for code in entries["code"].to_pylist()])
-    assert packed.shape == (2000, neighbours.MIN_BITS // 8)
-
-    query = np.ones(64) / 8
-    signs = np.unpackbits(packed, axis=1) * 2.0 - 1
-    estimates = index.centre @ query + signs @ (query @ index.rotation) * entries["scale"]
-    errors = (estimates - vectors @ query) / entries["spread"]
+def test_doubling_a_clustered_table_less_than_triples_the_estimates(spark):
+    def estimates_for(size):
+        draw = np.random.default_rng(size)
+        vectors = draw.normal(size=(size, 4)) @ np.random.default_rng(0).normal(size=(4, 48))
+        vectors += draw.normal(0, 0.02, vectors.shape)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        rows = spark.createDataFrame(pa.table({"vec_id": range(size), "embedding": list(vectors)}))
+        made, asked = spark.sparkContext.accumulator(0), rows.where("vec_id % 20 = 0")
+        found = ranked(neighbours.nearest_neighbours(build_index(rows), asked, estimates=made))
+        assert len(found) == size // 20 and recall(found, vectors, 20) >= 0.98
+        assert 0 < made.value < 0.2 * size * len(found)
+        return made.value
+
+    assert estimates_for(24_000) < 3 * estimates_for(12_000)
+
+
+def test_estimates_are_unbiased_and_mostly_within_their_bounds():
+    vectors, query = np.random.default_rng(5).normal(size=(2000, 64)), np.ones(64) / 8
+    rotation = one_bit.Rotation()
+    assert rotation(vectors[:9]) @ rotation(vectors).T == pytest.approx(vectors[:9] @ vectors.T)
+    codes, scale, spread = one_bit.encode(rotation(vectors))
+    assert codes.view(np.uint8).shape == (2000, one_bit.MIN_BITS // 8)
+
+    [estimates] = one_bit.sign_products(rotation(query[None]), codes) * scale
+    errors = (estimates - vectors @ query) / spread
     assert abs(errors.mean()) < 0.1
     assert np.mean(np.abs(errors) < neighbours.CONFIDENCE) > 0.97
-    upper = estimates + neighbours.CONFIDENCE * entries["spread"].to_numpy()
+    upper = estimates + neighbours.CONFIDENCE * spread
     assert np.mean(upper >= np.sort(vectors @ query)[-20]) < 0.2
 
 
-def test_odd_vectors_ties_and_clashing_columns(spark):
-    usable = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0]), (1, [-3e38, 0.0])]
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
-    rows = [*usable, (None, [9.0, 9.0]), *enumerate(unusable, start=10)]
-    vectors = with_columns_named(spark.createDataFrame(rows, VECTORS), "vector", "score", "code")
-    found = ranked(neighbours.nearest_neighbours(neighbours.build_index(vectors), vectors))
-    assert sorted(found) == [0, 1, 2, 3]
-    assert found[0] == [(2, 2.0), (3, 2.0), (1, float(np.float32(-3e38)))]
+def test_odd_vectors_ids_lengths_ties_and_clashing_columns(spark):
+    usable = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0]), (2, [9.0, 0.0])]
+    usable += [(1, [-(2.0**127), 0.0]), (None, [2.0, 1.0]), (0, [0.5, -0.0]), (7, [4.0])]
+    usable += [(20, [1.0] * 3), (21, [1.0, 2.0, 3.0])]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
+    rows = [*usable, *enumerate(unusable, start=10)]
+    vectors = with_columns_named(spark.createDataFrame(rows, VECTORS), "vector", "score", "key")
+    found = neighbours.nearest_neighbours(build_index(vectors), vectors, 5).collect()
+    assert Counter(map(tuple, found)) == Counter(by_brute_force(usable, 5))
 
 
-def test_a_crowd_of_equal_vectors_ties_to_the_smaller_ids(spark):
+def test_a_crowd_of_equal_vectors_is_searched_once_and_ties_to_the_smaller_ids(spark):
     vectors = spark.createDataFrame([(n, [0.3, 0.7, 0.1]) for n in range(400)], VECTORS)
-    index, asked = neighbours.build_index(vectors), vectors.where("vec_id = 1")
-    found = ranked(neighbours.nearest_neighbours(index, asked, 3, tile_coordinates=2**15))
-    assert [vec_id for vec_id, _ in found[1]] == [0, 2, 3]
+    made = spark.sparkContext.accumulator(0)
+    found = ranked(neighbours.nearest_neighbours(build_index(vectors), vectors, 3, estimates=made))
+    assert [[vec_id for vec_id, _ in found[query]] for query in (1, 9)] == [[0, 2, 3], [0, 1, 2]]
+    assert (len(found), made.value) == (400, 3)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_candidates_there_are_no_rows(spark, rows):
     vectors = spark.createDataFrame(rows, VECTORS)
-    assert neighbours.nearest_neighbours(neighbours.build_index(vectors), vectors).collect() == []
+    assert neighbours.nearest_neighbours(build_index(vectors), vectors).collect() == []
