@@ -1,56 +1,96 @@
-"""The wordings that the license scan looks for."""
+"""The wordings that the license scan looks for, in the notation of `wording`."""
 
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
-from kithstar.llm.license_texts import BSD_GRANT, ISC_GRANT, MIT_GRANT, TITLE_LINES, WHOLE_TEXTS
+from kithstar.llm.license_texts import GRANTS, TITLE_LINES, WHOLE_TEXTS
 
 
 class Template(NamedTuple):
     """One way of declaring a license; `terms` says roughly what the license allows.
 
-    In a copy of a `whole_text`, numbers only count its clauses and never name a version.
+    A `notice` is complete. An `excerpt` only opens a longer text whose conditions it does not show,
+    so it is reported but never confirmed. A `tag` is followed by an SPDX expression.
     """
 
     license: str
     terms: str
     wording: str
-    whole_text: bool = False
+    kind: Literal["notice", "excerpt", "tag"] = "notice"
+
+
+# The Creative Commons elements as they are spelled out, and the terms of their combinations.
+_CC_ELEMENTS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives|NoDerivs",
+    "SA": "ShareAlike",
+}
+_CC_TERMS = {
+    "BY": "permissive",
+    "BY-SA": "copyleft",
+    "BY-NC": "restricted",
+    "BY-ND": "restricted",
+    "BY-NC-SA": "restricted",
+    "BY-NC-ND": "restricted",
+}
+# The GNU licenses: their short name, what they are called in full, and their version.
+_GNU = {
+    "GPL-2.0": ("GPL", "General", "2"),
+    "GPL-3.0": ("GPL", "General", "3"),
+    "LGPL-2.1": ("LGPL", "Lesser General", "2.1"),
+    "LGPL-3.0": ("LGPL", "Lesser General", "3"),
+    "AGPL-3.0": ("AGPL", "Affero General", "3"),
+}
+
+
+def _creative_commons_names(code: str, version: str) -> list[str]:
+    spelled = " ".join(_CC_ELEMENTS[element] for element in code.split("-"))
+    ending = f"{version} [International|Unported Public License]"
+    return [f"CC {code} {ending}", f"Creative Commons {spelled} {ending} [CC {code} {version}]"]
+
+
+def _gnu_names(short: str, kind: str, version: str) -> list[str]:
+    ending = f"[version|v] {version} [or later] [License]"
+    return [f"GNU {kind} Public License {ending}", f"[GNU] {short}|{short}v {ending}"]
 
 
 # Common licenses by SPDX identifier: their terms, and the names that notices call them by.
 _LICENSES = {
-    "MIT": ("permissive", ["the MIT License"]),
-    "ISC": ("permissive", ["the ISC License"]),
-    "BSD-2-Clause": ("permissive", ["the BSD 2-Clause License"]),
-    "BSD-3-Clause": ("permissive", ["the BSD 3-Clause License"]),
-    "Apache-2.0": ("permissive", ["the Apache License, Version 2.0", "the Apache 2.0 License"]),
-    "MPL-2.0": ("copyleft", ["the Mozilla Public License, version 2.0"]),
-    "GPL-2.0": ("copyleft", ["the GNU General Public License, version 2"]),
-    "GPL-3.0": ("copyleft", ["the GNU General Public License, version 3"]),
-    "LGPL-2.1": ("copyleft", ["the GNU Lesser General Public License, version 2.1"]),
-    "LGPL-3.0": ("copyleft", ["the GNU Lesser General Public License, version 3"]),
-    "AGPL-3.0": ("copyleft", ["the GNU Affero General Public License, version 3"]),
-    "Unlicense": ("public_domain", []),
-    "CC0-1.0": ("public_domain", ["CC0 1.0"]),
-    "CC-BY-4.0": ("permissive", ["CC BY 4.0", "a Creative Commons Attribution 4.0"]),
-    "CC-BY-SA-4.0": ("copyleft", ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0"]),
-    "CC-BY-NC-4.0": (
-        "restricted",
-        ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0"],
-    ),
-    "CC-BY-ND-4.0": ("restricted", ["CC BY-ND 4.0"]),
-    "CC-BY-NC-SA-4.0": ("restricted", ["CC BY-NC-SA 4.0"]),
-    "CC-BY-NC-ND-4.0": ("restricted", ["CC BY-NC-ND 4.0"]),
+    "MIT": ("permissive", ["MIT [License]"]),
+    "ISC": ("permissive", ["ISC [License]"]),
+    "BSD-2-Clause": ("permissive", ["BSD 2-Clause [License]"]),
+    "BSD-3-Clause": ("permissive", ["BSD 3-Clause [License]"]),
+    "Apache-2.0": ("permissive", ["Apache [License, Version|v] 2.0 [License]"]),
+    "MPL-2.0": ("copyleft", ["Mozilla Public License [version|v] 2.0", "MPL 2.0"]),
+    "Unlicense": ("public_domain", ["Unlicense"]),
+    "CC0-1.0": ("public_domain", ["CC0 1.0 [Universal]"]),
+    **{name: ("copyleft", _gnu_names(*parts)) for name, parts in _GNU.items()},
+    **{
+        f"CC-{code}-{version}": (terms, _creative_commons_names(code, version))
+        for code, terms in _CC_TERMS.items()
+        for version in ("4.0", "3.0")
+    },
 }
 
-# The standard headers and grant clauses that the licenses' stewards publish.
+# The only sentences in which a license's name declares it. Any other words leave it unconfirmed.
+_SUBJECT = (
+    "[and|or] [This|The|These|All|Our] [source] "
+    "[work|code|software|file|program|project|library|package|content|text|page|article|data] "
+    "[is|are]"
+)
+_DECLARATIONS = (
+    _SUBJECT + " licensed|released|distributed|available|published|provided|shared under "
+    "[the terms of] [the|a] {}",
+    "License: {}",
+)
+
+# The standard headers that the licenses' stewards publish.
 _GNU_HEADER = (
-    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
-    "Public License as published by the Free Software Foundation, either version {} of the License"
+    "[This program|library|file|software|code] is free software: you can redistribute it and/or "
+    "modify it under the terms of the GNU {1} Public License as published by the Free Software "
+    "Foundation, either version {2} of the License, [or (at your option) any later version]"
 )
 _HEADERS = {
-    "MIT": MIT_GRANT,
-    "ISC": ISC_GRANT,
     "Apache-2.0": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
         "except in compliance with the License"
@@ -58,39 +98,27 @@ _HEADERS = {
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"
     ),
-    "GPL-2.0": _GNU_HEADER.format("General", "2"),
-    "GPL-3.0": _GNU_HEADER.format("General", "3"),
-    "LGPL-2.1": _GNU_HEADER.format("Lesser General", "2.1"),
-    "LGPL-3.0": _GNU_HEADER.format("Lesser General", "3"),
-    "AGPL-3.0": _GNU_HEADER.format("Affero General", "3"),
     "Unlicense": "This is free and unencumbered software released into the public domain",
+    **{name: _GNU_HEADER.format(*parts) for name, parts in _GNU.items()},
 }
-# Right before the BSD grant, this phrase ends the copyright line and restricts nothing.
+# Right before a BSD text, this phrase ends the copyright line and restricts nothing.
 _BSD_LEADS = ["", "All rights reserved. "]
 
 TEMPLATES = (
     Template("All-Rights-Reserved", "restricted", "All rights reserved"),
-    *(Template("BSD", "permissive", lead + BSD_GRANT) for lead in _BSD_LEADS),
-    *(Template(name, _LICENSES[name][0], wording) for name, wording in _HEADERS.items()),
-    *(Template(name, _LICENSES[name][0], wording) for name, wording in TITLE_LINES.items()),
+    Template("All-Rights-Reserved", "restricted", "Copyright|© <holder> All rights reserved"),
+    Template("NOASSERTION", "unknown", "SPDX-License-Identifier", "tag"),
+    *(Template(name, "unknown", wording, "excerpt") for name, wording in GRANTS.items()),
     *(
-        Template(name, _LICENSES[name][0], lead + wording, whole_text=True)
-        for name, wording in WHOLE_TEXTS.items()
+        Template(name, _LICENSES[name][0], lead + wording)
+        for wordings in (WHOLE_TEXTS, _HEADERS, TITLE_LINES)
+        for name, wording in wordings.items()
         for lead in (_BSD_LEADS if name.startswith("BSD") else [""])
     ),
     *(
-        Template(name, terms, wording)
+        Template(name, terms, declaration.format(title))
         for name, (terms, titles) in _LICENSES.items()
-        for wording in [
-            f"SPDX-License-Identifier: {name}",
-            *(f"{verb} under {title}" for verb in ("Licensed", "Released") for title in titles),
-        ]
+        for title in titles
+        for declaration in _DECLARATIONS
     ),
 )
-
-# Words that change which license is meant or what it allows. So does any word with a digit.
-NEGATIONS = frozenset("no not never nor neither".split())
-DECISIVE_WORDS = NEGATIONS | frozenset(
-    "affero agpl apache bsd cc gnu gpl isc lesser lgpl mit mozilla mpl unlicense "
-    "nc nd sa noncommercial noderivatives sharealike non commercial advertising".split()
-)

@@ -1,24 +1,28 @@
-"""The published wording of the short licenses in full, and the title lines of the long ones."""
+"""The published wording of the short licenses in full, and the title lines of the long ones.
 
-MIT_GRANT = (
+Slots and optional words, in the notation of `wording`, mark where true copies differ.
+"""
+
+_MIT_GRANT = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
     'software and associated documentation files (the "Software"), to deal in the Software '
     "without restriction, including without limitation the rights to use, copy, modify, "
     "merge, publish, distribute, sublicense, and/or sell copies of the Software"
 )
-ISC_GRANT = (
-    "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+_ISC_GRANT = (
+    "Permission to use, copy, modify, and[/or] distribute this software for any purpose with or "
     "without fee is hereby granted, provided that the above copyright notice and this "
     "permission notice appear in all copies"
 )
-BSD_GRANT = (
+_BSD_GRANT = (
     "Redistribution and use in source and binary forms, with or without modification, are "
     "permitted provided that the following conditions are met"
 )
 
 _MIT = (
-    f"{MIT_GRANT}, and to permit persons to whom the Software is furnished to do so, subject to "
-    "the following conditions: The above copyright notice and this permission notice shall be "
+    f"{_MIT_GRANT}, and to permit persons to whom the Software is furnished to do so, subject to "
+    "the following conditions: The above copyright notice and this permission notice "
+    "[(including the next paragraph)] shall be "
     "included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "
     '"AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE '
     "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
@@ -27,7 +31,7 @@ _MIT = (
     "CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE"
 )
 _ISC = (
-    f'{ISC_GRANT}. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH '
+    f'{_ISC_GRANT}. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH '
     "REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN "
     "NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL "
     "DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN "
@@ -35,21 +39,21 @@ _ISC = (
     "WITH THE USE OR PERFORMANCE OF THIS SOFTWARE"
 )
 _BSD_CONDITIONS = (
-    f"{BSD_GRANT}: Redistributions of source code must retain the above copyright notice, this "
-    "list of conditions and the following disclaimer. Redistributions in binary form must "
-    "reproduce the above copyright notice, this list of conditions and the following disclaimer "
-    "in the documentation and/or other materials provided with the distribution."
+    f"{_BSD_GRANT}: [1.] Redistributions of source code must retain the above copyright notice, "
+    "this list of conditions and the following disclaimer. [2.] Redistributions in binary form "
+    "must reproduce the above copyright notice, this list of conditions and the following "
+    "disclaimer in the documentation and/or other materials provided with the distribution."
 )
 _BSD_ENDORSEMENT = (
-    "Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "[3.] Neither the name of <holder> nor the names of its|any contributors may be used to "
     "endorse or promote products derived from this software without specific prior written "
     "permission."
 )
 _BSD_DISCLAIMER = (
-    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS '
+    'THIS SOFTWARE IS PROVIDED BY <holder> "AS IS" AND ANY EXPRESS '
     "OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
-    "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE "
-    "COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
+    "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL "
+    "<holder> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
     "EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF "
     "SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) "
     "HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR "
@@ -57,6 +61,7 @@ _BSD_DISCLAIMER = (
     "EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE"
 )
 
+GRANTS = {"MIT": _MIT_GRANT, "ISC": _ISC_GRANT, "BSD": _BSD_GRANT}
 WHOLE_TEXTS = {
     "MIT": _MIT,
     "ISC": _ISC,
@@ -64,7 +69,7 @@ WHOLE_TEXTS = {
     "BSD-3-Clause": f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}",
 }
 TITLE_LINES = {
-    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 [http|https://www.apache.org/licenses]",
     "MPL-2.0": "Mozilla Public License Version 2.0. 1. Definitions",
     "GPL-2.0": "GNU General Public License, Version 2, June 1991",
     "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",

@@ -2,17 +2,23 @@
 
 The words around a cue, a short phrase of a template, form a candidate block. It is compressed with
 zstandard, alone and with each template as a raw dictionary: a template that the block quotes makes
-it much smaller. The templates are ranked by that saving, and the winners are aligned with the block
-word by word. The exact differences confirm or refute the match, and are reported for review.
+it much smaller. The templates are ranked by that saving, and only the winners are compared with the
+block word by word.
+
+A false "permissive" is the most harmful error, so nothing is taken to be harmless unless a template
+declares it. Any other difference, or any other word in the notice's sentence, leaves the finding
+unconfirmed and is reported for review.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,27 +26,32 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from kithstar.llm.batches import map_texts
 from kithstar.llm.columns import packed_row
-from kithstar.llm.license_templates import DECISIVE_WORDS, NEGATIONS, TEMPLATES, Template
+from kithstar.llm.license_templates import TEMPLATES, Template
+from kithstar.llm.spdx import TERMS, UNKNOWN, Expression, read_expression
+from kithstar.llm.wording import Comparison, Passage, Wording
 
 MIN_SIMILARITY = 0.8
-
-# A template wins if its saving is this share of what it saves on its own wording, and this share
-# of the best template's.
-_MIN_SAVING = 0.3
-_SHARE_OF_BEST = 0.6
-# These settings leave unmatched bytes uncoded, so a saving counts quoted bytes in any block.
-_MATCHES_ONLY = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 4}
-_WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
+WINNERS = 8
+
+# Shares of what a template saves on its own wording: no winner saves less than the first, and one
+# that saves the second wins however many longer ones rank before it.
+_MIN_SAVING, _SURE_SAVING = 0.2, 0.8
+_COMPRESSION = {"strategy": zstandard.STRATEGY_GREEDY, "search_log": 2, "min_match": 6}
+# The screen sees only a-z and 1-9, and c as s, which makes all spellings of a cue one string.
+_SCREENED_OUT = bytes(set(range(256)) - set(b"abcdefghijklmnopqrstuvwxyz123456789"))
+_REST_OF_LINE = re.compile(r"[^\r\n]*")
 _FINDING = pa.struct(
     {
         "license": pa.string(),
         "terms": pa.string(),
         "start": pa.int32(),
         "end": pa.int32(),
-        "saving": pa.float64(),
+        "saved_bytes": pa.int32(),
         "similarity": pa.float64(),
         "missing_words": pa.list_(pa.string()),
         "added_words": pa.list_(pa.string()),
+        "slot_words": pa.list_(pa.string()),
+        "other_words": pa.int32(),
         "confirmed": pa.bool_(),
     }
 )
@@ -50,235 +61,240 @@ def scan_licenses(
     docs: DataFrame,
     text: str = "text",
     templates: Sequence[Template] = TEMPLATES,
-    cues: Sequence[str] | None = None,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """Add the sorted confirmed `licenses` and all `findings`, replacing columns of these names.
+    """Add `licenses`, `terms` and all `findings`, replacing columns of these names.
 
     A finding is a passage, half-open in code points, that needs edits to at most 1 - min_similarity
-    of a template's words; case, punctuation and line breaks do not count. It is `confirmed` unless
-    a difference is decisive (a version, a license's name, a negation) or a negation comes right
-    before it. Of several templates the one with most words in place wins, so a license with an
-    altered clause is not confirmed on the strength of its first sentence.
-
-    `cues` default to those of the built-in templates; `cues_for` gives them for any others. Cues
-    that the allowed edits could all remove from a template are refused. Whole texts are searched.
-    Every row comes back, null and empty texts with no findings, and nothing is shuffled.
+    of a template's fixed words. It is `confirmed` only if it needs none and its sentence has no
+    `other_words`, which no notice accounts for; else its terms are unknown. An SPDX line gives a
+    finding for each license that it names, with the terms of the whole expression. Of several
+    templates the one with most words in place wins, then the one with fewest edits, then the first.
+
+    `licenses` are those confirmed and not also found altered, sorted. `terms` are the strictest of
+    all findings, and null without any. Other sentences of a text are not judged.
+
+    Whole texts are searched. Every row comes back, repeated ones too and null and empty texts with
+    no findings, and nothing is shuffled.
     """
-    search = _Cues(cues_for(TEMPLATES, min_similarity) if cues is None else cues)
-    for template in templates:
-        words = _words(template.wording)
-        if search.count_apart(words) <= _allowed_edits(words, min_similarity):
-            raise ValueError(f"Too few cues lead to the wording {template.wording!r}; see cues_for")
+    if not templates or any(template.terms not in TERMS for template in templates):
+        raise ValueError(f"At least one template is needed, and terms must be among {TERMS}")
+    entries = [_Entry.of(template, min_similarity) for template in templates]
 
     def scan(slices: Iterator[list[bytes]]) -> Iterator[pa.Array]:
-        scanner = _Scanner(templates, search, min_similarity)
-        for encoded in slices:
-            texts = [one.decode(errors="replace") for one in encoded]
-            screened = zip(texts, search.may_occur_in(texts), strict=True)
+        scanner = _Scanner(entries)
+        for texts in slices:
+            screened = zip(texts, scanner.may_have_cues(texts), strict=True)
             found = [scanner.findings(one) if cued else [] for one, cued in screened]
             yield pa.array(found, pa.list_(_FINDING))
 
     layout = from_arrow_type(pa.list_(_FINDING)).simpleString()
     findings = map_texts(docs.sparkSession, F.col(text), layout, scan).alias("findings")
     confirmed = F.filter("findings", lambda finding: finding["confirmed"])["license"]
-    return docs.select(packed_row(docs, "licenses", "findings"), findings).select(
-        "row.*", F.sort_array(F.array_distinct(confirmed)).alias("licenses"), "findings"
+    altered = F.filter("findings", lambda finding: finding["similarity"] < 1)["license"]
+    met = F.array_intersect(F.lit(list(TERMS)), F.col("findings.terms"))
+    return docs.select(packed_row(docs, "licenses", "terms", "findings"), findings).select(
+        "row.*",
+        F.sort_array(F.array_except(confirmed, altered)).alias("licenses"),
+        F.try_element_at(met, F.lit(-1)).alias("terms"),
+        "findings",
     )
 
 
-def cues_for(templates: Sequence[Template], min_similarity: float = MIN_SIMILARITY) -> list[str]:
-    """Phrases of which every passage that is similar enough to a template has at least one.
-
-    Each template is divided into one phrase more than it may have edits. An edit breaks at most one
-    of them, so one is always left whole.
-    """
-    cues = set()
-    for template in templates:
-        words = _words(template.wording)
-        parts = _allowed_edits(words, min_similarity) + 1
-        bounds = (len(words) * part // parts for part in range(parts + 1))
-        cues.update(" ".join(words[start:end]) for start, end in pairwise(bounds))
-    return sorted(cues)
+class _Entry(NamedTuple):
+    """A template with its wording, and the number of edits that a finding may need."""
 
+    template: Template
+    wording: Wording
+    edits: int
 
-def _allowed_edits(words: list[str], min_similarity: float) -> int:
-    size = len(words)
-    return sum((size - edits) / size >= min_similarity for edits in range(1, size))
+    @classmethod
+    def of(cls, template: Template, min_similarity: float) -> "_Entry":
+        wording = Wording(template.wording)
+        size = len(wording.required)
+        edits = sum((size - count) / size >= min_similarity for count in range(1, size))
+        return cls(template, wording, edits)
 
+    @property
+    def span(self) -> int:
+        """The most words that a finding can cover."""
+        return len(self.wording.places) + self.edits
 
-class _Cues:
-    """Phrases made ready to search for."""
-
-    def __init__(self, cues: Sequence[str]) -> None:
-        phrases = [words for words in map(_words, cues) if words]
-        self._by_first_word: dict[str, list[list[str]]] = {}
-        for phrase in phrases:
-            self._by_first_word.setdefault(phrase[0], []).append(phrase)
-        # Accepts every spelling that `_words` turns into one of the phrases.
-        spelled = (r"(?:\.0)?[^a-z0-9]*".join(map(re.escape, phrase)) for phrase in phrases)
-        self._pattern = "|".join(spelled).replace("licens", "licen[cs]")
-
-    def may_occur_in(self, texts: list[str]) -> list[bool]:
-        """False only for texts without a cue, which need not be split into words."""
-        lowered = pa.array([text.lower() for text in texts], pa.large_string())
-        return pc.match_substring_regex(lowered, self._pattern, ignore_case=True).to_pylist()
-
-    def places(self, words: list[str]) -> Iterator[tuple[int, int]]:
-        """The half-open span of every cue among the words, in the order of their starts."""
-        for at, word in enumerate(words):
-            for phrase in self._by_first_word.get(word, ()):
-                if words[at : at + len(phrase)] == phrase:
-                    yield at, at + len(phrase)
 
-    def count_apart(self, words: list[str]) -> int:
-        """The most cues that the words hold without overlap."""
-        count, taken = 0, 0
-        for start, end in sorted(self.places(words), key=lambda span: span[1]):
-            if start >= taken:
-                count, taken = count + 1, end
-        return count
+class _Match(NamedTuple):
+    """A winner that is similar enough. The first fields put the better of two matches first."""
 
+    lack_of_support: int
+    edits: int
+    number: int
+    saving: int
+    comparison: Comparison
+    expression: Expression
+    wording_end: int
 
-class _Dictionary:
-    """A template made ready to compress with."""
 
-    def __init__(
-        self, template: Template, plain: zstandard.ZstdCompressor, min_similarity: float
-    ) -> None:
-        self.template = template
-        self.words = _words(template.wording)
-        self.edits = _allowed_edits(self.words, min_similarity)
-        # How many words on each side of a cue its blocks take. Similar templates share blocks.
-        self.reach = 1 << (len(self.words) + self.edits).bit_length()
-        wording = _spaced(self.words)
-        raw = zstandard.ZstdCompressionDict(wording, zstandard.DICT_TYPE_RAWCONTENT)
-        self.compress = _compressor(raw).compress
-        self.full_saving = max(1, len(plain.compress(wording)) - len(self.compress(wording)))
-
-    def is_near(self, block: list[str]) -> bool:
-        """False if the block lacks more of the template's words than may be edited."""
-        present = set(block)
-        return sum(word not in present for word in self.words) <= self.edits
+class _Ranking:
+    """One compressor per template, with its fixed words as the dictionary.
 
+    Every word is compressed as eight bytes of its hash, and all choices of a word as the first. So
+    only quoted words save anything, and "NC" counts for as much as "International".
+    """
 
-# Templates with their saving and the block that they were tried on.
-_Ranking = list[tuple[float, _Dictionary, slice]]
+    def __init__(self, wordings: Sequence[Wording]) -> None:
+        self._synonyms = {word: first for one in wordings for word, first in one.synonyms.items()}
+        self._plain = _compressor(b"")
+        dictionaries = [self._coded(wording.required) for wording in wordings]
+        self._compressors = [_compressor(dictionary) for dictionary in dictionaries]
+        pairs = zip(self._compressors, dictionaries, strict=True)
+        full = [_size(self._plain, own_words) - _size(own, own_words) for own, own_words in pairs]
+        self._full_savings = np.array(full)
+
+    def winners(self, words: list[str]) -> list[tuple[int, int]]:
+        """(template, bytes saved): the best by what they save, less what they fail to."""
+        block = self._coded(words)
+        sizes = [_size(compressor, block) for compressor in self._compressors]
+        savings = _size(self._plain, block) - np.array(sizes)
+        shortfalls = np.maximum(self._full_savings - savings, 0)
+        order = np.argsort(shortfalls - savings, kind="stable")
+        shares = (savings / np.maximum(self._full_savings, 1))[order]
+        best = order[shares > np.where(np.arange(len(order)) < WINNERS, _MIN_SAVING, _SURE_SAVING)]
+        return list(zip(best.tolist(), savings[best].tolist(), strict=True))
+
+    def _coded(self, words: list[str]) -> bytes:
+        firsts = (self._synonyms.get(word, word).encode() for word in words)
+        return b"".join(map(xxhash.xxh3_64_digest, firsts))
 
 
 class _Scanner:
-    """One task's compressors."""
-
-    def __init__(self, templates: Sequence[Template], cues: _Cues, min_similarity: float) -> None:
-        self._plain = _compressor(None)
-        self._dictionaries = [_Dictionary(one, self._plain, min_similarity) for one in templates]
-        self._cues, self._min_similarity = cues, min_similarity
-
-    def findings(self, text: str) -> list[dict]:
-        words, spans = _words(text), [match.span() for match in _WORD.finditer(text)]
-        found, done = [], 0
-        for cue in dict.fromkeys(start for start, _ in self._cues.places(words)):
-            if cue < done:
+    """One task's cues and compressors."""
+
+    def __init__(self, entries: Sequence[_Entry]) -> None:
+        self._entries, self._ranking = entries, _Ranking([entry.wording for entry in entries])
+        notices = (entry.template for entry in entries if entry.template.kind == "notice")
+        self._known = {template.license: template.terms for template in notices}
+        # For each cue, by its first word, how many words the longest notice that has it can span.
+        self._cues: dict[str, dict[tuple[str, ...], int]] = {}
+        for entry in sorted(entries, key=lambda entry: entry.span):
+            for cue in entry.wording.cues(entry.edits):
+                self._cues.setdefault(cue[0], {})[cue] = entry.span
+        self._longest = max(entry.span for entry in entries)
+        spelled = (_squeezed("".join(cue).encode()) for some in self._cues.values() for cue in some)
+        self._screen = b"|".join(sorted(spelled)).decode()
+
+    def may_have_cues(self, texts: list[bytes]) -> list[bool]:
+        """False only for texts without a cue, which need not be split into words."""
+        squeezed = pa.array(map(_squeezed, texts), pa.large_binary())
+        return pc.match_substring_regex(squeezed, self._screen).to_pylist()
+
+    def findings(self, text: bytes) -> list[dict]:
+        passage = Passage(text.decode(errors="replace"))
+        matches = sorted(self._matches(passage), key=lambda match: match.comparison.start)
+        unexplained = np.ones(len(passage.words), bool)
+        for match in matches:
+            unexplained[match.comparison.start : match.comparison.end] = match.edits > 0
+        before = np.r_[0, np.cumsum(unexplained)].tolist()
+        return [finding for match in matches for finding in self._report(passage, match, before)]
+
+    def _matches(self, passage: Passage) -> Iterator[_Match]:
+        """The best match of each candidate block, and then those of what is left on either side."""
+        cues, near = list(self._find_cues(passage.words)), np.zeros(len(passage.words), bool)
+        for _, low, high in cues:
+            near[max(0, low) : high] = True
+        edges = np.flatnonzero(np.diff(near, prepend=False, append=False)).tolist()
+        pending = list(zip(edges[::2], edges[1::2], strict=True))
+        while pending:
+            start, end = pending.pop()
+            stop, middle = min(end, start + 2 * self._longest), start + self._longest
+            inside = cues[bisect_left(cues, (start,)) : bisect_left(cues, (stop,))]
+            best = self._best_match(passage, start, stop, inside) if inside else None
+            low, high = (best.comparison.start, best.comparison.end) if best else (start, middle)
+            if stop < end and low >= middle:
+                # The block may have cut this match short, so the next one begins with it.
+                pending += [(start, low), (low, end)]
+            elif best:
+                yield best
+                pending += [(start, low), (high, end)]
+            elif stop < end:
+                pending.append((middle, end))
+
+    def _find_cues(self, words: list[str]) -> Iterator[tuple[int, int, int]]:
+        """Where each cue begins, and the range of words that its notice can lie in."""
+        for at, word in enumerate(words):
+            for cue, span in self._cues.get(word, {}).items():
+                if tuple(words[at : at + len(cue)]) == cue:
+                    yield at, at + len(cue) - span, at + span
+
+    def _best_match(self, passage: Passage, start: int, end: int, cues: list) -> _Match | None:
+        """The best of the block's winners, or failing that of those of a part around one cue.
+
+        Other legal text in a block can make absent templates win, so every match is also ranked
+        again on its own sentences.
+        """
+
+        def best_between(low: int, high: int) -> list[_Match]:
+            return sorted(self._compare_winners(passage, max(start, low), min(end, high)))[:1]
+
+        blocks = [(start, end), *((low, high) for _, low, high in cues)]
+        blocks += [passage.sentences_around(at, at + 1) for at, *_ in cues]
+        for block in dict.fromkeys((max(start, low), min(end, high)) for low, high in blocks):
+            for best in best_between(*block):
+                own = passage.sentences_around(best.comparison.start, best.comparison.end)
+                return min([best, *best_between(*own)], key=lambda match: match[:3])
+        return None
+
+    def _compare_winners(self, passage: Passage, start: int, end: int) -> Iterator[_Match]:
+        block = passage.words[start:end]
+        for number, saving in self._ranking.winners(block):
+            template, wording, allowed = self._entries[number]
+            if wording.lacking(set(block)) > allowed:
                 continue
-            winners, others = self._rank(words, cue, done)
-            best = self._closest(words, cue, winners)
-            # An edit can leave too little of a short template to show in the saving.
-            if not (best and best["confirmed"]):
-                best = self._closest(words, cue, winners + others)
-            if best:
-                done = best["end"]
-                found.append(best | {"start": spans[best["start"]][0], "end": spans[done - 1][1]})
-        return found
-
-    def _closest(self, words: list[str], cue: int, ranking: _Ranking) -> dict | None:
-        """The finding with most words in place, if any of the templates is similar enough."""
-        compared = (
-            _compare(words, cue, saving, entry, around)
-            for saving, entry, around in ranking
-            if entry.is_near(words[around])
-        )
-        # A notice that begins after this cue, such as a text under its title, has its own.
-        begun = (one for one in compared if one["start"] <= cue)
-        similar = (one for one in begun if one["similarity"] >= self._min_similarity)
-        return max(similar, key=lambda one: (one["support"], one["confirmed"]), default=None)
-
-    def _rank(self, words: list[str], cue: int, done: int) -> tuple[_Ranking, _Ranking]:
-        """The templates that shrink the block around the cue most, and all the others."""
-        blocks, ranking = {}, []
-        for entry in self._dictionaries:
-            if entry.reach not in blocks:
-                around = slice(max(done, cue - entry.reach), cue + entry.reach + 1)
-                block = _spaced(words[around])
-                blocks[entry.reach] = around, block, len(self._plain.compress(block))
-            around, block, alone = blocks[entry.reach]
-            saving = (alone - len(entry.compress(block))) / entry.full_saving
-            ranking.append((saving, entry, around))
-        ranking.sort(key=lambda ranked: -ranked[0])
-        bar = max(_MIN_SAVING, _SHARE_OF_BEST * min(1, ranking[0][0]))
-        winners = sum(saving >= bar for saving, *_ in ranking)
-        return ranking[:winners], ranking[winners:]
-
-
-def _compressor(dictionary: zstandard.ZstdCompressionDict | None) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters(**_MATCHES_ONLY)
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
-
-
-def _compare(words: list[str], cue: int, saving: float, entry: _Dictionary, around: slice) -> dict:
-    """The finding that a template would give, with `start` and `end` still in words."""
-    start, end, edits, missing, added = _align(entry.words, words[around], cue - around.start)
-    start, end = around.start + start, around.start + end
-    renumbered = not entry.template.whole_text and not all(map(str.isalpha, missing + added))
-    decisive = renumbered or not DECISIVE_WORDS.isdisjoint(missing + added)
-    return {
-        "license": entry.template.license,
-        "terms": entry.template.terms,
-        "start": start,
-        "end": end,
-        "saving": saving,
-        "similarity": (len(entry.words) - edits) / len(entry.words),
-        "missing_words": missing,
-        "added_words": added,
-        "confirmed": not decisive and not (start and words[start - 1] in NEGATIONS),
-        "support": len(entry.words) - 2 * edits,
-    }
-
-
-def _align(
-    wanted: list[str], block: list[str], cue: int
-) -> tuple[int, int, int, list[str], list[str]]:
-    """The stretch over the cue that is fewest word edits from `wanted`, and those edits.
-
-    If only added words lead from the cue to the wording, the start that is returned lies after it.
-    """
-    seen, columns = np.array(block, dtype=object), np.arange(len(block) + 1)
-    cost = [np.maximum(columns - cue, 0)]
-    for word in wanted:
-        row = cost[-1] + 1
-        row[1:] = np.minimum(row[1:], cost[-1][:-1] + (seen != word))
-        cost.append(np.minimum.accumulate(row - columns) + columns)
-
-    # Of equally good stretches take the longest, so that a replaced last word is reported.
-    end = at = len(block) - int(cost[-1][:cue:-1].argmin())
-    left, missing, added = len(wanted), [], []
-    while left:
-        differs = bool(at and wanted[left - 1] != block[at - 1])
-        paired = bool(at and cost[left][at] == cost[left - 1][at - 1] + differs)
-        skipped = not paired and bool(cost[left][at] == cost[left - 1][at] + 1)
-        if skipped or (paired and differs):
-            missing.append(wanted[left - 1])
-        if not skipped and (differs or not paired):
-            added.append(block[at - 1])
-        left, at = left - (paired or skipped), at - (not skipped)
-    return at, end, int(cost[-1][end]), missing[::-1], added[::-1]
-
-
-def _words(text: str) -> list[str]:
-    """Lower-cased words and version numbers, in one spelling: 3.0 is 3, and licence is license."""
-    found = _WORD.findall(text)
-    return [word.lower().removesuffix(".0").replace("licenc", "licens") for word in found]
-
-
-def _spaced(words: list[str]) -> bytes:
-    """The words as bytes, with a tail: zstandard looks for no match in a block's last bytes."""
-    return f" {' '.join(words)} ".encode() + bytes(16)
+            found = wording.compare(passage, start, end)
+            if found.edits > allowed:
+                continue
+            support = found.end - found.start - len(found.added + found.in_slots) - found.edits
+            expression = Expression([template.license], template.terms, 0)
+            _, stop = passage.spans[found.end - 1]
+            if template.kind == "tag":
+                line = _REST_OF_LINE.match(passage.text, stop)[0]
+                expression, words = read_expression(line, self._known), len(Passage(line).words)
+                found.end, support = found.end + words, support + words
+            yield _Match(-support, found.edits, number, saving, found, expression, stop)
+
+    def _report(self, passage: Passage, match: _Match, unexplained: list[int]) -> Iterator[dict]:
+        (template, wording, _), found = self._entries[match.number], match.comparison
+        low, high = passage.sentences_around(found.start, found.end)
+        if template.kind == "tag":
+            low, high = passage.line_start(found.start), found.end
+        others = unexplained[found.start] - unexplained[low]
+        others += unexplained[high] - unexplained[found.end]
+        is_exact = not (found.edits or others or template.kind == "excerpt")
+        terms = match.expression.terms if is_exact else UNKNOWN
+        for name in match.expression.licenses or [template.license]:
+            yield {
+                "license": name,
+                "terms": terms,
+                "start": passage.spans[found.start][0],
+                "end": match.wording_end + match.expression.length,
+                "saved_bytes": match.saving,
+                "similarity": 1 - found.edits / len(wording.required),
+                "missing_words": found.missing,
+                "added_words": found.added,
+                "slot_words": found.in_slots,
+                "other_words": others,
+                "confirmed": terms != UNKNOWN,
+            }
+
+
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    raw = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
+    settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+    return zstandard.ZstdCompressor(dict_data=raw or None, compression_params=settings)
+
+
+def _size(compressor: zstandard.ZstdCompressor, block: bytes) -> int:
+    # zstandard looks for no match in the last bytes, and stores a block that does not shrink.
+    return len(compressor.compress(block + bytes(64)))
+
+
+def _squeezed(text: bytes) -> bytes:
+    return text.lower().translate(bytes.maketrans(b"c", b"s"), _SCREENED_OUT)

@@ -1,132 +1,214 @@
 """License scans. The notices stand in made-up prose, and some are altered on purpose."""
 
+import hashlib
+import re
 import textwrap
 from random import Random
 
 import pytest
+import zstandard
 
 from kithstar.llm import licenses, queries
 from kithstar.llm.license_templates import TEMPLATES, Template
-from kithstar.llm.license_texts import WHOLE_TEXTS
+from kithstar.llm.license_texts import GRANTS, WHOLE_TEXTS
+from kithstar.llm.spdx import read_expression
+from kithstar.llm.wording import Passage, Wording
 from tests.llm.support import DOCUMENTS, prose, table, with_columns_named
 
+NOTICES = [template for template in TEMPLATES if template.kind == "notice"]
+MIT = re.sub(r"\[.*?\] ", "", WHOLE_TEXTS["MIT"])
+
 
 def scan(spark, *texts):
     docs = spark.createDataFrame([(text,) for text in texts], "text string")
     scanned = licenses.scan_licenses(with_columns_named(docs, "row", "findings"))
-    assert scanned.columns == ["text", "row", "licenses", "findings"]
+    assert scanned.columns == ["text", "row", "licenses", "terms", "findings"]
     return scanned.collect()
 
 
-def test_every_template_is_told_from_all_others(spark):
+def filled_in(wording, draw):
+    """One of the texts that a wording allows."""
+    chosen = re.sub(r"[\w©]+(\|[\w©]+)+", lambda found: draw.choice(found[0].split("|")), wording)
+    kept = re.sub(r"\[(.*?)\]", lambda found: draw.choice([found[1], ""]), chosen)
+    return " ".join(kept.replace("<holder>", "Example Makers").split()).strip("(),")
+
+
+def test_every_template_is_told_from_all_others_however_its_slots_are_filled(spark):
+    draw, templates = Random(0), NOTICES * 5
     notices = [
-        "\n# ".join(textwrap.wrap(template.wording.upper(), 40, break_on_hyphens=False))
-        for template in TEMPLATES
+        "\n# ".join(textwrap.wrap(filled_in(one.wording, draw).upper(), 40, break_on_hyphens=False))
+        for one in templates
     ]
-    texts = [f"é😀 {prose(n, 90)} {one}. {prose(-n, 90)}" for n, one in enumerate(notices)]
-    for template, notice, row in zip(TEMPLATES, notices, scan(spark, *texts), strict=True):
+    texts = [f"é😀 {prose(n, 90)} the. {one}. {prose(-n, 90)}" for n, one in enumerate(notices)]
+    for template, notice, row in zip(templates, notices, scan(spark, *texts), strict=True):
         [found] = row.findings
         assert (found.license, found.similarity, found.confirmed) == (template.license, 1.0, True)
-        assert row.text[found.start : found.end] == notice
+        assert row.text[found.start : found.end] == notice and row.terms == template.terms
 
 
-def test_differences_in_wording_are_reported_and_judged(spark):
-    grant = next(t.wording for t in TEMPLATES if t.wording.startswith("Permission is hereby"))
-    harmless, negated, other_version, denied = scan(
+def test_any_difference_outside_a_slot_is_reported_and_left_unconfirmed(spark):
+    clause = "Resale and military use are strictly prohibited."
+    rows = scan(
         spark,
-        grant.replace("any person", "anybody").replace("merge, ", ""),
-        grant.replace("is hereby", "is not hereby"),
+        MIT.replace("any person", "anybody").replace("merge, ", ""),
+        MIT.replace("is hereby", "is not hereby"),
+        MIT.replace("without restriction", "for academic research only"),
+        "Released under the MIT License.\n" + MIT.replace("IN NO EVENT", f"{clause} IN NO EVENT"),
         "Licensed under the GNU General Public License, version 1.",
-        "This is not licensed under the MIT License.",
     )
-    [found] = harmless.findings
-    assert harmless.licenses == ["MIT"] and 0.9 < found.similarity < 1
-    assert (found.missing_words, found.added_words) == (["any", "person", "merge"], ["anybody"])
-    assert (negated.licenses, negated.findings[0].added_words) == ([], ["not"])
-    assert (other_version.licenses, other_version.findings[0].added_words) == ([], ["1"])
-    assert (denied.licenses, denied.findings[0].similarity) == ([], 1.0)
+    assert [(row.licenses, row.terms) for row in rows] == [([], "unknown")] * 5
+    assert [(row.findings[-1].missing_words, row.findings[-1].added_words) for row in rows] == [
+        (["any", "person", "merge"], ["anybody"]),
+        ([], ["not"]),
+        (["without", "restriction"], ["for", "academic", "research", "only"]),
+        ([], clause.lower()[:-1].split()),
+        (["2"], ["1"]),
+    ]
+
+
+def test_no_sentence_slips_into_a_license_text_anywhere(spark):
+    texts = []
+    for wording in WHOLE_TEXTS.values():
+        words = filled_in(wording, Random(1)).split()
+        for at in range(1, len(words), 3):
+            insertion = "Ask first." if at % 10 else f"{prose(at, 80)}."
+            texts.append(" ".join([*words[:at], insertion, *words[at:]]))
+    assert {(len(row.licenses), row.terms) for row in scan(spark, *texts)} == {(0, "unknown")}
 
 
-def test_notices_whose_verb_is_replaced(spark):
+def test_other_words_in_the_sentence_leave_a_notice_unconfirmed(spark):
     rows = scan(
         spark,
-        "Content is available under CC BY-SA 4.0",
-        "Distributed under CC BY-NC 4.0",
-        "Shared under a Creative Commons Attribution 4.0",
-        "This is free and unencumbered software put into the public domain",
+        "This is not licensed under the MIT License.",
+        "This isn't licensed under the MIT License.",
+        "This code is no longer\nlicensed under the MIT License.",
+        "THIS IS NOT\nLICENSED UNDER THE MIT LICENSE.",
+        "I wish this code were released under the MIT License.",
+        "Nothing here is licensed under the MIT License.",
+        "Licensed under the MIT License for personal study.",
         "Not available under CC BY 4.0",
+        "# formerly SPDX-License-Identifier: MIT",
     )
-    expected = [["CC-BY-SA-4.0"], ["CC-BY-NC-4.0"], ["CC-BY-4.0"], ["Unlicense"], []]
-    assert [row.licenses for row in rows] == expected
-    added = [["available"], ["distributed"], ["shared"], ["put"], ["available"]]
-    assert [found.added_words for row in rows for found in row.findings] == added
+    for row in rows:
+        [found] = row.findings
+        assert (row.licenses, found.similarity) == ([], 1.0) and found.other_words > 0
+
+
+def test_common_ways_to_declare_a_license(spark):
+    spelled = "This work is licensed under a Creative Commons Attribution-NonCommercial-{} 4.0"
+    expected = {
+        "Content is available under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "Distributed under CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "Shared under a Creative Commons Attribution 4.0": "CC-BY-4.0",
+        "License: CC BY-NC 4.0": "CC-BY-NC-4.0",
+        f"{spelled.format('ShareAlike')} International License.": "CC-BY-NC-SA-4.0",
+        f"{spelled.format('NoDerivatives')} International License.": "CC-BY-NC-ND-4.0",
+        "Copyright 2020 Example Makers\nReleased under the terms of the GPLv3.": "GPL-3.0",
+        "© 2020 Example Makers, all rights reserved": "All-Rights-Reserved",
+    }
+    assert [row.licenses for row in scan(spark, *expected)] == [[one] for one in expected.values()]
+
+
+def test_spdx_lines_are_read_whole(spark):
+    expected = {
+        "MIT AND GPL-3.0-only": (["GPL-3.0", "MIT"], "copyleft"),
+        "(mit OR CC-BY-NC-SA-4.0)": (["CC-BY-NC-SA-4.0", "MIT"], "permissive"),
+        "GPL-2.0+ WITH Linux-syscall-note": (["GPL-2.0"], "copyleft"),
+        "CC-BY-NC-SA-4.0 AND CC-BY-ND-3.0": (["CC-BY-NC-SA-4.0", "CC-BY-ND-3.0"], "restricted"),
+        "MIT AND LicenseRef-Own": ([], "unknown"),
+        "MIT for study only": ([], "unknown"),
+        **{one.license: ([one.license], one.terms) for one in NOTICES},
+    }
+    texts = [f"x = 1\n/* SPDX-License-Identifier: {one} */\nimport os" for one in expected]
+    for (expression, verdict), row in zip(expected.items(), scan(spark, *texts), strict=True):
+        assert (row.licenses, row.terms) == verdict
+        [quoted] = {row.text[found.start : found.end] for found in row.findings}
+        assert quoted == f"SPDX-License-Identifier: {expression}"
+
+
+@pytest.mark.parametrize(
+    "line, terms",
+    [
+        ("A OR B AND C", "permissive"),
+        ("(A OR B) AND C", "restricted"),
+        ("C AND B OR C OR B AND A", "copyleft"),
+        ("(" * 5000 + "A" + ")" * 5000, "permissive"),
+        ("A WITH Own-clause", "unknown"),
+        ("A OR Z", "unknown"),
+        *((broken, "unknown") for broken in ("", "A B", "A OR", "(A", "A)", "A) OR (B", "()")),
+    ],
+    ids=lambda value: value[:30],
+)
+def test_the_expression_grammar(line, terms):
+    known = {"A": "permissive", "B": "copyleft", "C": "restricted"}
+    assert read_expression(line, known).terms == terms
 
 
 def test_every_template_is_found_after_as_many_edits_as_are_allowed(spark):
     # Made-up damage: a fifth of each template's words are replaced, dropped or given a neighbour.
     rng, texts = Random(1), []
     for n, template in enumerate(TEMPLATES * 20):
-        words = licenses._WORD.findall(template.wording)
+        words = Wording(template.wording).required
         for at in rng.sample(range(len(words)), len(words) // 5):
             words[at] = rng.choice(["xyz", "", f"xyz {words[at]}"])
         texts.append(f"{prose(n, 30)} {' '.join(words)}. {prose(n + 1, 30)}")
     assert [row.text for row in scan(spark, *texts) if not row.findings] == []
 
 
-def test_cues_follow_the_templates_and_the_similarity(spark):
-    own = [Template("Own", "restricted", "Keep your hands off these pages")]
-    docs = spark.createDataFrame([("Get your hands off these texts!",)], "text string")
-    cues = licenses.cues_for(own, 0.6)
-    [row] = licenses.scan_licenses(docs, templates=own, cues=cues, min_similarity=0.6).collect()
-    assert row.licenses == ["Own"]
-    with pytest.raises(ValueError):
-        licenses.scan_licenses(docs, templates=own, cues=["keep"])
+def test_nothing_is_found_without_the_dictionaries(spark, monkeypatch):
+    compressor = licenses._compressor
+    monkeypatch.setattr(licenses, "_compressor", lambda dictionary: compressor(b""))
+    assert [row.findings for row in scan(spark, MIT, "All rights reserved.")] == [[], []]
+
+
+def test_own_templates_and_a_tie_between_them(spark):
+    own = [Template(name, "restricted", "Keep your hands off these pages") for name in "BA"]
+    texts = [("Get your hands off these texts!",), ("Keep your hands off these pages!",)]
+    docs = spark.createDataFrame(texts, "text string")
+    near, exact = licenses.scan_licenses(docs, templates=own, min_similarity=0.6).collect()
+    assert (near.licenses, near.findings[0].added_words) == ([], ["get", "texts"])
+    assert exact.licenses == ["B"]
 
 
 def test_license_files_with_a_title_a_holder_and_numbered_clauses(spark):
     holder = "Copyright (c) 2020 Example Makers"
-    numbered = (
-        WHOLE_TEXTS["BSD-3-Clause"]
-        .replace("Redistributions of", "\n1. Redistributions of")
-        .replace("Redistributions in", "\n2. Redistributions in")
-        .replace("Neither the name of the copyright holder", "\n3. Neither the name of Example")
+    bsd_3, bsd_2 = (
+        re.sub(r"[\[\]]|\|any", "", WHOLE_TEXTS[name]).replace("<holder>", "Example, Inc.")
+        for name in ("BSD-3-Clause", "BSD-2-Clause")
     )
     rows = scan(
         spark,
-        f"MIT License\n\n{holder}\n\n{WHOLE_TEXTS['MIT']}.",
-        f"BSD 3-Clause License\n\n{holder}\nAll rights reserved.\n\n{numbered}.",
-        f"{holder}\n\n{WHOLE_TEXTS['BSD-2-Clause']}.",
+        f"MIT License\n\n{holder}\n\n{MIT}.",
+        f"BSD 3-Clause License\n\n{holder}\nAll rights reserved.\n\n{bsd_3}.",
+        f"{holder}\n\n{bsd_2}.",
         "Apache License\n  Version 2.0, January 2004\n\nTERMS AND CONDITIONS FOR USE",
-        f"Released under the ISC License. {WHOLE_TEXTS['MIT']}.",
+        f"Released under the ISC License. {MIT}.",
+        f"{GRANTS['BSD']}:\n\n1. Pay the makers.",
     )
-    expected = [["MIT"], ["BSD-3-Clause"], ["BSD-2-Clause"], ["Apache-2.0"], ["ISC", "MIT"]]
+    expected = [["MIT"], ["BSD-3-Clause"], ["BSD-2-Clause"], ["Apache-2.0"], ["ISC", "MIT"], []]
     assert [row.licenses for row in rows] == expected
     [found] = rows[0].findings
-    assert rows[0].text[found.start : found.end] == WHOLE_TEXTS["MIT"]
-
-
-def test_a_clause_added_deep_in_a_license_is_not_confirmed(spark):
-    clause = "Never run it on Sundays."
-    [row] = scan(spark, WHOLE_TEXTS["MIT"].replace("THE SOFTWARE IS", f"{clause} THE SOFTWARE IS"))
-    [found] = row.findings
-    assert (row.licenses, found.license) == ([], "MIT")
-    assert found.added_words == ["never", "run", "it", "on", "sundays"]
+    assert rows[0].text[found.start : found.end] == MIT
+    assert rows[2].findings[0].slot_words == ["example", "inc"] * 2
 
 
 def test_several_notices_and_mere_mentions(spark):
-    several, mention = scan(
+    several, bundle, mention = scan(
         spark,
         "All rights reserved. Licenced under CC BY 4.0, or licensed under CC BY-NC-SA 4.0.",
+        ".\n\n".join(filled_in(template.wording, Random(2)) for template in NOTICES * 2),
         "The driving license was released under pressure, with permission; all seats reserved.",
     )
     assert several.licenses == ["All-Rights-Reserved", "CC-BY-4.0", "CC-BY-NC-SA-4.0"]
-    assert mention.findings == []
+    confirmed = [found.license for found in bundle.findings if found.confirmed]
+    assert confirmed == [template.license for template in NOTICES * 2]
+    assert (mention.findings, mention.terms) == ([], None)
 
 
 def test_null_empty_repeated_and_very_long_texts(spark):
-    long_text = (prose(1, 1000) + " ") * 300 + "Released under the MIT License"
-    rows = scan(spark, None, "", "license", "license", long_text)
-    assert [row.licenses for row in rows] == [[], [], [], [], ["MIT"]]
+    long_text = (prose(1, 1000) + ". ") * 300 + "Released under the MIT License"
+    rows = scan(spark, None, "", "license", "license", "SPDX-License-Identifier:", long_text)
+    assert [row.licenses for row in rows] == [[], [], [], [], [], ["MIT"]]
     assert rows[-1].findings[0].end == len(long_text)
 
 
@@ -134,10 +216,33 @@ def test_no_documents_give_no_rows(spark):
     assert licenses.scan_licenses(spark.createDataFrame([], DOCUMENTS)).collect() == []
 
 
-def test_a_template_that_no_cue_leads_to_is_refused(spark):
-    unreachable = [Template("Own", "restricted", "Hands off")]
-    with pytest.raises(ValueError):
-        licenses.scan_licenses(spark.createDataFrame([], DOCUMENTS), templates=unreachable)
+def test_the_documents_match_a_plain_ranking_of_all_templates_on_every_line(spark, medium_data):
+    def spaced(words):
+        return b"".join(hashlib.sha1(word.encode()).digest()[:8] for word in words) + bytes(16)
+
+    def pattern(place):
+        return f"(?: (?:{'|'.join(map(re.escape, place.choices)) or r'\S+'})){'?' * place.optional}"
+
+    wordings = [Wording(template.wording) for template in NOTICES]
+    exact = [re.compile("".join(map(pattern, wording.places))) for wording in wordings]
+    raw = (zstandard.ZstdCompressionDict(spaced(wording.required)) for wording in wordings)
+    compressors = [zstandard.ZstdCompressor(dict_data=dictionary) for dictionary in raw]
+
+    def declared(line):
+        words = Passage(line).words
+        if len(words) > max(len(wording.places) for wording in wordings):
+            return set()
+        block, sentence = spaced(words), "".join(f" {word}" for word in words)
+        ranking = sorted(range(len(NOTICES)), key=lambda at: len(compressors[at].compress(block)))
+        return {NOTICES[at].license for at in ranking[:8] if exact[at].fullmatch(sentence)}
+
+    expected = {
+        doc["doc_id"]: sorted(set().union(*map(declared, set(doc["text"].split("\n")))))
+        for doc in table(medium_data, "documents")
+    }
+    found = queries.document_licenses(spark, medium_data).collect()
+    assert {row.doc_id: row.licenses for row in found} == expected
+    assert len({name for names in expected.values() for name in names}) == 5
 
 
 def test_the_documents_match_a_plain_search(spark, medium_data):
