@@ -4,7 +4,8 @@ Each rule has a few candidate cutoffs. In every stratum, each combination of the
 binomial test on a labelled holdout: is its rate of false rejections below the accepted risk? The
 level is divided by the number of all tests (Bonferroni), so every combination that passes is safe
 at once, and the most useful one can be picked freely (Angelopoulos et al., Learn then Test, 2021).
-Only built-in Spark functions are used.
+The test assumes independent trials, so equal texts count as one. A share of the labels is kept out
+of the calibration to measure the cutoffs on. Only built-in Spark functions are used.
 """
 
 import math
@@ -16,6 +17,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithstar.functions.numbers import hash_uniform
 from kithstar.llm.columns import WORD, let, or_empty, packed_row
 from kithstar.llm.distributions import binomial_quantile
 from kithstar.operators.skew import skew_join
@@ -25,6 +27,7 @@ SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
+EVALUATION_SHARE = 0.2
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 
@@ -56,7 +59,7 @@ RULES = (
 
 
 def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the `MEASURES` of each whole text and `base_failed`, replacing columns of these names.
+    """Add each whole text's `MEASURES`, `base_failed` and `text_hash`, replacing such columns.
 
     Words are runs between ASCII white space. `n_lines` counts lines that have a word, `n_dup_lines`
     those equal to an earlier one, and `n_repeat_words` the words in any five-word window that the
@@ -80,11 +83,12 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     all_words = F.regexp_extract_all(whole, F.lit(WORD), 0)
     worded_lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD))
     measures = let(all_words, lambda words: let(worded_lines, lambda lines: counts(words, lines)))
-    measured = docs.select(packed_row(docs, *MEASURES, "base_failed"), measures.alias("measures"))
+    row = packed_row(docs, *MEASURES, "base_failed", "text_hash")
+    measured = docs.select(row, measures.alias("measures"), F.xxhash64(whole).alias("text_hash"))
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words
     failed = (n_words < MIN_WORDS) | repetitive
-    return measured.select("row.*", "measures.*").withColumn("base_failed", failed)
+    return measured.select("row.*", "text_hash", "measures.*").withColumn("base_failed", failed)
 
 
 def labelled_holdout(measured: DataFrame, labels: DataFrame) -> DataFrame:
@@ -97,6 +101,14 @@ def labelled_holdout(measured: DataFrame, labels: DataFrame) -> DataFrame:
     return skew_join(measured.drop("good"), verdicts, "doc_id")
 
 
+def split_holdout(
+    holdout: DataFrame, evaluation_share: float = EVALUATION_SHARE
+) -> tuple[DataFrame, DataFrame]:
+    """The rows to calibrate on and those to evaluate on. Equal texts are never in both."""
+    evaluates = hash_uniform("text_hash") < evaluation_share
+    return holdout.where(~evaluates), holdout.where(evaluates)
+
+
 def calibrate_cutoffs(
     holdout: DataFrame,
     good: str,
@@ -113,6 +125,9 @@ def calibrate_cutoffs(
     once. Of the combinations that pass the test, the one with the fewest wrong verdicts is chosen,
     and on a tie the most lenient. A stratum with too few labels to prove any gets no row. Null is a
     stratum like any other.
+
+    Rows of a stratum with one `text_hash` are one trial, which is good if any of them is. So
+    repeated rows and copies change no cutoff.
     """
     if not (0 < max_risk < 1 and 0 < error_chance < 0.5):
         raise ValueError("max_risk must lie between 0 and 1, and error_chance between 0 and 1/2")
@@ -122,9 +137,7 @@ def calibrate_cutoffs(
         for rule in rules
     ]
     profiles = save(
-        holdout.where(~F.col("base_failed"))
-        .select(F.col(stratum), F.array(*passed), F.col(good))
-        .toDF("stratum", "passed", "good")
+        _trials(holdout, good, stratum, F.array(*passed).alias("passed"))
         .groupBy("stratum", "passed")
         .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
     ).frame
@@ -176,6 +189,35 @@ def apply_cutoffs(
     return joined.select("row.*", kept.alias("kept"), failed.alias("failed_rules"))
 
 
+def evaluate_cutoffs(
+    unseen: DataFrame,
+    cutoffs: DataFrame,
+    good: str,
+    stratum: str = "lang",
+    rules: Sequence[Rule] = RULES,
+) -> DataFrame:
+    """(stratum, n_good, good_rejected, n_bad, bad_rejected) on labels that were not calibrated on.
+
+    Rows count as they do in `calibrate_cutoffs`.
+    """
+    judged = apply_cutoffs(unseen, cutoffs, stratum, rules)
+    trials = _trials(judged, good, stratum, (~F.col("kept")).alias("rejected"))
+    is_good, rejected = F.col("good"), F.col("rejected")
+    return trials.groupBy("stratum").agg(
+        F.count_if(is_good).alias("n_good"),
+        F.count_if(is_good & rejected).alias("good_rejected"),
+        F.count_if(~is_good).alias("n_bad"),
+        F.count_if(~is_good & rejected).alias("bad_rejected"),
+    )
+
+
+def _trials(holdout: DataFrame, good: str, stratum: str, outcome: Column) -> DataFrame:
+    """One row with its outcome and `good` per stratum and distinct text within the base rules."""
+    passing = holdout.where(~F.col("base_failed"))
+    by_text = passing.groupBy(F.col(stratum).alias("stratum"), "text_hash", outcome)
+    return by_text.agg(F.bool_or(good).alias("good"))
+
+
 def _rejections(profiles: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """How many good and bad documents every combination of `levels` rejects; level 0 is off."""
     levels = [f"level_{at}" for at in range(len(rules))]

@@ -4,17 +4,25 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, product
 
 from pyspark.sql import functions as F
 
 from kithstar.llm import quality, queries
 from kithstar.llm.distributions import binomial_quantile
 from kithstar.llm.tables import read_corpus_table
-from tests.llm.support import DOCUMENTS, prose, runs_python, table, with_columns_named, words_of
+from tests.llm.support import (
+    DOCUMENTS,
+    prose,
+    runs_python,
+    spark_hash,
+    table,
+    with_columns_named,
+    words_of,
+)
 
 NOISE = (quality.Rule("noise", "noise", (0.99, 0.97, 0.95, 0.93, 0.9, 0.85)),)
-HOLDOUT = "lang string, noise double, good boolean, base_failed boolean"
+HOLDOUT = "lang string, noise double, good boolean, base_failed boolean, text_hash bigint"
 
 
 def by_brute_force(text):
@@ -32,26 +40,70 @@ def by_brute_force(text):
     )
 
 
+def exact_quantile(level, trials):
+    terms = (math.comb(trials, k) * 19 ** (trials - k) for k in range(trials + 1))
+    limit = Fraction(level) * 20**trials
+    return next(k for k, total in enumerate(accumulate(terms)) if total > limit)
+
+
+def kept_by_brute_force(docs, labels):
+    """Try every combination of cutoffs on every distinct calibration text."""
+    values, trials = {}, {}
+    for doc_id, text, lang in docs:
+        words, chars, symbols, dup_lines, repeated, failed = by_brute_force(text)
+        if not failed:
+            lines = sum(bool(words_of(line)) for line in text.split("\n"))
+            shares = symbols / words, dup_lines / lines, repeated / words
+            values[text] = *shares, chars / words, -chars / words
+            if doc_id in labels and spark_hash(spark_hash(text)) % 2**64 >= 0.2 * 2**64:
+                texts = trials.setdefault(lang, {})
+                texts[text] = texts.get(text) or labels[doc_id] == 1
+    limits = [
+        [math.inf, *(-cutoff if rule.rejects_low else cutoff for cutoff in rule.candidates)]
+        for rule in quality.RULES
+    ]
+    combinations = list(product(*(range(len(choices)) for choices in limits)))
+
+    def rejects(levels, text):
+        return any(value > own[level] for value, own, level in zip(values[text], limits, levels))
+
+    chosen = {}
+    for lang, texts in trials.items():
+        too_many = exact_quantile(0.05 / len(trials) / len(combinations), sum(texts.values()))
+        outcomes = [(Counter(texts[t] for t in texts if rejects(c, t)), c) for c in combinations]
+        safe = [(n[True] - n[False], sum(c), c) for n, c in outcomes if n[True] < too_many]
+        chosen[lang] = min(safe, default=[()])[-1]
+    return {n: text in values and not rejects(chosen.get(lang, ()), text) for n, text, lang in docs}
+
+
+def labelled_corpus():
+    """Made-up texts with more and more symbols, which raters of each language stand less of."""
+    draw, docs, labels = random.Random(5), [], {}
+    for n in range(2400):
+        lang, tolerance = [("aa", 9), ("bb", 12), (None, 40), ("rare", 3)][n % 3 if n > 60 else 3]
+        symbols = round(draw.expovariate(0.1))
+        docs.append((n, f"{prose(n, 30)} {'#' * symbols}", lang))
+        if n % 5:
+            labels[n] = int(symbols <= tolerance * draw.uniform(0.5, 1.05))
+    return docs, labels
+
+
 def test_measures_of_odd_texts(spark):
     draw = random.Random(4)
     texts = [None, "", " \n\n ", "a " * 5, "a " * 6, "x\n x\nx\r\n\n\nx", "😀 é <#>", "a", "a"]
     texts += ["".join(draw.choices(["a ", "b ", "b\n", "$\t"], k=size)) for size in range(80)]
     texts += [f"{prose(1, 5)} {prose(2, 40)} {prose(1, 5)}", f"{prose(3, 150_000)} {prose(3, 9)}"]
     docs = spark.createDataFrame([(text,) for text in texts], "text string")
-    rows = quality.measure_texts(with_columns_named(docs, "measures", "n_words")).drop("n_lines")
+    rows = quality.measure_texts(with_columns_named(docs, "measures", "n_words"))
+    rows = rows.drop("n_lines", "text_hash")
     assert [row[1:] for row in rows.collect()] == [("measures", *by_brute_force(t)) for t in texts]
 
 
 def test_binomial_bounds_are_exact(spark):
-    def exact(level, trials):
-        terms = (math.comb(trials, k) * 19 ** (trials - k) for k in range(trials + 1))
-        limit = Fraction(level) * 20**trials
-        return next(k for k, total in enumerate(accumulate(terms)) if total > limit)
-
     cases = [(level, trials) for level in (1e-7, 0.01, 0.4) for trials in (1, 58, 90, 400, 20_000)]
     rows = spark.createDataFrame(cases, "level double, trials bigint")
     found = rows.select(binomial_quantile(F.col("level"), F.col("trials"), 0.05)).collect()
-    assert [row[0] for row in found] == [exact(*case) for case in cases]
+    assert [row[0] for row in found] == [exact_quantile(*case) for case in cases]
 
 
 def test_no_stratum_of_many_exceeds_the_risk(spark):
@@ -63,6 +115,7 @@ def test_no_stratum_of_many_exceeds_the_risk(spark):
         "id < 100000 AS good",
         f"if(id < 100000, {uniform}, 0.8 + 0.2 * {uniform}) AS noise",
         "false AS base_failed",
+        "id AS text_hash",
     )
     rows = quality.calibrate_cutoffs(holdout, "good", max_risk=0.06, rules=NOISE).collect()
     assert len(rows) == 100 and all(1 - row.cutoffs.noise <= 0.06 for row in rows)
@@ -76,7 +129,7 @@ def test_each_stratum_gets_what_its_labels_prove(spark):
     rows += [("noisy", 0.96, True, False), ("scarce", 0.1, True, False)] * 30
     rows += [("clean", 0.96, None, False), ("clean", 0.96, True, True)]
     rows += [("clean", None, True, False)]
-    holdout = spark.createDataFrame(rows, HOLDOUT)
+    holdout = spark.createDataFrame([(*row, n) for n, row in enumerate(rows)], HOLDOUT)
     holdout = with_columns_named(holdout, "stratum", "cutoffs", "values", "kept", "passed")
     cutoffs = quality.calibrate_cutoffs(holdout, "good", rules=NOISE)
     chosen = {row.stratum: row.cutoffs.noise for row in cutoffs.collect()}
@@ -108,3 +161,34 @@ def test_the_documents_match_brute_force(spark, medium_data):
     good = {label["doc_id"] for label in table(medium_data, "labels") if label["quality"]}
     verdicts = [row.kept for row in rows if row.doc_id in good and not row.base_failed]
     assert sum(verdicts) >= 0.95 * len(verdicts)
+
+
+def test_verdicts_match_brute_force_and_copies_prove_nothing(spark, tmp_path):
+    docs, labels = labelled_corpus()
+    expected = kept_by_brute_force(docs, labels)
+    rejected = Counter(lang for n, _, lang in docs if not expected[n])
+    assert rejected["aa"] > 200 > rejected[None] > 0 and not rejected["rare"]
+
+    good, text, _ = next(doc for doc in docs if doc[2] == "rare" and labels.get(doc[0]))
+    copies = [(good, text, "rare")] * 300 + [(n, text, "rare") for n in range(5000, 5300)]
+    verdicts = [*labels.items(), *((n, 1) for n, *_ in copies)]
+    labelled = spark.createDataFrame(verdicts, ["doc_id", "quality"])
+    labelled.write.parquet(f"{tmp_path}/labels.parquet")
+    rows = spark.createDataFrame(docs + copies, ["doc_id", "text", "lang"])
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.document_quality(spark, str(tmp_path)).where("doc_id < 5000").collect()
+    assert {row.doc_id: row.kept for row in found} == expected
+
+
+def test_the_risk_holds_on_labels_that_the_calibration_has_not_seen(spark):
+    docs, labels = labelled_corpus()
+    measured = quality.measure_texts(spark.createDataFrame(docs * 2, ["doc_id", "text", "lang"]))
+    verdicts = spark.createDataFrame(labels.items(), ["doc_id", "quality"])
+    calibration, unseen = quality.split_holdout(quality.labelled_holdout(measured, verdicts))
+    assert calibration.join(unseen, "text_hash").isEmpty()
+    cutoffs = quality.calibrate_cutoffs(calibration, "good")
+    evaluation = quality.evaluate_cutoffs(unseen, cutoffs, "good")
+    report = {row.stratum: row for row in evaluation.collect()}
+    assert 2 * sum(row.n_good + row.n_bad for row in report.values()) == unseen.count()
+    assert all(row.good_rejected <= 0.05 * row.n_good for row in report.values())
+    assert report["aa"].bad_rejected > 0.6 * report["aa"].n_bad > 0
