@@ -4,19 +4,25 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from kithstar.llm import (
+    alignment,
     boilerplate,
     chat,
     language,
+    language_model,
     licenses,
+    minhash,
     mixing,
     neighbours,
     packing,
     quality,
     sharding,
     simhash,
+    vector_index,
+    whitening,
 )
 from kithstar.llm.columns import or_empty, packed_row, utf8_size
 from kithstar.sources.scratch import materialize
+from kithstar.sources.tables import write_table
 
 
 def format_chats(spark: SparkSession, turns: str, output: str, role_tags: bool = False) -> None:
@@ -55,13 +61,45 @@ def drop_boilerplate(
 
 def index_vectors(spark: SparkSession, vectors: str, output: str) -> None:
     """Build a nearest-neighbour index for later searches."""
-    neighbours.write_index(neighbours.build_index(spark.read.parquet(vectors)), output)
+    vector_index.write_index(vector_index.build_index(spark.read.parquet(vectors)), output)
 
 
-def search(spark: SparkSession, index: str, queries: str, output: str, k: int = 20) -> None:
-    """Write each query's nearest entries of a stored index, other than the one with its own id."""
-    stored = neighbours.read_index(spark, index)
-    neighbours.nearest_neighbours(stored, spark.read.parquet(queries), k).write.parquet(output)
+def search(
+    spark: SparkSession,
+    index: str,
+    queries: str,
+    output: str,
+    k: int = 20,
+    recall: float = neighbours.RECALL,
+) -> None:
+    """Write each query's nearest rows of a stored index, other than its own."""
+    stored, asked = vector_index.read_index(spark, index), spark.read.parquet(queries)
+    neighbours.nearest_neighbours(stored, asked, k, recall=recall).write.parquet(output)
+
+
+def fit_whitening(spark: SparkSession, vectors: str, output: str, components: int = 0) -> None:
+    """Find the leading components of the embeddings, or with 0 all of them, and store them."""
+    model = whitening.fit_whitening(spark.read.parquet(vectors), components or None)
+    whitening.write_whitening(spark, model, output)
+
+
+def whiten(spark: SparkSession, model: str, vectors: str, output: str) -> None:
+    """Write the embeddings with their whitened form under stored components."""
+    stored = whitening.read_whitening(spark, model)
+    whitening.whiten(spark.read.parquet(vectors), stored).write.parquet(output)
+
+
+def align_tokens(
+    spark: SparkSession,
+    docs: str,
+    output: str,
+    vocabulary_a: str | None = None,
+    vocabulary_b: str | None = None,
+) -> None:
+    """Write the `documents` with two tokenizers' aligned tokens, and the `links` between ids."""
+    aligned = alignment.align_tokens(spark.read.parquet(docs), vocabulary_a, vocabulary_b)
+    summaries = alignment.summarise_alignments(write_table(aligned, f"{output}/documents"))
+    alignment.link_counts(summaries).write.parquet(f"{output}/links")
 
 
 def pack(spark: SparkSession, docs: str, output: str, vocabulary: str | None = None) -> None:
@@ -86,12 +124,13 @@ def shard(spark: SparkSession, docs: str, output: str, shards: int = 24) -> None
 
 def learn_languages(spark: SparkSession, docs: str, output: str) -> None:
     """Train a language model on the labelled documents and store it."""
-    language.write_model(spark, language.train_language_model(spark.read.parquet(docs)), output)
+    model = language_model.train_language_model(spark.read.parquet(docs))
+    language_model.write_model(spark, model, output)
 
 
 def identify_languages(spark: SparkSession, model: str, docs: str, output: str) -> None:
     """Write the documents with the language and spans that a stored model finds."""
-    stored = language.read_model(spark, model)
+    stored = language_model.read_model(spark, model)
     language.identify_languages(spark.read.parquet(docs), stored).write.parquet(output)
 
 
@@ -105,14 +144,29 @@ def deduplicate(spark: SparkSession, docs: str, output: str, radius: int = simha
     simhash.drop_near_duplicates(spark.read.parquet(docs), radius=radius).write.parquet(output)
 
 
+def group_similar(
+    spark: SparkSession,
+    docs: str,
+    output: str,
+    shingle_words: int = minhash.SHINGLE_WORDS,
+    similarity: float = minhash.SIMILARITY,
+) -> None:
+    """Write every document's group of similar shingle sets, and whether it is the one to keep."""
+    groups = minhash.near_duplicate_groups(spark.read.parquet(docs), shingle_words, similarity)
+    groups.write.parquet(output)
+
+
 def judge_quality(
     spark: SparkSession, docs: str, labels: str, output: str, max_risk: float = 0.05
 ) -> None:
-    """Write the calibrated `cutoffs` with their evidence, and the `documents` split by verdict."""
+    """Write calibrated `cutoffs`, their `evaluation` on unseen labels, and judged `documents`."""
     measured = materialize(quality.measure_texts(spark.read.parquet(docs)))
     holdout = quality.labelled_holdout(measured, spark.read.parquet(labels))
-    quality.calibrate_cutoffs(holdout, "good", max_risk=max_risk).write.parquet(f"{output}/cutoffs")
-    judged = quality.apply_cutoffs(measured, spark.read.parquet(f"{output}/cutoffs"))
+    calibration, unseen = quality.split_holdout(holdout)
+    chosen = quality.calibrate_cutoffs(calibration, "good", max_risk=max_risk)
+    cutoffs = write_table(chosen, f"{output}/cutoffs")
+    quality.evaluate_cutoffs(unseen, cutoffs, "good").write.parquet(f"{output}/evaluation")
+    judged = quality.apply_cutoffs(measured, cutoffs)
     judged.write.partitionBy("kept").parquet(f"{output}/documents")
 
 
@@ -122,11 +176,15 @@ JOBS = (
     drop_boilerplate,
     index_vectors,
     search,
+    fit_whitening,
+    whiten,
+    align_tokens,
     pack,
     shard,
     learn_languages,
     identify_languages,
     scan_licenses,
     deduplicate,
+    group_similar,
     judge_quality,
 )

@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithstar.llm import (
+    alignment,
     boilerplate,
     language,
+    language_model,
     licenses,
+    minhash,
     mixing,
     neighbours,
     packing,
     quality,
     sharding,
     simhash,
+    vector_index,
     webpages,
+    whitening,
 )
 from kithstar.llm.columns import or_empty, utf8_size
 from kithstar.llm.tables import read_corpus_table
@@ -25,6 +30,10 @@ NEIGHBOURS = 20
 SHARDS = 24
 RECORD_OVERHEAD_BYTES = 8
 FOLDS = 5
+COPY_SHINGLE_WORDS = 3
+COPY_SIMILARITY = 0.85
+WHITENED_COMPONENTS = 4
+ROUNDING_STEPS = 256
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +57,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest of all other embeddings, for each whose id is divisible by twenty."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
-    return neighbours.nearest_neighbours(neighbours.build_index(embeddings), queries, NEIGHBOURS)
+    return neighbours.nearest_neighbours(vector_index.build_index(embeddings), queries, NEIGHBOURS)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +89,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's language and spans, from a model that has not seen the held-out fifth."""
+    """Every document's language and spans, from a model that has not seen the held-out fifth.
+
+    A document without an id belongs to no fold, so it is never learned from and counts as held out.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
-    model = language.train_language_model(docs.where(~held_out))
+    held_out = F.zeroifnull(F.crc32(F.col("doc_id").cast("string"))) % FOLDS == 0
+    model = language_model.train_language_model(docs.where(~held_out))
     texts = docs.select("doc_id", held_out.alias("held_out"), "text")
     return language.identify_languages(texts, model).drop("text")
 
@@ -91,7 +103,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document declares, with the place and wording of every notice."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return licenses.scan_licenses(docs).select("doc_id", "licenses", "findings")
+    return licenses.scan_licenses(docs).select("doc_id", "licenses", "terms", "findings")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,5 +116,24 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     measured = materialize(quality.measure_texts(docs).drop("text"))
     holdout = quality.labelled_holdout(measured, read_corpus_table(spark, data_dir, "labels"))
-    cutoffs = quality.calibrate_cutoffs(holdout, "good")
-    return quality.apply_cutoffs(measured, cutoffs).drop("lang", "n_lines")
+    calibration, _ = quality.split_holdout(holdout)
+    cutoffs = quality.calibrate_cutoffs(calibration, "good")
+    return quality.apply_cutoffs(measured, cutoffs).drop("lang", "n_lines", "text_hash")
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of those that share 85% of their three-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return minhash.near_duplicate_groups(docs, COPY_SHINGLE_WORDS, COPY_SIMILARITY)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's whitened scores on the four leading components of the distinct ones."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return whitening.component_scores(embeddings, WHITENED_COMPONENTS, ROUNDING_STEPS)
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual its links are."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return alignment.alignment_report(alignment.align_tokens(docs))

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from kithstar.llm import language
+from kithstar.llm import language_model
 from kithstar.llm.__main__ import main
 from tests.llm.support import DOCUMENTS, prose
 
@@ -80,11 +80,25 @@ def test_a_stored_model_labels_new_documents(run):
 
 
 def test_a_model_without_languages_can_be_stored(spark, tmp_path):
-    model = language.train_language_model(spark.createDataFrame([], DOCUMENTS))
-    language.write_model(spark, model, f"{tmp_path}/model")
-    stored = language.read_model(spark, f"{tmp_path}/model")
-    assert stored.languages == []
-    assert (stored.log_shares.shape, stored.writes.shape) == (
-        model.log_shares.shape,
-        model.writes.shape,
-    )
+    model = language_model.train_language_model(spark.createDataFrame([], DOCUMENTS))
+    language_model.write_model(spark, model, f"{tmp_path}/model")
+    stored = language_model.read_model(spark, f"{tmp_path}/model")
+    assert stored == model == language_model.LanguageModel([], {})
+
+
+def test_stored_components_whiten_the_embeddings(run):
+    vectors = np.random.default_rng(0).normal(size=(50, 5)) * [9, 5, 3, 2, 1]
+    rows = [{"vec_id": n, "embedding": vector} for n, vector in enumerate(vectors.tolist())]
+    model = run("fit-whitening", rows, options=["--components", "3"])
+    whitened = np.array(column(run("whiten", model, rows), "whitened", "vec_id"))
+    assert np.cov(whitened.T, bias=True) == pytest.approx(np.eye(3))
+
+
+def test_similar_documents_are_grouped(run):
+    assert column(run("group-similar", DOCS), "component_id") == [0, 1, 2, 3, 4, 0, 6]
+
+
+def test_aligned_documents_come_with_the_links_between_ids(run):
+    output = run("align-tokens", DOCS)
+    groups = sum(len(one["a_cuts"]) for one in column(output / "documents", "alignment"))
+    assert sum(column(output / "links", "count", "b_id")) == groups > 0
