@@ -3,13 +3,15 @@
 Only a document longer than the longest sequence is cut. Pieces are taken longest first, and each
 goes into the open sequence, of whatever length, that it fills best. If none has room, a sequence is
 opened of the length that costs least per token. In the end every sequence is downsized to the
-cheapest length that still holds its contents.
+cheapest length that still holds its contents. Sorting by length would undo any earlier shuffle, so
+the sequences are numbered in a seeded random order, and copies of a piece go to different ones.
 """
 
 import math
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,10 @@ COSTS = {length: 128 + length + length**2 / 32768 for length in (512, 1024, 2048
 POOL_SIZE = 20_000
 
 _PLACEMENT = ["sequence_id", "capacity", "filled", "offset"]
+_LONGEST_FIRST = [("length", "descending"), ("draw", "ascending"), ("copy", "ascending")]
+_DOCUMENT = ["doc_id", "text_hash"]
+# A sequence id is its pool's number, followed by this many bits for its place in the pool.
+_PLACE_BITS = 32
 
 
 def pack_documents(
@@ -36,8 +42,9 @@ def pack_documents(
     doc_id: str = "doc_id",
     text: str = "text",
     pool_size: int = POOL_SIZE,
+    seed: int = 0,
 ) -> DataFrame:
-    """Count every document's tokens and place them; see `pack_lengths` and `token_ids`.
+    """Count every document's tokens and place them, copies apart; see `pack_lengths`, `token_ids`.
 
     A document is known by `doc_id` and `text_hash`. Each ends in an end-of-text token, so a null or
     empty text takes one place. Only these narrow rows are shuffled, never the texts.
@@ -47,7 +54,7 @@ def pack_documents(
         F.xxhash64(text).alias("text_hash"),
         token_count(docs.sparkSession, text, vocabulary).alias("n_tokens"),
     )
-    return pack_lengths(lengths, ["doc_id", "text_hash"], "n_tokens", costs, pool_size)
+    return pack_lengths(lengths, _DOCUMENT, "n_tokens", costs, pool_size, seed, copies_apart=True)
 
 
 def pack_lengths(
@@ -56,6 +63,8 @@ def pack_lengths(
     length: str,
     costs: Mapping[int, float] = COSTS,
     pool_size: int = POOL_SIZE,
+    seed: int = 0,
+    copies_apart: bool = False,
 ) -> DataFrame:
     """One row per piece: (sequence_id, capacity, filled, offset, *keys, copy, start, length).
 
@@ -63,11 +72,13 @@ def pack_lengths(
     has `filled` of its `capacity` places taken. `costs` gives the cost of each permitted capacity.
 
     Pieces are dealt by hash into pools of about `pool_size`, which are packed independently; each
-    pool wastes about one sequence. The result does not depend on how the input is partitioned.
+    pool wastes about one sequence. Ascending `sequence_id` is a random order to train in, which
+    depends on the seed and not on how the input is partitioned.
 
-    Repeated rows are all packed, numbered by `copy` and spread over the pools. Keys may be null,
-    and ties in length go by key. An item whose length is null or not positive has no piece. Other
-    columns are ignored, and no rows give no rows.
+    Repeated rows are all packed, numbered by `copy` and spread over the pools. With `copies_apart`
+    no sequence holds a piece twice, which costs padding once a piece has more copies than there
+    are sequences with room. Keys may be null, and ties in length go by a seeded hash. An item whose
+    length is null or not positive has no piece. Other columns are ignored; no rows give no rows.
     """
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
         raise ValueError("At least one length is needed, and lengths and costs must be positive")
@@ -81,27 +92,29 @@ def pack_lengths(
     pools = max(1, math.ceil((distinct.metrics["pieces"] or 0) / pool_size))
 
     # Copies go round the pools in turn. They travel as one row per pool and are written out there.
-    first_pool = F.pmod(F.xxhash64("key", total, start), F.lit(pools))
+    draw = F.xxhash64(F.lit(seed).cast("long"), "key", total, start)
     step = F.lit(longest)
     pieces = (
         distinct.frame.withColumn("start", F.explode(F.sequence(F.lit(0), total - 1, step)))
         .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(pools)) - 1)))
-        .withColumn("pool", (first_pool + F.col("turn")) % pools)
+        .withColumn("pool", (F.pmod(draw, F.lit(pools)) + F.col("turn")) % pools)
         .repartition("pool")
         .withColumn("copy", F.explode(F.sequence("turn", copies - 1, F.lit(pools))))
-        .select("pool", "key", "copy", start, F.least(total - start, step).alias("length"))
+        .select("pool", "key", "copy", total, start, F.least(total - start, step).alias("length"))
+        .withColumns({"draw": draw, "copy_draw": F.xxhash64(draw, "copy")})
     )
-    ties = [*(f"key.{key}" for key in keys), "copy", "start"]
-    order = [("length", "descending"), *((name, "ascending") for name in ties)]
 
     def place(pool: pa.Table) -> pa.Table:
-        flat = pool.flatten().append_column("at", pa.array(np.arange(pool.num_rows)))
-        pool = pool.take(flat.sort_by(order)["at"])
-        bins, offsets, capacities, fills = best_fit(pool["length"].to_pylist(), costs)
-        ids = (pool["pool"][0].as_py() << 32) + bins
+        pool = pool.sort_by(_LONGEST_FIRST)
+        draws = pool["draw"].to_numpy()
+        again = np.r_[False, draws[1:] == draws[:-1]] & copies_apart
+        bins, offsets, capacities, fills = best_fit(pool["length"].to_pylist(), costs, again)
+        # A sequence takes its place in the order from the draw of its first piece.
+        places = np.argsort(np.argsort(pool["copy_draw"].to_numpy()[offsets == 0]))
+        ids = (pool["pool"][0].as_py() << _PLACE_BITS) + places[bins]
         for name, values in zip(_PLACEMENT, (ids, capacities[bins], fills[bins], offsets)):
             pool = pool.append_column(name, pa.array(values, pa.int64()))
-        return pool
+        return pool.take(np.lexsort((offsets, ids)))
 
     layout = StructType([*pieces.schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
     placed = pieces.groupBy("pool").applyInArrow(place, layout)
@@ -117,16 +130,21 @@ def fill_sequences(
 ) -> DataFrame:
     """Turn the result of `pack_documents` into (sequence_id, capacity, token_ids, piece_offsets).
 
-    The ids are not padded. `piece_offsets` says where each piece begins, for the attention mask.
+    The ids are not padded. `piece_offsets` says where each piece begins, for the attention mask. A
+    text is encoded once however many copies it has. Each pool's sequences come out together and in
+    order, so files can be read from start to end.
     """
-    key = ["doc_id", "text_hash"]
-    texts = docs.select(F.col(doc_id), F.xxhash64(text), F.col(text)).toDF(*key, "text")
+    texts = docs.select(F.col(doc_id), F.xxhash64(text), F.col(text)).toDF(*_DOCUMENT, "text")
     ids = token_ids(docs.sparkSession, "text", vocabulary).alias("ids")
     piece = F.struct("offset", F.slice("ids", F.col("start") + 1, F.col("length")).alias("ids"))
+    pool = F.shiftright("sequence_id", _PLACE_BITS).alias("pool")
     return (
-        skew_join(placements, texts.dropDuplicates(key).select(*key, ids), key)
-        .groupBy("sequence_id", "capacity")
-        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+        skew_join(placements, texts.dropDuplicates(_DOCUMENT).select(*_DOCUMENT, ids), _DOCUMENT)
+        .select(pool, "sequence_id", "capacity", piece.alias("piece"))
+        .repartition("pool")
+        .groupBy("pool", "sequence_id", "capacity")
+        .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+        .sortWithinPartitions("pool", "sequence_id")
         .select(
             "sequence_id",
             "capacity",
@@ -136,16 +154,26 @@ def fill_sequences(
     )
 
 
-def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[np.ndarray, ...]:
-    """Pack one pool in the given order: each piece's bin and offset, each bin's size and fill."""
+def best_fit(
+    lengths: Sequence[int], costs: Mapping[int, float], again: Iterable[bool] | None = None
+) -> tuple[np.ndarray, ...]:
+    """Pack one pool in the given order: each piece's bin and offset, each bin's size and fill.
+
+    Where `again` is true, a piece is a copy of the one before, and shares no bin with its copies.
+    """
     sizes = sorted(costs)
     fitting = [sizes[first:] for first in range(len(sizes))]
     to_open = [min(choice, key=lambda size: costs[size] / size) for choice in fitting]
     to_close = np.array([min(choice, key=costs.get) for choice in fitting])
 
     bins, offsets, fills = [], [], []
-    gaps, bins_with_gap = [], defaultdict(list)
-    for length in lengths:
+    gaps, bins_with_gap, withheld = [], defaultdict(list), []
+    for length, is_copy in zip(lengths, repeat(False) if again is None else again):
+        while withheld and not is_copy:
+            chosen, gap = withheld.pop()
+            if not bins_with_gap[gap]:
+                insort(gaps, gap)
+            bins_with_gap[gap].append(chosen)
         tightest = bisect_left(gaps, length)
         if tightest == len(gaps):
             chosen, gap = len(fills), to_open[bisect_left(sizes, length)]
@@ -158,8 +186,6 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[np.nda
         bins.append(chosen)
         offsets.append(fills[chosen])
         fills[chosen] += length
-        if not bins_with_gap[gap - length]:
-            insort(gaps, gap - length)
-        bins_with_gap[gap - length].append(chosen)
+        withheld.append((chosen, gap - length))
     capacities = to_close[np.searchsorted(sizes, fills)]
     return np.array(bins), np.array(offsets), capacities, np.array(fills)

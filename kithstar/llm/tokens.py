@@ -5,9 +5,7 @@ words at such spaces, and each distinct word of a slice of texts is encoded only
 """
 
 import base64
-import os
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +14,8 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 
 from kithstar.llm.batches import map_texts
+from kithstar.llm.vocabularies import vocabulary_path
+from kithstar.llm.words import cut_into_words
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies split a text before merging bytes.
@@ -24,8 +24,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Splits alike, but crosses white space in strides, as a long run would overflow the matcher's stack.
 _STRIDING_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:(?:\s{64}){64})*\s+(?!\S)")
 _SLICE_BYTES = 2 << 20
-# The first UTF-8 bytes of all white space characters.
-_MAYBE_SPACE = list(b" \t\n\x0b\x0c\r\xc2\xe1\xe2\xe3")
 # Stands between the words that are encoded in one call. With its inner spaces, no word contains it.
 _SEPARATOR = "\x01 \x02 \x03"
 
@@ -36,7 +34,7 @@ def token_ids(spark: SparkSession, text: Column | str, vocabulary: str | None =
     `vocabulary` is a file of BPE ranks on the machine that submits the job. It defaults to
     `DEFAULT_VOCABULARY` in the folder that the environment variable TOKENIZER_DIR names.
     """
-    ranks = _read_vocabulary(vocabulary)
+    ranks = vocabulary_path(vocabulary, DEFAULT_VOCABULARY).read_bytes()
 
     def encode(slices: Iterator[list[bytes]]) -> Iterator[pa.Array]:
         bpe = _encoding(ranks)
@@ -50,7 +48,7 @@ def token_ids(spark: SparkSession, text: Column | str, vocabulary: str | None =
 
 def token_count(spark: SparkSession, text: Column | str, vocabulary: str | None = None) -> Column:
     """The length of `token_ids`, without writing the ids out."""
-    ranks = _read_vocabulary(vocabulary)
+    ranks = vocabulary_path(vocabulary, DEFAULT_VOCABULARY).read_bytes()
 
     def count(slices: Iterator[list[bytes]]) -> Iterator[pa.Array]:
         bpe = _encoding(ranks)
@@ -61,12 +59,6 @@ def token_count(spark: SparkSession, text: Column | str, vocabulary: str | None
     return map_texts(spark, text, "bigint", count, _SLICE_BYTES)
 
 
-def _read_vocabulary(path: str | None) -> bytes:
-    if path is None and "TOKENIZER_DIR" not in os.environ:
-        raise ValueError("Name a vocabulary file, or set TOKENIZER_DIR to the folder that has one")
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
-
-
 def _encoding(rank_file: bytes) -> tiktoken.Encoding:
     lines = map(bytes.split, rank_file.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
@@ -80,12 +72,7 @@ def _encode_words(
     texts: list[bytes], bpe: tiktoken.Encoding
 ) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
     """The ids of each distinct word, all words by number, and the tokens before each text."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    text_bounds = np.cumsum([0, *map(len, texts)])
-    cuts = _word_bounds(data, text_bounds)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-
+    words, words_before = cut_into_words(texts)
     distinct = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary.cast("binary"))
     joined = pc.binary_join(distinct, _SEPARATOR.encode())[0].as_py().decode(errors="replace")
     ids = bpe.encode_to_numpy(joined + _SEPARATOR, allowed_special="all")
@@ -95,12 +82,4 @@ def _encode_words(
     numbers = words.indices.to_numpy()
     tokens_before = np.concatenate([[0], np.cumsum(np.diff(offsets).take(numbers))])
     spellings = pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
-    return spellings, numbers, tokens_before[np.searchsorted(cuts, text_bounds)]
-
-
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces] = ~np.isin(data[spaces + 1], _MAYBE_SPACE)
-    is_cut[text_bounds] = True
-    return np.flatnonzero(is_cut)
+    return spellings, numbers, tokens_before[words_before]

@@ -5,6 +5,7 @@ import os
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kithstar.llm import packing, queries, tokens
-from tests.llm.support import DOCUMENTS, prose, table, with_columns_named
+from tests.llm.support import DOCUMENTS, prose, spark_hash, table, with_columns_named
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +38,32 @@ def checked_fill_rate(pieces, costs):
     return sum(piece.length for piece in pieces) / sum(s[0].capacity for s in sequences.values())
 
 
+def plain_packer(docs, encode, pool_size):
+    """Best fit by looking at every open sequence, all of which start at 2048 tokens or more."""
+    pieces, pools = [], defaultdict(list)
+    for (doc_id, text), copies in Counter(docs).items():
+        total, key = len(encode(text)), (doc_id, spark_hash(text))
+        for start in range(0, total, 8192):
+            draw = spark_hash(0, *key, total, start)
+            pieces += [(-min(8192, total - start), draw, n, key, start) for n in range(copies)]
+    for negated, draw, copy, key, start in sorted(pieces):
+        length, sequences = -negated, pools[(draw + copy) % -(-len(pieces) // pool_size)]
+        fitting = [one for one in sequences if one["room"] >= length and draw not in one["held"]]
+        if not fitting:
+            size = min(size for size in (2048, 4096, 8192) if size >= length)
+            sequences.append({"room": size, "held": {}, "order": spark_hash(draw, copy)})
+        chosen = min(fitting, key=lambda one: (one["room"], one["last"]), default=sequences[-1])
+        chosen["held"][draw] = (*key, copy, start, length)
+        chosen.update(room=chosen["room"] - length, last=(length, -draw, copy))
+    for pool, sequences in pools.items():
+        for place, sequence in enumerate(sorted(sequences, key=lambda one: one["order"])):
+            filled, offset = sum(piece[-1] for piece in sequence["held"].values()), 0
+            capacity = min(size for size in packing.COSTS if size >= filled)
+            for piece in sequence["held"].values():
+                yield (pool << 32) + place, capacity, filled, offset, *piece
+                offset += piece[-1]
+
+
 def test_a_worked_example():
     # Size 8 is cheapest per token, so it is opened unless a piece needs 16.
     bins, offsets, sizes, fills = packing.best_fit([11, 6, 4, 3, 2, 1], {4: 5, 8: 8, 16: 20})
@@ -66,6 +93,36 @@ def test_every_token_of_the_table_is_placed_once(spark, medium_data, encode):
     assert placed == {doc["doc_id"]: len(encode(doc["text"])) for doc in docs}
     assert checked_fill_rate(pieces, packing.COSTS) > 0.99
     assert len({piece.capacity for piece in pieces}) > 2
+    texts = [(doc["doc_id"], doc["text"]) for doc in docs]
+    assert sorted(pieces) == sorted(plain_packer(texts, encode, packing.POOL_SIZE))
+
+
+def test_copies_stay_apart_and_sequences_come_in_a_seeded_random_order(spark, encode):
+    rows = [(n, prose(n, 1 + n * n % 700)) for n in range(400) for _ in range(1 + n % 4)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    plan = packing.pack_documents(docs, pool_size=600)
+    pieces = plan.collect()
+    assert sorted(pieces) == sorted(plain_packer(rows, encode, 600))
+    assert len({(piece.sequence_id, piece.doc_id) for piece in pieces}) == len(rows)
+    openers = [(piece.sequence_id % 2**32, piece.length) for piece in pieces if not piece.offset]
+    assert abs(np.corrcoef(np.transpose(openers))[0, 1]) < 0.15
+    assert set(packing.pack_documents(docs, pool_size=600, seed=1).collect()) != set(pieces)
+
+    filled = [row.sequence_id for row in packing.fill_sequences(plan, docs).collect()]
+    assert sorted(filled, key=lambda number: number >> 32) == sorted(filled)
+
+
+def test_a_texts_ids_do_not_depend_on_the_next_text(spark, tmp_path):
+    ranks = {bytes([n]): n for n in range(256)} | {b"  ": 256, b" b": 257, b"    ": 258}
+    lines = (b"%b %d" % (base64.b64encode(token), rank) for token, rank in ranks.items())
+    (tmp_path / "ranks").write_bytes(b"\n".join(lines))
+    bpe = tiktoken.Encoding(
+        "spaces", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+    texts = ["a  ", "b", "a ", " b", "", "a     b  \n  b ", "b", " "]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
+    found = docs.select(tokens.token_ids(spark, "text", str(tmp_path / "ranks"))).collect()
+    assert [ids[:-1] for (ids,) in found] == [bpe.encode_ordinary(text) for text in texts]
 
 
 def test_filled_sequences_give_back_odd_documents(spark, encode):

@@ -65,6 +65,21 @@ def test_one_whole_copy_survives_of_a_text_that_is_a_third_of_the_corpus(spark):
     assert {row.doc_id: row.text for row in distinct.collect()} == dict(enumerate(texts[:201]))
 
 
+def test_a_language_of_a_few_much_repeated_texts_survives_the_first_stage(spark):
+    rows = [(n, prose(n, 30), "aa", "big", None) for n in range(50)]
+    rows += [(50 + n, prose(n, 30, "абвгде"), "cy", "big", None) for n in range(5)] * 5000
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCUMENTS), "")
+    assert dict(kept.groupBy("lang").count().collect()) == {"aa": 50, "cy": 25_000}
+
+
+def test_a_very_long_text_goes_through_every_stage_whole(spark):
+    texts = {n: prose(n, 150_000) for n in range(4)}
+    rows = [(n, text, "aa", "big", None) for n, text in texts.items()]
+    *tables, packed = through_stages(spark, spark.createDataFrame(rows, DOCUMENTS))
+    assert all(row.text == texts[row.doc_id] for docs in tables for row in docs)
+    assert len(tables[2]) == 4 and sum(piece.length for piece in packed) > 150_000 * len(tables[3])
+
+
 def test_every_stage_takes_an_empty_table(spark):
     assert through_stages(spark, spark.createDataFrame([], DOCUMENTS)) == [[]] * 5
 
@@ -73,6 +88,8 @@ def test_a_whole_run(spark, small_data):
     pieces = corpus_pipeline.run(spark, small_data).collect()
     sequences = {(piece.sequence_id, piece.capacity) for piece in pieces}
     assert sum(piece.length for piece in pieces) > 0.98 * sum(size for _, size in sequences) > 0
+    assert len({(piece.sequence_id, piece.doc_id, piece.start) for piece in pieces}) == len(pieces)
+    assert any(piece.copy for piece in pieces)
 
 
 def test_the_written_sequences_decode_to_the_mixed_documents(spark, tmp_path):
