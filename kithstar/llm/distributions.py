@@ -7,13 +7,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TERMS_AT_ONCE = 4096
+# From here on, two terms of Stirling's series give a factorial to double precision.
+_STIRLING_FROM = 256
 
 
 def poisson_quantile(level: Column, mean: Column) -> Column:
-    """The smallest k with P(X <= k) > level, for a Poisson variable X of positive mean."""
-    # The tail beyond this many events is smaller than the gap between two doubles.
-    last = F.ceil(mean + 9 * F.sqrt(mean) + 12)
-    return _quantile(level, -mean, lambda k: mean / (k + 1), last)
+    """The smallest k with P(X <= k) > level, for a Poisson variable X of positive mean.
+
+    Only the counts around the mode are summed, so the work grows with the root of the mean.
+    """
+    lowest = F.floor(mean - _poisson_reach(mean))
+    skips, k = lowest >= _STIRLING_FROM, lowest.cast("double")
+    stirling = F.log(2 * math.pi * k) / 2 + 1 / (12 * k) - 1 / (360 * k**3)
+    log_lowest = k * F.log1p((mean - k) / k) - (mean - k) - stirling
+    first = F.when(skips, lowest).otherwise(0)
+    log_first = F.when(skips, log_lowest).otherwise(-mean)
+    return _quantile(level, first, log_first, lambda k: mean / (k + 1), poisson_ceiling(mean))
+
+
+def poisson_ceiling(mean: Column) -> Column:
+    """A count that `poisson_quantile` never exceeds."""
+    return F.ceil(mean + _poisson_reach(mean))
 
 
 def binomial_quantile(level: Column, trials: Column, chance: float) -> Column:
@@ -21,13 +35,23 @@ def binomial_quantile(level: Column, trials: Column, chance: float) -> Column:
     odds = chance / (1 - chance)
     beyond_median = F.least(F.ceil(trials * chance), trials)
     log_none = trials * math.log1p(-chance)
-    return _quantile(level, log_none, lambda k: (trials - k) / (k + 1) * odds, beyond_median)
+    none = F.lit(0).cast("long")
+    return _quantile(level, none, log_none, lambda k: (trials - k) / (k + 1) * odds, beyond_median)
+
+
+def _poisson_reach(mean: Column) -> Column:
+    """Beyond this distance from the mean, a tail is smaller than the gap between two doubles."""
+    return 9 * F.sqrt(mean) + 12
 
 
 def _quantile(
-    level: Column, log_first: Column, next_ratio: Callable[[Column], Column], last: Column
+    level: Column,
+    first: Column,
+    log_first: Column,
+    next_ratio: Callable[[Column], Column],
+    last: Column,
 ) -> Column:
-    """Count the k from 0 to `last` whose cumulative probability is at most the level.
+    """The first k from `first` whose cumulative probability exceeds the level, or else `last`.
 
     Terms are carried as logarithms, because the first ones underflow when the mean is large.
     """
@@ -40,10 +64,10 @@ def _quantile(
         count = before["count"] + (total <= level).cast("long")
         return state(before["log_term"] + F.log(next_ratio(k)), total, count)
 
-    def add_terms(before: Column, first: Column) -> Column:
-        terms = F.sequence(first, F.least(first + _TERMS_AT_ONCE - 1, last))
+    def add_terms(before: Column, start: Column) -> Column:
+        terms = F.sequence(start, F.least(start + _TERMS_AT_ONCE - 1, last))
         return F.aggregate(terms, before, add_term)
 
-    zero = F.lit(0).cast("long")
-    firsts = F.sequence(zero, last, F.lit(_TERMS_AT_ONCE))
-    return F.aggregate(firsts, state(log_first, F.lit(0.0), zero), add_terms)["count"]
+    starts = F.sequence(first, last, F.lit(_TERMS_AT_ONCE))
+    summed = F.aggregate(starts, state(log_first, F.lit(0.0), first), add_terms)
+    return F.least(summed["count"], last)

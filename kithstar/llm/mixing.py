@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.llm.columns import packed_row, utf8_size
-from kithstar.llm.distributions import poisson_quantile
+from kithstar.llm.distributions import poisson_ceiling, poisson_quantile
 from kithstar.operators.ranking import number_band
 from kithstar.operators.skew import skew_join, with_preceding
 from kithstar.sources.scratch import materialize, save
@@ -21,6 +21,8 @@ from kithstar.sources.scratch import materialize, save
 Weights = Mapping[str | None, float]
 
 PARTITION_BYTES = 128 << 20
+# The most rows that one task makes of one row.
+FAN_OUT = 64
 
 
 def repetition_rates(
@@ -67,24 +69,34 @@ def mix_sources(
     text: str = "text",
     doc_id: str = "doc_id",
     partition_bytes: int = PARTITION_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """The documents, each repeated by its draw, in one random order across all partitions.
 
     See `repetition_rates` for the targets. Adds `copy`, counted from 0, and `shuffle_key`, a number
     in [0, 1) by which the result is sorted; input columns of these names are replaced.
 
-    Rows are shuffled once, by their random key, so neither a dominant source nor a much-repeated
-    document loads one task. The session's number of partitions is raised until each expects at most
-    `partition_bytes` of text; the order is the same for any number.
+    Copies are shuffled once, by their random key, so a dominant source loads no task. A document
+    that may get more than `fan_out` copies is first dealt out in blocks, so that many tasks make
+    them. The session's number of partitions is raised until each expects at most `partition_bytes`
+    of text. The result is the same for any values of these two.
 
     The draw depends on the seed, id and text: null ids and null or empty texts are drawn like any
     other. Rows of one source that are equal in both are numbered and drawn apart, so even a crowd
     of them meets its target and is spread over all partitions. No rows give no rows.
     """
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2")
     by_source = repetition_rates(docs, weights, temperature, epochs, source, text)
     rates = save(
         by_source.where(F.col("rate") > 0).select(_source_key("source"), "rate", "size"),
         mixed_bytes=F.sum(F.col("rate") * F.col("size")),
+        most_copies=F.max(poisson_ceiling(F.col("rate"))),
+    )
+    # The keys are uniform, so equal ranges of them are equal partitions and need no sampling pass.
+    partitions = max(
+        int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        math.ceil((rates.metrics["mixed_bytes"] or 0) / partition_bytes),
     )
     rows = docs.select(
         packed_row(docs, "copy", "shuffle_key"),
@@ -92,18 +104,12 @@ def mix_sources(
         F.xxhash64(doc_id).alias("id_hash"),
         F.xxhash64(F.lit(seed), doc_id, text).alias("draw"),
     )
-    drawn = skew_join(_with_own_draws(rows), rates.join_side, "source_key").select(
-        "row", "draw", poisson_quantile(_uniform(F.col("draw")), F.col("rate")).alias("copies")
-    )
-    numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))
-    copies = drawn.select("row", "draw", F.explode(numbers).alias("copy"))
+    rated = skew_join(_with_own_draws(rows), rates.join_side, "source_key")
+    few = poisson_ceiling(F.col("rate")) <= fan_out
+    copies = _copies(rated.where(few), fan_out, fan_out, partitions)
+    if (most := rates.metrics["most_copies"] or 0) > fan_out:
+        copies = copies.union(_copies(rated.where(~few), most, fan_out, partitions))
     key = _uniform(F.xxhash64("draw", "copy")).alias("shuffle_key")
-
-    # The keys are uniform, so equal ranges of them are equal partitions and need no sampling pass.
-    partitions = max(
-        int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-        math.ceil((rates.metrics["mixed_bytes"] or 0) / partition_bytes),
-    )
     return (
         copies.select("row.*", "copy", key)
         .repartitionById(partitions, F.floor(F.col("shuffle_key") * partitions).cast("int"))
@@ -111,6 +117,27 @@ def mix_sources(
     )
 
 
+def _copies(rated: DataFrame, most: int, fan_out: int, partitions: int) -> DataFrame:
+    """(row, draw, copy) for every copy drawn, of which no row has more than `most`.
+
+    A row stands for a block of copies from `copy` on. Each step splits it into at most `fan_out`
+    smaller blocks and deals these out, until a block is one copy.
+    """
+    drawn = poisson_quantile(_uniform(F.col("draw")), F.col("rate"))
+    blocks = rated.select("row", "draw", F.lit(0).cast("long").alias("copy"), drawn.alias("end"))
+    size, first, end = 1, F.col("copy"), F.col("end")
+    while size * fan_out < most:
+        size *= fan_out
+    while size:
+        firsts = F.when(first < end, F.sequence(first, end - 1, F.lit(size)))
+        blocks = blocks.withColumn("copy", F.explode(firsts))
+        if size > 1:
+            blocks = blocks.withColumn("end", F.least(first + size, end))
+            blocks = blocks.repartition(partitions, "draw", "copy")
+        size //= fan_out
+    return blocks.drop("end")
+
+
 def _with_own_draws(rows: DataFrame) -> DataFrame:
     """Give a new `draw` to every row that has the same one as an earlier row of its source.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kithstar.llm import mixing, queries
 from kithstar.llm.distributions import poisson_quantile
-from tests.llm.support import DOCUMENTS, table, with_columns_named
+from tests.llm.support import DOCUMENTS, spark_hash, table, with_columns_named
 
 SOURCED = "doc_id bigint, source string, text string"
 
@@ -19,12 +19,27 @@ def skewed(spark, rows=20_000):
     return spark.range(rows).select("id", source, F.lit("abcd")).toDF("doc_id", "source", "text")
 
 
-def test_the_draw_inverts_the_poisson_distribution(spark):
-    def inverse(level, mean):
-        terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
-        return next(k for k, total in enumerate(accumulate(terms)) if total > level)
+def inverse(level, mean):
+    terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
+    return next(k for k, total in enumerate(accumulate(terms)) if total > level)
+
+
+def plain_mixture(docs, temperature):
+    sizes, mixture = Counter(), []
+    for doc in docs:
+        sizes[doc["source"]] += len(doc["text"].encode())
+    weights = Counter({source: size ** (1 / temperature) for source, size in sizes.items()})
+    for doc in docs:
+        rate = weights[doc["source"]] / weights.total() * sizes.total() / sizes[doc["source"]]
+        draw = spark_hash(bytes(4), doc["doc_id"], doc["text"])
+        for copy in range(inverse((draw % 2**64 >> 12) / 2**52, rate)):
+            mixture.append((*doc.values(), copy, (spark_hash(draw, copy) % 2**64 >> 12) / 2**52))
+    return sorted(mixture, key=lambda row: row[-1])
 
-    cases = [(u, m) for u in (0.001, 0.3, 0.5, 0.999999) for m in (0.001, 1.0, 7.5, 900.0, 9000.0)]
+
+def test_the_draw_inverts_the_poisson_distribution(spark):
+    means = (0.001, 1.0, 7.5, 470.0, 900.0, 9000.0, 300_000.0)
+    cases = [(level, mean) for level in (0.001, 0.3, 0.5, 0.999999) for mean in means]
     draws = spark.createDataFrame(cases, "level double, mean double")
     found = draws.select(poisson_quantile(F.col("level"), F.col("mean"))).collect()
     assert [row[0] for row in found] == [inverse(*case) for case in cases]
@@ -104,3 +119,26 @@ def test_the_mixed_table_holds_unchanged_documents(spark, medium_data):
     rows = queries.mixed_documents(spark, medium_data).collect()
     assert len(rows) == pytest.approx(len(texts), rel=0.15)
     assert all(row.text == texts[row.doc_id] for row in rows)
+    assert rows == plain_mixture(table(medium_data, "documents"), queries.MIXING_TEMPERATURE)
+
+
+def test_blocks_of_any_size_give_the_same_mixture(spark):
+    docs, weights = skewed(spark, 30), {"rare": 500, "hot": 1}
+    at_once = mixing.mix_sources(docs, weights, epochs=40, fan_out=10**6).collect()
+    assert len(at_once) == pytest.approx(1200, rel=0.1)
+    for fan_out in (3, mixing.FAN_OUT):
+        assert mixing.mix_sources(docs, weights, epochs=40, fan_out=fan_out).collect() == at_once
+
+
+def test_millions_of_copies_of_one_document_are_made_by_all_tasks(spark, monkeypatch):
+    made, make = [], mixing._copies
+
+    def recording(*arguments):
+        made.append(make(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr(mixing, "_copies", recording)
+    mixing.mix_sources(skewed(spark, 1), epochs=2_000_000)
+    per_task = [row["count"] for row in made[-1].groupBy(F.spark_partition_id()).count().collect()]
+    assert per_task == pytest.approx([250_000] * 8, rel=0.1)
+    assert made[-1].agg(F.count_distinct("copy"), F.max("copy") + 1).first() == (sum(per_task),) * 2
