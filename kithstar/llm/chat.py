@@ -24,6 +24,8 @@ TURNS_PER_PART = 2048
 # How many backslashes may already stand inside a control string for it to get one more. The first
 # attempt escapes true control strings; the second also text that merely looks escaped.
 _ESCAPE_ATTEMPTS = ("", r"\\*+")
+# The prefix of the columns that count in each unit, and the size of a text in it.
+_UNITS = {"": F.length, "byte_": F.octet_length}
 
 
 @dataclass(frozen=True)
@@ -82,12 +84,14 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of (conv_id, turn, role, text) as training texts with a loss mask.
 
-    Returns (conv_id, part, text, loss_spans, n_turns, n_escaped). A loss span covers the text of
-    one turn by a role in `loss_roles`, as a half-open range of code points and of UTF-8 bytes.
+    Returns (conv_id, part, start, byte_start, text, loss_spans, n_turns, n_escaped). A loss span
+    covers the text of one turn by a role in `loss_roles`, as a half-open range of code points and
+    of UTF-8 bytes in the whole conversation.
 
     Turns are rendered and escaped where they lie, and then shuffled once. A conversation is one
-    text, part 0, unless it has more than `turns_per_part` turns. Then it is cut into consecutive
-    parts that are built apart, so no task gathers an unbounded number of turns.
+    row, part 0, unless it has more than `turns_per_part` turns. Then it is stored in consecutive
+    parts, so that no task gathers an unbounded number of turns. They are only slices, from `start`
+    and `byte_start`: run together, their texts and spans are the same for any `turns_per_part`.
 
     A null role or text is empty, invalid UTF-8 becomes U+FFFD, and null ids form one conversation.
     Turns are ordered by number (nulls last), then role, then text; repeated rows all stay. Other
@@ -95,24 +99,30 @@ def format_conversations(
     """
     source = _turn(*(F.make_valid_utf8(or_empty(name)) for name in ("role", "text")))
     rows = turns.select("conv_id", "turn", source.alias("source"))
-    rows, long = _apart_from_long(rows, turns_per_part)
-    rows, keys = rows.withColumn("part", F.lit(0).cast("long")), ["conv_id"]
+    short, long = _apart_from_long(rows, turns_per_part)
+    whole = dict.fromkeys(["part", "before", "byte_before"], F.lit(0).cast("long"))
+    rows, keys = _render_until_identical(short, template).withColumns(whole), ["conv_id"]
     if long is not None:
-        rows, keys = stack([rows, _cut_into_parts(long, turns_per_part)]), ["conv_id", "part"]
-    placed = _place_turns(_render_until_identical(rows, template), keys, template, loss_roles)
+        in_parts = _cut_into_parts(_render_until_identical(long, template), turns_per_part)
+        rows, keys = stack([rows, in_parts]), ["conv_id", "part"]
+    placed = _place_turns(rows, keys, template, loss_roles)
 
     pieces = F.sort_array(F.collect_list("piece")).alias("pieces")
+    starts = [F.min(f"{unit}start").alias(f"{unit}start") for unit in _UNITS]
     texts = (
         placed.groupBy("conv_id", "part")
-        .agg(pieces, F.count_if("escaped").alias("n_escaped"))
+        .agg(pieces, *starts, F.count_if("escaped").alias("n_escaped"))
         .withColumn("text", F.concat(F.lit(template.begin), F.array_join("pieces.rendered", "")))
     )
     recovered = F.transform(parse_conversation(F.col("text"), template), lambda t: F.xxhash64(t))
     failure = F.raise_error(F.format_string("Conversation %s does not parse back", "conv_id"))
-    proved = F.when(recovered == F.col("pieces.source_hash"), F.col("text")).otherwise(failure)
+    stored = F.substr("text", F.length(_left_out(template)) + 1)
+    proved = F.when(recovered == F.col("pieces.source_hash"), stored).otherwise(failure)
     return texts.select(
         "conv_id",
         "part",
+        "start",
+        "byte_start",
         proved.alias("text"),
         F.array_compact("pieces.loss_span").alias("loss_spans"),
         F.size("pieces").cast("long").alias("n_turns"),
@@ -129,11 +139,17 @@ def parse_conversation(text: Column, template: ChatTemplate = INSTRUCT) -> Colum
     return F.when(text.startswith(template.begin), turns)
 
 
-def loss_text(text: Column, spans: Column, template: ChatTemplate = INSTRUCT) -> Column:
-    """All that a model is trained to say: the unescaped text under the loss spans, run together."""
+def loss_text(
+    text: Column, spans: Column, template: ChatTemplate = INSTRUCT, byte_start: Column | int = 0
+) -> Column:
+    """All that a model is trained to say: the unescaped text under the loss spans, run together.
+
+    For a part of a conversation, give its `byte_start`.
+    """
 
     def under(encoded: Column, span: Column) -> Column:
-        cut = F.substr(encoded, span["byte_start"] + 1, span["byte_end"] - span["byte_start"])
+        first, size = span["byte_start"] - byte_start + 1, span["byte_end"] - span["byte_start"]
+        cut = F.substr(encoded, first.cast("int"), size.cast("int"))
         return _unescape(cut.cast("string"), template)
 
     said = let(text.cast("binary"), lambda encoded: F.transform(spans, lambda s: under(encoded, s)))
@@ -168,17 +184,23 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = INSTRUCT
 def _read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     newline = F.lit("\n")
     listing = F.transform("turns", lambda t: F.concat(t["role"], newline, t["text"], newline))
-    return formatted.withColumn("turns", parse_conversation(F.col("text"), template)).select(
+    turns = parse_conversation(F.concat(_left_out(template), "text"), template)
+    return formatted.withColumn("turns", turns).select(
         "conv_id",
         "part",
         "n_escaped",
         F.size("turns").cast("long").alias("n_turns"),
         F.array_join(listing, "").alias("listing"),
-        loss_text(F.col("text"), F.col("loss_spans"), template).alias("loss"),
+        loss_text(F.col("text"), F.col("loss_spans"), template, F.col("byte_start")).alias("loss"),
         F.length("text").cast("long").alias("formatted_chars"),
     )
 
 
+def _left_out(template: ChatTemplate) -> Column:
+    """What a part lacks to be parsed as a conversation: only the first has the beginning."""
+    return F.when(F.col("part") > 0, template.begin).otherwise("")
+
+
 def _apart_from_long(rows: DataFrame, most_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of conversations that have at most so many, and the others if there are any."""
     long = save(rows.groupBy("conv_id").count().where(F.col("count") > most_rows).drop("count"))
@@ -189,9 +211,14 @@ def _apart_from_long(rows: DataFrame, most_rows: int) -> tuple[DataFrame, DataFr
 
 
 def _cut_into_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each rendered turn's `part`, and the size in both units of all that come `before` it."""
     band = F.struct(F.isnull("turn"), F.floor(F.col("turn") / turns_per_part))
-    counted = with_preceding(rows, ["conv_id"], band, ["turn", "source"], before=(F.sum, F.lit(1)))
-    return counted.withColumn("part", F.floor(F.zeroifnull("before") / turns_per_part))
+    sizes = {f"{unit}before": (F.sum, size("rendered")) for unit, size in _UNITS.items()}
+    order = ["turn", "source"]
+    counted = with_preceding(rows, ["conv_id"], band, order, part=(F.sum, F.lit(1)), **sizes)
+    return counted.fillna(0, list(sizes)).withColumn(
+        "part", F.floor(F.zeroifnull("part") / turns_per_part)
+    )
 
 
 def _render_until_identical(rows: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -217,6 +244,8 @@ def _place_turns(
         "conv_id",
         "part",
         "turn",
+        "before",
+        "byte_before",
         "source.role",
         "rendered",
         F.xxhash64("source").alias("source_hash"),
@@ -237,11 +266,13 @@ def _place_turns(
         .orderBy(F.asc_nulls_last("turn"), role, text)
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    bounds = []
-    for unit, size in (("", F.length), ("byte_", F.octet_length)):
-        turn_end = size(F.lit(template.begin)) + F.sum(size("rendered")).over(so_far)
+    bounds, starts = [], []
+    for unit, size in _UNITS.items():
+        first_turn = size(F.lit(template.begin)) + F.min(f"{unit}before").over(so_far)
+        starts.append(F.when(F.col("part") > 0, first_turn).otherwise(0).alias(f"{unit}start"))
+        turn_end = first_turn + F.sum(size("rendered")).over(so_far)
         start, end = turn_end - size("rendered") + size("head"), turn_end - size("tail")
-        bounds += [start.cast("int").alias(f"{unit}start"), end.cast("int").alias(f"{unit}end")]
+        bounds += [start.alias(f"{unit}start"), end.alias(f"{unit}end")]
     piece = F.struct(
         F.row_number().over(so_far).alias("position"),
         "rendered",
@@ -249,7 +280,7 @@ def _place_turns(
         F.when(role.isin(*loss_roles), F.struct(*bounds)).alias("loss_span"),
     )
     escaped = F.isnotnull("original").alias("escaped")
-    return slim.select("conv_id", "part", piece.alias("piece"), escaped)
+    return slim.select("conv_id", "part", *starts, piece.alias("piece"), escaped)
 
 
 def _render_turn(role: Column, text: Column, template: ChatTemplate) -> Column:

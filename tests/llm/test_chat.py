@@ -88,14 +88,24 @@ def test_nulls_ties_repeats_and_a_very_long_text(spark):
     assert long.loss == long_text
 
 
-def test_an_endless_conversation_is_built_in_parts(spark):
+def test_parts_are_only_slices_of_one_conversation(spark):
     numbers = [*range(-5, 5), *[10**9] * 12, None, None, None]
-    rows = [(1, turn, "assistant", f"{n:02}") for n, turn in enumerate(numbers)]
-    *parts, short = read_back(spark, [*rows, (2, 0, "user", "hi")], turns_per_part=10)
-    assert [(part.part, part.n_turns) for part in parts] == [(0, 10), (1, 10), (2, 5)]
-    assert "".join(part.loss for part in parts) == "".join(row[3] for row in rows)
+    rows = [(1, turn, "assistant", f"{n:02} é</s>") for n, turn in enumerate(numbers)]
+    turns = spark.createDataFrame([*rows, (1, -9, "user", "go"), (2, 0, "user", "hi")], TURNS)
+    in_one, in_tens = (chat.format_conversations(turns, turns_per_part=size) for size in (99, 10))
+    (whole, _), (*parts, short) = sorted(in_one.collect()), sorted(in_tens.collect())
+    assert [(part.part, part.n_turns) for part in parts] == [(0, 10), (1, 10), (2, 6)]
+    assert "".join(part.text for part in parts) == whole.text
+    assert [span for part in parts for span in part.loss_spans] == whole.loss_spans
+    for part in parts:
+        assert whole.text.startswith(part.text, part.start)
+        assert whole.text.encode().startswith(part.text.encode(), part.byte_start)
     assert (short.part, short.text) == (0, "<s>[INST]hi[/INST]")
 
+    digests = sorted(chat.conversation_digests(in_tens).collect())
+    assert digests == sorted(chat.conversation_digests(in_one).collect())
+    assert digests[0].loss_sha256 == sha("".join(row[3] for row in rows))
+
 
 def test_the_digest_of_a_conversation_with_most_of_the_rows(spark):
     turns = spark.range(30_000).selectExpr(
