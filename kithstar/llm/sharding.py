@@ -83,11 +83,15 @@ def assign_shards(
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
     """Write a new Parquet table with a folder per shard, in which `part` and `slot` give the order.
 
-    A part holds `rows_per_file` consecutive slots, so a large shard is written by many tasks.
+    A part holds `rows_per_file` consecutive slots, so a large shard is written by many tasks. A
+    `part` of the rows' own is kept, and the folders then take the first free name `part_N`.
     """
-    parts = sharded.withColumn("part", F.floor(F.col("slot") / rows_per_file))
-    ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
-    ordered.write.partitionBy("shard", "part").parquet(path)
+    taken = {name.lower() for name in sharded.columns}
+    names = ["part", *(f"part_{number + 1}" for number in range(len(taken)))]
+    part = next(name for name in names if name not in taken)
+    parts = sharded.withColumn(part, F.floor(F.col("slot") / rows_per_file))
+    ordered = parts.repartition("shard", part).sortWithinPartitions("shard", part, "slot")
+    ordered.write.partitionBy("shard", part).parquet(path)
 
 
 def group_position(group: Column) -> Column:

@@ -64,12 +64,13 @@ def test_the_search_sees_a_small_part_of_the_groups(spark, monkeypatch):
 def test_odd_rows_clashing_columns_and_written_files(spark, tmp_path):
     rows = [(None, None, 5), (None, None, 5), (1, "a", None), (2, "a", -4), (3, "", 10**15)]
     odd = spark.createDataFrame(rows, SIZED)
-    odd = with_columns_named(odd, "position", "_band", "shard", "size")
+    odd = with_columns_named(odd, "position", "_band", "shard", "size", "part", "PART_1")
     sharded = sharding.assign_shards(odd, 8, "bytes", "key")
     assert sharded.columns == [*odd.drop("shard").columns, "shard", "slot"]
     sharding.write_shards(sharded, str(tmp_path / "shards"), rows_per_file=1)
     written = spark.read.parquet(str(tmp_path / "shards"))
-    assert len(written.inputFiles()) == 5
+    assert len(written.inputFiles()) == 5 and written.columns[-1] == "part_2"
+    assert written.select("part", "PART_1").distinct().collect() == [("part", "PART_1")]
     loads = checked_loads(written.where("position = 'position' AND size = 'size'").collect())
     assert (sorted(loads), sorted(loads.values())) == ([0, 1, 2], [0, 10, 10**15])
 
