@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithstar.llm import boilerplate, language, mixing, packing, simhash
+from kithstar.llm import boilerplate, language, language_model, mixing, packing, simhash
 from kithstar.llm.columns import packed_row
 from kithstar.llm.queries import MIXING_TEMPERATURE
 from kithstar.llm.runs import Run
@@ -32,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null texts and texts without letters always go. A null `lang` is filled with the prediction.
     """
-    model = language.train_language_model(docs)
+    model = language_model.train_language_model(docs)
     kept = language.keep_identified(docs.select(packed_row(docs), "text"), model)
     row = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
     return kept.select(row.alias("row")).select("row.*")
@@ -70,7 +70,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in a training sequence; a null or empty text takes one place."""
+    """Place every row's tokens in a training sequence; a null or empty text takes one place.
+
+    Sequences are numbered in a random order, and the copies that mixing made never share one.
+    """
     return packing.pack_documents(docs)
 
 
