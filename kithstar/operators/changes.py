@@ -38,16 +38,20 @@ def latest_links(changes: DataFrame) -> DataFrame:
     return _latest(link_changes(changes), LINK, LINK_ORDER)
 
 
-def latest_reviews(feed: DataFrame) -> DataFrame:
-    """The deciding version of every review in the feed, `deleted` or not."""
+def review_versions(feed: DataFrame) -> DataFrame:
+    """The dated versions of reviews in the feed, `deleted` or not. Works on a stream too."""
     kind = F.col("change_type")
-    versions = (
+    return (
         feed.where(kind.isin("new", "edit", "delete"))
         .dropna(subset=["review_id", "changed_at"])
         .withColumn("deleted", kind == "delete")
         .drop("change_type", "received_at")
     )
-    return _latest(versions, ["review_id"], REVIEW_ORDER)
+
+
+def latest_reviews(feed: DataFrame) -> DataFrame:
+    """The deciding version of every review in the feed."""
+    return _latest(review_versions(feed), ["review_id"], REVIEW_ORDER)
 
 
 def _latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

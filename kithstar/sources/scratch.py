@@ -110,6 +110,19 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return _round_trip(frame, spark)[0]
 
 
+def bucketed(frame: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """Compute the frame once, as a table that any number of joins on `keys` need not shuffle.
+
+    Spark writes buckets only through its catalog, so the table has a name there for a moment.
+    """
+    spark, name = frame.sparkSession, f"kithstar_{uuid4().hex}"
+    writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def read_together(tables: list[Saved]) -> DataFrame:
     """The rows of scratch tables of one layout as a single scan, however many they are."""
     first = tables[0].frame

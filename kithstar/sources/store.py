@@ -33,15 +33,10 @@ _Folders = dict[str, str]
 
 @dataclass(frozen=True)
 class Table:
-    """The columns of a stored table, and those of them that identify a row and are never null.
-
-    Rows are bucketed and looked up by their keys, or by the `found_by` columns if there are any.
-    Those must never change for a key.
-    """
+    """The columns of a stored table, and those of them that identify a row and are never null."""
 
     schema: str
     keys: Sequence[str]
-    found_by: Sequence[str] = ()
 
 
 class KeyedStore:
@@ -52,7 +47,7 @@ class KeyedStore:
         self._path = path
         self._tables = tables
         buckets = store_buckets(spark)
-        self._state = {"version": -1, "writer": None, "buckets": buckets, "folders": {}}
+        self._state = {"version": -1, "buckets": buckets, "folders": {}}
         if markers := [name for name in list_names(spark, f"{path}/_commits") if name.isdigit()]:
             self._state = json.loads(read_text(spark, f"{path}/_commits/{markers[-1]}"))
         if "folders" not in self._state:
@@ -68,24 +63,18 @@ class KeyedStore:
         """Whether nothing has been committed yet."""
         return self.version < 0
 
-    def claim(self, writer: str) -> None:
-        """Sign later commits as `writer`. Refused if another has signed the earlier ones."""
-        if self._state["writer"] not in (None, writer):
-            raise ValueError(f"{self._path} was filled by {self._state['writer']}, not by {writer}")
-        self._state["writer"] = writer
-
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Later commits do not change the returned frame."""
         return self._rows(name, self._folders(name))
 
     def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
-        """The current rows whose key, or whose `found_by` columns, occur in `wanted`.
+        """The current rows whose key occurs in `wanted`.
 
         Only the buckets that `wanted` touches are read. `wanted` is read more than once.
         """
         if not (folders := self._folders(name)):
             return self.read(name)
-        wanted = self._conform(name, wanted, self._finders(name))
+        wanted = self._conform(name, wanted, self._tables[name].keys)
         numbers, is_near = locate(wanted, self._bucket(name))
         rows = self._rows(name, _only(folders, numbers))
         return rows.where(is_near).join(wanted, wanted.columns, "left_semi")
@@ -140,7 +129,7 @@ class KeyedStore:
     def _write(self, name: str, rows: DataFrame, version: int) -> _Folders:
         folder = f"{_stamp(version)}-{uuid4().hex}"
         gathered = rows.withColumn("bucket", self._bucket(name)).hint("rebalance", "bucket")
-        in_order = gathered.sortWithinPartitions("bucket", *self._finders(name))
+        in_order = gathered.sortWithinPartitions("bucket", *self._tables[name].keys)
         in_order.write.parquet(f"{self._path}/{folder}/{name}", partitionBy="bucket")
         written = list_names(self._spark, f"{self._path}/{folder}/{name}")
         return {bucket: folder for bucket in written if bucket.startswith("bucket=")}
@@ -155,11 +144,8 @@ class KeyedStore:
     def _folders(self, name: str) -> _Folders:
         return self._state["folders"].get(name, {})
 
-    def _finders(self, name: str) -> list[str]:
-        return list(self._tables[name].found_by or self._tables[name].keys)
-
     def _bucket(self, name: str) -> Column:
-        return hash_bucket(self._state["buckets"], *self._finders(name))
+        return hash_bucket(self._state["buckets"], *self._tables[name].keys)
 
     def _conform(self, name: str, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         layout = StructType.fromDDL(self._tables[name].schema).add(REMOVED, "boolean")

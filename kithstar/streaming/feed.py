@@ -2,81 +2,75 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstar.functions.times import DAY, HOUR, micros, time_slot, utc_date
-from kithstar.jobs.review_updates import REVIEW_TABLES, winning_versions
+from kithstar.functions.numbers import is_finite
+from kithstar.functions.times import DAY, HOUR, micros, utc_date
 from kithstar.operators import changes, ratings
-from kithstar.operators.skew import stack
-from kithstar.sources.scratch import materialize
-from kithstar.sources.store import REMOVED, KeyedStore, Table
-from kithstar.streaming.sinks import Output, StreamJob
-
-CURRENT_RATING_TABLES = {
-    "ratings": Table("business_id string, review_count bigint, avg_stars double", ["business_id"]),
-    "tallies": Table(
-        "business_id string, stars double, votes bigint",
-        ["business_id", "stars"],
-        found_by=["business_id"],
-    ),
-    **REVIEW_TABLES,
-}
-DAILY_RATING_TABLES = {
-    "days": Table(
-        "business_id string, review_date date, review_count bigint, avg_stars double",
-        ["business_id", "review_date"],
-    )
-}
-ALERT_TABLES = {
-    "alerts": Table(
-        "business_id string, window_start timestamp, review_count bigint, low_count bigint",
-        ["business_id", "window_start"],
-    )
-}
-SESSION_TABLES = {
-    "sessions": Table(
-        "user_id string, first_at timestamp, last_at timestamp, review_count bigint, "
-        "avg_stars double, star_sum double",
-        ["user_id", "first_at"],
-        found_by=["user_id"],
-    )
-}
+from kithstar.sources.store import REMOVED
+from kithstar.streaming.sinks import Output, ResultTable, StreamJob
+from kithstar.streaming.state import changed_sessions, superseded_values
+
+CURRENT_RATINGS = ResultTable(
+    "ratings", "business_id string, review_count bigint, avg_stars double", ["business_id"]
+)
+DAILY_RATINGS = ResultTable(
+    "days",
+    "business_id string, review_date date, review_count bigint, avg_stars double",
+    ["business_id", "review_date"],
+    dated_by="review_date",
+)
+ALERTS = ResultTable(
+    "alerts",
+    "business_id string, window_start timestamp, review_count bigint, low_count bigint",
+    ["business_id", "window_start"],
+    dated_by="window_start",
+)
+SESSIONS = ResultTable(
+    "sessions",
+    "user_id string, first_at timestamp, last_at timestamp, review_count bigint, "
+    "avg_stars double, star_sum double",
+    ["user_id", "first_at"],
+    dated_by="first_at",
+)
+
+_RATING = "business_id string, stars double"
+_EXACT = "decimal(38, 18)"
+# Larger stars would not fit. They are summed apart, and leave no trace once all are withdrawn.
+_USUAL_STARS = 1e9
 
 
 def current_ratings(feed: DataFrame, output: Output) -> StreamJob:
     """Keep each business's count and mean over the current versions of its reviews.
 
-    A change takes one vote from the old version's business and stars and gives one to the new
-    version's. Votes are whole numbers, so unlike a running sum of stars they gather no rounding
-    errors, wherever the batches fall.
+    The state has every review's last version and every business's totals. A change takes the old
+    version out of its business's totals and puts the new one in. Stars are summed as decimals, so
+    taking them out leaves no rounding error behind, wherever the batches fall.
     """
-    votes = F.col("votes")
-
-    def update(store: KeyedStore, batch: DataFrame) -> dict[str, DataFrame]:
-        winners = materialize(winning_versions(store, batch))
-        shifts = stack([_votes(winners, 1), _votes(winners.select("old.*"), -1)])
-        stored = store.lookup("tallies", shifts.select("business_id").distinct())
-        tallies = materialize(
-            stack([stored, shifts]).groupBy("business_id", "stars").agg(F.sum(votes).alias("votes"))
-        )
-        means = tallies.groupBy("business_id").agg(
+    is_live = ~F.col("deleted") & F.isnotnull("business_id") & is_finite(F.col("stars"))
+    rating = F.when(is_live, F.to_json(F.struct("business_id", "stars")))
+    versions = changes.review_versions(feed).withColumns({"part": F.lit(0), "value": rating})
+    shifts = [
+        F.from_json(F.col(side)[0], _RATING).withField("votes", F.lit(votes))
+        for side, votes in (("before", -1), ("after", 1))
+    ]
+    votes, stars = F.col("votes"), F.col("stars")
+    is_usual = F.abs(stars) < _USUAL_STARS
+    odd_sum = F.when(F.sum(F.when(~is_usual, votes)) > 0, F.sum(F.when(~is_usual, votes * stars)))
+    usual_sum = F.sum(F.when(is_usual, votes * stars).cast(_EXACT)).cast("double")
+    star_sum = F.zeroifnull(usual_sum) + F.zeroifnull(odd_sum)
+    totals = (
+        superseded_values(versions, ["review_id"], changes.REVIEW_ORDER)
+        .select(F.inline(F.array_compact(F.array(*shifts))))
+        .groupBy("business_id")
+        .agg(
             F.sum(votes).alias("review_count"),
-            F.try_divide(F.sum(votes * F.col("stars")), F.sum(votes)).alias("avg_stars"),
+            F.try_divide(star_sum, F.sum(votes)).alias("avg_stars"),
             (F.sum(votes) == 0).alias(REMOVED),
         )
-        return {
-            "ratings": means,
-            "tallies": tallies.withColumn(REMOVED, votes == 0),
-            "reviews": winners,
-        }
-
-    return output.maintain(feed, CURRENT_RATING_TABLES, update)
-
-
-def _votes(versions: DataFrame, votes: int) -> DataFrame:
-    live = ratings.counted_reviews(versions.where(~F.col("deleted")))
-    return live.select("business_id", "stars", F.lit(votes).alias("votes"))
+    )
+    return output.revise(totals, CURRENT_RATINGS)
 
 
 def daily_ratings(feed: DataFrame, output: Output, grace: timedelta = DAY) -> StreamJob:
@@ -92,7 +86,7 @@ def daily_ratings(feed: DataFrame, output: Output, grace: timedelta = DAY) -> St
         .groupBy("business_id", utc_date("changed_at").alias("review_date"))
         .agg(*ratings.count_and_mean())
     )
-    job = output.maintain(days, DAILY_RATING_TABLES, lambda _, rows: {"days": rows}, mode="update")
+    job = output.revise(days, DAILY_RATINGS)
     return job.alongside(output.append(changes.new_reviews(feed.where(is_late)), "late"))
 
 
@@ -119,63 +113,15 @@ def low_star_bursts(
         .withColumn("window_start", F.col("window.start"))
         .withColumn(REMOVED, 2 * F.col("low_count") < F.col("review_count"))
     )
-    return output.maintain(windows, ALERT_TABLES, lambda _, batch: {"alerts": batch}, mode="update")
+    return output.revise(windows, ALERTS)
 
 
 def reviewer_sessions(feed: DataFrame, output: Output, gap: timedelta = HOUR / 2) -> StreamJob:
     """Keep each user's sittings: runs of new reviews with no pause longer than `gap`.
 
     Spark's own session windows either drop late rows or emit all sessions after every batch. Here
-    a batch rewrites only the sessions that it extends or joins.
+    a batch writes only the sessions that it opens, extends or joins.
     """
-
-    def update(store: KeyedStore, batch: DataFrame) -> dict[str, DataFrame]:
-        # Reviews in one slot of length `gap` are always one sitting. Merging them first bounds a
-        # user's rows by the time covered, however many reviews there are.
-        slots = batch.groupBy("user_id", time_slot("changed_at", gap).alias("slot")).agg(
-            F.min("changed_at").alias("first_at"),
-            F.max("changed_at").alias("last_at"),
-            *ratings.count_and_sum(),
-        )
-        # Only the sessions within a gap of a user's new reviews can change, not their whole past.
-        moment = F.unix_micros("changed_at")
-        reach = materialize(
-            batch.groupBy("user_id").agg(
-                (F.min(moment) - micros(gap)).alias("earliest"),
-                (F.max(moment) + micros(gap)).alias("latest"),
-            )
-        )
-        nearby = (
-            store.lookup("sessions", reach)
-            .join(reach, "user_id")
-            .where("unix_micros(last_at) >= earliest AND unix_micros(first_at) <= latest")
-        )
-        return {"sessions": _session_changes(stack([slots, nearby]), gap)}
-
-    events = changes.new_reviews(feed.where(F.isnotnull("user_id")))
-    return output.maintain(events, SESSION_TABLES, update)
-
-
-def _session_changes(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """Merge new pieces, which have a `slot`, with stored sessions into upserts and removals."""
-    in_order = Window.partitionBy("user_id").orderBy("first_at", "slot")
-    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.unix_micros("first_at") - F.unix_micros(reached) <= micros(gap)
-    placed = pieces.withColumn(
-        "opening", F.when(continues, None).otherwise(F.col("first_at"))
-    ).withColumn("opening", F.max("opening").over(in_order))
-
-    grown = (
-        placed.groupBy("user_id", F.col("opening").alias("first_at"))
-        .agg(
-            F.max("last_at").alias("last_at"),
-            F.sum("review_count").alias("review_count"),
-            F.sum("star_sum").alias("star_sum"),
-            F.count("slot").alias("new_pieces"),
-        )
-        .where(F.col("new_pieces") > 0)
-        .withColumn("avg_stars", F.col("star_sum") / F.col("review_count"))
-        .withColumn(REMOVED, F.lit(False))
-    )
-    absorbed = placed.where(F.isnull("slot") & (F.col("first_at") != F.col("opening")))
-    return stack([grown, absorbed.select("user_id", "first_at", F.lit(True).alias(REMOVED))])
+    sessions = changed_sessions(changes.new_reviews(feed.where(F.isnotnull("user_id"))), gap)
+    mean = F.col("star_sum") / F.col("review_count")
+    return output.revise(sessions.withColumn("avg_stars", mean), SESSIONS)

@@ -2,26 +2,30 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.functions.ids import LINK, PAIR, unordered_pair
 from kithstar.functions.numbers import hash_bucket
 from kithstar.functions.times import DAY, micros, time_slot
-from kithstar.jobs.friend_updates import LINK_TABLES, starting_links
 from kithstar.operators import changes, friends, mutual
 from kithstar.operators.lists import ShardedLists
 from kithstar.operators.skew import skew_join, stack
 from kithstar.session import store_buckets
-from kithstar.sources.scratch import materialize, scratch_path
+from kithstar.sources.filesystem import exists
+from kithstar.sources.scratch import bucketed, materialize, scratch_path
 from kithstar.sources.store import REMOVED, KeyedStore, Table, locate
 from kithstar.sources.text import join_lists
-from kithstar.streaming.sinks import Output, StreamJob
+from kithstar.streaming.sinks import Output, ResultTable, StreamJob
+from kithstar.streaming.state import superseded_values
 
 ANSWERS = "user1 string, user2 string, mutual_friends string"
-FRIEND_COUNT_TABLES = {
-    "counts": Table("user_id string, friend_count bigint", ["user_id"]),
-    **LINK_TABLES,
+FRIEND_COUNTS = ResultTable("counts", "user_id string, friend_count bigint", ["user_id"])
+
+_DIRECTIONS = ["a_lists_b", "b_lists_a"]
+_STARTING_TABLES = {
+    "counts": Table(FRIEND_COUNTS.schema, FRIEND_COUNTS.keys),
+    "pairs": Table("user_a string, user_b string, a_lists_b boolean, b_lists_a boolean", PAIR),
 }
 
 
@@ -38,10 +42,10 @@ def mutual_friend_requests(requests: DataFrame, adjacency: DataFrame, output: Ou
     shards = ShardedLists.build(friends.list_entries(adjacency), *LINK).shards
     bucket, path = hash_bucket(store_buckets(spark), "user_id"), scratch_path(spark, "lists")
     merged = shards.selectExpr("string(_owner)", "CAST(entries AS array<string>)")
-    bucketed = merged.toDF("user_id", "friends").withColumn("bucket", bucket)
-    in_order = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "user_id")
+    placed = merged.toDF("user_id", "friends").withColumn("bucket", bucket)
+    in_order = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "user_id")
     in_order.write.parquet(path, partitionBy="bucket")
-    stored = spark.read.schema(bucketed.schema).parquet(path)
+    stored = spark.read.schema(placed.schema).parquet(path)
 
     def answer(batch: DataFrame) -> DataFrame:
         asked = batch.select("user1", "user2", *unordered_pair("user1", "user2"))
@@ -56,44 +60,49 @@ def mutual_friend_requests(requests: DataFrame, adjacency: DataFrame, output: Ou
 
 
 def friend_counts(friend_changes: DataFrame, adjacency: DataFrame, output: Output) -> StreamJob:
-    """Keep the number of friends of every user who has any, starting from `adjacency`."""
-    start = output.store(adjacency.sparkSession, FRIEND_COUNT_TABLES)
+    """Keep the number of friends of every user who has any, starting from `adjacency`.
+
+    The starting lists are stored by the first run and never written again. The state has only the
+    links that were changed since, and the friends that each of their users has gained.
+    """
+    spark = adjacency.sparkSession
+    start = KeyedStore(spark, f"{output.path}/start", _STARTING_TABLES)
     if start.is_empty:
-        counts = friends.friend_counts(friends.friendships(adjacency))
-        start.replace({"counts": counts, "links": starting_links(adjacency)})
-
-    def update(store: KeyedStore, batch: DataFrame) -> dict[str, DataFrame]:
-        incoming = materialize(changes.latest_links(batch))
-        stored = materialize(store.lookup("links", friends.both_directions(incoming, LINK)))
-        winners = materialize(changes.newer_than_stored(incoming, stored, LINK, changes.LINK_ORDER))
-        gains = materialize(_friend_gains(stored, winners))
-        counts = (
-            stack([store.lookup("counts", gains), gains])
-            .groupBy("user_id")
-            .agg(F.sum("friend_count").alias("friend_count"))
-            .withColumn(REMOVED, F.col("friend_count") == 0)
+        pairs = materialize(friends.linked_pairs(friends.list_entries(adjacency)))
+        counts = friends.friend_counts(pairs.where(" AND ".join(_DIRECTIONS)))
+        start.replace({"counts": counts, "pairs": pairs})
+
+    def are_friends(side: str) -> Column:
+        one_way, other_way = (
+            F.coalesce(F.col(side)[part].cast("boolean"), at_start, F.lit(False))
+            for part, at_start in enumerate(_DIRECTIONS)
         )
-        return {"counts": counts, "links": winners}
-
-    return output.maintain(friend_changes, FRIEND_COUNT_TABLES, update)
-
-
-def _friend_gains(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """(user_id, friend_count): the friendships that the changes make, less those they break."""
-    between_two = winners.where(F.col("user_id") != F.col("friend_id"))
-    shift = F.col("listed").cast("int") - F.zeroifnull(F.col("old.listed").cast("int"))
-    links = [
-        stored.select(*LINK, F.col("listed").cast("int").alias("held")),
-        between_two.select(*LINK, shift.alias("shift")),
-    ]
-    before = F.zeroifnull(F.sum("held"))
-    gain = (before + F.sum("shift") == 2).cast("int") - (before == 2).cast("int")
-    pairs = stack(links).groupBy(*unordered_pair(*LINK)).agg(gain.alias("gain"))
-    return (
-        friends.both_directions(pairs.where(F.col("gain") != 0))
-        .groupBy("user_id")
-        .agg(F.sum("gain").alias("friend_count"))
+        return (one_way & other_way).cast("long")
+
+    def add_starting_counts(gains: DataFrame, batch_id: int) -> DataFrame:
+        at_start = start.lookup("counts", gains) if batch_id else start.read("counts")
+        total = F.sum("friend_count")
+        by_user = stack([at_start, gains]).groupBy("user_id")
+        return by_user.agg(total.alias("friend_count"), (total == 0).alias(REMOVED))
+
+    def result() -> DataFrame:
+        has_run = exists(spark, f"{output.path}/{FRIEND_COUNTS.name}")
+        return output.read(spark, FRIEND_COUNTS) if has_run else start.read("counts")
+
+    user, friend = map(F.col, LINK)
+    links = changes.link_changes(friend_changes).where(user != friend)
+    versions = links.select("*", *unordered_pair(*LINK)).withColumns(
+        {"part": (user > friend).cast("int"), "value": F.col("listed").cast("string")}
+    )
+    shifts = (
+        superseded_values(versions, PAIR, changes.LINK_ORDER)
+        .join(bucketed(start.read("pairs"), PAIR, store_buckets(spark)), PAIR, "left")
+        .select(*PAIR, (are_friends("after") - are_friends("before")).alias("gain"))
+        .where(F.col("gain") != 0)
     )
+    by_user = friends.both_directions(shifts).groupBy("user_id")
+    gains = by_user.agg(F.sum("gain").alias("friend_count"))
+    return StreamJob(output.revise(gains, FRIEND_COUNTS, add_starting_counts).queries, result)
 
 
 def returned_adds(

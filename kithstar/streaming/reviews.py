@@ -3,24 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithstar.functions.numbers import hash_bucket
 from kithstar.operators import directory, localities, ratings
-from kithstar.operators.ranking import DEFAULT_K, top_k, top_k_per_group
-from kithstar.sources.scratch import materialize, save
-from kithstar.sources.store import KeyedStore, Table
+from kithstar.operators.ranking import DEFAULT_K, top_k
+from kithstar.sources.scratch import save
 from kithstar.sources.tables import FILES_PER_BATCH
 from kithstar.sources.text import parse_reviews
-from kithstar.streaming.sinks import Output, StreamJob
+from kithstar.streaming.sinks import Output, ResultTable, StreamJob
 
 _RATING = "business_id string, review_count bigint, avg_stars double"
-TOP_RATED_TABLES = {
-    "top_rated": Table(f"place int, {_RATING}", ["place"]),
-    "leaders": Table(f"heat bigint, place int, {_RATING}", ["heat", "place"], found_by=["heat"]),
-    "ratings": Table(f"heat bigint, {_RATING}", ["business_id"], found_by=["heat"]),
-}
+RATINGS = ResultTable("ratings", _RATING, ["business_id"])
+TOP_RATED = ResultTable("top_rated", f"place int, {_RATING}", ["place"])
 
-# Businesses compete in this many heats, drawn by a hash of their id.
-_HEATS = 4096
+# How many businesses after the best stand by to take the place of those that fall.
+RESERVES = 1000
 
 
 def ingest_reviews(spark: SparkSession, input_path: str, output: Output) -> StreamJob:
@@ -36,23 +31,36 @@ def ingest_reviews(spark: SparkSession, input_path: str, output: Output) -> Stre
     return job.alongside(output.append(parsed.malformed, "quarantine", "text"))
 
 
-def top_rated_businesses(reviews: DataFrame, output: Output, k: int = DEFAULT_K) -> StreamJob:
+def top_rated_businesses(
+    reviews: DataFrame, output: Output, k: int = DEFAULT_K, reserves: int = RESERVES
+) -> StreamJob:
     """Publish the k best-rated businesses after each batch.
 
-    The state has a count and a sum for every business, as any of them may enter the list later. A
-    batch ranks again only the heats of the businesses that it changes. The list is then taken from
-    the k leaders of every heat, whose number does not grow with the businesses.
+    The state has a count and a sum for every business, as any of them may enter the list later.
+    Every batch writes the head of the ranking with up to so many `reserves`. Whoever is not on it
+    ranks below its last, so the next batch ranks only this head and the businesses that it changes.
+    All ratings are read again only when fewer than k stay above that mark.
     """
+    spark, order = reviews.sparkSession, ratings.best_first()
+    standing = F.struct("avg_stars", "business_id")
+
+    def publish(changed: DataFrame, batch_id: int) -> DataFrame:
+        def with_changes(rows: DataFrame) -> DataFrame:
+            unchanged = rows.join(changed, "business_id", "left_anti")
+            return changed.union(unchanged.select(changed.columns))
 
-    def update(store: KeyedStore, batch: DataFrame) -> dict[str, DataFrame]:
-        changed = batch.withColumn("heat", hash_bucket(_HEATS, "business_id"))
-        rivals = store.lookup("ratings", changed).join(batch, "business_id", "left_anti")
-        heats = changed.unionByName(rivals)
-        leaders = materialize(top_k_per_group(heats, ["heat"], ratings.best_first(), k))
-        best = top_k(store.preview("leaders", leaders).drop("place"), ratings.best_first(), k)
-        return {"top_rated": best, "leaders": leaders, "ratings": changed}
+        head = output.read_batch(spark, TOP_RATED, batch_id - 1)
+        contenders = with_changes(head)
+        if mark := head.agg(F.min(standing)).first()[0]:
+            last = F.struct(*(F.lit(value).alias(name) for name, value in mark.asDict().items()))
+            contenders = contenders.where(standing >= last)
+            if contenders.count() < k:
+                contenders = with_changes(output.read(spark, RATINGS))
+        output.write_batch(top_k(contenders, order, k + reserves), TOP_RATED, batch_id)
+        return changed
 
-    return output.maintain(ratings.average_rating(reviews), TOP_RATED_TABLES, update, "update")
+    job = output.revise(ratings.average_rating(reviews), RATINGS, publish)
+    return StreamJob(job.queries, lambda: output.read(spark, TOP_RATED).where(F.col("place") <= k))
 
 
 def locality_ratings(

@@ -1,17 +1,20 @@
 """Exactly-once outputs for streams, and the handle to a running job."""
 
-import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from kithstar.functions.times import utc_date
 from kithstar.session import apply_defaults, is_local
-from kithstar.sources.filesystem import exists, read_text
+from kithstar.sources.filesystem import exists
 from kithstar.sources.scratch import materialize, scratch_scope
-from kithstar.sources.store import KeyedStore, Table, no_rows
+from kithstar.sources.store import REMOVED, no_rows
 
 # State that no watermark bounds belongs on disk and not on the executors' heaps.
 _STATE_SETTINGS = {
@@ -19,9 +22,26 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # That check guards against rows that a watermark would drop between two stateful steps.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
+@dataclass(frozen=True)
+class ResultTable:
+    """A stream's result, kept as plain Parquet in the folder `name` of its output.
+
+    Each batch adds the rows that it has changed, under `batch=N`, with `removed` set for a row that
+    is gone. A key's row of the last batch is the one that holds. If one of the keys is a date or
+    time, `dated_by` names it, and the rows are partitioned by its UTC `day`.
+    """
+
+    name: str
+    schema: str
+    keys: Sequence[str]
+    dated_by: str | None = None
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """The running queries of one job. `result` reads what they have stored so far."""
@@ -85,34 +105,56 @@ class Output:
 
         return StreamJob([self._for_each_batch(rows, name, "append", write)], result)
 
-    def store(self, spark: SparkSession, tables: Mapping[str, Table]) -> KeyedStore:
-        """Open the job's stored tables as they are now."""
-        return KeyedStore(spark, f"{self.path}/tables", tables)
-
-    def maintain(
+    def revise(
         self,
-        rows: DataFrame,
-        tables: Mapping[str, Table],
-        update: Callable[[KeyedStore, DataFrame], Mapping[str, DataFrame]],
-        mode: str = "append",
+        changes: DataFrame,
+        table: ResultTable,
+        complete: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch,
     ) -> StreamJob:
-        """Commit `update(store, batch)` after each batch. The first table is the job's result.
+        """Add each batch's changed rows to the table. A replay replaces its own part.
 
-        Batch n becomes version n + 1, which leaves 0 for a starting state and shows up a replayed
-        batch. Commits are signed with the query's id. A query that has lost its checkpoint numbers
-        its batches from 0 again, and is refused instead of being taken for a replay.
+        `complete` turns a batch into the table's rows, if it does not consist of them already.
         """
-        spark = rows.sparkSession
-        store = self.store(spark, tables)
+        spark = changes.sparkSession
+        self._folder_to_append_to(spark, table.name)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            metadata = json.loads(read_text(spark, f"{self._checkpoint('tables')}/metadata"))
-            store.claim(f"query {metadata['id']}")
-            if store.version <= batch_id:
-                store.merge(update(store, batch), batch_id + 1)
-
-        query = self._for_each_batch(rows, "tables", mode, write)
-        return StreamJob([query], lambda: store.read(next(iter(tables))))
+            self.write_batch(complete(batch, batch_id), table, batch_id)
+
+        query = self._for_each_batch(changes, table.name, "update", write)
+        return StreamJob([query], lambda: self.read(spark, table))
+
+    def write_batch(self, rows: DataFrame, table: ResultTable, batch_id: int) -> None:
+        """Write the rows that one batch has changed."""
+        if REMOVED not in rows.columns:
+            rows = rows.withColumn(REMOVED, F.lit(False))
+        rows, days = rows.select(*StructType.fromDDL(table.schema).names, REMOVED), []
+        if table.dated_by:
+            is_date = dict(rows.dtypes)[table.dated_by] == "date"
+            day = F.col(table.dated_by) if is_date else utc_date(table.dated_by)
+            rows, days = rows.withColumn("day", day), ["day"]
+        folder = f"{self.path}/{table.name}/batch={batch_id}"
+        rows.hint("rebalance", *days).write.parquet(folder, mode="overwrite", partitionBy=days)
+
+    def read_batch(self, spark: SparkSession, table: ResultTable, batch_id: int) -> DataFrame:
+        """The rows that one batch has changed, with `removed`; none if it has not run."""
+        return self._rows(spark, f"{table.name}/batch={batch_id}", table.schema)
+
+    def read(self, spark: SparkSession, table: ResultTable, since: date | None = None) -> DataFrame:
+        """The rows that hold now. Of a dated table, only the days `since` then are read."""
+        history = self._rows(spark, table.name, f"{table.schema}, batch bigint, day date")
+        if since:
+            history = history.where(F.col("day") >= since)
+        columns = StructType.fromDDL(table.schema).names
+        values = F.struct(REMOVED, *(column for column in columns if column not in table.keys))
+        last = history.groupBy(*table.keys).agg(F.max_by(values, "batch").alias("last"))
+        return last.select(*table.keys, "last.*").where(~F.col(REMOVED)).select(columns)
+
+    def _rows(self, spark: SparkSession, folder: str, schema: str) -> DataFrame:
+        path, schema = f"{self.path}/{folder}", f"{schema}, {REMOVED} boolean"
+        if not exists(spark, path):
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).parquet(path)
 
     def _checkpoint(self, name: str) -> str:
         return f"{self.path}/checkpoints/{name}"

@@ -1,8 +1,13 @@
 """Streams give the batch answer when rows arrive out of order, across a crash and a restart."""
 
+import hashlib
+import re
 import shutil
+from collections import defaultdict
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
+from statistics import mean
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +17,7 @@ from kithstar import schemas
 from kithstar.sources.tables import read_tables
 from kithstar.streaming import feed, friends, reviews
 from kithstar.streaming.sinks import Output
-from tests.support.compare import assert_matches_sql, assert_rows, exact
+from tests.support.compare import assert_matches_sql, assert_rows, exact, plan_of
 from tests.support.datasets import START, arrow_table, folder_lines, table_rows, write_lines
 
 # Each job with its streamed table and the tables that stand still.
@@ -27,6 +32,8 @@ JOBS = {
     "stream_friend_counts": (friends.friend_counts, "friend_changes", "adjacency"),
     "stream_returned_adds": (friends.returned_adds, "friend_changes"),
 }
+APPENDING = {"stream_locality_ratings", "stream_mutual_friend_requests", "stream_returned_adds"}
+REVISING_JOBS = [name for name in JOBS if name not in APPENDING]
 
 
 @pytest.fixture(autouse=True)
@@ -147,3 +154,65 @@ def test_a_late_review_joins_two_sessions(running):
     assert after(event(1), event(2, minutes=60)).count() == 2
     joined = ("u", START, START + timedelta(hours=1), 3, 2.0, 6.0)
     assert_rows(after(event(3, 4.0, minutes=30)), [joined])
+
+
+def test_withdrawn_stars_leave_no_rounding_error(running):
+    after = running(feed.current_ratings)
+    odd = [event(n, stars, review=f"r{n}") for n, stars in enumerate([0.1, 1e8 + 0.7, 1e300])]
+    assert after(*odd).collect() == [("b", 3, 1e300 / 3)]
+    deletes = [event(10 + n, None, 1, "delete", f"r{n}", None) for n in (1, 2)]
+    assert after(*deletes).collect() == [("b", 1, 0.1)]
+
+
+def test_the_ranking_is_right_after_every_batch_when_the_reserves_run_out(running):
+    after = running(partial(reviews.top_rated_businesses, k=2, reserves=1))
+    votes = defaultdict(list)
+    for batch in ["a5 b4 c3 d2 e1", "a1 a1 a1", "b0 b0 c0", "e5 e5 f3"]:
+        for business, stars in batch.split():
+            votes[business].append(float(stars))
+        found = after(*(event(0, float(stars), business=name) for name, stars in batch.split()))
+        best = sorted(votes, key=lambda name: (mean(votes[name]), name), reverse=True)
+        assert [row.business_id for row in sorted(found.collect())] == best[:2]
+
+
+def test_a_dated_table_is_read_by_day(spark, running, tmp_path):
+    running(feed.reviewer_sessions)(event(1), event(2, minutes=3 * 24 * 60))
+    since = (START + timedelta(days=2)).date()
+    recent = Output(str(tmp_path / "out")).read(spark, feed.SESSIONS, since)
+    assert recent.count() == 1 and re.search(r"PartitionFilters: .*day#\d+ >=", plan_of(recent))
+
+
+def test_without_changes_the_starting_counts_hold(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", "friend_changes")
+    lists = spark.createDataFrame([("a", ["b", "c"]), ("b", ["a"])], schemas.ADJACENCY)
+    counts = friends.friend_counts(inbox.stream, lists, Output(str(tmp_path / "out"))).finish()
+    assert_rows(counts, [("a", 1), ("b", 1)])
+
+
+def spread_out(streamed, numbers):
+    """Made-up rows that each have keys of their own, five to a business."""
+    for n in numbers:
+        name = hashlib.md5(b"%d" % n).hexdigest()
+        yield {
+            "reviews": (name, name, name, n % 5 + 1.0),
+            "review_feed": (n, name, name, f"b{n // 5}", 1.0, "new", START, START),
+            "friend_changes": (n, f"u{n}", f"u{n ^ 1}", "add", START, START),
+        }[streamed]
+
+
+@pytest.mark.parametrize("name", REVISING_JOBS)
+def test_a_batch_writes_no_more_into_ten_times_the_history(spark, tmp_path, name):
+    job, streamed, *still = JOBS[name]
+
+    def bytes_written(history):
+        inbox, folder = Inbox(spark, tmp_path / f"in{history}", streamed), tmp_path / str(history)
+        users = spark.range(history)
+        lists = users.selectExpr("string(id) AS user_id", "array(string(id ^ 1)) AS friends")
+        sizes = []
+        for numbers in (range(1000, 1000 + history), range(1000)):
+            inbox.deliver(list(spread_out(streamed, numbers)))
+            job(inbox.stream, *[lists] * len(still), Output(str(folder))).finish()
+            sizes.append(sum(file.stat().st_size for file in folder.rglob("*") if file.is_file()))
+        return sizes[1] - sizes[0]
+
+    assert 0 < bytes_written(12_000) < 1.2 * bytes_written(1200)
