@@ -13,6 +13,7 @@ unconfirmed and is reported for review.
 import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +37,7 @@ WINNERS = 8
 # Shares of what a template saves on its own wording: no winner saves less than the first, and one
 # that saves the second wins however many longer ones rank before it.
 _MIN_SAVING, _SURE_SAVING = 0.2, 0.8
+_REMEMBERED_BLOCKS = 256
 _COMPRESSION = {"strategy": zstandard.STRATEGY_GREEDY, "search_log": 2, "min_match": 6}
 # The screen sees only a-z and 1-9, and c as s, which makes all spellings of a cue one string.
 _SCREENED_OUT = bytes(set(range(256)) - set(b"abcdefghijklmnopqrstuvwxyz123456789"))
@@ -149,7 +151,7 @@ class _Ranking:
         full = [_size(self._plain, own_words) - _size(own, own_words) for own, own_words in pairs]
         self._full_savings = np.array(full)
 
-    def winners(self, words: list[str]) -> list[tuple[int, int]]:
+    def winners(self, words: Sequence[str]) -> list[tuple[int, int]]:
         """(template, bytes saved): the best by what they save, less what they fail to."""
         block = self._coded(words)
         sizes = [_size(compressor, block) for compressor in self._compressors]
@@ -160,7 +162,7 @@ class _Ranking:
         best = order[shares > np.where(np.arange(len(order)) < WINNERS, _MIN_SAVING, _SURE_SAVING)]
         return list(zip(best.tolist(), savings[best].tolist(), strict=True))
 
-    def _coded(self, words: list[str]) -> bytes:
+    def _coded(self, words: Sequence[str]) -> bytes:
         firsts = (self._synonyms.get(word, word).encode() for word in words)
         return b"".join(map(xxhash.xxh3_64_digest, firsts))
 
@@ -169,7 +171,8 @@ class _Scanner:
     """One task's cues and compressors."""
 
     def __init__(self, entries: Sequence[_Entry]) -> None:
-        self._entries, self._ranking = entries, _Ranking([entry.wording for entry in entries])
+        ranking = _Ranking([entry.wording for entry in entries])
+        self._entries, self._winners = entries, lru_cache(_REMEMBERED_BLOCKS)(ranking.winners)
         notices = (entry.template for entry in entries if entry.template.kind == "notice")
         self._known = {template.license: template.terms for template in notices}
         # For each cue, by its first word, how many words the longest notice that has it can span.
@@ -244,7 +247,7 @@ class _Scanner:
 
     def _compare_winners(self, passage: Passage, start: int, end: int) -> Iterator[_Match]:
         block = passage.words[start:end]
-        for number, saving in self._ranking.winners(block):
+        for number, saving in self._winners(tuple(block)):
             template, wording, allowed = self._entries[number]
             if wording.lacking(set(block)) > allowed:
                 continue
