@@ -1,5 +1,6 @@
 """Vector columns, and their batches as matrices."""
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -7,13 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kithstar.functions.numbers import is_finite
 
-
-def is_whole(vector: Column | str) -> Column:
+def is_whole(vector: str) -> Column:
     """Whether the vector is not null and holds only finite numbers."""
-    finite = F.forall(vector, lambda entry: is_finite(entry.cast("double")))
-    return F.coalesce(finite, F.lit(False))
+    # Unlike a lambda, these searches are compiled. They give null for a vector that holds one.
+    doubles = F.col(vector).cast("array<double>")
+    nan, high, low = (F.array_contains(doubles, odd) for odd in (math.nan, math.inf, -math.inf))
+    return (nan | high | low).eqNullSafe(False)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
