@@ -51,7 +51,8 @@ def _creative_commons_names(code: str, version: str) -> list[str]:
 
 def _gnu_names(short: str, kind: str, version: str) -> list[str]:
     ending = f"[version|v] {version} [or later] [License]"
-    return [f"GNU {kind} Public License {ending}", f"[GNU] {short}|{short}v {ending}"]
+    names = [f"GNU {kind} Public License", f"GNU {short}|{short}v", f"{short}|{short}v"]
+    return [f"{name} {ending}" for name in names]
 
 
 # Common licenses by SPDX identifier: their terms, and the names that notices call them by.

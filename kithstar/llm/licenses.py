@@ -39,8 +39,8 @@ WINNERS = 8
 _MIN_SAVING, _SURE_SAVING = 0.2, 0.8
 _REMEMBERED_BLOCKS = 256
 _COMPRESSION = {"strategy": zstandard.STRATEGY_GREEDY, "search_log": 2, "min_match": 6}
-# The screen sees only a-z and 1-9, and c as s, which makes all spellings of a cue one string.
-_SCREENED_OUT = bytes(set(range(256)) - set(b"abcdefghijklmnopqrstuvwxyz123456789"))
+# The screen sees lower-case ASCII letters and digits, and a space for every other byte.
+_SCREENED = bytes(byte if bytes([byte]).isalnum() else ord(" ") for byte in range(256)).lower()
 _REST_OF_LINE = re.compile(r"[^\r\n]*")
 _FINDING = pa.struct(
     {
@@ -181,13 +181,13 @@ class _Scanner:
             for cue in entry.wording.cues(entry.edits):
                 self._cues.setdefault(cue[0], {})[cue] = entry.span
         self._longest = max(entry.span for entry in entries)
-        spelled = (_squeezed("".join(cue).encode()) for some in self._cues.values() for cue in some)
-        self._screen = b"|".join(sorted(spelled)).decode()
+        patterns = (_spellings(cue) for some in self._cues.values() for cue in some)
+        self._screen = "|".join(sorted(patterns))
 
     def may_have_cues(self, texts: list[bytes]) -> list[bool]:
         """False only for texts without a cue, which need not be split into words."""
-        squeezed = pa.array(map(_squeezed, texts), pa.large_binary())
-        return pc.match_substring_regex(squeezed, self._screen).to_pylist()
+        plain = pa.array((text.translate(_SCREENED) for text in texts), pa.large_binary())
+        return pc.match_substring_regex(plain, self._screen).to_pylist()
 
     def findings(self, text: bytes) -> list[dict]:
         passage = Passage(text.decode(errors="replace"))
@@ -299,5 +299,8 @@ def _size(compressor: zstandard.ZstdCompressor, block: bytes) -> int:
     return len(compressor.compress(block + bytes(64)))
 
 
-def _squeezed(text: bytes) -> bytes:
-    return text.lower().translate(bytes.maketrans(b"c", b"s"), _SCREENED_OUT)
+def _spellings(cue: tuple[str, ...]) -> str:
+    """A pattern for the screened form of every text that has these words."""
+    parts = " ".join(cue).encode().translate(_SCREENED).decode().split()
+    spaced = re.sub(r"(?: \+)?(\d+)(?: \+)?", r" *\1(?: 0)? *", " +".join(parts))
+    return spaced.replace("licens", "licen[cs]")
