@@ -111,7 +111,7 @@ class Output:
         table: ResultTable,
         complete: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch,
     ) -> StreamJob:
-        """Add each batch's changed rows to the table. A replay replaces its own part.
+        """Add each batch's changed rows to the table.
 
         `complete` turns a batch into the table's rows, if it does not consist of them already.
         """
@@ -125,7 +125,13 @@ class Output:
         return StreamJob([query], lambda: self.read(spark, table))
 
     def write_batch(self, rows: DataFrame, table: ResultTable, batch_id: int) -> None:
-        """Write the rows that one batch has changed."""
+        """Write the rows that one batch has changed, unless an earlier attempt has done so.
+
+        An attempt that was cut off can only have left some of the same rows, which count once.
+        """
+        folder = f"{self.path}/{table.name}/batch={batch_id}"
+        if exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+            return
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         rows, days = rows.select(*StructType.fromDDL(table.schema).names, REMOVED), []
@@ -133,12 +139,12 @@ class Output:
             is_date = dict(rows.dtypes)[table.dated_by] == "date"
             day = F.col(table.dated_by) if is_date else utc_date(table.dated_by)
             rows, days = rows.withColumn("day", day), ["day"]
-        folder = f"{self.path}/{table.name}/batch={batch_id}"
-        rows.hint("rebalance", *days).write.parquet(folder, mode="overwrite", partitionBy=days)
+        rows.hint("rebalance", *days).write.parquet(folder, mode="append", partitionBy=days)
 
     def read_batch(self, spark: SparkSession, table: ResultTable, batch_id: int) -> DataFrame:
         """The rows that one batch has changed, with `removed`; none if it has not run."""
-        return self._rows(spark, f"{table.name}/batch={batch_id}", table.schema)
+        rows = self._rows(spark, f"{table.name}/batch={batch_id}", table.schema)
+        return rows.dropDuplicates(list(table.keys))
 
     def read(self, spark: SparkSession, table: ResultTable, since: date | None = None) -> DataFrame:
         """The rows that hold now. Of a dated table, only the days `since` then are read."""

@@ -74,6 +74,12 @@ def test_two_runs_and_a_replay_give_the_batch_answer(spark, awkward_data, tmp_pa
     lose_acknowledgement(output, 0)
     inbox.deliver(rows[1::2])
     result = job(inbox.stream, *tables, output).finish()
+    if job is reviews.top_rated_businesses:
+        # This time the crash comes while the batch's files are being published.
+        lose_acknowledgement(output, 1)
+        for marker in Path(output.path).glob("*/batch=1/_SUCCESS"):
+            marker.unlink()
+        result = job(inbox.stream, output).finish()
 
     assert_matches_sql(result.drop("star_sum"), name, awkward_data)
     if job is feed.daily_ratings:
