@@ -4,6 +4,7 @@ Their state lives in Spark's state store, so a batch reads and writes only the k
 Events are first merged where they lie, so a hot key reaches its task as a few rows.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
@@ -16,6 +17,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from kithstar.functions.times import micros
 
 _VERSION = ["part", "moment", "number", "value"]
+_SIDES = ["before", "after"]
+_VALUES = "map<int, string>"
 _SESSION = ["first_at", "last_at", "review_count", "star_sum"]
 
 
@@ -34,7 +37,7 @@ def superseded_values(versions: DataFrame, keys: Sequence[str], order: Sequence[
         for batch in batches:
             yield batch.sort_values(_VERSION[1:3]).drop_duplicates([*keys, "part"], keep="last")
 
-    names = pd.Index([*keys, "before", "after"])
+    names = pd.Index([*keys, *_SIDES])
 
     def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
         held = [tuple(version) for version in state.get[0]] if state.exists else []
@@ -43,21 +46,23 @@ def superseded_values(versions: DataFrame, keys: Sequence[str], order: Sequence[
         latest = list({version[0]: version for version in in_order}.values())
         if latest != held:
             state.update((latest,))
-        before, after = ({part: value for part, *_, value in one} for one in (held, latest))
+        before, after = (json.dumps({v[0]: v[-1] for v in one}) for one in (held, latest))
         if before != after:
             yield pd.DataFrame(np.array([[*key, before, after]], object), columns=names)
 
-    maps = "before map<int, string>, after map<int, string>"
+    # The maps are built outside Python: Spark cannot shuffle that step's rows without a projection.
+    maps = {side: F.from_json(side, "map<string, string>").cast(_VALUES) for side in _SIDES}
     return (
         rows.mapInPandas(last_of_each, rows.schema)
         .groupBy(*keys)
         .applyInPandasWithState(
             advance,
-            f"{rows.select(keys).schema.toDDL()}, {maps}",
+            f"{rows.select(keys).schema.toDDL()}, before string, after string",
             "held array<struct<part: int, moment: bigint, number: bigint, value: string>>",
             "append",
             GroupStateTimeout.NoTimeout,
         )
+        .withColumns(maps)
     )
 
 
