@@ -10,7 +10,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from kithstar import schemas
-from kithstar.jobs import friend_updates, friends, moderation, ratings, review_updates, transfer
+from kithstar.jobs import (
+    duplicates,
+    friend_updates,
+    friends,
+    moderation,
+    ratings,
+    review_updates,
+    transfer,
+)
 from kithstar.learning import categories, links, offsets, recommender, segments
 from kithstar.plans.catalog import all_queries
 from kithstar.session import build_session
@@ -129,6 +137,7 @@ _COMMANDS = {
     "purge-fraud": Command(
         moderation.purge_fraud_accounts, _ADJACENCY, _REVIEWS, _table("account_verdicts"), _STORE
     ),
+    "merge-places": Command(duplicates.merge_duplicate_businesses, _BUSINESSES, _REVIEWS, _STORE),
     "stream-ingest-reviews": Command(review_streams.ingest_reviews, _REVIEW_TEXT, _SINK),
     "stream-top-rated": Command(review_streams.top_rated_businesses, _NEW_REVIEWS, _SINK),
     "stream-locality": Command(review_streams.locality_ratings, _NEW_REVIEWS, _BUSINESSES, _SINK),

@@ -56,6 +56,12 @@ class NumberedGraph:
         entries = friends.list_entries(adjacency).where(F.col("user_id") != F.col("friend_id"))
         return cls._number(friends.users(adjacency), entries.distinct())
 
+    @classmethod
+    def of_pairs(cls, pairs: DataFrame) -> Self:
+        """An edge for each distinct pair of ids in a two-column frame, and the ids that occur."""
+        ids = pairs.select(F.explode(F.array(*pairs.columns)).alias("user_id"))
+        return cls._number(ids.distinct(), pairs)
+
     @classmethod
     def _number(cls, users: DataFrame, ends: DataFrame) -> Self:
         nodes = count_off(users, ["user_id"], "node")

@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from kithstar.jobs import friend_updates, moderation, review_updates
+from kithstar import schemas
+from kithstar.jobs import duplicates, friend_updates, moderation, review_updates
 from kithstar.operators import friends, mutual
 from kithstar.session import STORE_BUCKETS
 from kithstar.sources import store as store_module
+from kithstar.sources.counted import plain_rows
 from kithstar.sources.store import KeyedStore, Table
 from kithstar.sources.tables import read_tables
 from kithstar.sources.text import join_lists, parse_businesses, parse_reviews
@@ -178,3 +180,24 @@ def test_refreshed_counts_equal_a_fresh_count(spark, small_data, tmp_path, first
     store = KeyedStore(spark, str(tmp_path), friend_updates.MUTUAL_COUNT_TABLES)
     lists = friends.gather_lists(store.read("links").where("listed"))
     assert_rows(store.read("counts"), mutual.mutual_friend_counts(lists).collect())
+
+
+def test_chains_of_places_merge_after_a_stop_and_a_repeat(spark, tmp_path, first_merge_stops):
+    listings = [("c", "1 Elm St", None), (" b", "1 ELM ST.", ""), ("b", "2 Oak Rd", "List(Tea)")]
+    listings += [("a\t", "2 oak rd", "list(tea)"), ("x", "", "List()"), ("y ", "-", "List()")]
+    listings += [(None, "1 Elm St", None), ("p", "3 Ash", "Inn"), ("q", "3 Ash", "Inn")]
+    stars = [("a ", 5.0), ("b", 2.0), ("b", 2.0), ("c", None), ("y ", 1.0), (None, 1.0)]
+    reviews = frame(spark, schemas.REVIEWS, [("r", "u", *row) for row in stars])
+    arguments = frame(spark, schemas.BUSINESSES, listings), reviews, str(tmp_path)
+    with pytest.raises(InterruptedError):
+        duplicates.merge_duplicate_businesses(*arguments)
+    report = join_lists(duplicates.merge_duplicate_businesses(*arguments))
+    assert_rows(report, [("a", "a,b,c", 3, 3, 3.0), ("p", "p,q", 0, 0, None)])
+    assert duplicates.merge_duplicate_businesses(*arguments).isEmpty()
+
+    kept = dict.fromkeys(["a ", "a\t", " b", "b", "c"], "a") | {"q": "p"}
+    store = KeyedStore(spark, str(tmp_path), duplicates.MERGED_TABLES)
+    directory, rated = (plain_rows(store.read(name)) for name in ("businesses", "reviews"))
+    assert_rows(directory, [(kept.get(own, own), *rest) for own, *rest in listings])
+    assert_rows(rated, [("r", "u", kept.get(own, own), given) for own, given in stars])
+    assert_rows(store.read("replaced_ids"), [("b", "a"), ("c", "a"), ("q", "p")])
