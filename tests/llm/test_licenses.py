@@ -217,23 +217,27 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_documents_match_a_plain_ranking_of_all_templates_on_every_line(spark, medium_data):
-    def spaced(words):
-        return b"".join(hashlib.sha1(word.encode()).digest()[:8] for word in words) + bytes(16)
+    def coded(words):
+        return b"".join(hashlib.sha1(word.encode()).digest()[:8] for word in words)
 
     def pattern(place):
         return f"(?: (?:{'|'.join(map(re.escape, place.choices)) or r'\S+'})){'?' * place.optional}"
 
     wordings = [Wording(template.wording) for template in NOTICES]
     exact = [re.compile("".join(map(pattern, wording.places))) for wording in wordings]
-    raw = (zstandard.ZstdCompressionDict(spaced(wording.required)) for wording in wordings)
+    raw = (zstandard.ZstdCompressionDict(coded(wording.required)) for wording in wordings)
     compressors = [zstandard.ZstdCompressor(dict_data=dictionary) for dictionary in raw]
 
+    def savings(block):
+        alone = len(zstandard.compress(block + bytes(64)))
+        return [alone - len(one.compress(block + bytes(64))) for one in compressors]
+
+    full = [savings(coded(wording.required))[at] for at, wording in enumerate(wordings)]
+
     def declared(line):
         words = Passage(line).words
-        if len(words) > max(len(wording.places) for wording in wordings):
-            return set()
-        block, sentence = spaced(words), "".join(f" {word}" for word in words)
-        ranking = sorted(range(len(NOTICES)), key=lambda at: len(compressors[at].compress(block)))
+        saved, sentence = savings(coded(words)), "".join(f" {word}" for word in words)
+        ranking = sorted(range(len(NOTICES)), key=lambda at: full[at] - 2 * saved[at])
         return {NOTICES[at].license for at in ranking[:8] if exact[at].fullmatch(sentence)}
 
     expected = {
