@@ -59,8 +59,7 @@ def training_sample(
     """
     rows = labelled.select(F.col(lang).cast("string"), text).toDF("lang", "text").dropna()
     drawn = rows.withColumn("draw", F.xxhash64("text"))
-    draws = drawn.select("lang", "draw").distinct()
-    chosen = save(top_k_per_group(draws, ["lang"], ["draw"], examples_per_language).drop("place"))
+    chosen = save(_smallest_draws(drawn.select("lang", "draw").distinct(), examples_per_language))
     examples = skew_join(drawn, chosen.join_side, ["lang", "draw"], "left_semi")
     return examples.select("lang", "text").distinct()
 
@@ -126,6 +125,20 @@ def read_model(
     return _collect(stored)
 
 
+def _smallest_draws(draws: DataFrame, examples: int) -> DataFrame:
+    """Each language's smallest draws. Only about twice as many ever meet in one task.
+
+    The draws are counted in bands of doubling width, and only the bands that are needed are ranked.
+    """
+    band = F.floor(F.log2(F.col("draw") + 2.0**63 + 1))
+    banded = materialize(draws.withColumn("band", band))
+    before = F.sum("count").over(Window.partitionBy("lang").orderBy("band")) - F.col("count")
+    sizes = banded.groupBy("lang", "band").count().withColumn("before", before)
+    needed = save(sizes.where(F.col("before") < examples))
+    contenders = skew_join(banded, needed.join_side, ["lang", "band"], "left_semi")
+    return top_k_per_group(contenders, ["lang"], ["draw"], examples).select("lang", "draw")
+
+
 def _written_scripts(counts: DataFrame) -> DataFrame:
     """(lang, script) for the scripts that a language is written in, with all its `ngrams`."""
     is_letters, language = F.col("bucket") == _LETTERS, Window.partitionBy("lang")
