@@ -32,12 +32,13 @@ from kithstar.sources.scratch import broadcast_if_few, materialize, save
 CONFIDENCE = 2.5
 RECALL = 0.99
 PILOT_QUERIES = 128
-# How many coordinates of rotated vectors stand on one shelf.
+# How many coordinates of rotated vectors stand on one shelf at most.
 TILE_COORDINATES = 1 << 21
 
 _SCOUTED_PER_NEIGHBOUR = 8
 # A shelf with more visitors than this for each of its places is copied to further tasks.
 _VISITORS_PER_PLACE = 8
+_MIN_SHELVES, _MIN_SHELF_SHARE = 16, 512
 _QUERIES_AT_ONCE = 256
 _ENTRIES_AT_ONCE = 1024
 _SHELF = ["length", "shelf"]
@@ -141,8 +142,9 @@ class _Search:
 
     def shelve(self, entries: DataFrame) -> DataFrame:
         """Add each entry's `shelf`. Lists stand end to end, so a long one fills several."""
+        places = {length: self._places(length) for length in self.lists}
         layout = [
-            (length, number, int(end - size), int(size), self._places(length))
+            (length, number, int(end - size), int(size), places[length])
             for length, lists in self.lists.items()
             for number, (end, size) in enumerate(zip(lists.sizes.cumsum(), lists.sizes))
         ]
@@ -179,7 +181,9 @@ class _Search:
         return top_k_per_group(found, ["query"], best_first, self.depth).drop("place")
 
     def _places(self, length: int) -> int:
-        return max(1, self.tile_coordinates // self.rotation.bits(length))
+        """The entries on one shelf. A small index gets small ones, to keep several tasks busy."""
+        share = max(int(self.lists[length].sizes.sum()) // _MIN_SHELVES, _MIN_SHELF_SHARE)
+        return max(1, min(share, self.tile_coordinates // self.rotation.bits(length)))
 
     def _route(
         self, batch: pa.RecordBatch, length: int, choose: _Choice
