@@ -13,6 +13,7 @@ from kithstar.streaming.sinks import Output, ResultTable, StreamJob
 _RATING = "business_id string, review_count bigint, avg_stars double"
 RATINGS = ResultTable("ratings", _RATING, ["business_id"])
 TOP_RATED = ResultTable("top_rated", f"place int, {_RATING}", ["place"])
+_HEAD = ResultTable("head", TOP_RATED.schema, TOP_RATED.keys)
 
 # How many businesses after the best stand by to take the place of those that fall.
 RESERVES = 1000
@@ -49,18 +50,20 @@ def top_rated_businesses(
             unchanged = rows.join(changed, "business_id", "left_anti")
             return changed.union(unchanged.select(changed.columns))
 
-        head = output.read_batch(spark, TOP_RATED, batch_id - 1)
+        head = output.read_batch(spark, _HEAD, batch_id - 1)
         contenders = with_changes(head)
         if mark := head.agg(F.min(standing)).first()[0]:
             last = F.struct(*(F.lit(value).alias(name) for name, value in mark.asDict().items()))
             contenders = contenders.where(standing >= last)
             if contenders.count() < k:
                 contenders = with_changes(output.read(spark, RATINGS))
-        output.write_batch(top_k(contenders, order, k + reserves), TOP_RATED, batch_id)
+        output.write_batch(top_k(contenders, order, k + reserves), _HEAD, batch_id)
+        best = output.read_batch(spark, _HEAD, batch_id).where(F.col("place") <= k)
+        output.write_batch(best, TOP_RATED, batch_id)
         return changed
 
     job = output.revise(ratings.average_rating(reviews), RATINGS, publish)
-    return StreamJob(job.queries, lambda: output.read(spark, TOP_RATED).where(F.col("place") <= k))
+    return StreamJob(job.queries, lambda: output.read(spark, TOP_RATED))
 
 
 def locality_ratings(

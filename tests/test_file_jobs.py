@@ -14,7 +14,7 @@ from kithstar.jobs.review_updates import RATING_TABLES
 from kithstar.sources import text
 from kithstar.sources.store import KeyedStore
 from kithstar.sources.tables import read_tables
-from kithstar.streaming.reviews import TOP_RATED_TABLES
+from kithstar.streaming.reviews import TOP_RATED
 from kithstar.streaming.sinks import Output
 from tests.support.compare import assert_rows, plan_of
 from tests.support.datasets import folder_lines, frame, write_dataset, write_lines
@@ -253,5 +253,5 @@ def test_loaded_tables_feed_a_merge_and_a_stream(run, spark, tmp_path):
     assert ("b1", 3, 12.0) in totals.collect()
 
     run("stream-top-rated @table @live --k 1")
-    published = Output(str(tmp_path / "live")).store(spark, TOP_RATED_TABLES).read("top_rated")
+    published = Output(str(tmp_path / "live")).read(spark, TOP_RATED)
     assert_rows(published, [(1, "b9", 1, 5.0)])
