@@ -4,14 +4,18 @@ Sources that have some hubs in common share a *shortlist*: the best targets that
 by a given number. A source needs k entries of it, plus one for every target that it must skip. Any
 target further down is beaten by k of those, so nothing that belongs in the result is missed.
 
-* Where both ends have few hubs, every subset of their hubs names a shortlist. That is a bounded
-  number of rows per source and target, however many hubs the network has.
-* An end with many hubs has too many subsets. There the source's hubs are ordered from the largest
-  down, and each *beginning* of that order names shortlists, one per size of overlap, of the targets
-  of its last hub. The r-th largest hub is read at most 2^(r-1) times for these.
-
-A source first looks at the top and at the last needed entry of each shortlist. The best of the
-latter is a score that k targets are sure to reach, and only shortlists that can match it are read.
+Where all ends have few hubs, every subset of an end's hubs names a shortlist. That is a bounded
+number of rows per source and target, however many hubs the network has. Otherwise each source first
+scouts some similar targets. Their scores give its *floor*, the overlap below which a target cannot
+compete. Every end then takes the cheaper of two exact routes:
+
+* Its subsets, but only those as large as the floor. Their number does not grow with the network.
+* The lists of its hubs. The source's hubs are ordered from the largest down, and each *beginning*
+  of that order names shortlists, one per size of overlap, of the targets of its last hub. A
+  beginning shorter than the floor names none, so the largest hubs stay closed.
+
+A source first looks at the top and at the last needed entry of each shortlist. These give a score
+that k targets are sure to reach, and only shortlists that can match it are read.
 """
 
 from collections.abc import Callable
@@ -19,77 +23,172 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithstar.functions.subsets import MOST_ELEMENTS, random_chains, subset_count, with_subsets
 from kithstar.operators.lists import ShardedLists
 from kithstar.operators.skew import skew_join, stack
-from kithstar.sources.scratch import Saved, materialize
+from kithstar.sources.scratch import Saved, materialize, save
 
 FEW_HUBS = 8
 
+_MOST_SUBSETS = 1 << 18
+_SCOUTING_CHAINS = 6
 _NAME = ["kind", "hubs"]
 
+KeepBest = Callable[[DataFrame, list[str]], DataFrame]
 
-def shortlisted(
-    sources: Saved,
-    links: Saved,
-    keep_best: Callable[[DataFrame, list[str]], DataFrame],
-    score: Column,
-) -> DataFrame:
+
+def shortlisted(sources: Saved, links: Saved, keep_best: KeepBest, score: Column) -> DataFrame:
     """Pair each source with every target that could be among its best.
 
     `sources` has `source_hubs`, largest first, and the number of places that each `needs`. `links`
     has the (via, target) rows of the hubs, with `target_hubs`. Both tables have measured their
     `most_hubs`. `keep_best` numbers the leading rows of each group by `place`.
     """
-    readers = [_subsets(sources.frame, "source_hubs")]
-    once_each = links.frame.where(F.col("via") == F.array_min("target_hubs")).drop("via")
-    entrants = [_subsets(once_each, "target_hubs").withColumn("paths", F.size("hubs"))]
-
-    has_many = {end: F.size(f"{end}_hubs") > FEW_HUBS for end in ("source", "target")}
-    wide_cases = {
-        "wide source": (sources, has_many["source"], F.lit(True)),
-        "wide target": (links, ~has_many["source"], has_many["target"]),
-    }
-    for kind, (table, chosen_sources, chosen_links) in wide_cases.items():
-        if (table.metrics["most_hubs"] or 0) > FEW_HUBS:
-            asking = _beginnings(sources.frame.where(chosen_sources), kind)
-            readers.append(asking.drop("via"))
-            entrants.append(_overlapping(asking, links.frame.where(chosen_links)))
-    lists = materialize(keep_best(stack(entrants), [*_NAME, "paths"]))
+    if all((table.metrics["most_hubs"] or 0) <= FEW_HUBS for table in (sources, links)):
+        sizes = F.lit(1), F.lit(FEW_HUBS)
+        readers = _subsets(sources.frame, "source_hubs", *sizes).drop("paths")
+        entrants = _subsets(_once_each(links.frame), "target_hubs", *sizes)
+    else:
+        floored = with_floors(sources.frame, _once_each(links.frame), keep_best, score)
+        readers, entrants = _by_cheaper_route(materialize(floored), links.frame)
+    lists = materialize(keep_best(entrants, [*_NAME, "paths"]))
 
     place, needs = F.col("place"), F.col("needs")
-    top_and_last = F.array_distinct(F.array(F.lit(1), needs))
-    glances = stack(readers).withColumn("place", F.explode(top_and_last))
-    assured = F.max(F.when(place == needs, score)).over(Window.partitionBy("source"))
+    glances = readers.withColumn("place", F.explode(F.array_distinct(F.array(F.lit(1), needs))))
+    by_one_list = F.max(F.when(place == needs, score)).over(Window.partitionBy("source"))
     opened = (
-        skew_join(glances, lists, [*_NAME, "place"])
-        .withColumn("assured", assured)
+        _with_assured(skew_join(glances, lists, [*_NAME, "place"]), score)
+        .withColumn("assured", F.greatest("assured", by_one_list))
         .where((place == 1) & (score >= F.coalesce("assured", score)))
         .select(*sources.frame.columns, *_NAME, "paths")
-        .withColumn("place", F.explode(F.sequence(F.lit(1), needs)))
+        .withColumn("place", _up_to(needs))
     )
     return skew_join(opened, lists, [*_NAME, "paths", "place"])
 
 
-def _subsets(rows: DataFrame, hubs: str) -> DataFrame:
-    """Each row that has few hubs, once per non-empty subset of them."""
-    masks = F.expr(f"explode(sequence(1, shiftleft(1, size({hubs})) - 1))")
-    subset = F.filter(F.sort_array(hubs), lambda _, at: F.getbit("mask", at) == 1)
-    masked = rows.where(F.size(hubs) <= FEW_HUBS).withColumn("mask", masks)
-    return masked.withColumns({"kind": F.lit("subset"), "hubs": subset}).drop("mask")
+def with_floors(
+    sources: DataFrame, targets: DataFrame, keep_best: KeepBest, score: Column
+) -> DataFrame:
+    """Add each source's `floor`: a target that has only fewer hubs in common with it must lose.
+
+    Ends meet where their hubs begin alike in some random order, as similar ones tend to. Scouting
+    that finds too little only lowers a floor. A source that no target can qualify for is left out.
+    """
+
+    def chained(ends: DataFrame, hubs: str) -> DataFrame:
+        return ends.withColumn("hubs", F.explode(random_chains(hubs, _SCOUTING_CHAINS)))
+
+    entrants = chained(targets, "target_hubs").withColumn("paths", F.size("hubs"))
+    samples = keep_best(entrants, ["hubs"])
+    scouts = chained(sources, "source_hubs").withColumn("place", _up_to(F.col("needs")))
+    met = _with_assured(skew_join(scouts, samples, ["hubs", "place"]), score)
+    assured = met.groupBy("source").agg(F.max("assured").alias("assured"))
+
+    # For each overlap, the target that would score best if it had that overlap.
+    ideals = keep_best(targets.withColumn("paths", _up_to(F.size("target_hubs"))), ["paths"])
+    overlaps = sources.join(assured, "source", "left").withColumn(
+        "paths", _up_to(F.size("source_hubs"))
+    )
+    floors = (
+        skew_join(overlaps, save(ideals.where(F.col("place") == 1)).join_side, "paths")
+        .where(score >= F.coalesce("assured", score))
+        .groupBy("source")
+        .agg(F.min("paths").alias("floor"))
+    )
+    return sources.join(floors, "source")
+
+
+def _with_assured(pairs: DataFrame, score: Column) -> DataFrame:
+    """Add the score that as many of a source's targets reach as it needs; null if it has fewer."""
+    overlap = F.size(F.array_intersect("source_hubs", "target_hubs"))
+    of_source = Window.partitionBy("source")
+    last_needed = F.when(F.col("standing") == F.col("needs"), F.col("reached"))
+    return (
+        pairs.withColumns({"listed_paths": F.col("paths"), "paths": overlap})
+        .withColumns({"reached": score, "paths": F.col("listed_paths")})
+        .withColumn("standing", F.dense_rank().over(of_source.orderBy(F.desc("reached"), "target")))
+        .withColumn("assured", F.max(last_needed).over(of_source))
+    )
+
+
+def _by_cheaper_route(sources: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sources with the shortlists that they read, and the targets with those that they enter.
+
+    Two ends meet by subsets if that is the cheaper route for both, and otherwise by beginnings.
+    """
+    floor, width, narrow = F.col("floor"), F.size("source_hubs"), F.col("narrow")
+    routed = save(
+        sources.join(_reading_costs(sources, links), "source")
+        .withColumn("narrow", _prefers_subsets("source_hubs", floor, width))
+        .drop("cost"),
+        smallest=F.min(F.when(narrow, floor)),
+        largest=F.max(F.when(narrow, width)),
+    )
+    sizes = [F.lit(routed.metrics[end] or 1) for end in ("smallest", "largest")]
+    wide_sources = _beginnings(routed.frame.where(~narrow), "wide source")
+    narrow_sources = _beginnings(routed.frame.where(narrow), "wide target")
+
+    openings = narrow_sources.select("via", "hubs").distinct().groupBy("via").count()
+    costs = skew_join(links, openings, "via").groupBy("target").agg(F.sum("count").alias("cost"))
+    wanted = materialize(
+        links.join(costs, "target")
+        .withColumn("narrow", _prefers_subsets("target_hubs", *sizes))
+        .drop("cost")
+    )
+    by_subsets = _subsets(routed.frame.where(narrow), "source_hubs", floor, width)
+    entrants = [
+        _subsets(_once_each(wanted.where(narrow).drop("narrow")), "target_hubs", *sizes),
+        _overlapping(wide_sources, links),
+        _overlapping(narrow_sources, wanted.where(~narrow).drop("narrow")),
+    ]
+    readers = stack([by_subsets, wide_sources, narrow_sources])
+    return readers.select(*sources.columns, *_NAME), stack(entrants)
+
+
+def _reading_costs(sources: DataFrame, links: DataFrame) -> DataFrame:
+    """(source, cost): the entries that its beginnings read, split among all that begin alike."""
+    steps = _beginnings(sources, "").select("source", "via", F.xxhash64("hubs").alias("beginning"))
+    sharers = steps.groupBy("via", "beginning").count()
+    lengths = links.groupBy("via").agg(F.count("*").alias("length"))
+    share = (F.col("length") / F.col("count")).alias("share")
+    shares = skew_join(sharers, lengths, "via").select("beginning", share)
+    return skew_join(steps, shares, "beginning").groupBy("source").agg(F.sum("share").alias("cost"))
+
+
+def _prefers_subsets(hubs: str, smallest: Column, largest: Column) -> Column:
+    is_cheaper = subset_count(hubs, smallest, largest) <= F.least("cost", F.lit(_MOST_SUBSETS))
+    return F.size(hubs) <= F.when(is_cheaper, MOST_ELEMENTS).otherwise(FEW_HUBS)
+
+
+def _subsets(ends: DataFrame, hubs: str, smallest: Column, largest: Column) -> DataFrame:
+    """Each end once per subset of its hubs within these sizes, with the size as `paths`."""
+    named = with_subsets(ends, hubs, smallest, largest, "hubs")
+    return named.withColumns({"kind": F.lit("subset"), "paths": F.size("hubs")})
 
 
 def _beginnings(sources: DataFrame, kind: str) -> DataFrame:
-    """Each source once per beginning of its hubs, with the last of them as `via`."""
-    steps = sources.select("*", F.posexplode("source_hubs").alias("position", "via"))
-    beginning = F.slice("source_hubs", 1, F.col("position") + 1)
-    return steps.withColumns({"kind": F.lit(kind), "hubs": beginning}).drop("position")
+    """Each source once per beginning of its hubs that reaches its floor, the last hub as `via`."""
+    steps = sources.withColumn("length", F.explode(F.sequence("floor", F.size("source_hubs"))))
+    beginning = F.slice("source_hubs", 1, F.col("length"))
+    last = F.element_at("source_hubs", F.col("length"))
+    return steps.withColumns({"kind": F.lit(kind), "hubs": beginning, "via": last}).drop("length")
 
 
 def _overlapping(beginnings: DataFrame, links: DataFrame) -> DataFrame:
-    """Every distinct beginning with the targets of its last hub, and their overlap as `paths`."""
+    """Every distinct beginning with those targets of its last hub whose `paths` reach its floor."""
     lists = ShardedLists.build(links, "via", F.struct(*links.drop("via").columns))
     return (
-        lists.attach(beginnings.select(*_NAME, "via").distinct(), "via")
-        .select(*_NAME, F.inline("entries"))
+        lists.attach(beginnings.groupBy(*_NAME, "via").agg(F.min("floor").alias("floor")), "via")
+        .select(*_NAME, "floor", F.inline("entries"))
         .withColumn("paths", F.size(F.array_intersect("hubs", "target_hubs")))
+        .where(F.col("paths") >= F.col("floor"))
+        .drop("floor")
     )
+
+
+def _once_each(links: DataFrame) -> DataFrame:
+    return links.where(F.col("via") == F.array_min("target_hubs")).drop("via")
+
+
+def _up_to(last: Column) -> Column:
+    return F.explode(F.sequence(F.lit(1), last))
