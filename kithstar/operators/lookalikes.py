@@ -3,12 +3,13 @@
 Every list gets a number of signatures, each made of several MinHash values (Broder, 1997). Two
 lists share a signature with a chance that falls steeply with their Jaccard similarity, and only
 those that do are compared, over all their entries. A signature stands for several entries at once,
-so a popular id alone brings hardly anybody together.
+so a popular id alone brings hardly anybody together. Chance matches still grow with the square of
+the lists, so a trial measures them, and signatures are made longer as they begin to dominate.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.functions.ids import LINK, PAIR, unordered_pair
@@ -17,9 +18,12 @@ from kithstar.operators.lists import ShardedLists
 from kithstar.operators.skew import keep_matching, skew_join
 from kithstar.sources.scratch import materialize
 
-# Signatures are as long as they can be while a pair at the threshold shares one with this chance.
+# Signatures are at least so long that a pair at the threshold shares one with about this chance.
 _MATCH_CHANCE = 0.16
-_LONGEST_SIGNATURE = 32
+_LONGEST_START = 32
+_EXTENSIONS = (0, 1, 2, 4, 6, 9, 12, 16)
+# Fetching and comparing two lists costs about as much as this many signatures.
+_COMPARISON_COST = 16
 
 
 def similar_friend_lists(
@@ -68,18 +72,13 @@ def candidate_pairs(shards: DataFrame, min_jaccard: float, miss_chance: float) -
 
     `shards` has (user_id, size, entries), with one or more rows per list.
     """
-    if not (0 < min_jaccard <= 1 and 0 < miss_chance < 1):
-        raise ValueError("min_jaccard and miss_chance must lie between 0 and 1")
-    lengths = range(1, _LONGEST_SIGNATURE + 1)
-    length = max((n for n in lengths if min_jaccard**n >= _MATCH_CHANCE), default=1)
-    count = math.ceil(math.log(miss_chance, max(1 - min_jaccard**length, miss_chance)))
-    minima = [F.min(F.xxhash64(F.lit(n), "entry")) for n in range(length)]
+    length, count = signature_shape(shards, min_jaccard, miss_chance)
     signed = materialize(
         shards.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(count))))
         .withColumn("entry", F.explode("entries"))
         .withColumn("entry", F.xxhash64("number", "entry"))
         .groupBy("user_id", "size", "number")
-        .agg(F.xxhash64(*minima).alias("signature"))
+        .agg(F.xxhash64(*_minima(length)).alias("signature"))
         .drop("number")
     )
     repeated = signed.groupBy("signature").count().where(F.col("count") > 1)
@@ -88,3 +87,39 @@ def candidate_pairs(shards: DataFrame, min_jaccard: float, miss_chance: float) -
     met = holders.expand(sharing, "signature", "other").where("user_id < other.user_id")
     pairs = met.select("user_id", "other.user_id", F.col("size") + F.col("other.size"))
     return pairs.toDF(*PAIR, "total_size").distinct()
+
+
+def signature_shape(shards: DataFrame, min_jaccard: float, miss_chance: float) -> tuple[int, int]:
+    """The length and number of signatures that keep to the miss chance with the least work.
+
+    Longer signatures match less often by chance, but more of them are needed. One trial signature
+    of every list, cut to several lengths, shows how many pairs each length brings together.
+    """
+    if not (0 < min_jaccard <= 1 and 0 < miss_chance < 1):
+        raise ValueError("min_jaccard and miss_chance must lie between 0 and 1")
+
+    def count_for(length: int) -> int:
+        match = min(min_jaccard**length, 1 - miss_chance)
+        return math.ceil(math.log(miss_chance) / math.log1p(-match))
+
+    starts = (n for n in range(1, _LONGEST_START + 1) if min_jaccard**n >= _MATCH_CHANCE)
+    shortest = max(starts, default=1)
+    lengths = [shortest + more for more in _EXTENSIONS]
+    holders = F.col("count").cast("double")
+    work = (
+        shards.select("user_id", F.explode("entries").alias("entry"))
+        .groupBy("user_id")
+        .agg(F.array(*_minima(lengths[-1])).alias("minima"))
+        .withColumn("length", F.explode(F.lit(lengths)))
+        .groupBy("length", F.xxhash64(F.slice("minima", 1, F.col("length"))))
+        .count()
+        .groupBy("length")
+        .agg(F.sum(holders + _COMPARISON_COST * holders * (holders - 1) / 2))
+    )
+    totals = [(each * count_for(length), length) for length, each in work.collect()]
+    _, length = min(totals, default=(0, shortest))
+    return length, count_for(length)
+
+
+def _minima(length: int) -> list[Column]:
+    return [F.min(F.xxhash64(F.lit(n), "entry")) for n in range(length)]

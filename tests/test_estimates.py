@@ -96,6 +96,17 @@ def test_lists_of_popular_ids_give_fewer_candidates_than_users(spark):
     assert lookalikes.candidate_pairs(shards, 0.8, 0.002).count() < 8000
 
 
+def test_signatures_grow_with_the_lists_at_the_same_miss_chance(spark):
+    rng, popular, lengths = Random(1), [str(n) for n in range(24)], []
+    for users in (10, 500, 20_000):
+        rows = [(f"u{user}", 8, rng.sample(popular, 8)) for user in range(users)]
+        shards = frame(spark, "user_id string, size bigint, entries array<string>", rows)
+        length, count = lookalikes.signature_shape(shards, 0.8, 0.002)
+        assert (1 - 0.8**length) ** count <= 0.002 < (1 - 0.8**length) ** (count - 1)
+        lengths.append(length)
+    assert 8 == lengths[0] < lengths[1] < lengths[2]
+
+
 def test_most_reviewed(spark, data):
     counts = Counter(row[2] for row in table_rows(data, "reviews") if row[2] is not None)
     total = counts.total()
