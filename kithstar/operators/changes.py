@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kithstar.functions.ids import LINK, is_id
 from kithstar.functions.times import HOUR, time_slot, utc_date
 from kithstar.operators import ratings
-from kithstar.operators.skew import with_preceding
+from kithstar.operators.skew import drop_copies, with_preceding
 
 REVIEW_ORDER = ["changed_at", "event_id"]
 LINK_ORDER = ["changed_at", "change_id"]
@@ -21,7 +21,7 @@ LINK_ORDER = ["changed_at", "change_id"]
 def new_reviews(feed: DataFrame) -> DataFrame:
     """The counted, dated "new" events of the review feed, each once. Works on a stream too."""
     fresh = feed.where((F.col("change_type") == "new") & F.isnotnull("changed_at"))
-    return ratings.counted_reviews(fresh).dropDuplicates(["event_id"])
+    return drop_copies(ratings.counted_reviews(fresh), ["event_id"])
 
 
 def link_changes(changes: DataFrame) -> DataFrame:

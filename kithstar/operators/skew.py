@@ -1,9 +1,11 @@
 """Joins and running totals that stay spread out when one key holds much of the data."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from operator import and_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -47,6 +49,28 @@ def stack(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of each key, from a table or from all that a stream has ever delivered.
+
+    Spark merges a table's copies before it shuffles them, but sends all of a stream's to the task
+    that holds their state. So a stream is thinned where it is read.
+    """
+    return (thin_copies(rows, keys) if rows.isStreaming else rows).dropDuplicates(list(keys))
+
+
+def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key in every Arrow batch, without a shuffle and without state."""
+    keys = list(keys)
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_at", [np.arange(len(batch))])
+            groups = numbered.group_by(keys, use_threads=False).aggregate([("_at", "min")])
+            yield batch.take(groups["_at_min"].combine_chunks())
+
+    return rows.mapInArrow(firsts, rows.schema)
+
+
 def heavy_keys(rows: DataFrame, key: str) -> DataFrame | None:
     """The (key, `size`) of the keys with more rows than the hub size; None if there are none.
 

@@ -10,7 +10,7 @@ from kithstar.functions.numbers import hash_bucket
 from kithstar.functions.times import DAY, micros, time_slot
 from kithstar.operators import changes, friends, mutual
 from kithstar.operators.lists import ShardedLists
-from kithstar.operators.skew import skew_join, stack
+from kithstar.operators.skew import drop_copies, skew_join, stack
 from kithstar.session import store_buckets
 from kithstar.sources.filesystem import exists
 from kithstar.sources.scratch import bucketed, materialize, scratch_path
@@ -116,7 +116,7 @@ def returned_adds(
     adds = (
         changes.link_changes(friend_changes)
         .where(F.col("listed") & (F.col("user_id") != F.col("friend_id")))
-        .dropDuplicates(["change_id"])
+        .transform(drop_copies, ["change_id"])
         .select("change_id", *LINK, F.unix_micros("changed_at"), time_slot("changed_at", within))
     )
     firsts = adds.toDF("first_change_id", *LINK, "first_at", "slot").withColumn(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kithstar.operators import directory, localities, ratings
 from kithstar.operators.ranking import DEFAULT_K, top_k
+from kithstar.operators.skew import drop_copies
 from kithstar.sources.scratch import save
 from kithstar.sources.tables import FILES_PER_BATCH
 from kithstar.sources.text import parse_reviews
@@ -27,8 +28,8 @@ def ingest_reviews(spark: SparkSession, input_path: str, output: Output) -> Stre
     lines = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH).text(input_path)
     parsed = parse_reviews(lines.toDF("raw_line"))
     # Adding zero turns -0.0 into 0.0, which the state store would otherwise tell apart.
-    unique = parsed.valid.withColumn("stars", F.col("stars") + 0.0).dropDuplicates()
-    job = output.append(unique, "reviews")
+    valid = parsed.valid.withColumn("stars", F.col("stars") + 0.0)
+    job = output.append(drop_copies(valid, valid.columns), "reviews")
     return job.alongside(output.append(parsed.malformed, "quarantine", "text"))
 
 

@@ -149,6 +149,15 @@ def test_a_moved_or_deleted_review_leaves_no_business_behind(running):
     assert_rows(after(event(3, None, 30, "delete", business=None), event(4, 5.0, 20, "edit")), [])
 
 
+def test_a_flood_of_copies_reaches_its_state_as_a_few_rows(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", "review_feed")
+    inbox.deliver([event(1)] * 50_000 + [event(2, 3.0)])
+    job = feed.daily_ratings(inbox.stream, Output(str(tmp_path / "out")))
+    assert_rows(job.finish(), [("b", START.date(), 2, 2.0)])
+    steps = job.queries[0].recentProgress[0].stateOperators
+    assert 0 < sum(step.customMetrics.get("numDroppedDuplicateRows", 0) for step in steps) < 20
+
+
 def test_late_good_reviews_withdraw_an_alert(running):
     after = running(feed.low_star_bursts)
     assert after(*(event(number) for number in range(5))).count() == 6
