@@ -7,17 +7,18 @@ tokens into groups that spell the same bytes, and the ranks of all others tell w
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithstar.llm.batches import limit_arrow_batches, map_texts
-from kithstar.llm.columns import packed_row
+from kithstar.llm.columns import let, packed_row
 from kithstar.llm.vocabularies import Tokenizer, load_tokenizer, vocabulary_path
 from kithstar.llm.words import cut_into_words
 from kithstar.operators.skew import skew_join
@@ -74,6 +75,52 @@ def align_tokens(
     return docs.select(packed_row(docs, "alignment"), alignment).select("row.*", "alignment")
 
 
+def carry_over(b_values: str, combine: Callable[[Column], Column] = F.array_max) -> Column:
+    """For rows of `align_tokens`: a value per token of A, from an array with one per token of B.
+
+    `combine` gets the values of the B tokens that share bytes with the A token. The default carries
+    a loss mask over: a token is on if any of its bytes was. To go from A to B, swap the
+    vocabularies. The result is null if the array is null or not as long as B's tokens.
+    """
+
+    def overlapping(values: Column, at: Column) -> Column:
+        start, end = (F.col(f"alignment.overlap_{edge}")[at] for edge in ("starts", "ends"))
+        return combine(_between(values, start, end))
+
+    return _per_entry("a_ids", b_values, "b", overlapping)
+
+
+def group_sums(values: str, side: Literal["a", "b"]) -> Column:
+    """For rows of `align_tokens`: each group's sum, from an array of one number per token.
+
+    Both sides of a group spell the same bytes, so two models' log-probabilities summed this way can
+    be compared entry by entry. A null number makes its group's sum null. The whole result is null
+    if the array is null or not as long as that side's tokens.
+    """
+    cuts = F.col(f"alignment.{side}_cuts")
+
+    def total(numbers: Column, at: Column) -> Column:
+        own = _between(numbers, F.zeroifnull(F.get(cuts, at - 1)), cuts[at])
+        return F.aggregate(own, F.lit(0.0), lambda so_far, number: so_far + number)
+
+    return _per_entry(f"{side}_cuts", values, side, total)
+
+
+def _per_entry(
+    field: str, values: str, side: str, compute: Callable[[Column, Column], Column]
+) -> Column:
+    def over_entries(bound: Column) -> Column:
+        results = F.transform(f"alignment.{field}", lambda _, at: compute(bound, at))
+        return F.when(F.array_size(bound) == F.array_size(f"alignment.{side}_ids"), results)
+
+    return let(F.col(values), over_entries)
+
+
+def _between(values: Column, start: Column, end: Column) -> Column:
+    # Inside a lambda, `slice` would copy the whole array for every token.
+    return F.transform(F.sequence(start, end - 1), lambda at: values[at])
+
+
 def summarise_alignments(aligned: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """(doc_id, n_a, n_b, n_groups, groups_sha256, links) for every row of `align_tokens`.
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -121,6 +122,27 @@ def test_null_empty_misspelled_repeated_and_very_long_texts(spark, encode):
         assert Counter(map(tuple, alignment.alignment_report(rows).collect())) == expected
 
 
+def test_a_mask_is_carried_over_by_the_bytes_that_it_covers(spark, encode):
+    docs = spark.createDataFrame([*enumerate([None, "", prose(1, 30_000), *jumbles(200)])], TEXTS)
+    mask = F.transform("alignment.b_ids", lambda b_id: b_id % 3 == 0)
+    masked = alignment.align_tokens(docs.coalesce(2)).withColumn("mask", mask)
+    for text, carried in masked.select("text", alignment.carry_over("mask")).collect():
+        _, a_ends, b_ids, b_ends = encode(text)
+        covered = np.repeat([b_id % 3 == 0 for b_id in b_ids], np.diff([0, *b_ends]))
+        assert carried == [covered[start:end].any() for start, end in pairwise([0, *a_ends])]
+
+
+def test_both_sides_of_a_group_sum_up_to_its_bytes(spark, encode):
+    rows, expected = [("two words", None, [1])], [(None, None)]
+    for text in [None, "", prose(1, 30_000), *jumbles(200)]:
+        _, a_ends, _, b_ends = encode(text)
+        rows.append((text, np.diff([0, *a_ends]).tolist(), np.diff([0, *b_ends]).tolist()))
+        expected.append((np.diff([0, *sorted({*a_ends} & {*b_ends})]).tolist(),) * 2)
+    widths = spark.createDataFrame(rows, "text string, a array<int>, b array<int>").coalesce(1)
+    sums = [alignment.group_sums(side, side) for side in "ab"]
+    assert alignment.align_tokens(widths).select(sums).collect() == expected
+
+
 def test_the_token_ids_stay_in_one_python_step(spark):
     aligned = alignment.align_tokens(spark.createDataFrame([(1, "a")], TEXTS))
     assert plan_of(alignment.summarise_alignments(aligned)).count(") ArrowEvalPython") == 1
