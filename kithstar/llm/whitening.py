@@ -69,23 +69,44 @@ def fit_whitening(
     return Whitening(count, mean, directions, leading / math.sqrt(count or 1), explained)
 
 
-def whiten(rows: DataFrame, model: Whitening, vector: str = "embedding") -> DataFrame:
+def whiten(
+    rows: DataFrame,
+    model: Whitening,
+    vector: str = "embedding",
+    ridge: float = 0.0,
+    keep_axes: bool = False,
+) -> DataFrame:
     """Add `whitened`, with one number per component, replacing a column of that name.
 
+    `ridge` is a share of the strongest variance that is added to every variance, so that directions
+    with little but noise are not magnified without limit. With `keep_axes` the result is turned
+    back into the original dimensions (ZCA): of all whitenings, that one moves the vectors least.
+
     It is null for a vector that could take no part in a fit or is longer than the model's. Every
     row comes back, and nothing is shuffled.
     """
-    limit_arrow_batches(rows.sparkSession)
-    mean, projection = model.mean, model.directions / model.deviations
+    projection = model.directions / _scales(model, ridge)
+    if keep_axes:
+        projection = projection @ model.directions.T
+    return _mapped(rows, vector, "whitened", model.mean, projection, 0.0)
 
-    @F.arrow_udf("array<double>")
-    def project(vectors: pa.Array) -> pa.Array:
-        return to_vectors((to_matrix(vectors, len(mean)) - mean) @ projection)
 
-    fits = is_whole(vector) & (F.size(vector) <= len(mean))
-    whitened = F.when(fits, project(F.when(fits, F.col(vector).cast("array<double>"))))
-    packed = rows.select(packed_row(rows, "whitened"), whitened.alias("whitened"))
-    return packed.select("row.*", "whitened")
+def restore(
+    rows: DataFrame,
+    model: Whitening,
+    whitened: str = "whitened",
+    ridge: float = 0.0,
+    keep_axes: bool = False,
+) -> DataFrame:
+    """Add `restored`, which undoes a `whiten` with the same options, replacing such a column.
+
+    If components were left out, it is the nearest vector that the others can express. Nulls and
+    lengths are treated as in `whiten`.
+    """
+    expansion = (model.directions * _scales(model, ridge)).T
+    if keep_axes:
+        expansion = model.directions @ expansion
+    return _mapped(rows, whitened, "restored", 0.0, expansion, model.mean)
 
 
 def identity_error(whitened: DataFrame) -> float:
@@ -141,6 +162,32 @@ def read_whitening(spark: SparkSession, path: str) -> Whitening:
     return Whitening(count, mean, directions, deviations, explained)
 
 
+def _scales(model: Whitening, ridge: float) -> np.ndarray:
+    if not 0 <= ridge < math.inf:
+        raise ValueError("The ridge must be a finite number, 0 or more")
+    return np.hypot(model.deviations, math.sqrt(ridge) * model.deviations.max(initial=0))
+
+
+def _mapped(
+    rows: DataFrame,
+    vector: str,
+    name: str,
+    origin: np.ndarray | float,
+    matrix: np.ndarray,
+    offset: np.ndarray | float,
+) -> DataFrame:
+    """Add (vector - origin) @ matrix + offset as `name`; null where the vector does not fit."""
+    limit_arrow_batches(rows.sparkSession)
+
+    @F.arrow_udf("array<double>")
+    def project(vectors: pa.Array) -> pa.Array:
+        return to_vectors((to_matrix(vectors, len(matrix)) - origin) @ matrix + offset)
+
+    fits = is_whole(vector) & (F.size(vector) <= len(matrix))
+    image = F.when(fits, project(F.when(fits, F.col(vector).cast("array<double>"))))
+    return rows.select(packed_row(rows, name), image.alias(name)).select("row.*", name)
+
+
 def _centred_triangle(
     vectors: DataFrame, merged_entries: int
 ) -> tuple[int, np.ndarray, np.ndarray]:
