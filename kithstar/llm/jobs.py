@@ -83,10 +83,17 @@ def fit_whitening(spark: SparkSession, vectors: str, output: str, components: in
     whitening.write_whitening(spark, model, output)
 
 
-def whiten(spark: SparkSession, model: str, vectors: str, output: str) -> None:
+def whiten(
+    spark: SparkSession,
+    model: str,
+    vectors: str,
+    output: str,
+    ridge: float = 0.0,
+    keep_axes: bool = False,
+) -> None:
     """Write the embeddings with their whitened form under stored components."""
-    stored = whitening.read_whitening(spark, model)
-    whitening.whiten(spark.read.parquet(vectors), stored).write.parquet(output)
+    stored, rows = whitening.read_whitening(spark, model), spark.read.parquet(vectors)
+    whitening.whiten(rows, stored, ridge=ridge, keep_axes=keep_axes).write.parquet(output)
 
 
 def align_tokens(
@@ -156,6 +163,20 @@ def group_similar(
     groups.write.parquet(output)
 
 
+def drop_similar(
+    spark: SparkSession,
+    docs: str,
+    output: str,
+    earlier: str | None = None,
+    shingle_words: int = minhash.SHINGLE_WORDS,
+    similarity: float = minhash.SIMILARITY,
+) -> None:
+    """Write one document of each group of similar ones, unless an earlier corpus has one."""
+    rows, known = spark.read.parquet(docs), spark.read.parquet(earlier) if earlier else None
+    distinct = minhash.drop_near_duplicates(rows, shingle_words, similarity, earlier=known)
+    distinct.write.parquet(output)
+
+
 def judge_quality(
     spark: SparkSession, docs: str, labels: str, output: str, max_risk: float = 0.05
 ) -> None:
@@ -186,5 +207,6 @@ JOBS = (
     scan_licenses,
     deduplicate,
     group_similar,
+    drop_similar,
     judge_quality,
 )

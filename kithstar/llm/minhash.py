@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from kithstar.graph.components import component_labels
 from kithstar.llm.batches import map_texts
+from kithstar.llm.columns import packed_row
 from kithstar.llm.set_join import BLOCK_SHINGLES, is_similar, links_between_groups
 from kithstar.operators.ranking import top_k_per_group
 from kithstar.operators.skew import skew_join
@@ -139,6 +140,51 @@ def near_duplicate_groups(
     )
 
 
+def drop_near_duplicates(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    similarity: float = SIMILARITY,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """Exactly one row of each of the `near_duplicate_groups`, with all its columns.
+
+    It is the row with the smallest id, nulls last. A hash of the text breaks ties, and after that
+    the other columns do. Texts without words are linked with nothing and stay, once for each id.
+    No rows give no rows.
+
+    With an `earlier` corpus, the groups are formed over both, and one that reaches into it keeps no
+    row: what comes back is what a new delivery adds. The two may use the same ids.
+    """
+
+    def member(is_new: bool) -> Column:
+        fields = [F.lit(is_new), F.isnull(doc_id), F.col(doc_id), F.xxhash64(text)]
+        names = ["is_new", "nameless", *_ROW]
+        named = (field.alias(name) for field, name in zip(fields, names, strict=True))
+        return F.struct(*named).alias("member")
+
+    texts = docs.select(member(True), text)
+    if earlier is not None:
+        texts = texts.union(earlier.select(member(False), text))
+    groups = near_duplicate_groups(texts.toDF("doc_id", "text"), shingle_words, similarity)
+    # Only rows that go, and the rare first rows that are repeated, need to be looked up.
+    verdicts = save(
+        groups.where("doc_id.is_new")
+        .groupBy(F.col("doc_id").alias("member"), "kept")
+        .count()
+        .where(~F.col("kept") | (F.col("count") > 1)),
+        repeated=F.count_if("kept"),
+    )
+    rows = docs.select(packed_row(docs), member(True))
+    judged = skew_join(rows, verdicts.join_side, "member", "left")
+    kept = judged.where(F.isnull("kept")).select("row")
+    if verdicts.metrics["repeated"]:
+        one = F.min_by("row", F.to_json("row")).alias("row")
+        kept = kept.union(judged.where("kept").groupBy("member").agg(one).select("row"))
+    return kept.select("row.*")
+
+
 def shingle_set(text: bytes, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """The distinct shingles of a text, as ascending 64-bit hashes.
 

@@ -98,6 +98,10 @@ def test_similar_documents_are_grouped(run):
     assert column(run("group-similar", DOCS), "component_id") == [0, 1, 2, 3, 4, 0, 6]
 
 
+def test_similar_documents_are_dropped(run):
+    assert column(run("drop-similar", DOCS), "doc_id") == [0, 1, 2, 3, 4, 6]
+
+
 def test_aligned_documents_come_with_the_links_between_ids(run):
     output = run("align-tokens", DOCS)
     groups = sum(len(one["a_cuts"]) for one in column(output / "documents", "alignment"))

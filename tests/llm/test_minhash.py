@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -90,8 +91,23 @@ def test_null_empty_short_repeated_and_very_long_texts(spark):
     assert {row[2:] for row in found if row.doc_id is None} == {(5, False), (None, True)}
 
 
-def test_no_documents_give_no_rows(spark):
-    assert minhash.near_duplicate_groups(spark.createDataFrame([], DOCUMENTS)).collect() == []
+@pytest.mark.parametrize("operator", [minhash.near_duplicate_groups, minhash.drop_near_duplicates])
+def test_no_documents_give_no_rows(spark, operator):
+    assert operator(spark.createDataFrame([], DOCUMENTS)).collect() == []
+
+
+def test_a_delivery_keeps_one_whole_row_of_each_group_that_is_new(spark):
+    known, story, other, nameless = (prose(seed, 200) for seed in range(4))
+    long_text = prose(4, 50_000)
+    stay = [(1, story), (3, other), (None, nameless), (6, None), (7, None), (8, long_text)]
+    go = [(0, f"{known} more"), (3, known), (2, f"{story} more"), (None, story), (1, story)]
+    go += [(6, None), (9, f"{long_text} end")]
+    clashing = ["row", "member", "kept", "count"]
+    docs = with_columns_named(spark.createDataFrame(stay + go, TEXTS), *clashing)
+    earlier = spark.createDataFrame([(1, known), (6, None)], TEXTS)
+    found = minhash.drop_near_duplicates(docs, earlier=earlier)
+    assert found.columns == docs.columns
+    assert Counter(map(tuple, found.collect())) == Counter((*row, *clashing) for row in stay)
 
 
 def test_tensoring_needs_about_the_square_root_of_the_minhashes():
