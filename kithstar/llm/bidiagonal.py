@@ -15,6 +15,7 @@ EPSILON = float(np.finfo(float).eps)
 # Shifts to try, as shares of an upper bound on the smallest eigenvalue. Zero always succeeds.
 _SHIFT_SHARES = (0.999, 0.9, 0.5, 0.2, 0.05, 0.01, 0.001, 0.0)
 _INVERSE_ITERATIONS = 3
+_PANEL = 32
 
 
 class Bidiagonal:
@@ -22,15 +23,12 @@ class Bidiagonal:
 
     def __init__(self, matrix: np.ndarray) -> None:
         self.scale = float(np.abs(matrix).max(initial=0)) or 1.0
-        rest, self._reflections = matrix / self.scale, []
-        for at in range(len(rest)):
-            normal = _reflection(rest[at:, at])
-            rest[at:, at:] -= np.outer(2 * normal, normal @ rest[at:, at:])
-            if at + 2 < len(rest):
-                normal = _reflection(rest[at, at + 1 :])
-                rest[at:, at + 1 :] -= np.outer(rest[at:, at + 1 :] @ normal, 2 * normal)
-                self._reflections.append(normal)
-        self.diagonal, self.above = rest.diagonal().copy(), rest.diagonal(1).copy()
+        rest, self._panels, entries = matrix / self.scale, [], []
+        while len(rest):
+            rest, normals, finished = _reduce_panel(rest)
+            self._panels.append(normals)
+            entries += finished
+        self.diagonal, self.above = np.array(entries[::2]), np.array(entries[1::2])
 
     def singular_values(self) -> np.ndarray:
         """All singular values of the matrix, largest first."""
@@ -39,15 +37,21 @@ class Bidiagonal:
 
     def right_vectors(self, values: Sequence[float]) -> np.ndarray:
         """Orthonormal columns: the vectors of the given leading, positive singular values."""
-        vectors = np.zeros((len(self.diagonal), len(values)))
-        for at, value in enumerate(values):
-            vectors[:, at] = self._next_vector((value / self.scale) ** 2, vectors[:, :at])
-        for normal in reversed(self._reflections):
-            vectors[-len(normal) :] -= np.outer(2 * normal, normal @ vectors[-len(normal) :])
-        return vectors
-
-    def _next_vector(self, square: float, earlier: np.ndarray) -> np.ndarray:
-        vector = _without(_Twisted(self.diagonal, self.above, square).eigenvector(), earlier)
+        if not len(values):
+            return np.zeros((len(self.diagonal), 0))
+        squares = np.square(np.divide(values, self.scale))
+        rows = _Twisted(self.diagonal, self.above, squares).eigenvector().T.copy()
+        for at, square in enumerate(squares):
+            rows[at] = self._next_vector(rows[at], square, rows[:at].T)
+        for normals in reversed(self._panels):
+            # A panel's reflections multiply to I - N' T^-1 N (Joffrain et al., 2006).
+            triangle = np.triu(normals @ normals.T, 1) + np.eye(len(normals)) / 2
+            reached = rows[:, -normals.shape[1] :]
+            reached -= np.linalg.solve(triangle, normals @ reached.T).T @ normals
+        return rows.T
+
+    def _next_vector(self, twisted: np.ndarray, square: float, earlier: np.ndarray) -> np.ndarray:
+        vector = _without(twisted, earlier)
         if np.linalg.norm(vector) < 0.9:
             # Equal values have one twisted vector. A factorisation just beside them magnifies all
             # of their directions alike, and so draws out one that is not taken yet.
@@ -58,6 +62,27 @@ class Bidiagonal:
         return _unit(_without(vector, earlier))
 
 
+def _reduce_panel(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[float]]:
+    """Bidiagonalise the first rows and columns: what is left, V's normals and B's entries in turn.
+
+    Every reflection takes an outer product off the matrix. Their factors are only gathered, and the
+    rest is updated once, by a matrix product (Dongarra, Hammarling and Sorensen, 1989).
+    """
+    steps, entries = min(2 * _PANEL, 2 * len(matrix) - 1), []
+    columns, rows = np.zeros((2, steps, len(matrix)))
+    for step in range(steps):
+        at, from_right = divmod(step, 2)
+        side, normals, images = (matrix.T, rows, columns) if from_right else (matrix, columns, rows)
+        below, beyond = slice(at + from_right, None), slice(at + 1, None)
+        line = side[below, at] - images[:step, at] @ normals[:step, below]
+        normal = normals[step, below] = _reflection(line)
+        gathered = normals[:step, below] @ normal @ images[:step, beyond]
+        images[step, beyond] = 2 * (normal @ side[below, beyond] - gathered)
+        entries.append(line[0] - 2 * normal[0] * (normal @ line))
+    rest = matrix[_PANEL:, _PANEL:] - columns[:, _PANEL:].T @ rows[:, _PANEL:]
+    return rest, rows[1::2].copy(), entries
+
+
 def dqds(q: list[float], e: list[float]) -> list[float]:
     """The eigenvalues of a qd array, largest first. Nothing but the shift is ever subtracted."""
     found, pending = [], [(q, e, 0.0, 0.0)] if q else []
@@ -97,42 +122,53 @@ def _sweep(q: list[float], e: list[float], shift: float) -> tuple[list, list, fl
 class _Twisted:
     """B'B less a shift, eliminated from the top and from the bottom towards one row, the twist.
 
-    The twist is the row whose pivot is smallest, which is where the eigenvector is largest.
+    The twist is the row whose pivot is smallest, which is where the eigenvector is largest. An
+    array of shifts is factorised side by side, with a column for each.
     """
 
-    def __init__(self, diagonal: np.ndarray, above: np.ndarray, shift: float) -> None:
+    def __init__(self, diagonal: np.ndarray, above: np.ndarray, shift: float | np.ndarray) -> None:
         q, e, size = np.square(diagonal), np.square(above), len(diagonal)
-        tiny = EPSILON**2 * shift
-        from_top, from_bottom = np.full(size, -shift), np.full(size, q[-1] - shift)
-        top_pivots, bottom_pivots = np.ones(size), np.ones(size)
+
+        def nonzero(pivot: np.ndarray) -> np.ndarray:
+            return pivot + (pivot == 0) * (EPSILON**2 * shift)
+
+        from_top, from_bottom, top_pivots, bottom_pivots = np.ones((4, size, *np.shape(shift)))
+        from_top[0], from_bottom[-1] = -shift, q[-1] - shift
         for at in range(size - 1):
-            top_pivots[at] = (q[at] + from_top[at]) or tiny
+            top_pivots[at] = nonzero(q[at] + from_top[at])
             from_top[at + 1] = from_top[at] / top_pivots[at] * e[at] - shift
         for at in reversed(range(size - 1)):
-            bottom_pivots[at + 1] = (e[at] + from_bottom[at + 1]) or tiny
+            bottom_pivots[at + 1] = nonzero(e[at] + from_bottom[at + 1])
             from_bottom[at] = from_bottom[at + 1] / bottom_pivots[at + 1] * q[at] - shift
 
         meeting = from_top + from_bottom + shift
-        self._twist = twist = int(np.abs(meeting).argmin())
-        self._pivots = np.r_[top_pivots[:twist], meeting[twist] or tiny, bottom_pivots[twist + 1 :]]
-        self._factors = diagonal[:-1] * above / np.delete(self._pivots, twist)
+        offset = np.subtract.outer(np.arange(size), np.abs(meeting).argmin(axis=0))
+        is_above, self._is_twist, is_below = offset < 0, offset == 0, offset > 0
+        self._pivots = np.choose(np.sign(offset) + 1, [top_pivots, nonzero(meeting), bottom_pivots])
+        couplings = np.multiply.outer(diagonal[:-1] * above, np.ones_like(shift))
+        self._upper = couplings * is_above[:-1] / top_pivots[:-1]
+        self._lower = couplings * is_below[1:] / bottom_pivots[1:]
 
     def eigenvector(self) -> np.ndarray:
-        return self.solve(np.arange(len(self._pivots)) == self._twist)
+        return self.solve(self._is_twist)
 
     def solve(self, target: np.ndarray) -> np.ndarray:
         """The direction of the solution for this right-hand side."""
-        factors, values = self._factors, target.astype(float)
-        inwards = [(at, at + 1) for at in range(self._twist)]
-        inwards += [(at, at - 1) for at in range(len(factors), self._twist, -1)]
-        for outer, inner in inwards:
-            values[inner] -= factors[min(outer, inner)] * values[outer]
+        values = target.astype(float)
+        _substitute(values, self._upper, self._lower)
         values /= self._pivots
-        for outer, inner in reversed(inwards):
-            values[outer] -= factors[min(outer, inner)] * values[inner]
+        _substitute(values, self._lower, self._upper)
         return _unit(values)
 
 
+def _substitute(values: np.ndarray, downwards: np.ndarray, upwards: np.ndarray) -> None:
+    """Take multiples of each row off the next one, and then off the one before."""
+    for at, factor in enumerate(downwards):
+        values[at + 1] -= factor * values[at]
+    for at in reversed(range(len(upwards))):
+        values[at] -= upwards[at] * values[at + 1]
+
+
 def _reflection(column: np.ndarray) -> np.ndarray:
     """The unit normal of the mirror that takes a vector onto its first axis; zero for zero."""
     normal = _unit(column)
@@ -146,5 +182,7 @@ def _without(vector: np.ndarray, basis: np.ndarray) -> np.ndarray:
 
 
 def _unit(vector: np.ndarray) -> np.ndarray:
-    scaled = vector / (np.abs(vector).max() or 1.0)
-    return scaled / (np.linalg.norm(scaled) or 1.0)
+    """The vector, or each column, at length one; zero for zero."""
+    largest = np.abs(vector).max(axis=0)
+    scaled = vector / (largest + (largest == 0))
+    return scaled / np.maximum(np.linalg.norm(scaled, axis=0), 1)

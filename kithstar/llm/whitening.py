@@ -7,7 +7,7 @@ dimension, is collected. Its singular values and right vectors are those of the
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -162,6 +162,20 @@ def read_whitening(spark: SparkSession, path: str) -> Whitening:
     return Whitening(count, mean, directions, deviations, explained)
 
 
+def stacked_triangle(blocks: Iterable[np.ndarray], dimension: int) -> np.ndarray:
+    """The R of a QR factorisation of all the blocks' rows, of which few are held at a time.
+
+    Every step pays for the triangle again, so thin blocks wait until they have as many rows as it.
+    """
+    held, waiting = [np.zeros((0, dimension))], 0
+    for block in blocks:
+        held.append(block)
+        waiting += len(block)
+        if waiting >= dimension:
+            held, waiting = [np.linalg.qr(np.vstack(held), mode="r")], 0
+    return np.linalg.qr(np.vstack(held), mode="r") if waiting else held[0]
+
+
 def _scales(model: Whitening, ridge: float) -> np.ndarray:
     if not 0 <= ridge < math.inf:
         raise ValueError("The ridge must be a finite number, 0 or more")
@@ -199,11 +213,8 @@ def _centred_triangle(
         return int(count), mean, np.zeros((0, 0))
 
     def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        triangle = np.zeros((0, dimension))
-        for batch in batches:
-            block = to_matrix(batch["vector"], dimension) - mean
-            triangle = np.linalg.qr(np.vstack([triangle, block]), mode="r")
-        yield pa.record_batch({"vector": to_vectors(triangle)})
+        blocks = (to_matrix(batch["vector"], dimension) - mean for batch in batches)
+        yield pa.record_batch({"vector": to_vectors(stacked_triangle(blocks, dimension))})
 
     def merge(triangles: pa.Table) -> pa.Table:
         triangle = np.linalg.qr(to_matrix(triangles["vector"], dimension), mode="r")
