@@ -23,6 +23,7 @@ def drop_boilerplate_lines(
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
     count_copies_once: bool = False,
+    standard_errors: float = 0.0,
 ) -> DataFrame:
     """Remove from every page the lines that more than `max_ratio` of its site's pages contain.
 
@@ -35,6 +36,10 @@ def drop_boilerplate_lines(
     `count_copies_once`, the pages of a site that have the same set of lines count as one page, in
     the site's total too, so such copies stay whole for a later deduplication to choose from.
 
+    On a small site a few pages already make a large share. `standard_errors` raises the ratio by
+    that many errors of a share among the site's pages: with 2, the default ratio asks for 6 pages
+    of 50 instead of 3, and for 544 of 10,000 instead of 501.
+
     Counting shuffles only partial counts of hashes. A site has no more boilerplate lines than
     1 / max_ratio of its average pages have lines, so they make one short list. The lists are
     broadcast if their counted entries are few, and the texts are then never shuffled; otherwise
@@ -45,12 +50,15 @@ def drop_boilerplate_lines(
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must be above 0 and at most 1")
+    if not standard_errors >= 0:
+        raise ValueError("standard_errors must be 0 or more")
+    limit = max_ratio + standard_errors * F.sqrt(max_ratio * (1 - max_ratio) / F.col("site_pages"))
     rows = pages.select(
         packed_row(pages, text, "n_lines", "n_dropped_lines"),
         F.xxhash64(site).alias("site"),
         F.col(text).alias("text"),
     )
-    frequent = _frequent_lines(_line_sets(rows, count_copies_once), max_ratio, min_pages)
+    frequent = _frequent_lines(_line_sets(rows, count_copies_once), limit, min_pages)
     lists = save(
         frequent.groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("boilerplate")),
         entries=F.sum(F.size("boilerplate")),
@@ -80,8 +88,8 @@ def _line_sets(rows: DataFrame, count_copies_once: bool) -> DataFrame:
     return rows.select("site", lines.alias("lines"))
 
 
-def _frequent_lines(line_sets: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """The (site, line) hashes of all boilerplate."""
+def _frequent_lines(line_sets: DataFrame, max_ratio: Column, min_pages: int) -> DataFrame:
+    """The (site, line) hashes of all boilerplate. The ratio may depend on `site_pages`."""
     totals = line_sets.groupBy("site").agg(F.count("*").alias("site_pages"))
     sites = save(totals.where(F.col("site_pages") >= min_pages))
     # Before a plain `explode` of a column Spark tests for an empty array, and would hash twice.

@@ -25,6 +25,7 @@ from kithstar.llm.tables import read_corpus_table
 from kithstar.sources.scratch import materialize
 
 MIXING_TEMPERATURE = 2.0
+BOILERPLATE_STANDARD_ERRORS = 2.0
 QUERY_EVERY = 20
 NEIGHBOURS = 20
 SHARDS = 24
@@ -50,7 +51,8 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
         webpages.visible_text("html").alias("text"),
     )
     # The text is read twice, to count and to rewrite, but taken out of its markup only once.
-    return boilerplate.drop_boilerplate_lines(materialize(pages))
+    texts = materialize(pages)
+    return boilerplate.drop_boilerplate_lines(texts, standard_errors=BOILERPLATE_STANDARD_ERRORS)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Line deduplication by site-relative frequency. Pages and addresses are made up for the tests."""
 
+import math
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -14,14 +15,16 @@ from tests.support.compare import plan_of
 PAGES = "page_id bigint, host string, text string"
 
 
-def by_brute_force(pages, max_ratio=boilerplate.MAX_RATIO, min_pages=boilerplate.MIN_PAGES):
+def by_brute_force(pages, standard_errors=0):
+    max_ratio, min_pages = boilerplate.MAX_RATIO, boilerplate.MIN_PAGES
     totals, seen = Counter(host for _, host, _ in pages), Counter()
     for _, host, text in pages:
         seen.update({(host, line.strip(WHITESPACE)) for line in text.split("\n")} - {(host, "")})
 
     def stays(host, line):
         count = seen[host, line.strip(WHITESPACE)]
-        return count < min_pages or count / totals[host] <= max_ratio
+        margin = standard_errors * math.sqrt(max_ratio * (1 - max_ratio) / totals[host])
+        return count < min_pages or count / totals[host] <= max_ratio + margin
 
     return {
         page: "\n".join(line for line in text.split("\n") if stays(host, line))
@@ -71,6 +74,19 @@ def test_a_crowd_of_copies_can_count_as_one_page(spark):
     }
 
 
+def test_a_margin_spares_the_few_copies_of_an_article_on_a_small_site(spark):
+    stories = {"tiny": (3, 0), "few": (50, 5), "more": (50, 6), "large": (5000, 300)}
+    rows = [
+        (n, host, "menu\nstory" if n < copies else f"menu\nown {n}")
+        for host, (pages, copies) in stories.items()
+        for n in range(pages)
+    ]
+    pages = spark.createDataFrame(rows, PAGES)
+    cleaned = boilerplate.drop_boilerplate_lines(pages, standard_errors=2).where("page_id = 0")
+    expected = {"tiny": "own 0", "few": "story", "more": "", "large": ""}
+    assert {row.host: row.text for row in cleaned.collect()} == expected
+
+
 def test_no_pages_give_no_rows(spark):
     pages = spark.createDataFrame([], PAGES)
     assert boilerplate.drop_boilerplate_lines(pages).collect() == []
@@ -92,7 +108,8 @@ def test_pages_match_brute_force_and_their_text_is_not_shuffled(spark, medium_da
     pages = read_corpus_table(spark, medium_data, "pages")
     plain = pages.select("page_id", webpages.host_of("url"), webpages.visible_text("html"))
     rows = cleaned.collect()
-    assert {row.page_id: row.text for row in rows} == by_brute_force(plain.collect())
+    expected = by_brute_force(plain.collect(), queries.BOILERPLATE_STANDARD_ERRORS)
+    assert {row.page_id: row.text for row in rows} == expected
     assert sum(row.n_dropped_lines for row in rows) > 0
 
 
