@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from kithstar.llm.batches import map_texts
 from kithstar.llm.columns import packed_row
 from kithstar.llm.license_templates import TEMPLATES, Template
+from kithstar.llm.riders import SCOPES, Scope, Surroundings
 from kithstar.llm.spdx import TERMS, UNKNOWN, Expression, read_expression
 from kithstar.llm.wording import Comparison, Passage, Wording
 
@@ -54,6 +55,7 @@ _FINDING = pa.struct(
         "added_words": pa.list_(pa.string()),
         "slot_words": pa.list_(pa.string()),
         "other_words": pa.int32(),
+        "rider": pa.struct({"start": pa.int32(), "end": pa.int32()}),
         "confirmed": pa.bool_(),
     }
 )
@@ -64,6 +66,7 @@ def scan_licenses(
     text: str = "text",
     templates: Sequence[Template] = TEMPLATES,
     min_similarity: float = MIN_SIMILARITY,
+    scope: Scope = "sentence",
 ) -> DataFrame:
     """Add `licenses`, `terms` and all `findings`, replacing columns of these names.
 
@@ -74,17 +77,24 @@ def scan_licenses(
     templates the one with most words in place wins, then the one with fewest edits, then the first.
 
     `licenses` are those confirmed and not also found altered, sorted. `terms` are the strictest of
-    all findings, and null without any. Other sentences of a text are not judged.
+    all findings, and null without any.
+
+    By default no other sentence is judged, which suits a notice in running prose. With the `scope`
+    "paragraph", for source headers, or "text", for license files, any further sentence within it
+    but a title or copyright line leaves the finding unconfirmed. `rider` spans the next such
+    sentence, or else the last before the notice.
 
     Whole texts are searched. Every row comes back, repeated ones too and null and empty texts with
     no findings, and nothing is shuffled.
     """
     if not templates or any(template.terms not in TERMS for template in templates):
         raise ValueError(f"At least one template is needed, and terms must be among {TERMS}")
+    if scope not in SCOPES:
+        raise ValueError(f"The scope must be among {SCOPES}")
     entries = [_Entry.of(template, min_similarity) for template in templates]
 
     def scan(slices: Iterator[list[bytes]]) -> Iterator[pa.Array]:
-        scanner = _Scanner(entries)
+        scanner = _Scanner(entries, scope)
         for texts in slices:
             screened = zip(texts, scanner.may_have_cues(texts), strict=True)
             found = [scanner.findings(one) if cued else [] for one, cued in screened]
@@ -170,7 +180,8 @@ class _Ranking:
 class _Scanner:
     """One task's cues and compressors."""
 
-    def __init__(self, entries: Sequence[_Entry]) -> None:
+    def __init__(self, entries: Sequence[_Entry], scope: Scope) -> None:
+        self._scope = scope
         ranking = _Ranking([entry.wording for entry in entries])
         self._entries, self._winners = entries, lru_cache(_REMEMBERED_BLOCKS)(ranking.winners)
         notices = (entry.template for entry in entries if entry.template.kind == "notice")
@@ -192,11 +203,14 @@ class _Scanner:
     def findings(self, text: bytes) -> list[dict]:
         passage = Passage(text.decode(errors="replace"))
         matches = sorted(self._matches(passage), key=lambda match: match.comparison.start)
+        if not matches:
+            return []
         unexplained = np.ones(len(passage.words), bool)
         for match in matches:
             unexplained[match.comparison.start : match.comparison.end] = match.edits > 0
-        before = np.r_[0, np.cumsum(unexplained)].tolist()
-        return [finding for match in matches for finding in self._report(passage, match, before)]
+        named = {name for match in matches for name in match.expression.licenses}
+        around = Surroundings(passage, unexplained, named, self._scope)
+        return [finding for match in matches for finding in self._report(passage, match, around)]
 
     def _matches(self, passage: Passage) -> Iterator[_Match]:
         """The best match of each candidate block, and then those of what is left on either side."""
@@ -263,14 +277,16 @@ class _Scanner:
                 found.end, support = found.end + words, support + words
             yield _Match(-support, found.edits, number, saving, found, expression, stop)
 
-    def _report(self, passage: Passage, match: _Match, unexplained: list[int]) -> Iterator[dict]:
+    def _report(self, passage: Passage, match: _Match, around: Surroundings) -> Iterator[dict]:
         (template, wording, _), found = self._entries[match.number], match.comparison
         low, high = passage.sentences_around(found.start, found.end)
         if template.kind == "tag":
             low, high = passage.line_start(found.start), found.end
-        others = unexplained[found.start] - unexplained[low]
-        others += unexplained[high] - unexplained[found.end]
-        is_exact = not (found.edits or others or template.kind == "excerpt")
+        others = around.other_words(low, found.start) + around.other_words(found.end, high)
+        if around.is_title(low, high):
+            others = 0
+        rider = around.rider(low, high)
+        is_exact = not (found.edits or others or rider or template.kind == "excerpt")
         terms = match.expression.terms if is_exact else UNKNOWN
         for name in match.expression.licenses or [template.license]:
             yield {
@@ -284,6 +300,7 @@ class _Scanner:
                 "added_words": found.added,
                 "slot_words": found.in_slots,
                 "other_words": others,
+                "rider": rider,
                 "confirmed": terms != UNKNOWN,
             }
 

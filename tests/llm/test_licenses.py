@@ -19,9 +19,9 @@ NOTICES = [template for template in TEMPLATES if template.kind == "notice"]
 MIT = re.sub(r"\[.*?\] ", "", WHOLE_TEXTS["MIT"])
 
 
-def scan(spark, *texts):
+def scan(spark, *texts, **options):
     docs = spark.createDataFrame([(text,) for text in texts], "text string")
-    scanned = licenses.scan_licenses(with_columns_named(docs, "row", "findings"))
+    scanned = licenses.scan_licenses(with_columns_named(docs, "row", "findings"), **options)
     assert scanned.columns == ["text", "row", "licenses", "terms", "findings"]
     return scanned.collect()
 
@@ -192,6 +192,46 @@ def test_license_files_with_a_title_a_holder_and_numbered_clauses(spark):
     assert rows[2].findings[0].slot_words == ["example", "inc"] * 2
 
 
+def riders_of(row):
+    return {row.text[slice(*found.rider)] for found in row.findings if found.rider}
+
+
+def test_a_rider_anywhere_in_a_license_file_is_reported(spark):
+    holder = "Copyright (c) 2019-2020 A. Maker <a@example.test>, Example, Inc. and contributors"
+    clean, ridden = {}, {}
+    for name, wording in WHOLE_TEXTS.items():
+        parts = [f"The {name} License ({name})", holder, f"{filled_in(wording, Random(3))}."]
+        clean["\n\n".join(parts)] = [name]
+        for at in range(len(parts) + 1):
+            for rider in ("Ask first", prose(at, 30)):
+                ridden["\n\n".join([*parts[:at], f"{rider}.", *parts[at:]])] = rider
+    ridden[f"Copyright 2020 Example Makers. No Resale.\n\n{MIT}"] = "No Resale"
+    ridden[f"© Example Makers, for study only\n\n{MIT}"] = "© Example Makers, for study only"
+
+    for row in scan(spark, *clean) + scan(spark, *clean, scope="text"):
+        assert (row.licenses, row.terms) == (clean[row.text], "permissive")
+    for row in scan(spark, *ridden, scope="text"):
+        assert (row.licenses, row.terms, riders_of(row)) == ([], "unknown", {ridden[row.text]})
+
+
+def test_each_scope_sees_the_riders_within_it(spark):
+    header = "# Copyright 2020 Example Makers\n# Released under the MIT License."
+    texts = [
+        header,
+        f"{header}\r\n#\r\nimport os",
+        f"{header} Not for resale.\n\nimport os",
+        "// SPDX-License-Identifier: MIT\n// but not for resale",
+        f"{header}\n\n" + (prose(1, 1000) + ".\n") * 100,
+        None,
+        "",
+    ]
+    for scope, confirmed in {"sentence": [*range(5)], "paragraph": [0, 1, 4], "text": [0]}.items():
+        rows = scan(spark, *texts, scope=scope)
+        assert [at for at, row in enumerate(rows) if row.licenses] == confirmed
+    with pytest.raises(ValueError, match="scope"):
+        scan(spark, header, scope="page")
+
+
 def test_several_notices_and_mere_mentions(spark):
     several, bundle, mention = scan(
         spark,
