@@ -9,6 +9,7 @@ tokens into groups that spell the same bytes, and the ranks of all others tell w
 import hashlib
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from pathlib import Path
 from typing import Literal
 
 import numpy as np
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from kithstar.llm.batches import limit_arrow_batches, map_texts
 from kithstar.llm.columns import let, packed_row
-from kithstar.llm.vocabularies import Tokenizer, load_tokenizer, vocabulary_path
+from kithstar.llm.tokens import RankTokenizer
+from kithstar.llm.vocabularies import ByteLevelTokenizer, PieceTokenizer, vocabulary_path
 from kithstar.llm.words import cut_into_words
 from kithstar.operators.skew import skew_join
 from kithstar.sources.scratch import materialize, save
@@ -43,6 +45,14 @@ _PROBES_PER_LANE = 64
 _ID_BITS = 22
 _REMEMBERED_BYTES = 16 << 20
 
+Tokenizer = ByteLevelTokenizer | RankTokenizer | PieceTokenizer
+
+
+def load_tokenizer(path: Path) -> Tokenizer:
+    """The tokenizer in a `.json`, `.tiktoken` or SentencePiece file on the submitting machine."""
+    by_suffix = {".json": ByteLevelTokenizer, ".tiktoken": RankTokenizer}
+    return by_suffix.get(path.suffix, PieceTokenizer)(path)
+
 
 def align_tokens(
     docs: DataFrame,

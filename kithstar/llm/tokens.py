@@ -6,6 +6,7 @@ words at such spaces, and each distinct word of a slice of texts is encoded only
 
 import base64
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,22 @@ def token_count(spark: SparkSession, text: Column | str, vocabulary: str | None
     return map_texts(spark, text, "bigint", count, _SLICE_BYTES)
 
 
+class RankTokenizer:
+    """A file of BPE ranks, behind the interface of the tokenizers in `vocabularies`."""
+
+    keeps_words_apart = True
+
+    def __init__(self, path: Path) -> None:
+        self._bpe = bpe = _encoding(path.read_bytes())
+        tokens = {bpe.encode_single_token(token): token for token in bpe.token_byte_values()}
+        spellings = [tokens.get(n, b"") for n in range(bpe.max_token_value)]
+        self.spellings = pa.array(spellings, pa.large_binary())
+
+    def encode(self, words: list[str]) -> pa.ListArray:
+        """The ids of each word, which begins with a space."""
+        return pa.array(map(self._bpe.encode_ordinary, words), pa.list_(pa.int32()))
+
+
 def _encoding(rank_file: bytes) -> tiktoken.Encoding:
     lines = map(bytes.split, rank_file.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}

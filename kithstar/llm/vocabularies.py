@@ -67,11 +67,3 @@ class PieceTokenizer:
         encoded = self._model.encode([word[1:] for word in words], num_threads=1)
         offsets = np.cumsum([0, *map(len, encoded)])
         return pa.ListArray.from_arrays(offsets, np.fromiter(chain(*encoded), np.int32))
-
-
-Tokenizer = ByteLevelTokenizer | PieceTokenizer
-
-
-def load_tokenizer(path: Path) -> Tokenizer:
-    """The tokenizer in a `.json` or SentencePiece file on the machine that submits the job."""
-    return ByteLevelTokenizer(path) if path.suffix == ".json" else PieceTokenizer(path)

@@ -1,13 +1,16 @@
 """Token alignment against whole-text encoding and plain set intersection, on made-up texts too."""
 
+import base64
 import hashlib
 import os
 import random
 from collections import Counter
 from itertools import accumulate, pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from kithstar.llm import alignment, queries
+from kithstar.llm.tokens import SPLIT_PATTERN
 from kithstar.sources.scratch import materialize
 from tests.llm.support import DOCUMENTS, prose, table, with_columns_named
 from tests.support.compare import plan_of
@@ -153,3 +157,22 @@ def test_invalid_bytes_and_no_documents(spark):
     assert alignment.alignment_report(alignment.align_tokens(broken)).first().n_a == 0
     nothing = alignment.align_tokens(spark.createDataFrame([], DOCUMENTS))
     assert alignment.alignment_report(nothing).collect() == []
+
+
+def test_two_rank_files_are_aligned_like_their_whole_encodings(spark):
+    def encoding(path):
+        lines = map(bytes.split, Path(path).read_bytes().splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        return tiktoken.Encoding(
+            path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+
+    names = ["byte_bpe_50k", "byte_bpe_multi_50k"]
+    paths = [f"{os.environ['TOKENIZER_DIR']}/{name}.tiktoken" for name in names]
+    a, b = map(encoding, paths)
+    docs = spark.createDataFrame(list(enumerate([None, "", *jumbles(500)])), TEXTS).coalesce(2)
+    for _, text, found in alignment.align_tokens(docs, *paths).collect():
+        a_ids, b_ids = (one.encode_ordinary(f" {text}" if text else "") for one in (a, b))
+        a_ends = [*accumulate(map(len, a.decode_tokens_bytes(a_ids)))]
+        b_ends = [*accumulate(map(len, b.decode_tokens_bytes(b_ids)))]
+        assert found[:4] == (a_ids, b_ids, cuts_of(a_ends, b_ends), cuts_of(b_ends, a_ends))
