@@ -141,9 +141,16 @@ def identify_languages(spark: SparkSession, model: str, docs: str, output: str)
     language.identify_languages(spark.read.parquet(docs), stored).write.parquet(output)
 
 
-def scan_licenses(spark: SparkSession, docs: str, output: str) -> None:
-    """Write the documents with the licenses that they declare."""
-    licenses.scan_licenses(spark.read.parquet(docs)).write.parquet(output)
+def split_languages(spark: SparkSession, model: str, docs: str, output: str) -> None:
+    """Cut the documents where their language changes, and write a folder for each language."""
+    stored = language_model.read_model(spark, model)
+    segments = language.split_by_language(spark.read.parquet(docs), stored)
+    segments.write.parquet(output, partitionBy="lang_pred")
+
+
+def scan_licenses(spark: SparkSession, docs: str, output: str, scope: str = "sentence") -> None:
+    """Write the documents with the licenses that fill a sentence, paragraph or text."""
+    licenses.scan_licenses(spark.read.parquet(docs), scope=scope).write.parquet(output)
 
 
 def deduplicate(spark: SparkSession, docs: str, output: str, radius: int = simhash.RADIUS) -> None:
@@ -204,6 +211,7 @@ JOBS = (
     shard,
     learn_languages,
     identify_languages,
+    split_languages,
     scan_licenses,
     deduplicate,
     group_similar,

@@ -7,6 +7,7 @@ follows the length of a text and not its length times the number of languages.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,35 @@ def keep_identified(
     return docs.select(packed_row(docs, "lang_pred"), passing).select("row.*", "result.lang_pred")
 
 
+def split_by_language(
+    docs: DataFrame,
+    model: LanguageModel,
+    text: str = "text",
+    switch_penalty: float = SWITCH_PENALTY,
+) -> DataFrame:
+    """One row per span of each text: its `segment` number, `start`, `lang_pred` and own `text`.
+
+    Columns of these names are replaced and all others repeated. A cut falls after the last white
+    space between two spans, so an opening quote goes with what it opens, and the segments joined in
+    order are the text again. A null text or one without letters is one `und` segment, unchanged.
+    Repeated rows are each split, no rows give no rows, and nothing is shuffled.
+    """
+    kinds = {"start": pa.int32(), "lang_pred": pa.string(), "text": pa.string()}
+
+    def split(slices: Iterator[list[bytes]]) -> Iterator[pa.Array]:
+        for texts in slices:
+            spans = label_texts(texts, model, switch_penalty).field("spans").to_pylist()
+            yield pa.array(map(_segments, texts, spans), pa.list_(pa.struct(kinds)))
+
+    layout = "array<struct<start: int, lang_pred: string, text: string>>"
+    segments = map_texts(docs.sparkSession, text, layout, split).alias("segments")
+    others = packed_row(docs, "segment", "start", "lang_pred", text)
+    whole = docs.select(others, F.isnotnull(text).alias("has_text"), segments)
+    rows = whole.select("row", "has_text", F.posexplode("segments"))
+    own = F.when(F.col("has_text"), F.col("col.text")).alias(text)
+    return rows.select("row.*", F.col("pos").alias("segment"), "col.start", "col.lang_pred", own)
+
+
 def label_texts(
     texts: list[bytes],
     model: LanguageModel,
@@ -104,6 +134,16 @@ def _identification(spark: SparkSession, model: LanguageModel, text: str, penalt
     return map_texts(spark, text, _RESULT, identify)
 
 
+def _segments(encoded: bytes, spans: list[dict]) -> list[tuple[int, str, str]]:
+    text, starts = encoded.decode(errors="replace"), [0]
+    for before, span in pairwise(spans):
+        gap = range(span["start"], before["end"], -1)
+        starts.append(next((at for at in gap if text[at - 1].isspace()), span["start"]))
+    names = [span["lang"] for span in spans] or [UNDETERMINED]
+    pieces = (text[start:end] for start, end in pairwise([*starts, len(text)]))
+    return list(zip(starts, names, pieces, strict=True))
+
+
 class _FormScores:
     """Scores word forms on demand, each against the best candidate of its script."""
 
