@@ -5,14 +5,15 @@ Events are first merged where they lie, so a hot key reaches its task as a few r
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from kithstar.functions.times import micros
 
@@ -37,33 +38,24 @@ def superseded_values(versions: DataFrame, keys: Sequence[str], order: Sequence[
         for batch in batches:
             yield batch.sort_values(_VERSION[1:3]).drop_duplicates([*keys, "part"], keep="last")
 
-    names = pd.Index([*keys, *_SIDES])
-
-    def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+    def advance(arrived: list[tuple], state: GroupState) -> list[Sequence]:
         held = [tuple(version) for version in state.get[0]] if state.exists else []
-        arrived = [tuple(row[len(key) :]) for batch in batches for row in batch.values.tolist()]
         in_order = sorted(held + arrived, key=lambda version: version[:3])
         latest = list({version[0]: version for version in in_order}.values())
         if latest != held:
             state.update((latest,))
-        before, after = (json.dumps({v[0]: v[-1] for v in one}) for one in (held, latest))
-        if before != after:
-            yield pd.DataFrame(np.array([[*key, before, after]], object), columns=names)
-
-    # The maps are built outside Python: Spark cannot shuffle that step's rows without a projection.
-    maps = {side: F.from_json(side, "map<string, string>").cast(_VALUES) for side in _SIDES}
-    return (
-        rows.mapInPandas(last_of_each, rows.schema)
-        .groupBy(*keys)
-        .applyInPandasWithState(
-            advance,
-            f"{rows.select(keys).schema.toDDL()}, before string, after string",
-            "held array<struct<part: int, moment: bigint, number: bigint, value: string>>",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-        .withColumns(maps)
+        before, after = ({version[0]: version[-1] for version in one} for one in (held, latest))
+        return [(before, after)] if before != after else []
+
+    changes = _apply_with_state(
+        rows.mapInPandas(last_of_each, rows.schema),
+        keys,
+        advance,
+        ", ".join(f"{side} map<string, string>" for side in _SIDES),
+        "held array<struct<part: int, moment: bigint, number: bigint, value: string>>",
+        "append",
     )
+    return changes.withColumns({side: F.col(side).cast(_VALUES) for side in _SIDES})
 
 
 def changed_sessions(reviews: DataFrame, gap: timedelta) -> DataFrame:
@@ -73,7 +65,7 @@ def changed_sessions(reviews: DataFrame, gap: timedelta) -> DataFrame:
     longer starts at `first_at`. A user's state has one entry per session, so the time that their
     reviews cover bounds it, however many they are.
     """
-    pause, names = micros(gap), pd.Index(["user_id", *_SESSION, "removed"])
+    pause = micros(gap)
 
     def by_slot(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Reviews in one slot as long as the gap are always one sitting.
@@ -82,32 +74,64 @@ def changed_sessions(reviews: DataFrame, gap: timedelta) -> DataFrame:
             pieces = slots.agg({"moment": ["min", "max"], "stars": ["count", "sum"]})
             yield pieces.set_axis(_SESSION, axis=1).droplevel("slot").reset_index()
 
-    def extend(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+    def extend(arrived: list[tuple], state: GroupState) -> list[Sequence]:
         held = {tuple(session) for session in state.get[0]} if state.exists else set()
-        arrived = [tuple(row[1:]) for batch in batches for row in batch.values.tolist()]
-        sessions = []
-        for first, last, count, stars in sorted([*held, *arrived]):
+        pieces, sessions = [(*piece[:-1], float(piece[-1])) for piece in arrived], []
+        for first, last, count, stars in sorted([*held, *pieces]):
             if sessions and first - sessions[-1][1] <= pause:
                 first, reached, counted, summed = sessions.pop()
                 last, count, stars = max(last, reached), counted + count, summed + stars
             sessions.append((first, last, count, stars))
         state.update((sessions,))
         starts = {session[0] for session in sessions}
-        changes = [[*key, *session, False] for session in sessions if session not in held]
-        changes += [[*key, *session, True] for session in held if session[0] not in starts]
-        yield pd.DataFrame(np.array(changes, object), columns=names)
+        changes = [(*session, False) for session in sessions if session not in held]
+        return changes + [(*session, True) for session in held if session[0] not in starts]
 
     session = "first_at bigint, last_at bigint, review_count bigint, star_sum double"
+    rows = reviews.select("user_id", F.unix_micros("changed_at").alias("moment"), "stars")
+    changes = _apply_with_state(
+        rows.mapInPandas(by_slot, f"user_id string, {session}"),
+        ["user_id"],
+        extend,
+        f"{session}, removed boolean",
+        f"sessions array<struct<{session}>>",
+        "update",
+    )
+    return changes.withColumns({name: F.timestamp_micros(name) for name in _SESSION[:2]})
+
+
+def _apply_with_state(
+    rows: DataFrame,
+    keys: list[str],
+    step: Callable[[list[tuple], GroupState], list[Sequence]],
+    result_layout: str,
+    state_layout: str,
+    mode: str,
+) -> DataFrame:
+    """Each key with the rows that `step` makes of its state and of a batch's other columns.
+
+    Spark builds a pandas series for every key and column, which costs far more than the step. So
+    the key, the rest of a row and each result travel as one JSON text; a number that is not finite
+    reaches the step as text.
+    """
+    names, column = StructType.fromDDL(result_layout).names, pd.Index(["change"])
+
+    def apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        texts = (text for batch in batches for text in batch["row"].tolist())
+        if results := step([tuple(json.loads(text).values()) for text in texts], state):
+            changes = [json.loads(key[0]) | dict(zip(names, row, strict=True)) for row in results]
+            cells = np.array([[json.dumps(change)] for change in changes], object)
+            yield pd.DataFrame(cells, columns=column, dtype=object)
+
+    def as_json(columns: list[str]) -> Column:
+        return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+    layout = f"{rows.select(keys).schema.toDDL()}, {result_layout}"
     return (
-        reviews.select("user_id", F.unix_micros("changed_at").alias("moment"), "stars")
-        .mapInPandas(by_slot, f"user_id string, {session}")
-        .groupBy("user_id")
+        rows.select(as_json(keys).alias("key"), as_json(rows.drop(*keys).columns).alias("row"))
+        .groupBy("key")
         .applyInPandasWithState(
-            extend,
-            f"user_id string, {session}, removed boolean",
-            f"sessions array<struct<{session}>>",
-            "update",
-            GroupStateTimeout.NoTimeout,
+            apply, "change string", state_layout, mode, GroupStateTimeout.NoTimeout
         )
-        .withColumns({name: F.timestamp_micros(name) for name in _SESSION[:2]})
+        .select(F.inline(F.array(F.from_json("change", layout))))
     )
