@@ -6,15 +6,19 @@ averages does not slow down when a very active user meets a very popular busines
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithstar.graph.blocks import Arrays, BlockGraph, sum_per_node
+from kithstar.graph.numbering import hashed_ids
 from kithstar.learning.holdout import split_reviews, write_report
 from kithstar.operators import friends, ratings
-from kithstar.operators.skew import skew_join, stack
-from kithstar.sources.scratch import broadcast_if_few, materialize, save
+from kithstar.operators.skew import skew_join
+from kithstar.sources.scratch import Saved, materialize, save
 
 # Users and businesses share one id space in the equations, told apart by a leading letter.
 _PREFIXES = {"user_id": "u", "business_id": "b"}
@@ -43,8 +47,7 @@ class OffsetModel:
         )
         mid_scale = (ratings.MIN_STARS + ratings.MAX_STARS) / 2
         mean = visits.metrics["mean"] if visits.rows else mid_scale
-        terms = friends.both_directions(visits.frame, list(_PREFIXES), ["node", "other"])
-        return cls(mean, _solve(terms, mean, penalty, tolerance))
+        return cls(mean, _solve(visits, mean, penalty, tolerance))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -102,45 +105,33 @@ def _node(column: str) -> Column:
     return F.concat(F.lit(_PREFIXES[column]), column)
 
 
-def _solve(terms: DataFrame, mean: float, penalty: float, tolerance: float) -> DataFrame:
+def _solve(visits: Saved, mean: float, penalty: float, tolerance: float) -> DataFrame:
     """Diagonally preconditioned conjugate gradients, with one written table per step.
 
     The table holds each node's `offset`, `residual`, search `direction` and that direction's
     `image` under the equations. The sums taken while writing it give both coefficients of the next
     step. Each diagonal entry exceeds the rest of its row by `penalty`, so no offset is further off
-    than the largest residual divided by it.
+    than the largest residual divided by it. The visits stay in their blocks throughout.
     """
-    diagonal, residual = F.col("diagonal"), F.col("residual")
-    direction, image = F.col("direction"), F.col("image")
-    metrics = {
-        "fit": F.sum(residual * residual / diagonal),
-        "curvature": F.sum(direction * image),
-        "cross": F.sum(residual * image / diagonal),
-        "bend": F.sum(image * image / diagonal),
-        "worst": F.max(F.abs(residual)),
-        "smallest": F.min(F.abs(mean + F.col("offset"))),
-    }
-    rows = (
-        terms.groupBy("node")
-        .agg(
+    terms = friends.both_directions(visits.frame, list(_PREFIXES), ["name", "other"])
+    nodes = materialize(
+        terms.groupBy("name").agg(
             (F.sum("review_count") + penalty).alias("diagonal"),
-            F.sum(F.col("star_sum") - mean * F.col("review_count")).alias("residual"),
+            F.sum(F.col("star_sum") - mean * F.col("review_count")).alias("excess"),
         )
-        .withColumns({"offset": F.lit(0.0), "direction": residual / diagonal})
     )
-    state = save(rows)
-    rows = state.frame
-    carried = [F.max(name).alias(name) for name in rows.columns if name != "node"]
-    pull = (F.col("review_count") * direction).alias("image")
-
+    number = hashed_ids(nodes, "name")
+    nodes = nodes.withColumn("node", number("name"))
+    arcs = terms.select(number("other").alias("src"), number("name").alias("dst"), "review_count")
+    graph = BlockGraph.build(nodes.drop("name"), arcs, 2 * visits.rows)
+
+    metrics = {name: F.sum(name) for name in ("fit", "curvature", "cross", "bend")}
+    metrics |= {"worst": F.max("worst"), "smallest": F.min("smallest")}
+    rows, state, stride, turn = graph.update(None, _at_rest), None, 0.0, 0.0
     while True:
-        others = broadcast_if_few(rows.select(F.col("node").alias("other"), direction), state.rows)
-        parts = [
-            rows.withColumn("image", diagonal * direction),
-            skew_join(terms, others, "other").select("node", pull),
-        ]
-        summed = stack(parts).groupBy("node").agg(*carried, F.sum(image).alias("image"))
-        state = save(summed, replacing=state, **metrics)
+        parcels = graph.send(rows, partial(_advance, stride, turn))
+        measured = graph.update(parcels, partial(_measure, mean), list(metrics))
+        state = save(measured, replacing=state, **metrics)
         rows, sums = state.frame, state.metrics
         if not state.rows:
             break
@@ -149,12 +140,38 @@ def _solve(terms: DataFrame, mean: float, penalty: float, tolerance: float) -> D
             break
         stride = sums["fit"] / sums["curvature"]
         turn = (sums["fit"] - 2 * stride * sums["cross"] + stride**2 * sums["bend"]) / sums["fit"]
-        remaining = residual - stride * image
-        rows = rows.withColumns(
-            {
-                "offset": F.col("offset") + stride * direction,
-                "residual": remaining,
-                "direction": remaining / diagonal + turn * direction,
-            }
-        )
-    return rows.select("node", "offset")
+    solved = graph.rows(
+        rows,
+        lambda block, own, _: {"node": block["node"], "offset": own["offset"]},
+        "node bigint, offset double",
+    )
+    return nodes.join(solved, "node").select(F.col("name").alias("node"), "offset")
+
+
+def _at_rest(block: Arrays, *_: Arrays) -> Arrays:
+    zeros = dict.fromkeys(["offset", "direction", "image"], np.zeros(len(block["node"])))
+    return zeros | {"residual": block["excess"], "diagonal": block["diagonal"]}
+
+
+def _advance(stride: float, turn: float, own: Arrays) -> tuple[Arrays, Arrays]:
+    """Go a `stride` along the search direction, and tell the neighbours the next one."""
+    residual = own["residual"] - stride * own["image"]
+    told = {"direction": residual / own["diagonal"] + turn * own["direction"]}
+    return told | {"offset": own["offset"] + stride * own["direction"], "residual": residual}, told
+
+
+def _measure(mean: float, block: Arrays, own: Arrays, heard: Arrays) -> Arrays:
+    """Add the direction's `image`, and the block's part of the figures that steer the search."""
+    diagonal, residual, direction = block["diagonal"], own["residual"], own["direction"]
+    pull = sum_per_node(block, block["review_count"] * heard["direction"][block["src"]])
+    image = diagonal * direction + pull
+    return own | {
+        "diagonal": diagonal,
+        "image": image,
+        "fit": np.sum(residual * residual / diagonal),
+        "curvature": np.sum(direction * image),
+        "cross": np.sum(residual * image / diagonal),
+        "bend": np.sum(image * image / diagonal),
+        "worst": np.max(np.abs(residual)),
+        "smallest": np.min(np.abs(mean + own["offset"])),
+    }
