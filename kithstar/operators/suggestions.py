@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from kithstar.functions.numbers import is_finite
 from kithstar.operators import friends
-from kithstar.operators.ranking import DEFAULT_K
-from kithstar.operators.reviewers import distinct_visits, with_audience
+from kithstar.operators.ranking import DEFAULT_K, count_off
+from kithstar.operators.reviewers import distinct_visits
+from kithstar.operators.skew import skew_join
 from kithstar.operators.two_hop import PathRanking, top_two_hop
 from kithstar.sources.scratch import materialize
 
+_AUDIENCE_LIMIT = 1 << 32
+
 
 def people_you_may_know(adjacency: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """For each user, the k non-friends with the most friends in common, ties to the smaller id."""
@@ -46,21 +49,29 @@ def friend_recommended_businesses(
 def similar_businesses(reviews: DataFrame, k: int = DEFAULT_K, min_shared: int = 2) -> DataFrame:
     """For each business, the k others whose audience is most alike by Jaccard similarity.
 
-    Two businesses are compared if at least `min_shared` people reviewed both.
+    Two businesses are compared if at least `min_shared` people reviewed both. A business travels
+    once per path, so it goes as a single `tag`: its position in id order, and then its audience.
     """
-    sized = materialize(with_audience(distinct_visits(reviews)))
+    visits = materialize(distinct_visits(reviews))
+    audiences = visits.groupBy("business_id").count().where(F.col("count") >= min_shared)
+    numbered = count_off(materialize(audiences), ["business_id"], "position").join_side
+    tag = F.col("position") * _AUDIENCE_LIMIT + F.col("count")
+    tags = numbered.select("business_id", tag.alias("tag"))
+    tagged = materialize(skew_join(visits, tags, "business_id").select("user_id", "tag"))
+
     shared = F.col("paths")
+    source_audience, target_audience = (F.col(e) % _AUDIENCE_LIMIT for e in ("source", "target"))
     ranking = PathRanking(
         k,
-        score=shared / (F.col("source_audience") + F.col("target_audience") - shared),
+        score=shared / (source_audience + target_audience - shared),
         tie_break=F.desc("target"),
-        equal_paths_order=[F.asc("target_audience")],
+        equal_paths_order=[F.asc(target_audience)],
         min_paths=min_shared,
         skip_self=True,
     )
-    best = top_two_hop(
-        sized.toDF("via", "source", "source_audience"),
-        sized.toDF("via", "target", "target_audience"),
-        ranking,
+    best = top_two_hop(tagged.toDF("via", "source"), tagged.toDF("via", "target"), ranking)
+    for end, name in (("source", "business_id"), ("target", "similar_id")):
+        best = skew_join(best, tags.toDF(name, end), end)
+    return best.selectExpr(
+        "business_id", "place", "similar_id", "paths AS shared_count", "score AS jaccard"
     )
-    return best.toDF("business_id", "place", "similar_id", "shared_count", "jaccard")
