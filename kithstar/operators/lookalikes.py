@@ -16,7 +16,7 @@ from kithstar.functions.ids import LINK, PAIR, unordered_pair
 from kithstar.operators import friends
 from kithstar.operators.lists import ShardedLists
 from kithstar.operators.skew import keep_matching, skew_join
-from kithstar.sources.scratch import materialize
+from kithstar.sources.scratch import materialize, save
 
 # Signatures are at least so long that a pair at the threshold shares one with about this chance.
 _MATCH_CHANCE = 0.16
@@ -24,6 +24,8 @@ _LONGEST_START = 32
 _EXTENSIONS = (0, 1, 2, 4, 6, 9, 12, 16)
 # Fetching and comparing two lists costs about as much as this many signatures.
 _COMPARISON_COST = 16
+# A task that signs lists holds about this many MinHash values.
+_MINIMA_PER_TASK = 8_000_000
 
 
 def similar_friend_lists(
@@ -72,15 +74,18 @@ def candidate_pairs(shards: DataFrame, min_jaccard: float, miss_chance: float) -
 
     `shards` has (user_id, size, entries), with one or more rows per list.
     """
-    length, count = signature_shape(shards, min_jaccard, miss_chance)
-    signed = materialize(
-        shards.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(count))))
-        .withColumn("entry", F.explode("entries"))
-        .withColumn("entry", F.xxhash64("number", "entry"))
-        .groupBy("user_id", "size", "number")
-        .agg(F.xxhash64(*_minima(length)).alias("signature"))
-        .drop("number")
+    stored = save(shards)
+    length, count = signature_shape(stored.frame, min_jaccard, miss_chance)
+    # A list in one piece is dealt out before it is signed, as its minima far outweigh it. Only a
+    # hub's shards are signed apart and have their minima shuffled.
+    is_whole = F.size("entries") == F.col("size")
+    tasks = max(
+        shards.sparkSession.sparkContext.defaultParallelism,
+        math.ceil(stored.rows * count * length / _MINIMA_PER_TASK),
     )
+    whole = _signatures(stored.frame.where(is_whole).repartition(tasks, "user_id"), length, count)
+    signed = materialize(whole.union(_signatures(stored.frame.where(~is_whole), length, count)))
+    stored.free()
     repeated = signed.groupBy("signature").count().where(F.col("count") > 1)
     sharing = materialize(keep_matching(signed, repeated, "signature"))
     holders = ShardedLists.build(sharing, "signature", F.struct("user_id", "size"))
@@ -89,6 +94,18 @@ def candidate_pairs(shards: DataFrame, min_jaccard: float, miss_chance: float) -
     return pairs.toDF(*PAIR, "total_size").distinct()
 
 
+def _signatures(shards: DataFrame, length: int, count: int) -> DataFrame:
+    """(user_id, size, signature), `count` times for each list."""
+    return (
+        shards.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(count))))
+        .withColumn("entry", F.explode("entries"))
+        .withColumn("entry", F.xxhash64("number", "entry"))
+        .groupBy("user_id", "size", "number")
+        .agg(F.xxhash64(*_minima(length)).alias("signature"))
+        .drop("number")
+    )
+
+
 def signature_shape(shards: DataFrame, min_jaccard: float, miss_chance: float) -> tuple[int, int]:
     """The length and number of signatures that keep to the miss chance with the least work.
 
