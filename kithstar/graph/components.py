@@ -7,14 +7,20 @@ steps is logarithmic even for long chains, and no node ever gathers its whole gr
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithstar.functions.numbers import hash_bucket
 from kithstar.graph.numbering import EDGE, NumberedGraph, both_ways
-from kithstar.operators.skew import skew_join
+from kithstar.operators.skew import heavy_keys, skew_join
 from kithstar.operators.triangles import CORNERS, triangles
 from kithstar.sources.scratch import Saved, broadcast_if_few, materialize, save
 
+# Small graphs are labelled in batches of about this many edges.
+_EDGES_PER_BATCH = 100_000
+
 
 def relabel(edges: DataFrame, labels: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Replace both ends of each edge by their (node, label), and drop edges within one label."""
@@ -73,8 +79,8 @@ def friend_components(adjacency: DataFrame) -> DataFrame:
 def friend_circles(adjacency: DataFrame) -> DataFrame:
     """Each user's friends, divided into the groups that stay connected without the user.
 
-    A triangle gives each of its corners one edge between two friends. All these small graphs are
-    contracted together, so a hub's is spread over the cluster like any other.
+    A triangle gives each of its corners one edge between two friends. Nearly all these graphs are
+    small and are labelled after one shuffle. Those of hubs are contracted across the cluster.
     """
     graph = NumberedGraph.of_friendships(adjacency)
     views = [
@@ -82,7 +88,7 @@ def friend_circles(adjacency: DataFrame) -> DataFrame:
         for turn in (CORNERS[start:] + CORNERS[:start] for start in range(3))
     ]
     corners = triangles(graph.edges.frame.toDF("user_a", "user_b"))
-    labels = component_labels(save(corners.select(F.inline(F.array(*views)))), ["ego"])
+    labels = _circle_labels(save(corners.select(F.inline(F.array(*views)))))
 
     members = graph.arcs().toDF("ego", "node").join(labels, ["ego", "node"], "left")
     for number, name in (("ego", "user_id"), ("node", "friend_id")):
@@ -98,3 +104,32 @@ def friend_circles(adjacency: DataFrame) -> DataFrame:
         F.coalesce("name", "friend_id").alias("circle_id"),
         F.coalesce("size", F.lit(1)).alias("circle_size"),
     )
+
+
+def _circle_labels(edges: Saved) -> DataFrame:
+    """(ego, node, label) for every end of the (ego, src, dst) edges, with a graph per ego."""
+    hubs = heavy_keys(edges.frame, "ego")
+    small = edges.frame if hubs is None else skew_join(edges.frame, hubs, "ego", "left_anti")
+    batches = small.withColumn("batch", hash_bucket(edges.rows // _EDGES_PER_BATCH + 2, "ego"))
+    layout = "ego bigint, node bigint, label bigint"
+    labels = materialize(batches.groupBy("batch").applyInArrow(_label_batch, layout))
+    if hubs is None:
+        return labels
+    large = save(skew_join(edges.frame, hubs, "ego", "left_semi"))
+    return labels.unionByName(component_labels(large, ["ego"]))
+
+
+def _label_batch(edges: pa.Table) -> pa.Table:
+    """Label whole small graphs: hook each root to its smallest neighbour, then jump to roots."""
+    egos, ego = np.unique(edges["ego"].to_numpy(), return_inverse=True)
+    nodes, node = np.unique(np.concatenate([edges[end] for end in EDGE]), return_inverse=True)
+    members, ends = np.unique(np.tile(ego, 2) * len(nodes) + node, return_inverse=True)
+    root, ends = np.arange(len(members)), ends.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    ego, node = np.divmod(members, len(nodes))
+    return pa.table({"ego": egos[ego], "node": nodes[node], "label": nodes[node[root]]})
