@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kithstar.learning.holdout import ends_in, write_report
 from kithstar.operators import directory
+from kithstar.operators.lists import ShardedLists
 from kithstar.operators.reviewers import distinct_visits
 from kithstar.operators.skew import flag_keys, skew_join
 from kithstar.sources.scratch import materialize
@@ -36,9 +37,11 @@ def infer_business_category(
 
     targets = directory.distinct_business_ids(businesses).join(training, "business_id", "left_anti")
     visits = materialize(distinct_visits(reviews))
-    ballots = skew_join(visits, targets, "business_id", "left_semi")
+    asked = materialize(skew_join(visits, targets, "business_id", "left_semi"))
+    # A very active user casts a vote per business and category; shards spread those over tasks.
+    ballots = ShardedLists.build(asked, "user_id", "business_id")
     winners = (
-        skew_join(ballots, _tastes(visits, training), "user_id")
+        ballots.expand(_tastes(visits, training), "user_id", "business_id")
         .groupBy("business_id", "category")
         .agg(F.round(F.sum(F.col("taste") ** 2), 9).alias("votes"))
         .groupBy("business_id")
