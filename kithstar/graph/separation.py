@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.functions.ids import LINK
+from kithstar.graph.surroundings import pairs_within
 from kithstar.operators import friends
 from kithstar.operators.lists import ShardedLists
 from kithstar.operators.skew import skew_join, stack
@@ -15,6 +16,8 @@ from kithstar.sources.scratch import materialize, read_together, save
 # Sketches of friends alone are mostly far from full, so the two-hop reach can afford more.
 _REACH_BITS = 11
 _PROFILE_BITS = 10
+# Whole sketches cost about 4 KB of shuffle per friendship, which up to here stays under 1 GB.
+_FEW_FRIENDSHIPS = 200_000
 
 
 def degrees_of_separation(adjacency: DataFrame, start: str) -> DataFrame:
@@ -56,17 +59,27 @@ def approx_separation_profile(adjacency: DataFrame, max_hops: int = 6) -> DataFr
     """The estimated number of pairs of users within 1 to `max_hops` friendships of each other.
 
     Each user's surroundings are one small sketch that grows by a hop per step (HyperANF; Boldi,
-    Rosa and Vigna, 2011), so no pair of users is ever formed.
+    Rosa and Vigna, 2011), so no pair of users is ever formed. A small network passes Spark's own
+    sketches around, which count small sets exactly. A large one fills the same registers, but
+    sends only those that can be news to a friend.
     """
-    sides = friends.both_directions(materialize(friends.friendships(adjacency)))
+    pairs = save(friends.friendships(adjacency))
+    if pairs.rows > _FEW_FRIENDSHIPS and max_hops > 1:
+        totals = pairs_within(pairs, max_hops, _PROFILE_BITS)
+    else:
+        totals = _pairs_by_whole_sketches(friends.both_directions(pairs.frame), max_hops)
+    never_falling = list(enumerate(accumulate(totals, max), start=1))
+    return adjacency.sparkSession.createDataFrame(never_falling, "hops int, pair_estimate bigint")
+
+
+def _pairs_by_whole_sketches(sides: DataFrame, max_hops: int) -> list[int]:
     pair_count = F.round(F.sum(F.hll_sketch_estimate("ball") - 1) / 2).cast("long")
     balls, totals = None, []
     for _ in range(max_hops):
         grown = _first_balls(sides, _PROFILE_BITS) if balls is None else _widen(balls.frame, sides)
         balls = save(grown, replacing=balls, pairs=pair_count)
         totals.append(balls.metrics["pairs"] or 0)
-    never_falling = list(enumerate(accumulate(totals, max), start=1))
-    return adjacency.sparkSession.createDataFrame(never_falling, "hops int, pair_estimate bigint")
+    return totals
 
 
 def _first_balls(sides: DataFrame, bits: int) -> DataFrame:
