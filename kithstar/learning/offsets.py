@@ -13,10 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithstar.graph.blocks import Arrays, BlockGraph, sum_per_node
-from kithstar.graph.numbering import hashed_ids
+from kithstar.graph.blocks import Arrays, BlockGraph, sum_per_node, tell_all
+from kithstar.graph.numbering import EDGE, both_ways, hashed_ids
 from kithstar.learning.holdout import split_reviews, write_report
-from kithstar.operators import friends, ratings
+from kithstar.operators import ratings
 from kithstar.operators.skew import skew_join
 from kithstar.sources.scratch import Saved, materialize, save
 
@@ -25,6 +25,8 @@ _PREFIXES = {"user_id": "u", "business_id": "b"}
 
 # Below this size a value's error is held to a fraction of this, and not of the value itself.
 _SMALLEST_SCALE = 1e-4
+# A node with a larger diagonal entry is busy: its residual far overstates its error.
+_BUSY = 10_000
 
 
 @dataclass(frozen=True)
@@ -40,14 +42,16 @@ class OffsetModel:
 
         Every mean plus offset is within the fraction `tolerance` of its exact value.
         """
-        ends = [_node(column).alias(column) for column in _PREFIXES]
-        visits = save(
-            reviews.groupBy(*ends).agg(*ratings.count_and_sum()),
+        ends = reviews.select(F.explode(F.array(*map(_node, _PREFIXES))).alias("name"), "stars")
+        totals = save(
+            ends.groupBy("name").agg(*ratings.count_and_sum()),
             mean=F.sum("star_sum") / F.sum("review_count"),
+            ends=F.zeroifnull(F.sum("review_count")),
+            largest=F.max(F.abs("star_sum")),
         )
         mid_scale = (ratings.MIN_STARS + ratings.MAX_STARS) / 2
-        mean = visits.metrics["mean"] if visits.rows else mid_scale
-        return cls(mean, _solve(visits, mean, penalty, tolerance))
+        mean = totals.metrics["mean"] if totals.rows else mid_scale
+        return cls(mean, _solve(reviews, totals, mean, penalty, tolerance))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -105,73 +109,106 @@ def _node(column: str) -> Column:
     return F.concat(F.lit(_PREFIXES[column]), column)
 
 
-def _solve(visits: Saved, mean: float, penalty: float, tolerance: float) -> DataFrame:
+def _solve(
+    reviews: DataFrame, totals: Saved, mean: float, penalty: float, tolerance: float
+) -> DataFrame:
     """Diagonally preconditioned conjugate gradients, with one written table per step.
 
     The table holds each node's `offset`, `residual`, search `direction` and that direction's
     `image` under the equations. The sums taken while writing it give both coefficients of the next
-    step. Each diagonal entry exceeds the rest of its row by `penalty`, so no offset is further off
-    than the largest residual divided by it. The visits stay in their blocks throughout.
+    step. The visits stay in their blocks throughout.
     """
-    terms = friends.both_directions(visits.frame, list(_PREFIXES), ["name", "other"])
-    nodes = materialize(
-        terms.groupBy("name").agg(
-            (F.sum("review_count") + penalty).alias("diagonal"),
-            F.sum(F.col("star_sum") - mean * F.col("review_count")).alias("excess"),
-        )
+    number = hashed_ids(totals.frame, "name")
+    nodes = totals.frame.select(
+        "name",
+        number("name").alias("node"),
+        (F.col("review_count") + penalty).alias("diagonal"),
+        (F.col("star_sum") - mean * F.col("review_count")).alias("excess"),
     )
-    number = hashed_ids(nodes, "name")
-    nodes = nodes.withColumn("node", number("name"))
-    arcs = terms.select(number("other").alias("src"), number("name").alias("dst"), "review_count")
-    graph = BlockGraph.build(nodes.drop("name"), arcs, 2 * visits.rows)
+    visits = reviews.select(*(number(_node(column)) for column in _PREFIXES)).toDF(*EDGE)
+    arcs = both_ways(visits.groupBy(*EDGE).agg(F.count("*").alias("review_count")))
+    graph = BlockGraph.build(nodes.drop("name"), arcs, totals.metrics["ends"])
+    ties = _most_reviews_with_the_busy(graph)
 
     metrics = {name: F.sum(name) for name in ("fit", "curvature", "cross", "bend")}
-    metrics |= {"worst": F.max("worst"), "smallest": F.min("smallest")}
+    metrics |= {name: F.max(name) for name in ("worst", "worst_quiet", "busy_shift")}
+    metrics |= {"smallest": F.min("smallest")}
     rows, state, stride, turn = graph.update(None, _at_rest), None, 0.0, 0.0
+    unit = max(1.0, totals.metrics["largest"] or 0.0)
     while True:
-        parcels = graph.send(rows, partial(_advance, stride, turn))
+        parcels = graph.send(rows, partial(_advance, stride, turn, unit))
         measured = graph.update(parcels, partial(_measure, mean), list(metrics))
         state = save(measured, replacing=state, **metrics)
         rows, sums = state.frame, state.metrics
         if not state.rows:
             break
         allowed = tolerance / (1 + tolerance) * max(sums["smallest"], _SMALLEST_SCALE)
-        if not sums["worst"] / penalty > allowed:
+        if not _error_bound(sums, ties, penalty) > allowed:
             break
-        stride = sums["fit"] / sums["curvature"]
-        turn = (sums["fit"] - 2 * stride * sums["cross"] + stride**2 * sums["bend"]) / sums["fit"]
+        stride, unit = sums["fit"] / sums["curvature"], sums["worst"]
+        turn = (stride * sums["bend"] - sums["cross"]) / sums["curvature"]
     solved = graph.rows(
-        rows,
+        graph.send(rows, lambda own: ({"offset": own["offset"]}, {})),
         lambda block, own, _: {"node": block["node"], "offset": own["offset"]},
         "node bigint, offset double",
     )
     return nodes.join(solved, "node").select(F.col("name").alias("node"), "offset")
 
 
+def _most_reviews_with_the_busy(graph: BlockGraph) -> float:
+    """The largest number of reviews that join one node to busy ones."""
+
+    def count(block: Arrays, _: Arrays, heard: Arrays) -> dict:
+        ties = sum_per_node(block, block["review_count"] * heard["busy"][block["src"]])
+        return {"ties": [ties.max()]}
+
+    flags = graph.update(None, lambda block, *_: {"busy": block["diagonal"] > _BUSY})
+    return graph.rows(graph.send(flags, tell_all), count, "ties double").groupBy().max().first()[0]
+
+
+def _error_bound(sums: dict[str, float], ties: float, penalty: float) -> float:
+    """How far any offset can be from its exact value.
+
+    Each diagonal entry exceeds the rest of its row by `penalty`, so no offset is further off than
+    the largest residual divided by it. But a busy node's residual grows with its reviews. Shifting
+    each by its residual over its diagonal would cancel those, and add at most `ties` such shifts to
+    any residual, which gives a second bound.
+    """
+    shift = sums["busy_shift"]
+    return min(sums["worst"] / penalty, shift + (sums["worst_quiet"] + ties * shift) / penalty)
+
+
 def _at_rest(block: Arrays, *_: Arrays) -> Arrays:
     zeros = dict.fromkeys(["offset", "direction", "image"], np.zeros(len(block["node"])))
     return zeros | {"residual": block["excess"], "diagonal": block["diagonal"]}
 
 
-def _advance(stride: float, turn: float, own: Arrays) -> tuple[Arrays, Arrays]:
-    """Go a `stride` along the search direction, and tell the neighbours the next one."""
-    residual = own["residual"] - stride * own["image"]
-    told = {"direction": residual / own["diagonal"] + turn * own["direction"]}
-    return told | {"offset": own["offset"] + stride * own["direction"], "residual": residual}, told
+def _advance(stride: float, turn: float, unit: float, own: Arrays) -> tuple[Arrays, Arrays]:
+    """Go a `stride` along the search direction, and tell the neighbours the next one.
+
+    Any direction will do as long as all use the same, so it is rounded to single precision, in a
+    `unit` that keeps it in range. Offsets and residuals keep their double precision.
+    """
+    residual, last = own["residual"] - stride * own["image"], own["direction"].astype(float)
+    told = {"direction": ((residual / own["diagonal"] + turn * last) / unit).astype(np.float32)}
+    return told | {"offset": own["offset"] + stride * last, "residual": residual}, told
 
 
 def _measure(mean: float, block: Arrays, own: Arrays, heard: Arrays) -> Arrays:
     """Add the direction's `image`, and the block's part of the figures that steer the search."""
-    diagonal, residual, direction = block["diagonal"], own["residual"], own["direction"]
-    pull = sum_per_node(block, block["review_count"] * heard["direction"][block["src"]])
-    image = diagonal * direction + pull
+    diagonal, residual = block["diagonal"], own["residual"]
+    direction, theirs = own["direction"].astype(float), heard["direction"].astype(float)
+    image = diagonal * direction + sum_per_node(block, block["review_count"] * theirs[block["src"]])
+    busy = diagonal > _BUSY
     return own | {
         "diagonal": diagonal,
         "image": image,
-        "fit": np.sum(residual * residual / diagonal),
+        "fit": np.sum(residual * direction),
         "curvature": np.sum(direction * image),
         "cross": np.sum(residual * image / diagonal),
         "bend": np.sum(image * image / diagonal),
         "worst": np.max(np.abs(residual)),
+        "worst_quiet": np.max(np.abs(residual[~busy]), initial=0),
+        "busy_shift": np.max(np.abs(residual[busy] / diagonal[busy]), initial=0),
         "smallest": np.min(np.abs(mean + own["offset"])),
     }

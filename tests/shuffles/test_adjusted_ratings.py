@@ -2,6 +2,9 @@
 
 from random import Random
 
+import numpy as np
+import pytest
+
 from kithstar import schemas
 from kithstar.learning.offsets import bias_adjusted_ratings
 from tests.support.datasets import frame
@@ -16,3 +19,20 @@ def test_reviews_are_not_shuffled_in_every_step(spark, as_if_large, tmp_path):
         rated = bias_adjusted_ratings(frame(spark, schemas.REVIEWS, rows)).collect()
     assert sum(row.review_count for row in rated) == len(rows)
     assert shuffled.rows < 5 * len(rows)
+
+
+def test_reviews_reach_their_blocks_in_bundles_and_a_busy_business_is_exact(
+    spark, as_if_large, tmp_path
+):
+    rng = Random(2)
+    visits = [(u, b) for u in range(80) for b in rng.sample(range(80, 160), 40)]
+    busy = [(u, 80) for u in range(80)] * 150
+    rows = [("r", str(u), str(b), rng.uniform(1, 5)) for u, b in visits + busy]
+    with traffic(spark, tmp_path) as shuffled:
+        rated = bias_adjusted_ratings(frame(spark, schemas.REVIEWS, rows)).collect()
+    assert shuffled.rows < 2.5 * len(visits)
+
+    design, stars = np.eye(160)[visits + busy].sum(axis=1), np.array([row[3] for row in rows])
+    exact = np.linalg.solve(design.T @ design + 5 * np.eye(160), design.T @ (stars - stars.mean()))
+    expected = {str(b): stars.mean() + exact[b] for b in range(80, 160)}
+    assert {r.business_id: r.adjusted_stars for r in rated} == pytest.approx(expected, rel=1e-3)
