@@ -1,20 +1,21 @@
 """The dense parts of the network, found by peeling away whatever lacks support."""
 
+from functools import partial
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Row, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.functions.ids import PAIR
+from kithstar.graph.blocks import Arrays, BlockGraph, sum_per_node, tell_all
 from kithstar.graph.components import component_labels
-from kithstar.graph.numbering import NumberedGraph, circulate
+from kithstar.graph.numbering import EDGE, both_ways, hashed_ids
 from kithstar.operators import friends
-from kithstar.operators.lists import ShardedLists
 from kithstar.operators.skew import skew_join, stack
 from kithstar.operators.triangles import CORNERS, triangles
 from kithstar.sources.scratch import Saved, broadcast_if_few, materialize, read_together, save
 
-_CLAIM = ["node", "level"]
 _STEPS_PER_JOB = 8
 # A search for chains costs several jobs, so only a cascade that outlasts this many gets one.
 _JOBS_PER_SEARCH = 3
@@ -23,102 +24,93 @@ _JOBS_PER_SEARCH = 3
 def user_core_numbers(adjacency: DataFrame) -> DataFrame:
     """Each user's `core_number`: the largest k of a group where all have k friends inside it.
 
-    All levels k are peeled at once. A user holds a claim to each level that they could reach, with
-    its `slack`: how many more friends claim that level than it needs. A claim with negative slack
-    lapses and takes one from the slack of the friends' claims to the same level. Levels do not
-    affect each other, so one without negative slack is settled and takes no further part. Long
-    cascades are cut short by letting whole chains of claims without slack lapse together.
+    Each user has a `level` that starts at their number of friends. A step lowers it to the highest
+    h such that h friends are at level h or above, and once none falls, the levels are the core
+    numbers (Montresor, De Pellegrini and Miorandi, 2013). Friendships stay in their blocks, and
+    only levels travel. Long cascades are cut short by letting whole chains fall together.
     """
-    graph = NumberedGraph.of_friendships(adjacency)
-    neighbours = graph.neighbours()
-    level = F.col("level")
-
-    claims, settled, jobs = save(_first_claims(graph, neighbours)), [], 0
+    pairs = save(friends.friendships(adjacency))
+    users = materialize(friends.users_with_friend_counts(adjacency, pairs.frame))
+    number = hashed_ids(users, "user_id")
+    users = users.withColumns({"node": number("user_id"), "level": F.col("friend_count")})
+    arcs = both_ways(pairs.frame.select(*map(number, PAIR)).toDF(*EDGE))
+    graph = BlockGraph.build(users.select("node"), arcs, 2 * pairs.rows)
+
+    parcels, state = graph.send_rows(users.select("node", "level")), None
+    jobs, pause = 0, _JOBS_PER_SEARCH
     while True:
-        done, unsettled = _levels_by_state(claims.frame)
-        if done:
-            settled.append(claims.frame.where(level.isin(done)))
-        if not unsettled:
+        for _ in range(_STEPS_PER_JOB):
+            lowered = graph.update(parcels, _lower, ["fallen"])
+            parcels = graph.send(lowered, tell_all)
+        state, jobs = save(lowered, replacing=state, fallen=F.sum("fallen")), jobs + 1
+        if not state.metrics["fallen"]:
             break
-        contested = claims.frame.where(level.isin(unsettled))
-        if jobs and jobs % _JOBS_PER_SEARCH == 0:
-            contested = _overdraw_chains(contested, claims.rows, neighbours)
-        peeled = _peel(contested, claims.rows, neighbours)
-        claims, jobs = save(peeled, replacing=None if done else claims), jobs + 1
-    upheld = stack(settled or [claims.frame])
-    highest = F.max(level).cast("int").alias("core_number")
-    return graph.per_user(upheld.groupBy("node").agg(highest)).fillna(0)
-
-
-def _levels_by_state(claims: DataFrame) -> Row:
-    """Two lists of levels: the settled ones and the rest."""
-    lowest = claims.groupBy("level").agg(F.min("slack").alias("slack"))
-    states = F.col("slack") >= 0, F.col("slack") < 0
-    return lowest.agg(*(F.collect_list(F.when(one, F.col("level"))) for one in states)).first()
-
-
-def _overdraw_chains(claims: DataFrame, max_rows: int, neighbours: ShardedLists) -> DataFrame:
-    """The claims, with negative slack for all that a chain without slack ties to a lapsing one.
-
-    Each of those would lapse in its turn. As connected components they are found in a number of
-    steps that is logarithmic in the length of the chain.
-    """
-    tight = claims.where("slack <= 0").select(*_CLAIM)
-    arcs = neighbours.fan_out(tight.toDF("src", "level"), "src", "dst", max_rows).where("src < dst")
-    ends = broadcast_if_few(tight.toDF("dst", "level"), max_rows)
-    chains = component_labels(save(skew_join(arcs, ends, ["dst", "level"], "left_semi")), ["level"])
-    broken = chains.join(claims.where("slack < 0"), _CLAIM).select("level", "label").distinct()
-    doomed = skew_join(chains, broken, ["level", "label"], "left_semi")
-    slack = F.when(F.isnull("label"), F.col("slack")).otherwise(-1).alias("slack")
-    return materialize(claims.join(doomed, _CLAIM, "left").select(*_CLAIM, slack))
-
-
-def _peel(claims: DataFrame, max_rows: int, neighbours: ShardedLists) -> DataFrame:
-    """The claims that are left, and their slack, after several steps of lapsing.
-
-    Cascades are long but thin, so the steps carry only the claims that they have touched.
+        parcels = graph.send(state.frame, tell_all)
+        if jobs == pause:
+            levels = _lower_chains(graph, parcels)
+            # A search that does no more than as many plain steps is put off for longer next time.
+            paid = levels.metrics["fallen"] > state.metrics["fallen"] * jobs * _STEPS_PER_JOB
+            jobs, pause = 0, _JOBS_PER_SEARCH if paid else 4 * pause
+            parcels = graph.send_rows(levels.frame.select("node", "level"))
+    cores = graph.rows(state.frame, _with_nodes, "node bigint, level bigint")
+    core_number = F.col("level").cast("int").alias("core_number")
+    return users.drop("level").join(materialize(cores), "node").select("user_id", core_number)
+
+
+def _with_nodes(block: Arrays, own: Arrays, _: Arrays) -> Arrays:
+    return {"node": block["node"]} | own
+
+
+def _with_slack(block: Arrays, own: Arrays, heard: Arrays) -> Arrays:
+    """Add each node's `slack`: how many more friends are at its level or above than it needs."""
+    supports = heard["level"][block["src"]] >= own["level"][block["dst"]]
+    return own | {"slack": sum_per_node(block, supports).astype(np.int64) - own["level"]}
+
+
+def _lower(block: Arrays, own: Arrays, heard: Arrays) -> Arrays:
+    """Bring every node with negative slack down to the level that its friends uphold."""
+    falling = _with_slack(block, own, heard)["slack"] < 0
+    arcs = np.flatnonzero(falling[block["dst"]])
+    dst, theirs = block["dst"][arcs], heard["level"][block["src"][arcs]]
+    # The arcs are in the order of their nodes, so this sorts each node's friends, highest first.
+    offsets = dst * (theirs.max(initial=0) + 1)
+    theirs = offsets - np.sort(offsets - theirs)
+    place = np.arange(len(dst)) - np.searchsorted(dst, dst)
+    upheld = np.bincount(dst[theirs > place], minlength=len(falling))
+    return {"level": np.where(falling, upheld, own["level"]), "fallen": falling.sum()}
+
+
+def _lower_chains(graph: BlockGraph, parcels: DataFrame) -> Saved:
+    """(node, level), one lower for all that a chain without slack ties to a falling node.
+
+    Each of those would fall in its turn. As connected components within a level they are found in
+    a number of steps that is logarithmic in the length of the chain.
     """
-    is_own, overdrawn = F.col("is_own"), F.col("lost") > F.col("slack")
-    lapsing = overdrawn & ~F.col("lapsed")
-    lost = (F.max(F.when(is_own, F.col("lost")).otherwise(0)) + F.count_if(~is_own)).alias("lost")
-    lapsed = F.bool_or(is_own & overdrawn).alias("lapsed")
-
-    touched = claims.where("slack < 0").withColumns({"lost": F.lit(0), "lapsed": F.lit(False)})
-    slacks = broadcast_if_few(claims, max_rows)
-    for _ in range(_STEPS_PER_JOB):
-        heard = circulate(touched, neighbours, lapsing).groupBy(*_CLAIM).agg(lost, lapsed)
-        touched = heard.join(slacks, _CLAIM)
-    return (
-        claims.join(broadcast_if_few(touched.drop("slack"), max_rows), _CLAIM, "left")
-        .where("lapsed IS NOT TRUE")
-        .select(*_CLAIM, (F.col("slack") - F.zeroifnull("lost")).alias("slack"))
-    )
-
-
-def _first_claims(graph: NumberedGraph, neighbours: ShardedLists) -> DataFrame:
-    """(node, level, slack) up to the highest h such that h friends have at least h friends."""
-    degrees = save(graph.degrees())
-    heard = neighbours.fan_out(degrees.frame.toDF("src", "level"), "src", "node", degrees.rows)
-    ceiling = F.max(F.least("level", "supporters")).alias("level")
-    ceilings = save(_supporters(heard).groupBy("node").agg(ceiling))
-
-    heard = neighbours.fan_out(ceilings.frame.toDF("src", "level"), "src", "node", ceilings.rows)
-    own = ceilings.frame.withColumn("level", F.explode(F.sequence(F.lit(1), "level")))
-    slack = (F.col("supporters") - F.col("level")).alias("slack")
-    return _supporters(stack([heard, own])).where("claimed").select("node", "level", slack)
-
-
-def _supporters(heard: DataFrame) -> DataFrame:
-    """Per (node, level), the senders at that level or above. Rows without one mark it `claimed`.
-
-    Levels are bounded by degrees, so a node has at most 2 * sqrt(friendships) different ones.
-    """
-    downwards = Window.partitionBy("node").orderBy(F.desc("level"))
-    return (
-        heard.groupBy("node", "level")
-        .agg(F.count("src").alias("senders"), F.bool_or(F.isnull("src")).alias("claimed"))
-        .withColumn("supporters", F.sum("senders").over(downwards))
-    )
+    measured = materialize(graph.update(parcels, _with_slack))
+    nodes = save(graph.rows(measured, _with_nodes, "node bigint, level bigint, slack bigint"))
+    falling = nodes.frame.where("slack < 0")
+    unsettled = falling.agg(F.collect_set("level")).first()[0]
+    tight = graph.send(graph.update(measured, partial(_only_tight, unsettled)), tell_all)
+    chains = component_labels(save(graph.rows(tight, _tight_edges, "src bigint, dst bigint")))
+    broken = chains.join(falling, "node").select("label").distinct()
+    doomed = skew_join(chains, broken, "label", "left_semi")
+    falls = F.isnotnull("label")
+    levels = nodes.frame.join(doomed, "node", "left")
+    levels = levels.withColumn("level", F.col("level") - falls.cast("long"))
+    return save(levels, replacing=nodes, fallen=F.count_if(falls))
+
+
+def _only_tight(unsettled: list[int], block: Arrays, own: Arrays, _: Arrays) -> Arrays:
+    """The nodes without slack at the unsettled levels; all others become zeros."""
+    tight = (own["slack"] <= 0) & np.isin(own["level"], unsettled)
+    return {"node": block["node"] * tight, "level": own["level"] * tight}
+
+
+def _tight_edges(block: Arrays, own: Arrays, heard: Arrays) -> Arrays:
+    level = own["level"][block["dst"]]
+    arcs = np.flatnonzero((level > 0) & (level == heard["level"][block["src"]]))
+    src, dst = heard["node"][block["src"][arcs]], own["node"][block["dst"][arcs]]
+    return {"src": src[src < dst], "dst": dst[src < dst]}
 
 
 def mutual_friend_truss(adjacency: DataFrame, min_support: int = 3) -> DataFrame:
