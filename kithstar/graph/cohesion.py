@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from kithstar.functions.ids import PAIR
 from kithstar.graph.blocks import Arrays, BlockGraph, sum_per_node, tell_all
 from kithstar.graph.components import component_labels
-from kithstar.graph.numbering import EDGE, both_ways, hashed_ids
+from kithstar.graph.numbering import EDGE, NumberedGraph, both_ways, hashed_ids
 from kithstar.operators import friends
-from kithstar.operators.skew import skew_join, stack
+from kithstar.operators.skew import skew_join
 from kithstar.operators.triangles import CORNERS, triangles
-from kithstar.sources.scratch import Saved, broadcast_if_few, materialize, read_together, save
+from kithstar.session import broadcast_rows
+from kithstar.sources.scratch import Saved, broadcast_if_few, materialize, save
 
+_SIDES = ["first_side", "second_side", "third_side"]
 _STEPS_PER_JOB = 8
 # A search for chains costs several jobs, so only a cascade that outlasts this many gets one.
 _JOBS_PER_SEARCH = 3
@@ -116,48 +118,53 @@ def _tight_edges(block: Arrays, own: Arrays, heard: Arrays) -> Arrays:
 def mutual_friend_truss(adjacency: DataFrame, min_support: int = 3) -> DataFrame:
     """The largest set of friendships in which each lies in `min_support` triangles of the set.
 
-    Triangles are listed and counted once. After that, a step regroups only the triangles of the
-    friendships that have just become weak, and counts again only the other sides of those.
+    Triangles are listed once, as the numbers of their three sides. While many sides are weak, a
+    step drops their triangles for good, so the next reads less. Once few are, their cascade is
+    followed by scanning what is left, without shuffling it.
     """
     if min_support < 1:
         raise ValueError("min_support must be at least 1")
-    count, fresh = F.col("support_count"), F.col("fresh")
-    listed = materialize(triangles(materialize(friends.friendships(adjacency))))
-    counts = _sides(listed).groupBy(*PAIR).agg(F.count("*").alias("support_count"))
-    start = save(counts, weak=F.count_if(count < min_support))
-
-    def ledger() -> DataFrame:
-        """Rows that add up to each friendship's support: its first count, and its losses."""
-        losses = _sides(read_together(broken)).withColumn("support_count", F.lit(-1))
-        return stack([start.frame, losses.withColumn("fresh", F.col("step") == len(broken))])
-
-    weak = broadcast_if_few(start.frame.where(count < min_support), start.metrics["weak"])
-    broken: list[Saved] = []
-    while not broken or broken[-1].rows:
-        known = stack([listed, read_together(broken)]) if broken else listed
-        # A triangle that broke earlier is known a second time, with its `step`.
-        hit = skew_join(_sides(known), weak.select(*PAIR), PAIR, "left_semi").groupBy(*CORNERS)
-        earlier = F.count("step") if broken else F.lit(0)
-        standing = hit.agg(earlier.alias("earlier")).where("earlier = 0")
-        broken.append(save(standing.select(*CORNERS, F.lit(len(broken) + 1).alias("step"))))
-
-        most = 3 * broken[-1].rows
-        touched = broadcast_if_few(_sides(broken[-1].frame).select(*PAIR), most)
-        recounted = (
-            skew_join(ledger(), touched, PAIR, "left_semi")
-            .groupBy(*PAIR)
-            .agg(F.sum(count).alias("support_count"), F.count_if(fresh).alias("fresh"))
-        )
-        fell = count.between(1, min_support - 1) & (count + fresh >= min_support)
-        weak = broadcast_if_few(recounted.where(fell), most)
-    remaining = ledger().groupBy(*PAIR).agg(F.sum(count).alias("support_count"))
-    return remaining.where(count >= min_support)
-
-
-def _sides(corners: DataFrame) -> DataFrame:
-    """Each triangle three times, with one of its sides as (user_a, user_b)."""
-    sides = (
-        f"struct(least({a}, {b}) AS user_a, greatest({a}, {b}) AS user_b)"
-        for a, b in combinations(CORNERS, 2)
-    )
-    return corners.selectExpr("*", f"inline(array({', '.join(sides)}))")
+    graph = NumberedGraph.of_friendships(adjacency)
+    base = max(1, graph.nodes.rows)
+    sides = (F.least(*ends) * base + F.greatest(*ends) for ends in combinations(CORNERS, 2))
+    standing = save(triangles(graph.edges.frame.toDF(*PAIR)).select(*sides).toDF(*_SIDES))
+
+    is_weak, counts = F.col("support_count") < min_support, None
+    while True:
+        counted = _triangles_per_side(standing.frame, "support_count")
+        counts = save(counted, replacing=counts, weak=F.count_if(is_weak))
+        if not counts.metrics["weak"]:
+            break
+        weak, left = _follow_cascade(standing, counts, min_support), standing.frame
+        for side in _SIDES:
+            left = left.join(weak, F.col(side) == F.col("side"), "left_anti")
+        standing = save(left, replacing=standing)
+
+    ends = f"side DIV {base} AS node_a", f"side % {base} AS node_b"
+    backbone = counts.frame.selectExpr(*ends, "support_count")
+    for node, user in zip(["node_a", "node_b"], PAIR, strict=True):
+        backbone = skew_join(backbone, graph.nodes.join_side.toDF(node, user), node)
+    return backbone.select(*PAIR, "support_count")
+
+
+def _follow_cascade(standing: Saved, counts: Saved, min_support: int) -> DataFrame:
+    """The weak `side`s and those that they bring down, for as long as they can be broadcast."""
+    weak = counts.frame.where(F.col("support_count") < min_support).select("side")
+    before, size, fallen = 0, counts.metrics["weak"], None
+    # A falling side breaks fewer than `min_support` triangles, so few other sides lose one.
+    while before < size <= broadcast_rows(weak.sparkSession) // (2 * min_support - 1):
+        marked = standing.frame
+        for side in _SIDES:
+            mark = F.broadcast(weak.toDF(f"weak_{side}"))
+            marked = marked.join(mark, F.col(side) == F.col(f"weak_{side}"), "left")
+        broken = marked.dropna("all", subset=[f"weak_{side}" for side in _SIDES])
+        losses = F.broadcast(_triangles_per_side(broken, "lost"))
+        left = counts.frame.join(losses, "side").where(f"support_count - lost < {min_support}")
+        fallen = save(left.select("side"), replacing=fallen)
+        weak, before, size = fallen.frame, size, fallen.rows
+    return broadcast_if_few(weak, size)
+
+
+def _triangles_per_side(sides: DataFrame, name: str) -> DataFrame:
+    each = sides.select(F.explode(F.array(*_SIDES)).alias("side"))
+    return each.groupBy("side").agg(F.count("*").alias(name))
