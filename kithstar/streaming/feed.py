@@ -44,7 +44,7 @@ _USUAL_STARS = 1e9
 def current_ratings(feed: DataFrame, output: Output) -> StreamJob:
     """Keep each business's count and mean over the current versions of its reviews.
 
-    The state has every review's last version and every business's totals. A change takes the old
+    The state has every review's versions and every business's totals. A change takes the old
     version out of its business's totals and puts the new one in. Stars are summed as decimals, so
     taking them out leaves no rounding error behind, wherever the batches fall.
     """

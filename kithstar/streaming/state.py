@@ -19,7 +19,6 @@ from kithstar.functions.times import micros
 
 _VERSION = ["part", "moment", "number", "value"]
 _SIDES = ["before", "after"]
-_VALUES = "map<int, string>"
 _SESSION = ["first_at", "last_at", "review_count", "star_sum"]
 
 
@@ -29,6 +28,10 @@ def superseded_values(versions: DataFrame, keys: Sequence[str], order: Sequence[
     A row of `versions` gives the text `value`, or null, to one numbered `part` of its key. Of each
     part, the last by `order` holds, which names a timestamp and a number. `before` and `after` map
     the parts that have been given a value so far to that value.
+
+    The state is a plain aggregation, so no Python is called per key and the query must run in
+    update mode. It lists a key's versions, at most one per part and Arrow batch, each marked with
+    the batch that brought it. Leaving out those of the running batch gives what held before.
     """
     keys, (changed_at, number) = list(keys), order
     rows = versions.select(*keys, "part", F.unix_micros(changed_at), number, "value")
@@ -38,24 +41,29 @@ def superseded_values(versions: DataFrame, keys: Sequence[str], order: Sequence[
         for batch in batches:
             yield batch.sort_values(_VERSION[1:3]).drop_duplicates([*keys, "part"], keep="last")
 
-    def advance(arrived: list[tuple], state: GroupState) -> list[Sequence]:
-        held = [tuple(version) for version in state.get[0]] if state.exists else []
-        in_order = sorted(held + arrived, key=lambda version: version[:3])
-        latest = list({version[0]: version for version in in_order}.values())
-        if latest != held:
-            state.update((latest,))
-        before, after = ({version[0]: version[-1] for version in one} for one in (held, latest))
-        return [(before, after)] if before != after else []
-
-    changes = _apply_with_state(
-        rows.mapInPandas(last_of_each, rows.schema),
-        keys,
-        advance,
-        ", ".join(f"{side} map<string, string>" for side in _SIDES),
-        "held array<struct<part: int, moment: bigint, number: bigint, value: string>>",
-        "append",
+    # In a stream this is the time of the batch, which a replay of the batch keeps.
+    this_batch = {"batch": F.current_timestamp()}
+    seen = (
+        rows.mapInPandas(last_of_each, rows.schema)
+        .withColumns(this_batch)
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct("part", "moment", "number", "batch", "value")).alias("seen"))
+        .withColumns(this_batch)
     )
-    return changes.withColumns({side: F.col(side).cast(_VALUES) for side in _SIDES})
+    earlier = F.filter("seen", lambda one: one["batch"] != F.col("batch"))
+    changes = seen.select(*keys, _holding(earlier), _holding(F.col("seen"))).toDF(*keys, *_SIDES)
+    changes = changes.where(F.col("before") != F.col("after"))
+    return changes.withColumns({side: F.map_from_entries(side) for side in _SIDES})
+
+
+def _holding(versions: Column) -> Column:
+    """(part, value) of the last version of each part, in the order of the parts."""
+
+    def entry(part: Column) -> Column:
+        last = F.array_max(F.filter(versions, lambda one: one["part"] == part))
+        return F.struct(part.alias("part"), last["value"].alias("value"))
+
+    return F.transform(F.sort_array(F.array_distinct(versions["part"])), entry)
 
 
 def changed_sessions(reviews: DataFrame, gap: timedelta) -> DataFrame:

@@ -158,6 +158,16 @@ def test_a_flood_of_copies_reaches_its_state_as_a_few_rows(spark, tmp_path):
     assert 0 < sum(step.customMetrics.get("numDroppedDuplicateRows", 0) for step in steps) < 20
 
 
+def test_versions_are_kept_without_a_python_call_per_review(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", "review_feed")
+    edits = [event(n, n % 5 + 1.0, n, "edit") for n in range(1000)]
+    inbox.deliver([*edits, event(1000, 2.0, review="other")])
+    job = feed.current_ratings(inbox.stream, Output(str(tmp_path / "out")))
+    assert_rows(job.finish(), [("b", 2, 3.5)])
+    steps = job.queries[0].recentProgress[0].stateOperators
+    assert {step.operatorName for step in steps} == {"stateStoreSave"}
+
+
 def test_late_good_reviews_withdraw_an_alert(running):
     after = running(feed.low_star_bursts)
     assert after(*(event(number) for number in range(5))).count() == 6
